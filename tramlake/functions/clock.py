@@ -37,9 +37,14 @@ def second_of_day(as_of: datetime) -> int:
     return as_of.hour * SECONDS_PER_HOUR + as_of.minute * 60 + as_of.second
 
 
-def micros(timestamp: str) -> Column:
-    """Microseconds from 1970 to a zone-less timestamp column, untouched by daylight saving."""
-    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {timestamp})")
+def seconds_between(start: str, end: str) -> Column:
+    """The seconds, with fractions, from one zone-less timestamp to another."""
+    return (F.col(end) - F.col(start)).cast("decimal(20,6)").cast("double")
+
+
+def stretch(timestamp: str, minutes: int) -> Column:
+    """The number of the stretch of so many minutes in which a zone-less timestamp expression falls."""
+    return F.expr(f"({timestamp} - TIMESTAMP_NTZ '0001-01-01 00:00') div INTERVAL {minutes} MINUTES")
 
 
 def hour_of_day(seconds: str) -> Column:

@@ -35,15 +35,11 @@ def boarding_profiles(tables: Tables, min_boardings: int = MIN_BOARDINGS) -> Dat
 def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Add each profile's `cluster_id` and its distance from the mean profile of that cluster."""
     profiles = materialize(profiles)
-    stops = profiles.count()
-    if stops == 0:
-        return profiles.selectExpr("*", "0 AS cluster_id", "0D AS centre_distance")
-
-    # The seeded start depends on how rows are laid out, so the layout follows from the rows alone.
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    layout = points.repartition(stops // STOPS_PER_TASK + 2, "stop_id").sortWithinPartitions("stop_id")
-    model = KMeans(k=clusters, seed=SEED, predictionCol="cluster_id").fit(layout)
-    assigned = model.transform(points).drop("features")
+    stops, different = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
+    if min(clusters, different) < 2:
+        assigned = profiles.withColumn("cluster_id", F.lit(0))
+    else:
+        assigned = _k_means(profiles, min(clusters, different), stops // STOPS_PER_TASK + 2)
 
     means = ", ".join(f"avg(profile[{hour}])" for hour in HOURS)
     squares = " + ".join(f"pow(profile[{hour}] - centre[{hour}], 2)" for hour in HOURS)
@@ -51,3 +47,11 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
     return assigned.join(F.broadcast(centres), "cluster_id").selectExpr(  # one row per cluster
         *assigned.columns, f"sqrt({squares}) AS centre_distance"
     )
+
+
+def _k_means(profiles: DataFrame, clusters: int, tasks: int) -> DataFrame:
+    """The seeded start depends on how rows are laid out, so the rows alone decide the layout."""
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    laid_out = points.repartition(tasks, "stop_id").sortWithinPartitions("stop_id")
+    model = KMeans(k=clusters, seed=SEED, initSteps=4, predictionCol="cluster_id").fit(laid_out)
+    return model.transform(points).drop("features")

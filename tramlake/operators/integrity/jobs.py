@@ -4,7 +4,7 @@ The maintenance jobs publish all the tables that they change at once, together w
 requests that they handled, so a rerun applies none twice.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,9 @@ from tramlake.functions.statuses import is_accepted
 from tramlake.model.references import ENTITIES, OTHER_REFERENCES
 from tramlake.operators.integrity import audits, maintenance
 from tramlake.operators.integrity.maintenance import DELETED
+from tramlake.operators.integrity.upkeep import maintain
 from tramlake.operators.rules.screens import screen_vehicle_deletes
-from tramlake.plans.joins import lookup, union_all
+from tramlake.plans.joins import lookup
 from tramlake.plans.lineage import materialize
 from tramlake.sources.revision import Edits, Revision, ledger
 from tramlake.sources.tables import Tables, open_tables
@@ -144,47 +145,21 @@ def maintain_references(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    deletes: Mapping[str, DataFrame] | None = None,
-    new_keys: Mapping[str, DataFrame] | None = None,
+    delete: Sequence[str] = (),
+    rekey: Sequence[str] = (),
 ) -> DataFrame:
-    """Delete, then re-key, rows of any entities, following every restrict, cascade and null rule.
+    """Delete, then re-key, rows of any tables, following every restrict, cascade and null rule.
 
-    `deletes` maps an entity, such as 'fare_rule', to the keys to delete. `new_keys` maps one to rows
-    of a `request_id`, the key columns and the same prefixed with `new_`. Each step sees the tables
-    as the one before left them, and all are published together with the returned `maintenance_log`:
-    per action, entity and key, its outcome and how many rows it changed in which table.
+    Each argument has the form `entity=path`, such as `fare_rule=old_fares.parquet`. A file to delete
+    holds the entity's key columns. A file to re-key also holds them prefixed with `new_`, and a
+    `request_id` that settles conflicts.
     """
-    if not deletes and not new_keys:
-        raise ValueError("give some keys to delete or to change")
-    steps = [("delete", entity, keys) for entity, keys in (deletes or {}).items()]
-    steps += [("rekey", entity, keys) for entity, keys in (new_keys or {}).items()]
 
-    revision = Revision(spark, input_dir, output_dir)
-    log = []
-    for action, entity, keys in steps:
-        tables, key = revision.tables, ENTITIES[entity].key
-        if action == "delete":
-            judged = materialize(maintenance.judge_deletes(keys, entity, tables))
-            passed = F.col("outcome") == DELETED
-            rewrite = maintenance.delete_rows(judged.where(passed), entity, tables)
-        else:
-            judged = materialize(maintenance.judge_new_keys(keys, entity, tables))
-            passed = is_accepted()
-            rewrite = maintenance.change_keys(judged.where(passed), entity, tables)
-        revision.write(Edits(replaced=rewrite.tables))
-        entries = union_all([judged.where(passed).join(rewrite.effects, list(key)), judged.where(~passed)])
-        log.append(
-            entries.select(
-                F.lit(action).alias("action"),
-                F.lit(entity).alias("entity"),
-                F.concat_ws("/", *key).alias("row_key"),
-                "outcome",
-                "table_name",
-                or_zero("rows").alias("rows_changed"),
-            )
-        )
-    revision.publish(Edits(replaced={"maintenance_log": union_all(log)}))
-    return revision.read("maintenance_log")
+    def key_files(arguments: Sequence[str]) -> dict[str, DataFrame]:
+        paths = dict(argument.split("=", 1) for argument in arguments)
+        return {entity: spark.read.parquet(path) for entity, path in paths.items()}
+
+    return maintain(Revision(spark, input_dir, output_dir), key_files(delete), key_files(rekey))
 
 
 def _delete_requested(

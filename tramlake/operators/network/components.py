@@ -6,12 +6,14 @@ grow with the logarithm of an island's size instead of its length (Boegeholz, Br
 "In-database connected component analysis", 2020).
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.statuses import is_operated_trip
 from tramlake.plans.joins import lookup
-from tramlake.plans.lineage import checkpoint_with
+from tramlake.plans.lineage import materialize
 from tramlake.sources.tables import Tables
 
 
@@ -41,27 +43,23 @@ def network_components(tables: Tables) -> DataFrame:
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For one column of nodes and two of undirected links: node, lowest connected node, island size."""
     merges = []
-    links, remaining = _both_ways(links.toDF("node", "other"))
-    while remaining:
-        merges.append(_merge_step(links, seed=len(merges)).checkpoint())
-        for end in ("node", "other"):
-            links = links.join(merges[-1].toDF(end, f"merged_{end}"), end)
-        links, remaining = _both_ways(links.selectExpr("merged_node AS node", "merged_other AS other"))
+    links = _both_ways(links)
+    while not links.isEmpty():
+        merge = materialize(_merge_step(links, seed=len(merges)))
+        merged = links.join(merge, "node").join(merge.toDF("other", "other_label"), "other")
+        links = _both_ways(merged.select("label", "other_label"))
+        merges.append(merge)
 
     # The merges shrink from step to step, so following them from the last one back is cheapest.
-    labels = nodes.toDF("node").selectExpr("node", "node AS label")
-    later = None
-    for merge in [*reversed(merges), labels]:
-        later = merge if later is None else _follow(merge, later)
-    labels = later.checkpoint()
-
+    unmerged = nodes.toDF("node").selectExpr("node", "node AS label")
+    labels = materialize(reduce(_follow, [*reversed(merges), unmerged]))
     islands = labels.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     return lookup(labels, islands, ["label"], "inner").select("node", "lowest", "size")
 
 
-def _both_ways(links: DataFrame) -> tuple[DataFrame, int]:
-    mirrored = links.where("node != other").selectExpr("stack(2, node, other, other, node) AS (node, other)")
-    return checkpoint_with(mirrored.distinct(), F.count("*"))
+def _both_ways(links: DataFrame) -> DataFrame:
+    proper = links.toDF("a", "b").where("a != b")
+    return materialize(proper.selectExpr("stack(2, a, b, b, a) AS (node, other)").distinct())
 
 
 def _merge_step(links: DataFrame, seed: int) -> DataFrame:
@@ -69,6 +67,6 @@ def _merge_step(links: DataFrame, seed: int) -> DataFrame:
     return links.groupBy("node").agg(F.expr(f"least({own}, min({theirs})).id AS label"))
 
 
-def _follow(labels: DataFrame, later: DataFrame) -> DataFrame:
+def _follow(later: DataFrame, labels: DataFrame) -> DataFrame:
     followed = labels.join(later.toDF("label", "final"), "label", "left")
     return followed.selectExpr("node", "coalesce(final, label) AS label")

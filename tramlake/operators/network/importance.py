@@ -1,24 +1,32 @@
-"""PageRank of the stops over the journeys that tickets were sold for."""
+"""PageRank of the stops over the journeys that tickets were sold for.
 
+Let one traveller set out from every stop and travel until their first jump. The expected `visits`
+solve visits = 1 + flows * visits, and the scores are the visits scaled to add up to 1. In this form
+stops without journeys need no special care, and a step needs no total over all stops.
+"""
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramlake.functions.numbers import or_zero
 from tramlake.functions.statuses import is_counted_ticket
 from tramlake.operators.network.components import stop_ids
 from tramlake.plans.joins import lookup, union_all
-from tramlake.plans.lineage import checkpoint_with, materialize
+from tramlake.plans.lineage import materialize
 from tramlake.sources.tables import Tables
 
 DAMPING = 0.85
 TOLERANCE = 0.001
-STEPS_PER_CHECKPOINT = 6
+STEPS_PER_CYCLE = 6
 
 
 def stop_importance(tables: Tables, tolerance: float = TOLERANCE) -> DataFrame:
-    """Per stop id: its journeys out and in, and the share of time a random traveller spends there."""
+    """Per stop id: its journeys out and in, and the share of time a random traveller spends there.
+
+    Every score is provably within the relative `tolerance` of its limit.
+    """
     stops = stop_ids(tables)
-    journeys = (
+    journeys = materialize(
         tables["ticket"]
         .where(is_counted_ticket())
         .where("start_stop_id != end_stop_id")
@@ -27,40 +35,82 @@ def stop_importance(tables: Tables, tolerance: float = TOLERANCE) -> DataFrame:
         .transform(lookup, stops, ["stop_id"], "left_semi")
         .transform(lookup, stops.toDF("to_stop_id"), ["to_stop_id"], "left_semi")
     )
-    leaving = journeys.groupBy("stop_id").agg(F.sum("journeys").alias("leaving"))
-    edges = materialize(lookup(journeys, leaving, ["stop_id"], "inner"))
-    flows = edges.selectExpr("stop_id", "to_stop_id", f"{DAMPING}D * journeys / leaving AS share")
-    visits, total = _expected_visits(stops, flows, tolerance)
-
-    ends = edges.selectExpr(
-        "stack(2, stop_id, journeys, 0L, to_stop_id, 0L, journeys) AS (stop_id, leaving, arriving)"
-    )
-    return (
-        union_all([visits, ends])
+    ends = journeys.selectExpr("stack(2, stop_id, journeys, 0L, to_stop_id, 0L, journeys)")
+    traffic = materialize(
+        stops.selectExpr("stop_id", "0L AS leaving", "0L AS arriving")
+        .union(ends)
         .groupBy("stop_id")
-        .agg(
-            or_zero(F.sum("leaving")).alias("journeys_out"),
-            or_zero(F.sum("arriving")).alias("journeys_in"),
-            (F.sum("visits") / F.lit(total)).alias("score"),
-        )
+        .agg(F.sum("leaving").alias("journeys_out"), F.sum("arriving").alias("journeys_in"))
+    )
+    # An edge without a share leads from each stop to itself, and carries its earlier values along.
+    flows = journeys.join(traffic, "stop_id").selectExpr(
+        "stop_id", "to_stop_id", f"{DAMPING}D * journeys / journeys_out AS share"
+    )
+    flows = materialize(union_all([flows, traffic.selectExpr("stop_id", "stop_id AS to_stop_id")]))
+    guess = traffic.selectExpr("stop_id", f"if(journeys_out > 0, 1 / (1 - {DAMPING}D), 1) AS visits")
+    visits, total = _solve(flows, guess, tolerance)
+    return traffic.join(visits, "stop_id").select(
+        *traffic.columns, (F.col("visits") / F.lit(total)).alias("score")
     )
 
 
-def _expected_visits(stops: DataFrame, flows: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
-    state = stops.selectExpr("stop_id", "1D AS visits", "1D AS moving")
-    steps = 0
+def _solve(flows: DataFrame, visits: DataFrame, tolerance: float) -> tuple[DataFrame, float | None]:
+    """Iterate until the visits are close enough, and return them with their sum.
+
+    If a step changes the stops by between `low` and `high`, each one's visits lie between 1 - high and
+    1 - low times their limit. A cycle goes on from whichever changes less, its last step or the
+    blend of its steps, so it converges at least as surely as plain iteration does.
+    """
     while True:
-        moving = state.select("stop_id", "moving")
-        waves = [state.drop("moving")]
-        for _ in range(STEPS_PER_CHECKPOINT):
-            moving = (
-                flows.join(moving, "stop_id")
-                .groupBy(F.col("to_stop_id").alias("stop_id"))
-                .agg(F.expr("sum(share * moving) AS moving"))
-            )
-            waves.append(moving.selectExpr("stop_id", "moving AS visits"))
-        merged = union_all([*waves, moving]).groupBy("stop_id").agg(F.sum("visits").alias("visits"), or_zero(F.sum("moving")).alias("moving"))
-        state, summary = checkpoint_with(merged, F.expr("struct(sum(visits) AS total, max(moving) AS most)"))
-        steps += STEPS_PER_CHECKPOINT
-        if not summary.most or summary.most < tolerance:
-            return state.drop("moving"), summary.total
+        steps = materialize(_take_steps(flows, visits))
+        candidates = [np.eye(STEPS_PER_CYCLE)[-1], _steadiest_blend(steps)]
+        measured = steps.selectExpr(*map(_progress, candidates)).first()
+        weights, progress = min(zip(candidates, measured), key=lambda pair: pair[1].change or 0)
+        visits = steps.selectExpr("stop_id", f"{_blend(weights, 'visits')} AS visits")
+        if 1 - progress.low < (1 + tolerance) * (1 - progress.high):
+            return visits, progress.total
+
+
+def _take_steps(flows: DataFrame, visits: DataFrame) -> DataFrame:
+    """Per stop, `visits_n` after each step of a cycle and the `change_n` that the step made."""
+    steps = range(1, STEPS_PER_CYCLE + 1)
+    state = visits.toDF("stop_id", "visits_0")
+    for step in steps:
+        carried = [f"max(if(share IS NULL, visits_{n}, NULL)) AS visits_{n}" for n in range(step)]
+        arrived = f"1 + coalesce(sum(share * visits_{step - 1}), 0) AS visits_{step}"
+        state = (
+            lookup(flows, state, ["stop_id"], "inner")
+            .groupBy(F.col("to_stop_id").alias("stop_id"))
+            .agg(*map(F.expr, [*carried, arrived]))
+        )
+    return state.selectExpr("*", *[f"visits_{n} - visits_{n - 1} AS change_{n}" for n in steps])
+
+
+def _steadiest_blend(steps: DataFrame) -> np.ndarray:
+    """Weights that add up to 1 and under which the steps' changes cancel best.
+
+    This is reduced rank extrapolation. It cuts the steps needed to about a third, and only the
+    products of the steps' changes, a few dozen numbers, leave the cluster.
+    """
+    numbers = range(1, STEPS_PER_CYCLE + 1)
+    products = [f"coalesce(sum(change_{m} * change_{n}), 0)" for m in numbers for n in numbers]
+    gram = np.reshape(steps.selectExpr(f"array({', '.join(products)})").first()[0], (len(numbers), -1))
+    sizes = np.sqrt(gram.diagonal())
+    if not sizes.all():
+        return np.eye(STEPS_PER_CYCLE)[-1]
+    correlations = gram / np.outer(sizes, sizes) + 1e-12 * np.eye(STEPS_PER_CYCLE)
+    weights = np.linalg.solve(correlations, 1 / sizes) / sizes
+    return weights / weights.sum()
+
+
+def _blend(weights: np.ndarray, column: str) -> str:
+    return " + ".join(f"{weight:.17e} * {column}_{n}" for n, weight in enumerate(weights, 1))
+
+
+def _progress(weights: np.ndarray) -> str:
+    change = _blend(weights, "change")
+    return f"""struct(
+        least(min({change}), 0D) AS low,
+        greatest(max({change}), 0D) AS high,
+        sum(abs({change})) AS change,
+        sum({_blend(weights, "visits")}) AS total)"""

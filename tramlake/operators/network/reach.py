@@ -14,7 +14,7 @@ from tramlake.functions.clock import SECONDS_PER_HOUR
 from tramlake.functions.statuses import is_operated_trip
 from tramlake.operators.network.components import stop_ids
 from tramlake.plans.joins import lookup, union_all
-from tramlake.plans.lineage import checkpoint_with, materialize
+from tramlake.plans.lineage import materialize
 from tramlake.plans.ordering import largest_group, ordered_groups
 from tramlake.sources.tables import Tables
 
@@ -40,9 +40,8 @@ def earliest_arrival(
         .where(F.col("stop_id") == origin)
         .select("stop_id", F.lit(start).alias("arrival_time"), F.lit(True).alias("improved"))
     )
-    improved = True
-    while improved:
-        reached, improved = checkpoint_with(_ride_on(reached, hops), F.bool_or("improved"))
+    while not reached.where("improved").isEmpty():
+        reached = materialize(_ride_on(reached, hops))
     return reached.select(
         "stop_id",
         F.lit(origin).cast("string").alias("origin_stop_id"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tramlake.functions.clock import hour_of_day, micros, service_second
+from tramlake.functions.clock import hour_of_day, seconds_between, service_second
 from tramlake.functions.statuses import is_operated_trip
 from tramlake.plans.joins import union_all
 from tramlake.plans.ordering import largest_group, ordered_groups
@@ -79,7 +79,7 @@ def gps_schedule_adherence(tables: Tables) -> DataFrame:
             *visit,
             "scheduled_at",
             F.col("at").alias("observed_at"),
-            ((micros("at") - micros("scheduled_at")) / 1e6).alias("deviation_s"),
+            seconds_between("scheduled_at", "at").alias("deviation_s"),
             F.col("latest.delay_minutes").alias("reported_delay_minutes"),
         )
     )

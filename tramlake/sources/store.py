@@ -15,13 +15,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tramlake.plans.joins import union_all
 from tramlake.session import fresh_folder
 from tramlake.sources.folders import Folder
 from tramlake.sources.formats import READ_OPTIONS, WRITE_OPTIONS
@@ -32,17 +34,26 @@ SLICE = "slice"
 
 @dataclass(frozen=True)
 class Location:
-    """Where a table lies: its columns as DDL, and its folders with the slice that each holds."""
+    """Where a table lies: its columns as DDL, and its folders with the slice that each holds.
+
+    It is `partitioned` if any of them has `column=value` subfolders.
+    """
 
     columns: str
     folders: Mapping[str, str | None]
     file_format: str = "parquet"
+    partitioned: bool = False
 
     def read(self, spark: SparkSession, slices: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those of some slices."""
         paths = [path for path, label in self.folders.items() if slices is None or label in slices]
         options = READ_OPTIONS[self.file_format]
-        return spark.read.load(paths, self.file_format, self.columns, **options)
+        reader = spark.read.format(self.file_format).schema(self.columns).options(**options)
+        if not self.partitioned:
+            return reader.load(paths)
+        # Spark finds partitions under one root at a time, and puts their column last.
+        roots = union_all(reader.load([path]) for path in paths)
+        return roots.select(*StructType.fromDDL(self.columns).names)
 
 
 class Store:
@@ -106,8 +117,8 @@ class Draft:
     ) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
         path = self._write(name, rows, partition_by, file_format)
-        self.locations[name] = Location(_ddl(rows), {path: None}, file_format)
-        return self.read(name).select(*rows.columns)
+        self.locations[name] = Location(_ddl(rows), {path: None}, file_format, bool(partition_by))
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without rewriting it, and return the added rows as stored."""
@@ -177,9 +188,10 @@ class Draft:
         return path
 
     def _extend(self, name: str, added: Location, dropped: Collection[str] = ()) -> None:
-        current = self.locations[name].folders if name in self.locations else {}
-        kept = {path: label for path, label in current.items() if label not in dropped}
-        self.locations[name] = Location(added.columns, {**kept, **added.folders})
+        current = self.locations.get(name, replace(added, folders={}))
+        kept = {path: label for path, label in current.folders.items() if label not in dropped}
+        folders = {**kept, **added.folders}
+        self.locations[name] = replace(current, columns=added.columns, folders=folders)
 
 
 def _ddl(rows: DataFrame) -> str:

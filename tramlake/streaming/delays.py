@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramlake.functions.clock import micros, week_label
+from tramlake.functions.clock import stretch, week_label
 from tramlake.plans.concurrent import run_all
 from tramlake.plans.joins import union_all
 from tramlake.sources.store import Draft, Store
@@ -46,8 +46,7 @@ def nearby_pairs(delay_events: DataFrame, count_events: DataFrame) -> DataFrame:
 
     The join is on a stretch of time as well as the trip, so a busy trip does not pair all its rows.
     """
-    reach = MAX_APART_MINUTES * 60_000_000
-    first_stretch = F.floor((micros("reported_time") - reach) / (2 * reach))
+    first_stretch = stretch(f"reported_time - {APART}", 2 * MAX_APART_MINUTES)
     delays = (
         delay_events.where("is_delay")
         .selectExpr("id AS delay_id", "trip_id", "at AS reported_time", "value AS delay_minutes")
@@ -56,7 +55,7 @@ def nearby_pairs(delay_events: DataFrame, count_events: DataFrame) -> DataFrame:
     counts = (
         count_events.where("NOT is_delay")
         .selectExpr("id AS capacity_log_id", "trip_id", "at AS recorded_time", "value AS passenger_count")
-        .withColumn("stretch", F.floor(micros("recorded_time") / (2 * reach)))
+        .withColumn("stretch", stretch("recorded_time", 2 * MAX_APART_MINUTES))
     )
     return (
         delays.join(counts, ["trip_id", "stretch"])

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tramlake.functions.clock import micros, week_label
+from tramlake.functions.clock import stretch, week_label
 from tramlake.functions.numbers import ratio
 from tramlake.operators.views.service import describe_positions, latest_positions, newest_fix
 from tramlake.plans.concurrent import run_all
@@ -71,9 +71,8 @@ def congestion_episodes(store: Store) -> DataFrame:
 
 def _pieces(fixes: DataFrame) -> DataFrame:
     """Sum up the rows per stretch of the clock as long as a gap, which no episode can end within."""
-    stretch = F.floor(micros("recorded_at") / (MAX_GAP_MINUTES * 60e6)).alias("stretch")
     return (
-        fixes.groupBy(*RUN, stretch)
+        fixes.groupBy(*RUN, stretch("recorded_at", MAX_GAP_MINUTES).alias("stretch"))
         .agg(
             F.min("recorded_at").alias("started_at"),
             F.max("recorded_at").alias("ended_at"),
