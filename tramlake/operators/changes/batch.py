@@ -24,17 +24,17 @@ class Batch:
     wording: Wording = field(default_factory=Wording)
     accepted: dict[str, DataFrame] = field(default_factory=dict)
 
-    def with_first(self, rows: DataFrame, request_type: str, key: str, name: str) -> DataFrame:
-        """Add the id of the first accepted request of a type with the row's key; null if none."""
+    def with_request(self, rows: DataFrame, request_type: str, key: str, name: str) -> DataFrame:
+        """Add the id of the request with the row's key, of a type that accepts one per key."""
         if request_type not in self.accepted:
             return rows.withColumn(name, F.lit(None).cast("long"))
-        first = self.accepted[request_type].groupBy(key).agg(F.min("request_id").alias(name))
-        return lookup(rows, first, [key])
+        ids = self.accepted[request_type].selectExpr(key, f"request_id AS {name}")
+        return rows.join(ids, key, "left")
 
     def with_trip_known(self, requests: DataFrame) -> DataFrame:
         """Add `trip_known`: whether the trip existed at the start or an earlier request added it."""
         marked = mark_found(requests, trip_known=self.tables["trip"].select("trip_id"))
-        marked = self.with_first(marked, "add_trip", "trip_id", "added_by")
+        marked = self.with_request(marked, "add_trip", "trip_id", "added_by")
         return marked.withColumn("trip_known", F.col("trip_known") | came_earlier("added_by"))
 
 

@@ -105,14 +105,14 @@ def _issued_tickets(batch: Batch) -> DataFrame:
     tickets = batch.tables["ticket"].withColumn("bought_by", F.lit(None).cast("long"))
     if "buy_ticket" in batch.accepted:
         tickets = tickets.unionByName(bought_tickets(batch))
-    tickets = batch.with_first(tickets, "complete_trip", "trip_id", "used_by")
+    tickets = batch.with_request(tickets, "complete_trip", "trip_id", "used_by")
     on_board = is_valid_ticket() & F.expr("bought_by IS NULL OR bought_by < used_by")
     return tickets.withColumn("used_by", F.when(on_board, F.col("used_by")))
 
 
 def ticket_lives(batch: Batch) -> DataFrame:
     """Every ticket as issued, with the requests it was `bought_by`, and `used_by` or `refunded_by`."""
-    tickets = batch.with_first(_issued_tickets(batch), "refund_ticket", "ticket_id", "refunded_by")
+    tickets = batch.with_request(_issued_tickets(batch), "refund_ticket", "ticket_id", "refunded_by")
     return tickets.withColumn("used_by", F.when(F.isnull("refunded_by"), F.col("used_by")))
 
 

@@ -9,7 +9,7 @@ from tramlake.functions.statuses import ACCEPTED
 from tramlake.operators.changes.batch import Batch, came_earlier, decide, decide_once_per
 from tramlake.operators.rules.defaults import apply_defaults
 from tramlake.operators.rules.screens import is_out_of_service, vehicle_statuses
-from tramlake.plans.joins import mark_found, union_all
+from tramlake.plans.joins import lookup, mark_found, union_all
 from tramlake.sources.revision import conform
 
 # The status that each type of request gives its trip, whatever status it had.
@@ -65,13 +65,11 @@ def judge_completions(requests: DataFrame, batch: Batch) -> DataFrame:
     """Complete a trip only while it is IN_PROGRESS, which a delay or cancellation ends."""
     running = batch.tables["trip"].where("status = 'IN_PROGRESS'").select("trip_id")
     checked = mark_found(batch.with_trip_known(requests), running=running)
-    checked = batch.with_first(checked, "report_delay", "trip_id", "delayed_by")
-    checked = batch.with_first(checked, "cancel_trip", "trip_id", "cancelled_by")
-    interrupted = came_earlier("delayed_by") | came_earlier("cancelled_by")
-    refusals = {
-        "UNKNOWN_TRIP": ~F.col("trip_known"),
-        "NOT_IN_PROGRESS": ~F.col("running") | interrupted,
-    }
+    refusals = {"UNKNOWN_TRIP": ~F.col("trip_known"), "NOT_IN_PROGRESS": ~F.col("running")}
+    if STATUS_SET_BY.keys() & batch.accepted.keys():
+        first = _status_changes(batch).groupBy("trip_id").agg(F.min("request_id").alias("ended_by"))
+        checked = lookup(checked, first, ["trip_id"])
+        refusals["NOT_IN_PROGRESS"] |= came_earlier("ended_by")
     judged = decide_once_per(checked, refusals, ["trip_id"], repeat="NOT_IN_PROGRESS")
     return judged.select(*requests.columns, "outcome")
 
@@ -109,12 +107,7 @@ def final_trips(batch: Batch) -> DataFrame:
     trips = batch.tables["trip"]
     if "add_trip" in batch.accepted:
         trips = trips.unionByName(added_trips(batch))
-    changes = union_all(
-        batch.accepted[request_type].select("trip_id", "request_id", F.lit(status).alias("set_to"))
-        for request_type, status in STATUS_SET_BY.items()
-        if request_type in batch.accepted
-    )
-    per_trip = changes.groupBy("trip_id").agg(
+    per_trip = _status_changes(batch).groupBy("trip_id").agg(
         F.max_by("set_to", "request_id").alias("new_status"),
         F.bool_or(F.col("set_to") == "COMPLETED").alias("completed"),
     )
@@ -136,3 +129,11 @@ def added_duties(batch: Batch) -> DataFrame:
     """The new entries of `schedules`."""
     rows = batch.accepted["schedule_driver"].drop("request_id", "outcome")
     return rows.withColumnRenamed("driver_id", "person_id")
+
+
+def _status_changes(batch: Batch) -> DataFrame:
+    return union_all(
+        batch.accepted[request_type].select("trip_id", "request_id", F.lit(status).alias("set_to"))
+        for request_type, status in STATUS_SET_BY.items()
+        if request_type in batch.accepted
+    )

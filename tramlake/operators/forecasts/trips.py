@@ -13,7 +13,7 @@ from tramlake.functions.labels import OVERCROWDED_PCT
 from tramlake.functions.numbers import or_zero, ratio
 from tramlake.functions.statuses import is_operated_trip
 from tramlake.operators.forecasts.effects import EffectsModel
-from tramlake.operators.olap.fact import delays_per_trip, loads_per, sales_per_trip
+from tramlake.operators.olap.fact import delays_per_trip, loads_per_trip, sales_per_trip
 from tramlake.sources.store import Store
 from tramlake.sources.tables import Tables
 
@@ -64,7 +64,7 @@ def predict_overcrowding(tables: Tables, first_day: date, store: Store, train: b
     trips = (
         _planned_trips(tables)
         .join(sized, "vehicle_id", "left")
-        .join(loads_per(tables, "trip_id"), "trip_id", "left")
+        .join(loads_per_trip(tables), "trip_id", "left")
         .withColumn("overcrowded", overcrowded)
         .withColumn(
             "target", F.when(overcrowded.isNotNull(), F.expr("log1p(greatest(load_sum / load_values, 0D))"))

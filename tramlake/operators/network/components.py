@@ -16,6 +16,9 @@ from tramlake.plans.joins import lookup
 from tramlake.plans.lineage import materialize
 from tramlake.sources.tables import Tables
 
+# A node follows its choice of neighbour, and that one's choice, this many times in one step.
+HOPS_PER_STEP = 3
+
 
 def stop_ids(tables: Tables) -> DataFrame:
     """The nodes of the network: every `stop_id` once, whatever its vehicle types."""
@@ -45,8 +48,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     merges = []
     links = _both_ways(links)
     while not links.isEmpty():
-        merge = materialize(_merge_step(links, seed=len(merges)))
-        merged = links.join(merge, "node").join(merge.toDF("other", "other_label"), "other")
+        merge = reduce(_follow, [materialize(_merge_step(links, seed=len(merges)))] * HOPS_PER_STEP)
+        merged = lookup(lookup(links, merge, ["node"]), merge.toDF("other", "other_label"), ["other"])
         links = _both_ways(merged.select("label", "other_label"))
         merges.append(merge)
 

@@ -1,59 +1,106 @@
-"""Demand per stop and time, and which stops it shows to be short of service."""
+"""Demand per stop and time, and which stops it shows to be short of service.
+
+The cube's dimensions are a place (stop id and name) and a time (month, hour and day type).
+"""
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramlake.functions.clock import day_type, hour_of_day
 from tramlake.functions.labels import demand_status
 from tramlake.functions.numbers import at_least_one, or_zero, ratio
 from tramlake.functions.statuses import is_counted_ticket
-from tramlake.operators.olap.fact import loads_per
+from tramlake.operators.olap.fact import loads_per_trip
 from tramlake.plans.cubes import cube_step
-from tramlake.plans.joins import first_per_group, spread, union_all
+from tramlake.plans.joins import lookup, spread_if_small, union_all
 from tramlake.sources.tables import Tables
 
 DIMENSIONS = ("stop_id", "stop_name", "month", "hour_of_day", "day_type")
-VARYING_WITHIN_TRIP = ("stop_id", "stop_name", "hour_of_day")
-FIXED_PER_TRIP = ("month", "day_type")
 MEASURES = ("boardings", "load_sum", "load_values")
-VISIT = ["trip_id", "stop_id", "stop_vt"]
+
+# The bits of `grouping_id` that say a subtotal leaves out the stop's id or its name.
+NO_ID = 16
+NO_NAME = 8
 
 
 def stop_demand(tables: Tables, corrected: bool = False, keep: Collection[str] = ()) -> DataFrame:
     """Trips, boardings and mean load by all 32 subsets of stop, name, month, hour and day type.
 
-    By default a stop is credited with all the tickets and loads of the trips through it. With
-    `corrected`, it gets only the tickets that start there and the loads counted there. Subtotals
-    over the dimensions in `keep` are not computed.
+    By default a call counts at every platform of its stop id, with all the tickets and loads of its
+    trip. With `corrected`, it counts at its own platform, with the tickets that start there and the
+    loads counted there. Subtotals over the dimensions in `keep` are not computed.
 
-    Distinct trips cannot be added up over stops or hours, so those dimensions are cubed within each
-    trip. A trip has one month and day type, and the counts then add up over these.
+    Distinct trips do not add up over places or hours, so those are cubed within each trip. A trip
+    has one month and day type, and the counts then do add up over these.
     """
     visits = _own_demand(tables) if corrected else _through_demand(tables)
-    sums = [F.sum(name).alias(name) for name in MEASURES]
-    varying = [d for d in VARYING_WITHIN_TRIP if d not in keep]
-    fixed = [d for d in FIXED_PER_TRIP if d not in keep]
+    stop = ["stop_id", "stop_vt"] if corrected else ["stop_id"]
+    placed = lookup(visits, _places(tables, stop, keep), stop, "inner").withColumns(
+        {"stop_id": F.col("place_id"), **{m: F.col(m) * F.col("platforms") for m in MEASURES}}
+    )
+
+    def unless_kept(*dimensions: str) -> list[str]:
+        return [dimension for dimension in dimensions if dimension not in keep]
 
-    per_trip = cube_step(visits, DIMENSIONS, varying, sums, within=["trip_id"])
-    cells = per_trip.groupBy("grouping_id", *DIMENSIONS).agg(F.count("*").alias("trips"), *sums)
-    cells = cube_step(cells, DIMENSIONS, fixed, [F.sum("trips").alias("trips"), *sums])
+    sums = [F.sum(name).alias(name) for name in MEASURES]
+    cells = (
+        cube_step(placed, DIMENSIONS, unless_kept("hour_of_day"), sums, ["twins", "trip_id"])
+        .groupBy("grouping_id", "twins", *DIMENSIONS)
+        .agg(F.count("*").alias("trips"), *sums)
+    )
+    sums.append(F.sum("trips").alias("trips"))
+    cells = cube_step(cells, DIMENSIONS, unless_kept("month", "day_type"), sums, ["twins"])
 
     trips, boardings = F.col("trips"), or_zero("boardings")
     load = ratio(F.col("load_sum"), F.col("load_values"))
-    return cells.select(
-        "grouping_id",
-        *DIMENSIONS,
-        trips.alias("total_trips_through"),
-        boardings.alias("total_boardings"),
-        load.alias("avg_passengers_at_stop"),
-        demand_status(trips, boardings, load).alias("demand_status"),
+    return (
+        cells.withColumn("twin", F.explode(F.lit([0, NO_NAME, NO_ID])))
+        .where("twins & twin = twin")
+        .select(
+            F.expr("grouping_id + twin AS grouping_id"),
+            *DIMENSIONS,
+            trips.alias("total_trips_through"),
+            boardings.alias("total_boardings"),
+            load.alias("avg_passengers_at_stop"),
+            demand_status(trips, boardings, load).alias("demand_status"),
+        )
+    )
+
+
+def _places(tables: Tables, stop: list[str], keep: Collection[str]) -> DataFrame:
+    """The places that a call at each stop counts towards, and at how many `platforms` in each.
+
+    Most ids have one name and most names one id. The subtotal for such an id or name just repeats
+    the cells of the pair, so it is not computed, only noted in the pair's `twins`.
+    """
+    platforms = tables["stops"].selectExpr("stop_id", "vehicle_type_id AS stop_vt", "stop_name")
+    ids = platforms.groupBy("stop_id").agg(F.expr("min(stop_name) = max(stop_name) AS one_name"))
+    names = platforms.groupBy("stop_name").agg(F.expr("min(stop_id) = max(stop_id) AS one_id"))
+    kept = NO_ID * ("stop_id" in keep) + NO_NAME * ("stop_name" in keep)
+    levels = [level for level in (0, NO_NAME, NO_ID, NO_ID + NO_NAME) if not level & kept]
+    return (
+        lookup(lookup(platforms, ids, ["stop_id"]), names, ["stop_name"])
+        .withColumn("level", F.explode(F.lit(levels)))
+        .withColumn("is_twin", F.expr(f"level = {NO_NAME} AND one_name OR level = {NO_ID} AND one_id"))
+        .withColumn("grouping_id", F.expr("if(is_twin, 0, level)"))
+        .groupBy(
+            *stop,
+            "grouping_id",
+            F.expr(f"if(grouping_id & {NO_ID} = 0, stop_id, NULL) AS place_id"),
+            F.expr(f"if(grouping_id & {NO_NAME} = 0, stop_name, NULL) AS stop_name"),
+        )
+        .agg(
+            F.expr("count_if(NOT is_twin) AS platforms"),
+            F.expr("bit_or(level - grouping_id) AS twins"),
+        )
     )
 
 
 def _calls(tables: Tables) -> DataFrame:
-    return tables["stop_time"].withColumn("hour_of_day", hour_of_day("departure_time"))
+    calls = spread_if_small(tables["stop_time"], "trip_id", "stop_id")
+    return calls.withColumn("hour_of_day", hour_of_day("departure_time"))
 
 
 def _trip_calendar(tables: Tables) -> DataFrame:
@@ -63,7 +110,7 @@ def _trip_calendar(tables: Tables) -> DataFrame:
 
 
 def _through_demand(tables: Tables) -> DataFrame:
-    """Each call at each platform of its stop id, with its whole trip's tickets and loads.
+    """Each call with its whole trip's tickets and loads.
 
     The measures are those of pairing every ticket of the trip, whatever its status, with every
     passenger count. They are worked out from per-trip totals, without making the pairs.
@@ -72,41 +119,46 @@ def _through_demand(tables: Tables) -> DataFrame:
     trips = (
         _trip_calendar(tables)
         .join(tickets, "trip_id", "left")
-        .join(loads_per(tables, "trip_id"), "trip_id", "left")
+        .join(loads_per_trip(tables), "trip_id", "left")
         .select(
             "trip_id",
-            *FIXED_PER_TRIP,
+            "month",
+            "day_type",
             (F.col("tickets") * at_least_one("load_rows")).alias("boardings"),
             (F.col("load_sum").cast("double") * at_least_one("tickets")).alias("load_sum"),
             (F.col("load_values") * at_least_one("tickets")).alias("load_values"),
         )
     )
-    calls = spread(_calls(tables), "trip_id", "stop_id")
-    return calls.join(tables["stops"].select("stop_id", "stop_name"), "stop_id").join(
-        trips, "trip_id"
-    )
+    return lookup(_calls(tables), trips, ["trip_id"], "inner")
 
 
 def _own_demand(tables: Tables) -> DataFrame:
-    """Each call at its own platform. A trip's first call there carries its tickets and loads."""
+    """Each hour in which a trip calls at a platform. That of its first call carries the demand there."""
+    visit = ["trip_id", "stop_id", "stop_vt"]
+    calls = tables["stop_time"].select(
+        *visit,
+        hour_of_day("departure_time").alias("hour_of_day"),
+        F.expr("struct(stop_sequence IS NULL, stop_sequence, stop_time_id) AS call"),
+    )
     boardings = (
         tables["ticket"]
         .where(is_counted_ticket())
-        .selectExpr("trip_id", "start_stop_id AS stop_id", "start_stop_vt AS stop_vt")
-        .groupBy(*VISIT)
-        .agg(F.count("*").alias("boardings"))
+        .selectExpr("trip_id", "start_stop_id AS stop_id", "start_stop_vt AS stop_vt", "1 AS boarded")
     )
-    calls = _calls(tables)
-    carrying = (
-        first_per_group(calls, VISIT, [F.asc_nulls_last("stop_sequence"), F.asc("stop_time_id")])
-        .join(boardings, VISIT, "left")
-        .join(loads_per(tables, *VISIT), VISIT, "left")
-        .where("boardings > 0 OR load_values > 0")
-        .select(*VISIT, "hour_of_day", *MEASURES)
+    hours = (
+        union_all([calls, boardings, tables["capacity_log"].select(*visit, "passenger_count")])
+        .groupBy(*visit, "hour_of_day")
+        .agg(
+            F.min("call").alias("call"),
+            F.count("boarded").alias("boardings"),
+            F.sum("passenger_count").alias("load_sum"),
+            F.count("passenger_count").alias("load_values"),
+        )
     )
-    platforms = tables["stops"].selectExpr("stop_id", "vehicle_type_id AS stop_vt", "stop_name")
+    all_hours = Window.partitionBy(*visit)
+    is_first = F.col("call") == F.min("call").over(all_hours)
     return (
-        spread(union_all([carrying, calls.select(*VISIT, "hour_of_day")]), "trip_id", "stop_id")
-        .join(platforms, ["stop_id", "stop_vt"])
+        hours.withColumns({m: F.when(is_first, F.sum(m).over(all_hours)) for m in MEASURES})
+        .where("call IS NOT NULL")
         .join(_trip_calendar(tables), "trip_id")
     )

@@ -59,11 +59,11 @@ def delays_per_trip(tables: Tables) -> DataFrame:
     )
 
 
-def loads_per(tables: Tables, *keys: str) -> DataFrame:
-    """Per key of the passenger counts: rows, non-null counts, and their sum, least and largest."""
+def loads_per_trip(tables: Tables) -> DataFrame:
+    """Per trip id with passenger counts: rows, non-null counts, their sum, least and largest."""
     return (
         tables["capacity_log"]
-        .groupBy(*keys)
+        .groupBy("trip_id")
         .agg(
             F.count("*").alias("load_rows"),
             F.count("passenger_count").alias("load_values"),
@@ -103,7 +103,7 @@ def fact_transport(tables: Tables, corrected: bool = False, also: tuple[str, ...
         .join(tables["vehicle"].select("vehicle_id", "capacity"), "vehicle_id")
         .join(sales_per_trip(tables), "trip_id", "left")
         .join(delays_per_trip(tables), "trip_id", "left")
-        .join(loads_per(tables, "trip_id"), "trip_id", "left")
+        .join(loads_per_trip(tables), "trip_id", "left")
         .select(
             "trip_id",
             "route_id",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.geo import METRES_PER_DEGREE
 from tramlake.operators.maps.shapes import shape_points
-from tramlake.plans.joins import lookup, spread
+from tramlake.plans.joins import lookup, spread_if_small
 from tramlake.plans.lineage import materialize
 from tramlake.plans.ordering import largest_group, ordered_groups
 from tramlake.sources.tables import Tables
@@ -26,7 +26,7 @@ def gps_route_deviation(tables: Tables, off_route_m: float = OFF_ROUTE_M) -> Dat
     Repeated rows count once, and positions at 0, 0 are a tracker's way of having no fix.
     """
     positions = (
-        tables["vehicle_log"]
+        spread_if_small(tables["vehicle_log"], "vehicle_log_id")
         .where("latitude != 0 OR longitude != 0")
         .join(tables.filled("trip", "shape_id"), "trip_id")
         .selectExpr(
@@ -61,7 +61,7 @@ def distances_to_shapes(positions: DataFrame, points: DataFrame) -> DataFrame:
     while FAN_OUT ** (len(spans) + 1) < most_points:
         spans.append(FAN_OUT ** (len(spans) + 1))
 
-    candidates = spread(positions).selectExpr(
+    candidates = positions.selectExpr(
         "*", "cos(radians(y)) AS squeeze", "0L AS node", "double('inf') AS within"
     )
     for span in reversed(spans):

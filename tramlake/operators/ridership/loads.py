@@ -1,11 +1,15 @@
-"""How many riders are aboard along a trip, worked out from where their tickets start and end."""
+"""How many riders are aboard along a trip, worked out from where their tickets start and end.
+
+Tickets are never paired with calls. Both go into one list per trip, which is sorted three ways: to
+find where each ticket boards, to find where it leaves, and to add up the riders along the way.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramlake.functions.numbers import or_zero, ratio
+from tramlake.functions.numbers import ratio
 from tramlake.functions.statuses import is_counted_ticket
-from tramlake.plans.joins import lookup, union_all
+from tramlake.plans.joins import union_all
 from tramlake.plans.ordering import largest_group, ordered_groups
 from tramlake.sources.tables import Tables
 
@@ -13,32 +17,50 @@ CALL_ORDER = ["stop_sequence", "stop_time_id"]
 
 
 def segment_load_profile(tables: Tables) -> DataFrame:
-    """Per call of a known trip: boardings, alightings, riders aboard after it, and their share of seats.
+    """Per call of a known trip: who boards and leaves, who is aboard after it, and how full that is.
 
-    A ticket boards at its trip's first call at its start stop, and leaves at the first later call at
-    its end stop. A ticket without both is ignored.
+    A ticket boards at its trip's first call at its start stop, and leaves at the first later call
+    at its end stop. A ticket without both is ignored.
     """
     calls = tables.filled("stop_time", "trip_id", "stop_id", "stop_sequence")
-    tickets = tables["ticket"].where(is_counted_ticket())
-    largest = largest_group(calls.select("trip_id").union(tickets.select("trip_id")), "trip_id")
+    tickets = (
+        tables["ticket"]
+        .where(is_counted_ticket())
+        .selectExpr("trip_id", "start_stop_id AS stop_id", "end_stop_id AS bound_for")
+        .dropna()
+        .groupBy("trip_id", "stop_id", "bound_for")
+        .agg(F.count("*").alias("riders"))
+    )
+    rows = union_all([calls.select("trip_id", "stop_id", F.struct(*CALL_ORDER).alias("at")), tickets])
+    largest = largest_group(rows, "trip_id")
 
-    movements = (
-        _rides(calls, tickets, largest)
-        .selectExpr("stack(2, boards, riders, 0L, leaves, 0L, riders) AS (stop_time_id, on, off)")
-        .groupBy("stop_time_id")
-        .agg(F.sum("on").alias("boardings"), F.sum("off").alias("alightings"))
+    boarded = _with_next_call(rows, largest).selectExpr(
+        "trip_id", "coalesce(bound_for, stop_id) AS stop_id", "coalesce(at, next) AS at", "bound_for", "riders"
     )
-    seats = tables["vehicle"].where("capacity > 0").select("vehicle_id", "capacity")
-    trips = tables["trip"].join(seats, "vehicle_id", "left").select("trip_id", "capacity")
-    counted = (
-        calls.join(movements, "stop_time_id", "left")
-        .withColumns({name: or_zero(name) for name in ("boardings", "alightings")})
-        .join(trips, "trip_id")
+    per_call = (
+        _with_next_call(boarded, largest)
+        .selectExpr("*", "posexplode(if(bound_for IS NULL, array(at), array(at, next))) AS (leg, call)")
+        .selectExpr(
+            "trip_id",
+            "call.*",
+            "if(bound_for IS NULL, stop_id, NULL) AS stop_id",
+            "if(leg = 0, coalesce(riders, 0), 0) AS on",
+            "if(leg = 1, riders, 0) AS off",
+        )
+        .groupBy("trip_id", *CALL_ORDER)
+        .agg(
+            F.max("stop_id").alias("stop_id"),
+            F.sum("on").alias("boardings"),
+            F.sum("off").alias("alightings"),
+        )
     )
     change = F.col("boardings") - F.col("alightings")
-    along = ordered_groups(counted, ["trip_id"], CALL_ORDER, largest).look_back({"arriving": change})
+    along = ordered_groups(per_call, ["trip_id"], CALL_ORDER, largest).look_back({"arriving": change})
+
+    sized = tables["vehicle"].where("capacity > 0").select("vehicle_id", "capacity")
+    trips = tables["trip"].join(sized, "vehicle_id", "left").select("trip_id", "capacity")
     on_board = F.col("arriving") + change
-    return along.rows.select(
+    return along.rows.join(trips, "trip_id").select(
         "stop_time_id",
         "trip_id",
         "stop_id",
@@ -49,26 +71,16 @@ def segment_load_profile(tables: Tables) -> DataFrame:
     )
 
 
-def _rides(calls: DataFrame, tickets: DataFrame, largest: int) -> DataFrame:
-    """How many `riders` go from the call where they board to the one where they leave.
+def _with_next_call(rows: DataFrame, largest: int) -> DataFrame:
+    """Give each ticket the `next` call at its `stop_id` after `at`, and drop it if there is none.
 
-    Each journey is sorted in among its trip's calls at its end stop, at the place where it boarded.
-    Read backwards, the call last seen is where it leaves, so calls are never paired with each other.
+    Calls, which are not `bound_for` anywhere, all stay. A null `at` lies before every call.
     """
-    first_calls = calls.groupBy("trip_id", F.col("stop_id").alias("start_stop_id")).agg(
-        F.min(F.struct(*CALL_ORDER)).alias("call")
-    )
-    journeys = (
-        tickets.where("end_stop_id IS NOT NULL")
-        .groupBy("trip_id", "start_stop_id", "end_stop_id")
-        .agg(F.count("*").alias("riders"))
-        .transform(lookup, first_calls, ["trip_id", "start_stop_id"], "inner")
-        .selectExpr("trip_id", "end_stop_id AS stop_id", "call.*", "riders")
-    )
-    backwards = [*map(F.desc, CALL_ORDER), F.asc_nulls_last("riders")]
+    backwards = ["stop_id", F.desc_nulls_last("at"), F.asc_nulls_last("bound_for")]
+    call = F.when(F.isnull("bound_for"), F.struct("stop_id", "at"))
     return (
-        ordered_groups(union_all([calls, journeys]), ["trip_id", "stop_id"], backwards, largest)
-        .look_back(lasts={"leaves": F.when(F.isnull("riders"), F.col("stop_time_id"))})
-        .rows.where("riders IS NOT NULL AND leaves IS NOT NULL")
-        .selectExpr("stop_time_id AS boards", "leaves", "riders")
+        ordered_groups(rows, ["trip_id"], backwards, largest)
+        .look_back(lasts={"later": call})
+        .rows.where("bound_for IS NULL OR later.stop_id = stop_id")
+        .selectExpr(*rows.columns, "later.at AS next")
     )

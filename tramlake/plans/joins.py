@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Spark does not cut files into smaller pieces than this.
+SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to an aggregate of the same key in such a way that Spark can split a hot key.
@@ -49,6 +52,13 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *columns)
 
 
+def spread_if_small(table: DataFrame, *columns: str) -> DataFrame:
+    """`spread` a table that is too small for its scan to occupy every core. A large one is left as is."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return spread(table, *columns) if size < cores * SMALLEST_SPLIT_BYTES else table
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
