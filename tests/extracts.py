@@ -8,13 +8,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tramlake.definitions import definition
-from tramlake.model.schema import TABLES
+from tramlake.model.schema import TABLES, column_types, ddl
 
 
 def arrow_schema(name):
     """A table's declared columns in Arrow's types."""
-    columns = TABLES[name].columns
-    for spark_form, duckdb_form in [("array<struct<", "struct("), (">>", ")[]"), (":", ""), ("_ntz", "")]:
+    columns = ddl(column_types(name))
+    for spark_form, duckdb_form in [("array<struct<", "struct("), (">>", ")[]"), ("_ntz", "")]:
         columns = columns.replace(spark_form, duckdb_form)
     with duckdb.connect() as database:
         database.execute(f"CREATE TABLE declared ({columns})")
@@ -24,7 +24,7 @@ def arrow_schema(name):
 def write_rows(path, name, rows):
     """Write dicts as one file of a table. Required columns that a row leaves out get a filler."""
     schema = arrow_schema(name)
-    needed = [*TABLES[name].key, *TABLES[name].required]
+    needed = [*TABLES[name].key, *TABLES[name].required] if name in TABLES else []
 
     def fillers(number):
         return {c: f"#{number}" if schema.field(c).type == pa.string() else number for c in needed}
@@ -52,7 +52,8 @@ def query(folder, sql):
     with duckdb.connect() as database:
         for name in TABLES:
             path = Path(folder) / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 

@@ -1,7 +1,7 @@
 """A small random extract in which everything that may go wrong does, often.
 
-Keys come from tiny pools, so rows collide and refer to each other. All names, addresses, numbers and
-broken payloads here are made up for the tests.
+Keys come from tiny pools, so rows collide and refer to each other. All names, addresses, numbers
+and broken payloads here are made up for the tests.
 """
 
 import json
@@ -68,7 +68,8 @@ class Messy(random.Random):
         return self.maybe(self.id_in([1, 2, 3, 4], stranger=9))
 
     def day(self):
-        return self.maybe(TODAY + timedelta(self.choice([0, 0, 0, 0, 1, -1, -2, -5, -6, -30, -31, -366])))
+        days = self.choice([0, 0, 0, 0, 1, -1, -2, -5, -6, -30, -31, -366])
+        return self.maybe(TODAY + timedelta(days))
 
     def second(self):
         hour = self.choice([-1, 0, 6, 7, 7, 7, 9, 10, 12, 12, 12, 16, 19, 22, 23, 24])
@@ -76,16 +77,23 @@ class Messy(random.Random):
 
     def moment(self):
         start = datetime(2024, 3, self.choice([10, 10, 11, 13, 14, 15]), self.choice([0, 0, 2]))
-        return start + timedelta(minutes=self.randint(-4, 4) * 5, microseconds=self.choice([0, 0, 1]))
+        return start + timedelta(
+            minutes=self.randint(-4, 4) * 5, microseconds=self.choice([0, 0, 1])
+        )
 
     def money(self):
-        return self.any_of(*map(Decimal, ["4.50", "4.50", "2.25", "0.05", "0.00", "-1.99", "310.10"]))
+        return self.any_of(
+            *map(Decimal, ["4.50", "4.50", "2.25", "0.05", "0.00", "-1.99", "310.10"])
+        )
 
     def degrees(self, around):
         return Decimal(around) + Decimal(self.randint(-40, 40)) / 10000
 
     def stop(self, role, pool=STOPS + SPARE_STOPS):
-        return {f"{role}_id": self.maybe(self.id_in(pool)), f"{role}_vt": self.any_of(1, 1, 1, 2, 3)}
+        return {
+            f"{role}_id": self.maybe(self.id_in(pool)),
+            f"{role}_vt": self.any_of(1, 1, 1, 2, 3),
+        }
 
     def entries(self, most, make):
         made = [self.maybe(make()) for _ in range(self.randint(0, most))]
@@ -145,7 +153,9 @@ class Messy(random.Random):
         return {
             "stop_id": stop_id,
             "vehicle_type_id": vehicle_type,
-            "stop_name": self.choice(["Market", "market", f"At {stop_id}", f"At {stop_id}", TEXTS[-1]]),
+            "stop_name": self.choice(
+                ["Market", "market", f"At {stop_id}", f"At {stop_id}", TEXTS[-1]]
+            ),
             "latitude": self.degrees(60),
             "longitude": self.degrees(10),
             "zone_id": self.code(),
@@ -189,7 +199,9 @@ class Messy(random.Random):
             "model": self.any_of(*TEXTS),
             "capacity": {"V0": 0, "V1": -7, "V2": None}.get(vehicle_id, self.choice([30, 60, 70])),
             "status": self.any_of("ACTIVE", "ACTIVE", "ACTIVE", "ACTIVE", "active", "MAINTENANCE"),
-            "fuel_logs": {"W0": [None], "W1": blank_and_recent}.get(vehicle_id, self.entries(14, refuel)),
+            "fuel_logs": {"W0": [None], "W1": blank_and_recent}.get(
+                vehicle_id, self.entries(14, refuel)
+            ),
         }
 
     def someone(self, person_id, role):
@@ -274,7 +286,8 @@ class Messy(random.Random):
         return self.any_of(*["+999 555-0100", "(999)\t5550100"] * 5, "555", "٥" * 8, "999+5550100")
 
     def trip(self, trip_id):
-        statuses = ["SCHEDULED", "IN_PROGRESS"] * 3 + ["COMPLETED", "CANCELLED", "DELAYED", "CANCELED"]
+        statuses = ["SCHEDULED", "IN_PROGRESS"] * 3
+        statuses += ["COMPLETED", "CANCELLED", "DELAYED", "CANCELED"]
         return {
             "trip_id": trip_id,
             "route_id": self.id_in(ROUTES[:2] * 3 + ROUTES),
@@ -396,7 +409,9 @@ class Messy(random.Random):
             "driver_id": self.maybe(self.person("DRIVER")),
             "officer_id": self.maybe(self.person("OFFICER")),
             "passenger_id": self.maybe(self.person("PASSENGER")),
-            "ticket_id": self.maybe(self.id_in(TICKETS[:40] + [f"B{n}" for n in range(90)], LONG_ID)),
+            "ticket_id": self.maybe(
+                self.id_in(TICKETS[:40] + [f"B{n}" for n in range(90)], LONG_ID)
+            ),
             "new_stop_id": self.any_of(*new_ids[-9:], "S1"),
             "ticket_type_id": self.code(),
             "fare_rule_id": self.code(),
@@ -445,12 +460,17 @@ class Messy(random.Random):
             "Status": "not a known key",
         }
         if kind == "import_passenger":
-            record["passenger_id"] = self.choice([f"Q{n}" for n in range(20)] + ["P1", "D1", LONG_ID])
+            record["passenger_id"] = self.choice(
+                [f"Q{n}" for n in range(20)] + ["P1", "D1", LONG_ID]
+            )
         for key in ("date_of_birth", "registration_date", "start_date", "end_date", "fuel_date"):
             record[key] = day()
         for key in ("price", "fuel_amount", "fuel_cost", "mileage"):
             record[key] = number()
-        kept = {key: self.maybe(value, 0.05) for key, value in record.items() if self.random() > 0.1}
+        kept = {
+            key: self.maybe(value, 0.05) for key, value in record.items() if self.random() > 0.1
+        }
         text = json.dumps(kept, ensure_ascii=self.random() < 0.5)
-        broken = [None, "", "null", "42", text[:-9], f"[{text}]", text + "x", text + text, "{'a': 'b'}"]
+        broken = [None, "", "null", "42", text[:-9], f"[{text}]"]
+        broken += [text + "x", text + text, "{'a': 'b'}"]
         return self.choice([text] * 60 + [f" \n{text}\n", "{}", f"{text},{text}", *broken])

@@ -61,7 +61,9 @@ class Dispatcher:
         self.refunds = []
 
     def apply(self, requests):
-        return {r["request_id"]: getattr(self, r["request_type"])(r) or "ACCEPTED" for r in requests}
+        return {
+            r["request_id"]: getattr(self, r["request_type"])(r) or "ACCEPTED" for r in requests
+        }
 
     def tables(self):
         return {
@@ -87,7 +89,9 @@ class Dispatcher:
             return "VEHICLE_NOT_ACTIVE"
         if bad_id(request["trip_id"]) or len(request["headsign"] or "") > 100:
             return "BAD_VALUE"
-        self._insert(self.trips, "trip_id", request, trip_headsign=request["headsign"], status="SCHEDULED")
+        self._insert(
+            self.trips, "trip_id", request, trip_headsign=request["headsign"], status="SCHEDULED"
+        )
 
     def buy_ticket(self, request):
         if request["ticket_id"] in self.tickets:
@@ -112,7 +116,10 @@ class Dispatcher:
             return "UNKNOWN_STOP"
         if (minutes or 0) < 0:
             return "NEGATIVE_MINUTES"
-        if request["stop_vt"] is not None and (request["stop_id"], request["stop_vt"]) not in self.stops:
+        if request["stop_vt"] is not None and (
+            request["stop_id"],
+            request["stop_vt"],
+        ) not in self.stops:
             return "UNKNOWN_STOP_KEY"
         delay_id = next_id(self.delays, "delay_id")
         self.delays.append(
@@ -120,12 +127,19 @@ class Dispatcher:
             | {"delay_id": delay_id, "delay_reason": reason, "reported_time": NOW}
         )
         self.trips[request["trip_id"]]["status"] = "DELAYED"
-        for opening in (f"The trip is {minutes} min. late.", f"Your trip is delayed by {minutes} min."):
+        for opening in (
+            f"The trip is {minutes} min. late.",
+            f"Your trip is delayed by {minutes} min.",
+        ):
             message = None if None in (minutes, reason) else f"{opening} Reason: {reason}"
             self._notify(request, "DELAY", message, delay_id)
 
     def assign_discount(self, request):
-        grant = {"person_id": request["passenger_id"], "discount_id": request["discount_id"], "status": "ACTIVE"}
+        grant = {
+            "person_id": request["passenger_id"],
+            "discount_id": request["discount_id"],
+            "status": "ACTIVE",
+        }
         if self.roles.get(request["passenger_id"]) != "PASSENGER":
             return "UNKNOWN_PASSENGER"
         if ("discount", request["discount_id"]) not in self.codes:
@@ -137,7 +151,9 @@ class Dispatcher:
         if (request["expiry_date"] or TODAY) < TODAY:
             return "BAD_EXPIRY"
         grant["passenger_discount_id"] = next_id(self.discounts, "passenger_discount_id")
-        self.discounts.append(grant | pick(request, "officer_id", "expiry_date") | {"assigned_date": TODAY})
+        self.discounts.append(
+            grant | pick(request, "officer_id", "expiry_date") | {"assigned_date": TODAY}
+        )
 
     def complete_trip(self, request):
         trip = self.trips.get(request["trip_id"])
@@ -173,7 +189,9 @@ class Dispatcher:
         if start and end and start > end:
             return "BAD_PERIOD"
         duty["schedule_id"] = next_id(self.schedules, "schedule_id")
-        self.schedules.append(duty | pick(request, "trip_id", "shift_id", "shift_start", "shift_end"))
+        self.schedules.append(
+            duty | pick(request, "trip_id", "shift_id", "shift_start", "shift_end")
+        )
 
     def cancel_trip(self, request):
         if request["trip_id"] in self.trips:
@@ -314,7 +332,9 @@ def import_passes(folder):
         if record["status"] == "ACTIVE" and (end or TODAY) < TODAY:
             record["status"] = "EXPIRED"
         require(not bad_id(record["pass_id"]) and not (start and end and start > end), "BAD_VALUE")
-        require(fits("DAILY|WEEKLY|MONTHLY|ANNUAL|STUDENT|SENIOR", record["pass_type"]), "BAD_VALUE")
+        require(
+            fits("DAILY|WEEKLY|MONTHLY|ANNUAL|STUDENT|SENIOR", record["pass_type"]), "BAD_VALUE"
+        )
         require(fits("ACTIVE|EXPIRED|SUSPENDED|CANCELLED", record["status"]), "BAD_VALUE")
         require(record["passenger_id"] in passengers, "UNKNOWN_PASSENGER")
         require(record["pass_id"] not in taken, "ID_TAKEN")

@@ -25,10 +25,12 @@ WHAT_HAPPENED = """
         (SELECT coalesce(avg(delay_minutes), 0) FROM delay_log AS d WHERE d.trip_id = t.trip_id)
             AS actual_delay_min,
         (SELECT count(*) FROM ticket AS k
-            WHERE k.trip_id = t.trip_id AND k.status NOT IN ('CANCELLED', 'REFUNDED')) AS actual_tickets,
+            WHERE k.trip_id = t.trip_id AND k.status NOT IN ('CANCELLED', 'REFUNDED'))
+            AS actual_tickets,
         (SELECT sum(passenger_count) * 100 / count(passenger_count) FROM capacity_log AS c
             WHERE c.trip_id = t.trip_id)
-            > (SELECT 85 * capacity FROM vehicle AS v WHERE v.vehicle_id = t.vehicle_id AND capacity > 0)
+            > (SELECT 85 * capacity FROM vehicle AS v
+                WHERE v.vehicle_id = t.vehicle_id AND capacity > 0)
             AS overcrowded
     FROM trip AS t
     WHERE trip_date IS NOT NULL AND start_time IS NOT NULL AND status IS DISTINCT FROM 'CANCELLED'
@@ -45,7 +47,8 @@ def test_distinct_riders_are_within_five_percent(spark, input_dir):
         input_dir,
         """SELECT grouping(route_id, month_start), route_id, month_start, count(*),
             count(DISTINCT passenger_id)
-        FROM ticket JOIN (SELECT trip_id, route_id, date_trunc('month', trip_date)::DATE AS month_start
+        FROM ticket JOIN (
+            SELECT trip_id, route_id, date_trunc('month', trip_date)::DATE AS month_start
             FROM trip WHERE trip_date IS NOT NULL) USING (trip_id)
         WHERE status NOT IN ('CANCELLED', 'REFUNDED')
         GROUP BY CUBE (route_id, month_start) HAVING count(*) > 0 ORDER BY ALL NULLS FIRST""",
@@ -82,7 +85,8 @@ def test_delay_percentiles_are_within_one_percent_of_their_rank(spark, input_dir
 def test_every_coming_trip_gets_a_forecast_beside_what_happened(spark, input_dir, name):
     actual, forecast = FORECASTS[name]
     result = getattr(jobs, name)(spark, input_dir)
-    coming = f"SELECT trip_id, route_id, trip_date, {actual} FROM ({WHAT_HAPPENED}) WHERE trip_date >= '{MARCH}'"
+    coming = f"""SELECT trip_id, route_id, trip_date, {actual}
+        FROM ({WHAT_HAPPENED}) WHERE trip_date >= '{MARCH}'"""
     assert_same_rows(dicts(result.drop(forecast)), query(input_dir, coming).to_pylist())
     highest = 1 if forecast == "probability" else 1000
     assert all(0 <= value <= highest for (value,) in tuples(result, forecast))
@@ -105,19 +109,25 @@ def test_forecasts_beat_the_mean_on_held_out_days(spark, sample_dir, name, scale
 
 def test_overcrowded_trips_are_ranked_above_the_others(spark, sample_dir):
     scored = jobs.predict_overcrowding(spark, sample_dir).where(F.col("trip_date") < TODAY)
-    crowded, others = (np.array(tuples(scored.where(c), "probability")) for c in ("overcrowded", "NOT overcrowded"))
+    crowded, others = (
+        np.array(tuples(scored.where(c), "probability")) for c in ("overcrowded", "NOT overcrowded")
+    )
     assert (crowded > others.T).mean() + (crowded == others.T).mean() / 2 >= 0.8
 
 
 @pytest.mark.parametrize("name", FORECASTS)
-def test_a_forecast_ignores_the_scored_trips_own_rows_and_can_be_repeated(spark, sample_dir, output_dir, name):
+def test_a_forecast_ignores_the_scored_trips_own_rows_and_can_be_repeated(
+    spark, sample_dir, output_dir, name
+):
     operator, forecast = getattr(trips, name), FORECASTS[name][1]
     tables = open_tables(spark, sample_dir)
     first = tuples(operator(tables, MARCH, Store(spark, output_dir), True), "trip_id", forecast)
 
     coming = tables["trip"].where(F.col("trip_date") >= MARCH)
     logs = ("ticket", "delay_log", "capacity_log")
-    blind = tables.replace(**{log: tables[log].join(coming, "trip_id", "anti").repartition(5) for log in logs})
+    blind = tables.replace(
+        **{log: tables[log].join(coming, "trip_id", "anti").repartition(5) for log in logs}
+    )
     assert tuples(operator(blind, MARCH, Store(spark), True), "trip_id", forecast) == first
 
     stored_only = operator(tables.replace(trip=coming), MARCH, Store(spark, output_dir), False)
@@ -142,11 +152,15 @@ def test_stop_profiles_are_measured_against_their_cluster_mean(spark, input_dir)
     )
     hours = {row["stop_id"]: row["hours"] for row in boardings.to_pylist()}
     rows = dicts(jobs.cluster_stop_profiles(spark, input_dir))
-    assert {row["stop_id"]: row["boardings"] for row in rows} == {s: len(h) for s, h in hours.items()}
+    assert (
+        {row["stop_id"]: row["boardings"] for row in rows} == {s: len(h) for s, h in hours.items()}
+    )
     for row in rows:
         counts = np.bincount(hours[row["stop_id"]], minlength=24)
         assert row["profile"] == pytest.approx(counts / counts.sum())
-        centre = np.mean([r["profile"] for r in rows if r["cluster_id"] == row["cluster_id"]], axis=0)
+        centre = np.mean(
+            [r["profile"] for r in rows if r["cluster_id"] == row["cluster_id"]], axis=0
+        )
         assert row["centre_distance"] == pytest.approx(np.linalg.norm(row["profile"] - centre))
 
 

@@ -1,6 +1,7 @@
 """Deletes and key changes reach every reference, and nothing else."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -54,7 +55,9 @@ def run_twice(job, spark, input_dir, output_dir):
     return first
 
 
-def test_deleting_trips_takes_their_dependents_and_clears_notifications(spark, messy_dir, output_dir):
+def test_deleting_trips_takes_their_dependents_and_clears_notifications(
+    spark, messy_dir, output_dir
+):
     report = run_twice(jobs.delete_trips, spark, messy_dir, output_dir)
     assert {row["outcome"] for row in report} == {"UNKNOWN", "BLOCKED", "DELETED"}
     gone = {row["trip_id"] for row in report if row["outcome"] == "DELETED"}
@@ -66,7 +69,9 @@ def test_deleting_trips_takes_their_dependents_and_clears_notifications(spark, m
     for name in ("trip", "stop_time", "delay_log", "capacity_log", "vehicle_log", "schedules"):
         expected[name] = [row for row in expected[name] if row["trip_id"] not in gone]
     assert_contents(spark, output_dir, expected)
-    assert Store(spark, output_dir).read("refused_trip_deletions").count() == len(report) - len(gone)
+    assert (
+        Store(spark, output_dir).read("refused_trip_deletions").count() == len(report) - len(gone)
+    )
 
 
 def test_deleting_stops_clears_both_parts_of_each_reference(spark, messy_dir, output_dir):
@@ -83,14 +88,18 @@ def test_deleting_stops_clears_both_parts_of_each_reference(spark, messy_dir, ou
 def test_only_vehicles_without_any_history_are_retired(spark, messy_dir, output_dir):
     report = run_twice(jobs.delete_vehicles, spark, messy_dir, output_dir)
     outcomes = {row["vehicle_id"]: row["outcome"] for row in report}
-    assert [outcomes[v] for v in ("W0", "W1", "W2", "?")] == ["DELETED", "IN_USE", "IN_USE", "UNKNOWN"]
+    assert (
+        [outcomes[v] for v in ("W0", "W1", "W2", "?")] == ["DELETED", "IN_USE", "IN_USE", "UNKNOWN"]
+    )
 
     expected = contents(spark, messy_dir)
     expected["vehicle"] = [row for row in expected["vehicle"] if row["vehicle_id"] != "W0"]
     assert_contents(spark, output_dir, expected)
 
 
-def test_renaming_stops_rewrites_every_reference_and_keeps_keys_unique(spark, messy_dir, output_dir):
+def test_renaming_stops_rewrites_every_reference_and_keeps_keys_unique(
+    spark, messy_dir, output_dir
+):
     report = run_twice(jobs.rename_stops, spark, messy_dir, output_dir)
     assert len({row["outcome"] for row in report}) == 5
     moves = {
@@ -101,7 +110,9 @@ def test_renaming_stops_rewrites_every_reference_and_keeps_keys_unique(spark, me
     expected = contents(spark, messy_dir)
     move_stops(expected, moves)
     assert_contents(spark, output_dir, expected)
-    assert max(Counter((s["stop_id"], s["vehicle_type_id"]) for s in expected["stops"]).values()) == 1
+    assert (
+        max(Counter((s["stop_id"], s["vehicle_type_id"]) for s in expected["stops"]).values()) == 1
+    )
 
 
 def test_a_new_vehicle_type_id_flows_through_the_stop_key(spark, messy_dir, output_dir):
@@ -113,7 +124,9 @@ def test_a_new_vehicle_type_id_flows_through_the_stop_key(spark, messy_dir, outp
     move_stops(expected, {(stop_id, 2): (stop_id, 20) for stop_id in trams})
     for name in ("route", "vehicle", "trip", "stop_time"):
         replace_value(expected[name], "vehicle_type_id", {2}, 20)
-    replace_value([c for c in expected["code_list"] if c["kind"] == "vehicle_type"], "code_id", {2}, 20)
+    replace_value(
+        [c for c in expected["code_list"] if c["kind"] == "vehicle_type"], "code_id", {2}, 20
+    )
     assert_contents(spark, output_dir, expected)
     changed = dict(tuples(log, "table_name", "rows_changed"))
     assert (changed["code_list"], changed["stops"]) == (1, len(trams))
@@ -123,12 +136,21 @@ def test_key_files_delete_and_rekey_in_turn(spark, extract, tmp_path, output_dir
     input_dir = extract(
         code_list=[{"code_id": 1, "kind": "fare_rule"}, {"code_id": 1, "kind": "zone"}],
         person=[
-            {"person_id": "A", "person_role": "PASSENGER", "passes": [{"pass_id": "X", "zone_id": 1}]},
+            {
+                "person_id": "A",
+                "person_role": "PASSENGER",
+                "passes": [{"pass_id": "X", "zone_id": 1}],
+            },
             {"person_id": "B", "person_role": "PASSENGER"},
             {"person_id": "D", "person_role": "DRIVER"},
         ],
         ticket=[
-            {"ticket_id": "paid", "passenger_id": "A", "fare_rule_id": 1, "payments": [{"amount": 2}]},
+            {
+                "ticket_id": "paid",
+                "passenger_id": "A",
+                "fare_rule_id": 1,
+                "payments": [{"amount": 2}],
+            },
             {"ticket_id": "free", "passenger_id": "B"},
         ],
     )
@@ -148,7 +170,11 @@ def test_key_files_delete_and_rekey_in_turn(spark, extract, tmp_path, output_dir
             key_file("fare_rule", [(1,)], ["code_id"]),
         ],
         rekey=[
-            key_file("passenger", [(1, "A", "D"), (2, "A", "B")], ["request_id", "person_id", "new_person_id"]),
+            key_file(
+                "passenger",
+                [(1, "A", "D"), (2, "A", "B")],
+                ["request_id", "person_id", "new_person_id"],
+            ),
             key_file("ticket", [(1, "paid", "kept")], ["request_id", "ticket_id", "new_ticket_id"]),
         ],
     )
@@ -162,10 +188,24 @@ def test_key_files_delete_and_rekey_in_turn(spark, extract, tmp_path, output_dir
     assert tuples(tables["code_list"], "kind") == [("zone",)]
     assert tuples(tables["person"], "person_id") == [("B",), ("D",)]
     assert tuples(tables["passes"], "person_id", "zone_id") == [("B", 1)]
-    assert tuples(tables["ticket"], "ticket_id", "passenger_id", "fare_rule_id") == [("kept", "B", None)]
+    assert tuples(tables["ticket"], "ticket_id", "passenger_id", "fare_rule_id") == [
+        ("kept", "B", None)
+    ]
     assert tuples(tables["payments"], "ticket_id", "amount") == [("kept", 2)]
 
 
+def test_only_tables_with_an_affected_row_are_rewritten(spark, extract, output_dir):
+    stop = {"stop_id": "S", "stop_vt": 1}
+    input_dir = extract(
+        stops=[{"stop_id": "S", "vehicle_type_id": 1}],
+        delay_log=[stop],
+        capacity_log=[stop | {"stop_vt": 2}],
+        request_log=[stop | {"request_type": "delete_stop"}],
+    )
+    jobs.delete_stops(spark, input_dir, output_dir)
+    assert {path.name for path in Path(output_dir).iterdir()} & {*TABLES} == {"stops", "delay_log"}
+
+
 def test_an_unknown_entity_is_refused_before_anything_is_written(spark, empty_dir, output_dir):
     with pytest.raises(ValueError, match="fare_rule"):
         maintain(Revision(spark, empty_dir, output_dir), {"tram": spark.range(1)}, {})

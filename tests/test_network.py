@@ -20,7 +20,9 @@ def assert_scores_solve_the_chain(spark, input_dir):
         if counted and start != end and start in stops and end in stops:
             weights[stops.index(start), stops.index(end)] += 1
     leaving = weights.sum(axis=1, keepdims=True)
-    chain = np.where(leaving > 0, 0.85 * weights / leaving.clip(1) + 0.15 / len(stops), 1 / len(stops))
+    chain = np.where(
+        leaving > 0, 0.85 * weights / leaving.clip(1) + 0.15 / len(stops), 1 / len(stops)
+    )
     limit = np.linalg.matrix_power(chain, 512)[0]
 
     ids, journeys_out, journeys_in, scores = zip(*tuples(jobs.stop_importance(spark, input_dir)))
@@ -47,7 +49,9 @@ def test_importance_is_the_long_run_share_of_a_random_traveller(spark, request,
 def test_importance_converges_on_extreme_networks(spark, extract, edges):
     input_dir = extract(
         stops=[{"stop_id": str(n)} for n in range(60)],
-        ticket=[{"start_stop_id": str(a), "end_stop_id": str(b), "status": "USED"} for a, b in edges],
+        ticket=[
+            {"start_stop_id": str(a), "end_stop_id": str(b), "status": "USED"} for a, b in edges
+        ],
     )
     assert_scores_solve_the_chain(spark, input_dir)
 
@@ -81,7 +85,11 @@ def test_a_rider_cannot_stay_aboard_through_a_call_that_leaves_before_it_arrives
         stops=[{"stop_id": stop} for stop in "ABCD"],
         trip=[{"trip_id": trip, "trip_date": date(2024, 3, 15)} for trip in timetable],
         stop_time=[
-            dict(zip(("stop_id", "arrival_time", "departure_time"), call), trip_id=trip, stop_sequence=n)
+            dict(
+                zip(("stop_id", "arrival_time", "departure_time"), call),
+                trip_id=trip,
+                stop_sequence=n,
+            )
             for trip, calls in timetable.items()
             for n, call in enumerate(calls)
         ],

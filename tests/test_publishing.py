@@ -28,11 +28,17 @@ from tramlake.sources import jobs as sources
 
 
 def documents(store, name, folder=""):
-    paths = [path.removeprefix("file://") for path in store.read(name).inputFiles() if folder in path]
-    return [json.loads(line) for path in paths for line in Path(path).read_text().split("\n") if line]
+    paths = [
+        path.removeprefix("file://") for path in store.read(name).inputFiles() if folder in path
+    ]
+    return [
+        json.loads(line) for path in paths for line in Path(path).read_text().split("\n") if line
+    ]
 
 
-def test_a_stopped_warehouse_build_resumes_and_publishes_all_at_once(spark, messy_dir, output_dir, monkeypatch):
+def test_a_stopped_warehouse_build_resumes_and_publishes_all_at_once(
+    spark, messy_dir, output_dir, monkeypatch
+):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(rollups, "optimization_recommendations", lambda *_: 1 / 0)
         olap.build_analytics_warehouse(spark, messy_dir, output_dir)
@@ -46,7 +52,9 @@ def test_a_stopped_warehouse_build_resumes_and_publishes_all_at_once(spark, mess
             assert_matches_definition(store.read(name), name, messy_dir)
 
 
-def test_a_stopped_warehouse_build_is_not_resumed_on_changed_input(spark, extract, output_dir, monkeypatch):
+def test_a_stopped_warehouse_build_is_not_resumed_on_changed_input(
+    spark, extract, output_dir, monkeypatch
+):
     known = {"route": [{"route_id": "R"}], "vehicle": [{"vehicle_id": "V"}]}
     trip = {"route_id": "R", "vehicle_id": "V"}
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -59,7 +67,9 @@ def test_a_stopped_warehouse_build_is_not_resumed_on_changed_input(spark, extrac
 def test_refreshing_replaces_the_named_reports_only(spark, messy_dir, empty_dir, output_dir):
     for _ in range(2):
         reports.refresh_report_snapshots(spark, messy_dir, output_dir)
-    summary = reports.refresh_report_snapshots(spark, empty_dir, output_dir, snapshots=["trip_delays"])
+    summary = reports.refresh_report_snapshots(
+        spark, empty_dir, output_dir, snapshots=["trip_delays"]
+    )
     assert tuples(summary) == [("trip_delays", 0, 0)]
     for name in catalog.CONTROL_COLUMNS.keys() - {"trip_delays"}:
         assert_matches_definition(Store(spark, output_dir).read(name), name, messy_dir)
@@ -93,7 +103,9 @@ def test_the_stop_layer_can_be_read_page_by_page(spark, messy_dir, output_dir):
     markers = tuples(layer, "stop_id", "vehicle_type_id", "status", "page")
     assert [page for *_, page in markers] == [n // 10 + 1 for n in range(len(markers))]
     second = documents(Store(spark, output_dir), "stop_layer", "/page=2/")
-    assert sorted((d["stop_id"], d["vehicle_type_id"], d["status"], 2) for d in second) == markers[10:20]
+    assert sorted(
+        (d["stop_id"], d["vehicle_type_id"], d["status"], 2) for d in second
+    ) == markers[10:20]
 
 
 def test_exported_documents_keep_nulls_and_empty_lists(spark, extract, output_dir):
@@ -109,8 +121,12 @@ def test_exported_documents_keep_nulls_and_empty_lists(spark, extract, output_di
     assert stop["hourly"] == [{"hour": hour, "weekday": 0, "weekend": 0} for hour in range(24)]
 
 
-@pytest.mark.parametrize(("job", "table"), [(rules.expire_tickets, "ticket"), (rules.expire_passes, "passes")])
-def test_a_sweep_changes_only_statuses_and_a_second_one_nothing(spark, messy_dir, output_dir, job, table):
+@pytest.mark.parametrize(
+    ("job", "table"), [(rules.expire_tickets, "ticket"), (rules.expire_passes, "passes")]
+)
+def test_a_sweep_changes_only_statuses_and_a_second_one_nothing(
+    spark, messy_dir, output_dir, job, table
+):
     first = job(spark, messy_dir, output_dir)
     before, after = open_tables(spark, messy_dir)[table], open_tables(spark, output_dir)[table]
     assert_same_rows(dicts(after.drop("status")), dicts(before.drop("status")))
@@ -119,38 +135,54 @@ def test_a_sweep_changes_only_statuses_and_a_second_one_nothing(spark, messy_dir
 
 
 @pytest.mark.parametrize(
-    ("job", "name"), [(rules.screen_driver_double_booking, "roster"), (rules.screen_inactive_vehicles, "trips")]
+    ("job", "name"),
+    [(rules.screen_driver_double_booking, "roster"), (rules.screen_inactive_vehicles, "trips")],
 )
-def test_a_screen_publishes_accepted_and_rejected_rows_apart(spark, messy_dir, output_dir, job, name):
+def test_a_screen_publishes_accepted_and_rejected_rows_apart(
+    spark, messy_dir, output_dir, job, name
+):
     outcomes = tuples(job(spark, messy_dir, output_dir), "outcome")
     store = Store(spark, output_dir)
     assert store.read(f"accepted_{name}").count() == outcomes.count(("ACCEPTED",)) > 0
-    assert tuples(store.read(f"rejected_{name}"), "outcome") == [o for o in outcomes if o != ("ACCEPTED",)]
+    assert tuples(store.read(f"rejected_{name}"), "outcome") == [
+        o for o in outcomes if o != ("ACCEPTED",)
+    ]
 
 
 def test_jobs_chain_through_their_output_folders(spark, messy_dir, tmp_path):
-    loaded, clustered, changed = (str(tmp_path / name) for name in ("loaded", "clustered", "changed"))
+    loaded, clustered, changed = (
+        str(tmp_path / name) for name in ("loaded", "clustered", "changed")
+    )
     sources.load_service_extract(spark, messy_dir, loaded)
     sources.write_clustered_tables(spark, loaded, clustered)
     added = changes.add_trips(spark, clustered, changed).where("outcome = 'ACCEPTED'").count()
-    assert open_tables(spark, changed)["trip"].count() == open_tables(spark, loaded)["trip"].count() + added
+    assert open_tables(
+        spark, changed
+    )["trip"].count() == open_tables(spark, loaded)["trip"].count() + added
 
     notices = changes.cancel_trips(spark, changed, changed).count()
-    before, after = (open_tables(spark, folder)["notifications"].count() for folder in (messy_dir, changed))
+    before, after = (
+        open_tables(spark, folder)["notifications"].count() for folder in (messy_dir, changed)
+    )
     assert after == before + notices > before
 
 
 def test_the_command_line_runs_a_job_with_its_options(spark, extract, output_dir, tmp_path):
-    input_dir = extract(ticket=[{"status": "VALID", "purchase_date": date(2030, 1, day)} for day in (1, 2)])
+    input_dir = extract(
+        ticket=[{"status": "VALID", "purchase_date": date(2030, 1, day)} for day in (1, 2)]
+    )
     result_dir = str(tmp_path / "result.parquet")
-    main(["expire_tickets", input_dir, "--output-dir", output_dir, "--as-of", "2030-01-03", "--result-dir", result_dir])
+    folders = ["--output-dir", output_dir, "--result-dir", result_dir]
+    main(["expire_tickets", input_dir, *folders, "--as-of", "2030-01-03"])
     assert [row["status"] for row in read_rows(tmp_path, "result")] == ["EXPIRED", "VALID"]
 
 
-def test_every_job_has_a_command_and_writers_insist_on_an_output_folder():
-    parser = build_parser()
-    options = parser.parse_args(["replay_request_log", "in", "--output-dir", "out", "--single-notice"])
+def test_every_job_has_a_command_that_insists_on_its_output_folder_and_moment():
+    parser, command = build_parser(), ["replay_request_log", "in"]
+    output, moment = ["--output-dir", "out"], ["--as-of", "2024-03-15T12:00"]
+    options = parser.parse_args([*command, *output, *moment, "--single-notice"])
     assert (options.as_of, options.single_notice) == (datetime(2024, 3, 15, 12), True)
     assert all(name in parser.format_help() for name in all_jobs())
-    with pytest.raises(SystemExit):
-        parser.parse_args(["replay_request_log", "in"])
+    for incomplete in (output, moment):
+        with pytest.raises(SystemExit):
+            parser.parse_args([*command, *incomplete])

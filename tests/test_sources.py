@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.extracts import assert_matches_definition, assert_same_rows, dicts, read_rows, tuples
 from tramlake import Store, Tables, open_tables
-from tramlake.model.schema import TABLES
 from tramlake.operators.views import jobs as views
 from tramlake.operators.views.passengers import tickets_basic
 from tramlake.sources import jobs
+from tramlake.sources import store as stores
 from tramlake.sources.layout import LAYOUTS
 from tramlake.sources.loading import CHILD_TABLES
 from tramlake.sources.tables import SchemaMismatch
@@ -57,8 +57,39 @@ def test_only_the_named_slices_are_replaced(spark, output_dir):
     assert store.read("numbers").count() == 11
 
 
+def test_small_additions_are_merged_once_and_leave_the_rest_alone(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_ADDITIONS", 3)
+    draft = Store(spark, output_dir).draft()
+    draft.replace("plain", spark.range(100, 102))
+    [base] = draft.locations["plain"].folders
+    for number in range(7):
+        row = spark.range(number, number + 1)
+        assert tuples(draft.append("plain", row)) == [(number,)]
+        draft.write_slices("sliced", row, F.expr("if(id < 2, 'early', 'late')"))
+    draft.publish()
+
+    store = Store(spark, output_dir)
+    assert tuples(store.read("plain")) == [(n,) for n in (*range(7), 100, 101)]
+    assert base in store.locations["plain"].folders and len(store.locations["plain"].folders) == 4
+    assert tuples(store.read("sliced", {"late"})) == [(n,) for n in range(2, 7)]
+    assert sorted(store.locations["sliced"].folders.values()) == ["early"] * 2 + ["late"] * 3
+
+
+def test_a_store_names_the_folders_that_it_no_longer_uses(spark, output_dir):
+    store, written = Store(spark, output_dir), []
+    for _ in range(2):
+        draft = store.draft()
+        draft.replace("a", spark.range(1))
+        draft.write_slices("b", spark.range(1), F.lit("only"))
+        written += draft.locations["a"].folders
+        draft.publish()
+    assert store.superseded() == written[:1]
+
+
 def test_operators_take_dataframes_of_any_source(spark, messy_dir):
-    frames = {name: spark.read.parquet(f"{messy_dir}/{name}.parquet") for name in ("ticket", "code_list")}
+    frames = {
+        name: spark.read.parquet(f"{messy_dir}/{name}.parquet") for name in ("ticket", "code_list")
+    }
     assert_matches_definition(tickets_basic(Tables.of(**frames)), "tickets_basic", messy_dir)
 
 
@@ -87,7 +118,8 @@ def test_loading_refuses_a_missing_or_mistyped_column(spark, extract, output_dir
 
 def test_awkward_values_survive_csv_and_json(spark, extract, output_dir):
     # Made-up texts that tend to break file formats.
-    texts = [None, "", " ", '"', '""', "\\", '\\"', "\\N", "null", ",", "\n", "\r", "\r\n", '"\n"', "\t"]
+    texts = [None, "", " ", '"', '""', "\\", '\\"', "\\N", "null", ","]
+    texts += ["\n", "\r", "\r\n", '"\n"', "\t"]
     texts += ["#x", "\x00", "a\x00b", "\x1a", "﻿x", " ", "\x85", "￿", "z" * 2_000_000]
     times = [
         None,
@@ -133,7 +165,7 @@ def test_awkward_values_survive_csv_and_json(spark, extract, output_dir):
 def test_records_that_do_not_fit_are_reported(spark, tmp_path, file_format, lines):
     path = tmp_path / f"delays.{file_format}"
     path.write_text("\n".join(lines))
-    records = dicts(read_text(spark, [str(path)], TABLES["delay_log"], file_format))
+    records = dicts(read_text(spark, [str(path)], "delay_log", file_format))
     assert [r["outcome"] for r in records] == ["LOADED", "UNREADABLE", "MISSING", "UNREADABLE"]
     assert "soon" in records[1]["raw_record"]
 
@@ -145,7 +177,10 @@ def test_clustered_tables_keep_every_row_in_sorted_files(spark, settings, messy_
     store, source = Store(spark, output_dir), open_tables(spark, messy_dir)
 
     def files(name):
-        return [pq.ParquetFile(path.removeprefix("file://")).read() for path in store.read(name).inputFiles()]
+        return [
+            pq.ParquetFile(path.removeprefix("file://")).read()
+            for path in store.read(name).inputFiles()
+        ]
 
     for name, layout in LAYOUTS.items():
         assert_same_rows(dicts(store.read(name).select(*source[name].columns)), dicts(source[name]))
@@ -153,7 +188,9 @@ def test_clustered_tables_keep_every_row_in_sorted_files(spark, settings, messy_
         order += [(layout.newest_first, "descending")] if layout.newest_first else []
         assert all(content.equals(content.sort_by(order)) for content in files(name))
 
-    ranges = sorted((f["passenger_id"][0].as_py(), f["passenger_id"][-1].as_py()) for f in files("ticket"))
+    ranges = sorted(
+        (f["passenger_id"][0].as_py(), f["passenger_id"][-1].as_py()) for f in files("ticket")
+    )
     assert len(ranges) > 1 and all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
     assert any(f"trip_date={date(2024, 3, 15)}" in path for path in store.read("trip").inputFiles())
     assert_matches_definition(views.staff_schedule(spark, output_dir), "staff_schedule", messy_dir)

@@ -20,6 +20,7 @@ FEEDS = {
     "stream_delay_load_join": ["delay_log", "capacity_log"],
     "stream_delay_notifications": ["delay_log"],
     "stream_validated_passes": ["request_log"],
+    "stream_validated_ingest": ["ticket"],
 }
 
 
@@ -49,14 +50,19 @@ def stop_before_publishing(patch):
 
 
 @pytest.mark.parametrize("name", FEEDS)
-def test_shuffled_files_and_stops_do_not_change_the_result(spark, tmp_path, output_dir, monkeypatch, name):
+def test_shuffled_files_and_stops_do_not_change_the_result(
+    spark, tmp_path, output_dir, monkeypatch, name
+):
     job, tables = getattr(jobs, name), messy_tables(seed=3)
     inbox = Inbox(tmp_path / "in", FEEDS[name], **tables)
     for part, stop in enumerate([stop_after_publishing, stop_before_publishing, None]):
         for feed in FEEDS[name]:
             inbox.deliver(feed, tables[feed][part::3])
         if stop:
-            with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+            with (
+                monkeypatch.context() as patch,
+                pytest.raises(Exception, match="ZeroDivisionError"),
+            ):
                 stop(patch)
                 job(spark, inbox.path, output_dir)
     result = job(spark, inbox.path, output_dir, files_per_batch=1)
@@ -78,12 +84,20 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path, output_dir, n
     assert job(spark, inbox.path, output_dir).count() > 0
 
 
+def test_a_stream_over_a_folder_without_its_feed_is_refused(spark, tmp_path, output_dir):
+    with pytest.raises(FileNotFoundError, match="vehicle_log"):
+        jobs.stream_congestion_episodes(spark, str(tmp_path), output_dir)
+
+
 def test_a_late_row_joins_two_episodes_across_the_turn_of_a_week(spark, tmp_path, output_dir):
     monday = datetime(2024, 3, 11)
 
     def jams(*minutes):
         usual = {"vehicle_id": "V", "trip_id": "T", "congestion_level": "CONGESTION"}
-        return [usual | {"vehicle_log_id": m, "recorded_at": monday + timedelta(minutes=m)} for m in minutes]
+        return [
+            usual | {"vehicle_log_id": m, "recorded_at": monday + timedelta(minutes=m)}
+            for m in minutes
+        ]
 
     inbox = Inbox(tmp_path / "in", ["vehicle_log"])
     inbox.deliver("vehicle_log", jams(-20000, -8, 12))
@@ -110,7 +124,9 @@ def test_a_delay_notifies_whoever_holds_a_ticket_when_it_arrives(spark, tmp_path
 def test_an_earlier_claim_that_arrives_late_takes_the_pass_id(spark, tmp_path, output_dir):
     passengers = [{"person_id": name, "person_role": "PASSENGER"} for name in "ABC"]
     inbox = Inbox(tmp_path / "in", ["request_log"], person=passengers)
-    payloads = {n: f'{{"pass_id": "X", "passenger_id": "{p}"}}' for n, p in [(2, "B"), (1, "A"), (3, "C")]}
+    payloads = {
+        n: f'{{"pass_id": "X", "passenger_id": "{p}"}}' for n, p in [(2, "B"), (1, "A"), (3, "C")]
+    }
     for request_id, payload in payloads.items():
         row = {"request_id": request_id, "request_type": "import_pass", "payload": payload}
         inbox.deliver("request_log", [row])
@@ -121,7 +137,9 @@ def test_an_earlier_claim_that_arrives_late_takes_the_pass_id(spark, tmp_path, o
     assert tuples(store.read("pass_quarantine")) == [(n, payloads[n], "ID_TAKEN") for n in (2, 3)]
 
 
-def test_merging_survives_a_stop_and_ignores_a_repeated_batch(spark, messy_dir, output_dir, monkeypatch):
+def test_merging_survives_a_stop_and_ignores_a_repeated_batch(
+    spark, messy_dir, output_dir, monkeypatch
+):
     days = [date(2024, 3, day) for day in (13, 14, 15)]
     batches = trip_totals.daily_batches(open_tables(spark, messy_dir), days)
     trip_totals.merge_batch(batches[0], 0, Store(spark, output_dir))

@@ -1,7 +1,8 @@
 """The declared constraints as conditions, each true for a row that breaks one."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
@@ -13,6 +14,25 @@ from tramlake.functions.text import matches
 from tramlake.model import constraints
 
 
+@dataclass(frozen=True)
+class Check:
+    """A rule for one column of a table or list, and the condition under which it is `broken`."""
+
+    table: str
+    column: str
+    rule: str
+    broken: Column
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that the condition reads."""
+        if self.rule == "BAD_PERIOD":
+            return [self.column, constraints.PERIODS[self.table][self.column]]
+        if self.rule == "MISSING":
+            return [self.column, *constraints.REQUIRED[self.table][self.column]]
+        return [self.column]
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """At least one of the conditions is true."""
     return reduce(operator.or_, conditions)
@@ -30,7 +50,8 @@ def bad_id(column: str) -> Column:
 
 def missing(table: str, column: str) -> Column:
     """A required value is null. Empty text is not missing."""
-    return F.expr(f"{column} IS NULL AND {constraints.REQUIRED[table][column]}")
+    cases = [f"{other} = '{value}'" for other, value in constraints.REQUIRED[table][column].items()]
+    return F.expr(" AND ".join([f"{column} IS NULL", *cases]))
 
 
 def malformed(table: str, column: str) -> Column:
@@ -56,3 +77,29 @@ def reversed_period(table: str, start: str) -> Column:
 def in_future(column: str, as_of: datetime) -> Column:
     """The date lies after today."""
     return F.col(column) > today(as_of)
+
+
+def declared(
+    *rules: str, as_of: datetime | None = None, only: Collection[str] | None = None
+) -> list[Check]:
+    """The checks of the named rules, or of all, on every table and list or `only` on some.
+
+    FUTURE_DATE needs `as_of`.
+    """
+    kinds = {
+        "MISSING": (constraints.REQUIRED, missing),
+        "TOO_LONG": (constraints.MAX_LENGTHS, too_long),
+        "BAD_FORMAT": (constraints.PATTERNS, malformed),
+        "NOT_ALLOWED": (constraints.ALLOWED_VALUES, not_allowed),
+        "OUT_OF_RANGE": (constraints.RANGES, out_of_range),
+        "BAD_PERIOD": (constraints.PERIODS, reversed_period),
+        "FUTURE_DATE": (constraints.PAST_DATES, lambda _, column: in_future(column, as_of)),
+    }
+    return [
+        Check(table, column, rule, broken(table, column))
+        for rule, (columns_by_table, broken) in kinds.items()
+        if rule in rules or not rules
+        for table, columns in columns_by_table.items()
+        if only is None or table in only
+        for column in columns
+    ]

@@ -43,8 +43,9 @@ def seconds_between(start: str, end: str) -> Column:
 
 
 def stretch(timestamp: str, minutes: int) -> Column:
-    """The number of the stretch of so many minutes in which a zone-less timestamp expression falls."""
-    return F.expr(f"({timestamp} - TIMESTAMP_NTZ '0001-01-01 00:00') div INTERVAL {minutes} MINUTES")
+    """The number of the stretch of so many minutes that a zone-less SQL timestamp falls in."""
+    elapsed = f"{timestamp} - TIMESTAMP_NTZ '0001-01-01 00:00'"
+    return F.expr(f"({elapsed}) div INTERVAL {minutes} MINUTES")
 
 
 def hour_of_day(seconds: str) -> Column:

@@ -1,30 +1,11 @@
-"""Fares and the payments made for them."""
+"""Fare arithmetic."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tramlake.functions.numbers import MONEY
-
 QUOTE = "decimal(10,2)"
 
 
 def discounted(base: Column, percent: Column) -> Column:
     """The fare less a percentage of it, in exact decimals, rounded half away from zero to cents."""
     return F.round(base - base * percent * F.expr("0.01"), 2).cast(QUOTE)
-
-
-def payment_count() -> Column:
-    """The number of entries in a ticket's `payments`."""
-    return F.expr("cast(coalesce(array_size(array_compact(payments)), 0) AS bigint)")
-
-
-def amount_paid() -> Column:
-    """The sum of a ticket's COMPLETED payments, 0 if there are none."""
-    return F.expr(
-        f"""coalesce(
-            aggregate(
-                filter(payments, p -> p.payment_status = 'COMPLETED' AND p.amount IS NOT NULL),
-                cast(0 AS {MONEY}),
-                (paid, p) -> cast(paid + p.amount AS {MONEY})),
-            0)"""
-    )

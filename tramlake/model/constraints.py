@@ -6,6 +6,8 @@ Each is keyed by a table or list, then by column. A null passes every check but
 
 from enum import Enum
 
+from tramlake.model.references import CODE_KINDS
+
 # Longest text, in characters.
 MAX_LENGTHS = {
     "stops": {"stop_id": 50, "stop_name": 100},
@@ -25,13 +27,14 @@ MAX_LENGTHS = {
 }
 MAX_ID_LENGTH = 50
 
-# Values that are needed although an extract may lack them, and the rows that need them.
+# Values that are needed although an extract may lack them: always, or where other columns match.
+ALWAYS: dict[str, str] = {}
 REQUIRED = {
-    "person": {"license_number": "person_role = 'DRIVER'"},
-    "passes": {"pass_id": "true"},
-    "complaints": {"trip_id": "true"},
-    "schedules": {"trip_id": "true", "shift_id": "true"},
-    "payments": {"payment_id": "true", "amount": "true"},
+    "person": {"license_number": {"person_role": "DRIVER"}},
+    "passes": {"pass_id": ALWAYS},
+    "complaints": {"trip_id": ALWAYS},
+    "schedules": {"trip_id": ALWAYS, "shift_id": ALWAYS},
+    "payments": {"payment_id": ALWAYS, "amount": ALWAYS},
 }
 
 # Patterns that the whole value must match.
@@ -113,7 +116,13 @@ class Clock(Enum):
     NOW = "now"
 
 
-# The value of a column that a new row leaves out. Persons and codes go by their role and kind.
+# The tables that hold several kinds of record, and the condition that tells each kind.
+RECORD_KINDS = {
+    "code_list": {kind: f"kind = '{kind}'" for kind in CODE_KINDS},
+    "person": {"passenger": "person_role = 'PASSENGER'", "staff": "person_role != 'PASSENGER'"},
+}
+
+# The value of a column that a new row leaves out, by table, list or kind of record.
 DEFAULTS = {
     "agency": {"code_name": "Unknown Agency"},
     "zone": {"code_name": "Unnamed Zone"},

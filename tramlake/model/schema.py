@@ -4,12 +4,13 @@ Timestamps carry no time zone. A time of day is an int of seconds since midnight
 identified by its id together with its vehicle type, which referring tables call `*_vt`.
 """
 
+import re
 from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns as DDL, its key, and the other columns that are never null.
+    """A table's columns as DDL, without its lists; its key; and what else is never null.
 
     A table with `copies` is a feed that may deliver the same row more than once.
     """
@@ -22,10 +23,14 @@ class Table:
 
 @dataclass(frozen=True)
 class ChildList:
-    """A child table that arrives as a list of structs on the rows of `owner`."""
+    """A child table that may arrive as a list of structs with these `fields` on the `owner` rows.
+
+    Its `key` ought to be unique, but no job relies on that.
+    """
 
     owner: str
-    id_field: str | None = None
+    fields: str
+    key: tuple[str, ...]
 
 
 TABLES = {
@@ -36,43 +41,27 @@ TABLES = {
     ),
     "stops": Table(
         """stop_id string, stop_name string, latitude decimal(10,7), longitude decimal(10,7),
-        zone_id bigint, vehicle_type_id bigint,
-        transfers array<struct<to_stop_id: string, to_stop_vt: bigint>>""",
+        zone_id bigint, vehicle_type_id bigint""",
         key=("stop_id", "vehicle_type_id"),
         required=("stop_name", "latitude", "longitude"),
     ),
     "route": Table(
         """route_id string, agency_id bigint, start_stop_id string, start_stop_vt bigint,
         end_stop_id string, end_stop_vt bigint, route_name string, distance_km decimal(8,2),
-        estimated_duration int, vehicle_type_id bigint,
-        shape_points array<struct<shape_id: string, shape_pt_sequence: int,
-            shape_pt_lat: decimal(10,7), shape_pt_lon: decimal(10,7)>>""",
+        estimated_duration int, vehicle_type_id bigint""",
         key=("route_id",),
         required=("agency_id", "route_name"),
     ),
     "vehicle": Table(
         """vehicle_id string, vehicle_type_id bigint, registration_number string, model string,
-        manufacturer string, capacity int, year_of_manufacture int, status string,
-        fuel_logs array<struct<fuel_log_id: bigint, fuel_amount: decimal(8,2),
-            fuel_cost: decimal(10,2), fuel_date: date, mileage: decimal(10,2)>>""",
+        manufacturer string, capacity int, year_of_manufacture int, status string""",
         key=("vehicle_id",),
         required=("vehicle_type_id", "registration_number"),
     ),
     "person": Table(
         """person_id string, person_role string, first_name string, last_name string,
         email string, phone string, date_of_birth date, registration_date date,
-        passenger_type string, status string, license_number string,
-        passes array<struct<pass_id: string, zone_id: bigint, pass_type: string,
-            start_date: date, end_date: date, price: decimal(8,2), status: string>>,
-        discounts array<struct<passenger_discount_id: bigint, discount_id: bigint,
-            officer_id: string, assigned_date: date, expiry_date: date, status: string>>,
-        complaints array<struct<complaint_id: bigint, trip_id: string, complaint_text: string,
-            complaint_date: date, status: string>>,
-        notifications array<struct<notification_id: bigint, trip_id: string,
-            delay_log_id: bigint, message: string, notification_type: string,
-            sent_time: timestamp_ntz, status: string>>,
-        schedules array<struct<schedule_id: bigint, trip_id: string, shift_id: bigint,
-            shift_start: timestamp_ntz, shift_end: timestamp_ntz, schedule_date: date>>""",
+        passenger_type string, status string, license_number string""",
         key=("person_id",),
         required=("person_role", "first_name", "last_name"),
     ),
@@ -94,10 +83,7 @@ TABLES = {
         """ticket_id string, passenger_id string, trip_id string, ticket_type_id bigint,
         fare_rule_id bigint, discount_id bigint, start_stop_id string, start_stop_vt bigint,
         end_stop_id string, end_stop_vt bigint, purchase_date date, price decimal(8,2),
-        status string,
-        payments array<struct<payment_id: string, amount: decimal(10,2), payment_method: string,
-            payment_date: timestamp_ntz, payment_status: string,
-            transaction_reference: string>>""",
+        status string""",
         key=("ticket_id",),
         required=("passenger_id", "trip_id", "ticket_type_id"),
     ),
@@ -138,15 +124,59 @@ TABLES = {
 }
 
 LISTS = {
-    "transfers": ChildList("stops"),
-    "shape_points": ChildList("route"),
-    "fuel_logs": ChildList("vehicle", "fuel_log_id"),
-    "passes": ChildList("person", "pass_id"),
-    "discounts": ChildList("person", "passenger_discount_id"),
-    "complaints": ChildList("person", "complaint_id"),
-    "notifications": ChildList("person", "notification_id"),
-    "schedules": ChildList("person", "schedule_id"),
-    "payments": ChildList("ticket", "payment_id"),
+    "transfers": ChildList(
+        "stops",
+        "to_stop_id string, to_stop_vt bigint",
+        key=("stop_id", "vehicle_type_id", "to_stop_id", "to_stop_vt"),
+    ),
+    "shape_points": ChildList(
+        "route",
+        """shape_id string, shape_pt_sequence int, shape_pt_lat decimal(10,7),
+        shape_pt_lon decimal(10,7)""",
+        key=("shape_id", "shape_pt_sequence"),
+    ),
+    "fuel_logs": ChildList(
+        "vehicle",
+        """fuel_log_id bigint, fuel_amount decimal(8,2), fuel_cost decimal(10,2), fuel_date date,
+        mileage decimal(10,2)""",
+        key=("fuel_log_id",),
+    ),
+    "passes": ChildList(
+        "person",
+        """pass_id string, zone_id bigint, pass_type string, start_date date, end_date date,
+        price decimal(8,2), status string""",
+        key=("pass_id",),
+    ),
+    "discounts": ChildList(
+        "person",
+        """passenger_discount_id bigint, discount_id bigint, officer_id string,
+        assigned_date date, expiry_date date, status string""",
+        key=("passenger_discount_id",),
+    ),
+    "complaints": ChildList(
+        "person",
+        """complaint_id bigint, trip_id string, complaint_text string, complaint_date date,
+        status string""",
+        key=("complaint_id",),
+    ),
+    "notifications": ChildList(
+        "person",
+        """notification_id bigint, trip_id string, delay_log_id bigint, message string,
+        notification_type string, sent_time timestamp_ntz, status string""",
+        key=("notification_id",),
+    ),
+    "schedules": ChildList(
+        "person",
+        """schedule_id bigint, trip_id string, shift_id bigint, shift_start timestamp_ntz,
+        shift_end timestamp_ntz, schedule_date date""",
+        key=("schedule_id",),
+    ),
+    "payments": ChildList(
+        "ticket",
+        """payment_id string, amount decimal(10,2), payment_method string,
+        payment_date timestamp_ntz, payment_status string, transaction_reference string""",
+        key=("payment_id",),
+    ),
 }
 
 # The columns of the request log that each type of request uses.
@@ -182,6 +212,39 @@ def key_of(name: str) -> tuple[str, ...]:
     return TABLES[home_table(name)].key
 
 
+def own_key(name: str) -> tuple[str, ...]:
+    """The columns that should identify a row of a table, or an entry of a list."""
+    return LISTS[name].key if name in LISTS else TABLES[name].key
+
+
 def has_copies(name: str) -> bool:
     """Whether rows with one key are repeated deliveries of a single row."""
     return name in TABLES and TABLES[name].copies
+
+
+def column_types(name: str) -> dict[str, str]:
+    """The type of every column of a table, lists last, or of a list's owner key and fields."""
+    own = _types(TABLES[home_table(name)].columns)
+    if name in LISTS:
+        return {column: own[column] for column in key_of(name)} | _types(LISTS[name].fields)
+    return own | {child: list_type(child) for child in lists_of(name)}
+
+
+def lists_of(name: str) -> list[str]:
+    """The names of the lists that a table's rows hold."""
+    return [child for child, declared in LISTS.items() if declared.owner == name]
+
+
+def list_type(name: str, *fields: str) -> str:
+    """The type of a list, with all the fields of its entries or only the named ones."""
+    types = _types(LISTS[name].fields)
+    return f"array<struct<{ddl({field: types[field] for field in fields or types})}>>"
+
+
+def ddl(types: dict[str, str]) -> str:
+    """Columns and their types as a schema for Spark."""
+    return ", ".join(f"{column} {sql_type}" for column, sql_type in types.items())
+
+
+def _types(columns: str) -> dict[str, str]:
+    return dict(column.split() for column in re.split(r",\s+", columns))

@@ -9,8 +9,8 @@ from tramlake.operators.changes.batch import Batch
 from tramlake.operators.changes.sales import ticket_lives
 from tramlake.operators.rules.defaults import next_id
 from tramlake.operators.rules.notices import notify, ticket_holders
-from tramlake.plans.joins import union_all
-from tramlake.plans.ordering import largest_group, number_rows, ordered_groups
+from tramlake.plans.joins import largest_group, lookup, union_all
+from tramlake.plans.ordering import number_rows, ordered_groups
 
 TICKET_REQUESTS = frozenset({"buy_ticket", "complete_trip", "refund_ticket"})
 BEFORE_ALL_REQUESTS = -(2**63)
@@ -23,7 +23,7 @@ def queued_notices(batch: Batch) -> DataFrame:
     if TICKET_REQUESTS.isdisjoint(batch.accepted):
         notices = notify(announcements, ticket_holders(batch.tables), batch.as_of)
     else:
-        notices = notify(announcements, _holding_spans(batch), batch.as_of)
+        notices = notify(announcements, _holding_spans(batch, announcements), batch.as_of)
         notices = notices.where("request_id BETWEEN since AND until").drop("since", "until")
     numbered = number_rows(
         notices,
@@ -54,8 +54,8 @@ def _announcements(batch: Batch) -> DataFrame:
     )
 
 
-def _holding_spans(batch: Batch) -> DataFrame:
-    """The spans of request ids in which a passenger holds any valid ticket for a trip.
+def _holding_spans(batch: Batch, announcements: DataFrame) -> DataFrame:
+    """The spans of request ids in which a passenger holds any valid ticket for an announced trip.
 
     Overlapping tickets merge into one span, so that no request finds a passenger twice.
     """
@@ -65,6 +65,7 @@ def _holding_spans(batch: Batch) -> DataFrame:
     changes = (
         ticket_lives(batch)
         .where(is_valid_ticket())
+        .transform(lookup, announcements.select("trip_id").distinct(), ["trip_id"], "left_semi")
         .select(*holder, F.stack(F.lit(2), gained, F.lit(1), lost, F.lit(-1)).alias("at", "change"))
         .groupBy(*holder, "at")
         .agg(F.sum("change").alias("change"))

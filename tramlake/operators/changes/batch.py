@@ -32,7 +32,7 @@ class Batch:
         return rows.join(ids, key, "left")
 
     def with_trip_known(self, requests: DataFrame) -> DataFrame:
-        """Add `trip_known`: whether the trip existed at the start or an earlier request added it."""
+        """Add `trip_known`: whether the trip was there before or an earlier request added it."""
         marked = mark_found(requests, trip_known=self.tables["trip"].select("trip_id"))
         marked = self.with_request(marked, "add_trip", "trip_id", "added_by")
         return marked.withColumn("trip_known", F.col("trip_known") | came_earlier("added_by"))
@@ -53,8 +53,8 @@ def decide_once_per(
 ) -> DataFrame:
     """Like `decide`, but refusal `repeat` also holds once a request with the key was accepted.
 
-    The winner of a key is the earliest request that nothing else refuses, so a refused request never
-    blocks a later one. Keys with a null part never clash.
+    The winner of a key is the earliest request that nothing else refuses, so a refused request
+    never blocks a later one. Keys with a null part never clash.
     """
     winners = (
         requests.where(first_match(refusals).isNull())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tramlake.functions import checks
 from tramlake.functions.payloads import UNSIGNED_PATTERN, json_object, parse_date, parse_decimal
-from tramlake.model.constraints import PAST_DATES, RANGES
+from tramlake.model.constraints import PAST_DATES
 from tramlake.operators.changes.batch import decide, decide_once_per
 from tramlake.operators.rules.defaults import default_of
 from tramlake.operators.rules.expiry import expire_passes
@@ -66,15 +66,13 @@ def read_records(
         }
     )
     typed = {key: parse(F.col(key)) for key, parse in fields.items() if parse}
-    faults = {
-        "bad_json": F.isnull("_object"),
-        "unreadable": checks.any_of(F.isnotnull(key) & value.isNull() for key, value in typed.items()),
-    }
+    refused = [F.isnotnull(key) & value.isNull() for key, value in typed.items()]
+    faults = {"bad_json": F.isnull("_object"), "unreadable": checks.any_of(refused)}
     return texts.withColumns(typed | faults).drop("_object")
 
 
 def judge_passengers(requests: DataFrame, tables: Tables, as_of: datetime) -> DataFrame:
-    """Check passenger records. Of several sound ones with the same new id, the first is accepted."""
+    """Check passenger records. Of several sound ones with one new id, the first is accepted."""
     records = read_records(requests, "passenger", PASSENGER_FIELDS, as_of)
     checked = mark_found(
         records.withColumn("person_id", F.col("passenger_id")),
@@ -84,7 +82,7 @@ def judge_passengers(requests: DataFrame, tables: Tables, as_of: datetime) -> Da
     refusals = {
         "BAD_JSON": F.col("bad_json"),
         "MISSING": checks.any_of(F.isnull(column) for column in names),
-        "TOO_LONG": checks.any_of(checks.too_long("person", column) for column in [*names, "email"]),
+        "TOO_LONG": checks.any_of(checks.too_long("person", c) for c in [*names, "email"]),
         "BAD_DATE": F.col("unreadable")
         | checks.any_of(checks.in_future(column, as_of) for column in PAST_DATES["person"]),
         "BAD_EMAIL": checks.malformed("person", "email"),
@@ -97,22 +95,23 @@ def judge_passengers(requests: DataFrame, tables: Tables, as_of: datetime) -> Da
 
 
 def judge_refuellings(requests: DataFrame, tables: Tables, as_of: datetime) -> DataFrame:
-    """Check refuelling records. Numbers are rounded to their columns before their range is checked."""
+    """Check refuelling records. Numbers are rounded to cents before their range is checked."""
     checked = mark_found(
         read_records(requests, "fuel_logs", FUEL_FIELDS, as_of),
         vehicle_known=tables["vehicle"].select("vehicle_id"),
     )
+    ranges = checks.declared("OUT_OF_RANGE", only=["fuel_logs"])
     refusals = {
         "BAD_JSON": F.col("bad_json"),
         "BAD_VALUE": F.col("unreadable"),
-        "OUT_OF_RANGE": checks.any_of(checks.out_of_range("fuel_logs", c) for c in RANGES["fuel_logs"]),
+        "OUT_OF_RANGE": checks.any_of(check.broken for check in ranges),
         "UNKNOWN_VEHICLE": ~F.col("vehicle_known"),
     }
     return decide(checked, refusals).select(*requests.columns, "outcome", *FUEL_FIELDS)
 
 
 def judge_passes(requests: DataFrame, tables: Tables, as_of: datetime) -> DataFrame:
-    """Check pass records, expiring those that have already ended. The first to claim an id gets it."""
+    """Check pass records, expiring those that have ended. The first to claim an id gets it."""
     checked = mark_found(
         expire_passes(read_records(requests, "passes", PASS_FIELDS, as_of), as_of),
         passenger_known=tables.people("PASSENGER").select("passenger_id"),

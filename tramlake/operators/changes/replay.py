@@ -42,11 +42,12 @@ def apply_requests(
     requests: Mapping[str, DataFrame], batch: Batch
 ) -> tuple[dict[str, DataFrame], Edits]:
     """The outcomes of requests given by type, and the edits that the accepted ones make."""
-    spark = batch.tables["trip"].sparkSession
+    spark = batch.tables.spark
     judged: dict[str, DataFrame] = {}
     for stage in STAGES:
         types = [request_type for request_type in stage if request_type in requests]
-        judged.update(zip(types, run_all(spark, [partial(_judge, t, requests[t], batch) for t in types])))
+        outcomes = run_all(spark, [partial(_judge, t, requests[t], batch) for t in types])
+        judged.update(zip(types, outcomes))
         batch.accepted.update({t: _effective(judged[t]) for t in types})
     edits = _edits(batch)
     return {t: receipts(t, rows, batch, edits) for t, rows in judged.items()}, edits
@@ -80,6 +81,8 @@ def _edits(batch: Batch) -> Edits:
         edits.replaced["ticket"] = sales.final_tickets(batch)
     elif has("buy_ticket"):
         edits.appended["ticket"] = sales.bought_tickets(batch).drop("bought_by")
+    if has("refund_ticket") and not batch.tables.is_nested("payments"):
+        edits.replaced["payments"] = sales.final_payments(batch)
 
     for name, new_rows, request_types in (
         ("delay_log", trips.logged_delays, ["report_delay"]),

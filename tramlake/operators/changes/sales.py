@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tramlake.functions import checks
 from tramlake.functions.clock import today
-from tramlake.functions.fares import payment_count
+from tramlake.functions.numbers import or_zero
 from tramlake.functions.statuses import is_valid_ticket
 from tramlake.operators.changes.batch import Batch, came_earlier, decide_once_per
 from tramlake.operators.enquiries.answers import with_prices
 from tramlake.operators.rules.defaults import apply_defaults
-from tramlake.plans.joins import mark_found
+from tramlake.operators.views.payments import paid_tickets
+from tramlake.plans.joins import mark_found, union_all
 from tramlake.sources.revision import conform
 
 
@@ -38,19 +39,20 @@ def judge_purchases(requests: DataFrame, batch: Batch) -> DataFrame:
         "UNKNOWN_DISCOUNT": F.isnotnull("discount_id") & ~F.col("discount_known"),
     }
     judged = decide_once_per(checked, refusals, ["ticket_id"], repeat="ID_TAKEN")
-    return with_prices(judged.select(*requests.columns, "outcome"), tables, batch.as_of).drop("price")
+    priced = with_prices(judged.select(*requests.columns, "outcome"), tables, batch.as_of)
+    return priced.drop("price")
 
 
 def judge_refunds(requests: DataFrame, batch: Batch) -> DataFrame:
     """Refund a ticket only while it is VALID: once bought, and until used or refunded."""
     valid = (
-        _issued_tickets(batch)
+        _issued_tickets(paid_tickets(batch.tables), batch)
         .where(is_valid_ticket())
         .select(
             "ticket_id",
             "passenger_id",
             F.col("price").alias("amount"),
-            payment_count().alias("payments_refunded"),
+            or_zero("payment_count").alias("payments_refunded"),
             "bought_by",
             "used_by",
         )
@@ -62,7 +64,8 @@ def judge_refunds(requests: DataFrame, batch: Batch) -> DataFrame:
         ["ticket_id"],
         repeat="NOT_VALID",
     )
-    return judged.select(*requests.columns, "outcome", "passenger_id", "amount", "payments_refunded")
+    refund = ["passenger_id", "amount", "payments_refunded"]
+    return judged.select(*requests.columns, "outcome", *refund)
 
 
 def judge_grants(requests: DataFrame, batch: Batch) -> DataFrame:
@@ -89,7 +92,7 @@ def judge_grants(requests: DataFrame, batch: Batch) -> DataFrame:
 
 
 def bought_tickets(batch: Batch) -> DataFrame:
-    """The new rows of `ticket`, without stops or payments, and the request that each is `bought_by`.
+    """The new rows of `ticket`, without stops or payments, and the request each is `bought_by`.
 
     They have no price unless the batch is to `store_prices`.
     """
@@ -100,24 +103,25 @@ def bought_tickets(batch: Batch) -> DataFrame:
     return conform(rows, batch.tables["ticket"])
 
 
-def _issued_tickets(batch: Batch) -> DataFrame:
-    """Old and new tickets with `bought_by`, and `used_by` if their trip was completed after that."""
-    tickets = batch.tables["ticket"].withColumn("bought_by", F.lit(None).cast("long"))
+def _issued_tickets(existing: DataFrame, batch: Batch) -> DataFrame:
+    """Old and new tickets with `bought_by`, and `used_by` if their trip was completed later."""
+    tickets = existing.withColumn("bought_by", F.lit(None).cast("long"))
     if "buy_ticket" in batch.accepted:
-        tickets = tickets.unionByName(bought_tickets(batch))
+        tickets = union_all([tickets, bought_tickets(batch)])
     tickets = batch.with_request(tickets, "complete_trip", "trip_id", "used_by")
     on_board = is_valid_ticket() & F.expr("bought_by IS NULL OR bought_by < used_by")
     return tickets.withColumn("used_by", F.when(on_board, F.col("used_by")))
 
 
 def ticket_lives(batch: Batch) -> DataFrame:
-    """Every ticket as issued, with the requests it was `bought_by`, and `used_by` or `refunded_by`."""
-    tickets = batch.with_request(_issued_tickets(batch), "refund_ticket", "ticket_id", "refunded_by")
+    """Every ticket as issued, with the requests it was `bought_by`, `used_by` or `refunded_by`."""
+    tickets = _issued_tickets(batch.tables["ticket"], batch)
+    tickets = batch.with_request(tickets, "refund_ticket", "ticket_id", "refunded_by")
     return tickets.withColumn("used_by", F.when(F.isnull("refunded_by"), F.col("used_by")))
 
 
 def final_tickets(batch: Batch) -> DataFrame:
-    """All tickets after the batch. A refund takes all the ticket's payments with it, failed or not."""
+    """All tickets after the batch. A refund takes all a ticket's payments along, failed or not."""
     refunded = F.isnotnull("refunded_by")
     status = F.when(refunded, "REFUNDED").when(F.isnotnull("used_by"), "USED")
     repaid = F.transform("payments", lambda p: p.withField("payment_status", F.lit("REFUNDED")))
@@ -128,9 +132,18 @@ def final_tickets(batch: Batch) -> DataFrame:
     return ticket_lives(batch).withColumns(changed).select(*batch.tables["ticket"].columns)
 
 
+def final_payments(batch: Batch) -> DataFrame:
+    """All payments after the batch, for when they are a table of their own."""
+    payments = batch.tables["payments"]
+    status = F.expr("if(refunded_by IS NULL, payment_status, 'REFUNDED')")
+    marked = batch.with_request(payments, "refund_ticket", "ticket_id", "refunded_by")
+    return marked.withColumn("payment_status", status).select(*payments.columns)
+
+
 def refunds(batch: Batch) -> DataFrame:
     """What is owed to whom: each refunded ticket's price, whatever was paid for it."""
-    return batch.accepted["refund_ticket"].select("request_id", "ticket_id", "passenger_id", "amount")
+    accepted = batch.accepted["refund_ticket"]
+    return accepted.select("request_id", "ticket_id", "passenger_id", "amount")
 
 
 def added_grants(batch: Batch) -> DataFrame:

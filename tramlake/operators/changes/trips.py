@@ -13,7 +13,11 @@ from tramlake.plans.joins import lookup, mark_found, union_all
 from tramlake.sources.revision import conform
 
 # The status that each type of request gives its trip, whatever status it had.
-STATUS_SET_BY = {"report_delay": "DELAYED", "cancel_trip": "CANCELLED", "complete_trip": "COMPLETED"}
+STATUS_SET_BY = {
+    "report_delay": "DELAYED",
+    "cancel_trip": "CANCELLED",
+    "complete_trip": "COMPLETED",
+}
 
 
 def judge_new_trips(requests: DataFrame, batch: Batch) -> DataFrame:
@@ -107,7 +111,8 @@ def final_trips(batch: Batch) -> DataFrame:
     trips = batch.tables["trip"]
     if "add_trip" in batch.accepted:
         trips = trips.unionByName(added_trips(batch))
-    per_trip = _status_changes(batch).groupBy("trip_id").agg(
+    changes = _status_changes(batch)
+    per_trip = changes.groupBy("trip_id").agg(
         F.max_by("set_to", "request_id").alias("new_status"),
         F.bool_or(F.col("set_to") == "COMPLETED").alias("completed"),
     )
@@ -122,7 +127,8 @@ def final_trips(batch: Batch) -> DataFrame:
 def logged_delays(batch: Batch) -> DataFrame:
     """The new rows of `delay_log`."""
     rows = batch.accepted["report_delay"].drop("request_id", "outcome")
-    return apply_defaults(rows.withColumnRenamed("reason", "delay_reason"), "delay_log", batch.as_of)
+    rows = rows.withColumnRenamed("reason", "delay_reason")
+    return apply_defaults(rows, "delay_log", batch.as_of)
 
 
 def added_duties(batch: Batch) -> DataFrame:

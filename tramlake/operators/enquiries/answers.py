@@ -21,13 +21,16 @@ def departures_at(stops: DataFrame, tables: Tables, as_of: datetime) -> DataFram
     return (
         lookup(remaining_departures(tables, as_of), asked, ["stop_id"], "left_semi")
         .orderBy("stop_id", "departure_time", "stop_time_id")
-        .selectExpr("stop_id", "route_name", "departure_time", "trip_headsign AS headsign", "status")
+        .selectExpr(
+            "stop_id", "route_name", "departure_time", "trip_headsign AS headsign", "status"
+        )
     )
 
 
 def with_active_pass(checks: DataFrame, tables: Tables, as_of: datetime) -> DataFrame:
     """Add `has_active_pass` to rows with a `passenger_id`; it is false for unknown passengers."""
-    current = passenger_entries(tables, "passes").where(is_current_pass(today(as_of)))
+    passes = passenger_entries(tables, "passes", "end_date", "status")
+    current = passes.where(is_current_pass(today(as_of)))
     marked = mark_found(checks, has_active_pass=current.select("passenger_id").distinct())
     return marked.select(*checks.columns, "has_active_pass")
 

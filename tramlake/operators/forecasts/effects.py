@@ -1,9 +1,9 @@
 """An additive model of any measure of a trip, by route and time of the week.
 
 A prediction is the overall mean plus an effect of the route, one of the time, and one of that route
-at that time. Each effect is the mean of what the earlier ones leave unexplained, drawn towards 0 when
-it rests on few trips. There are as many parameters as routes, so they stay in tables: fitting is
-grouping and scoring is joining, and no list of routes has to fit in one process.
+at that time. Each effect is the mean of what the earlier ones leave unexplained, drawn towards 0
+when it rests on few trips. There are as many parameters as routes, so they stay in tables: fitting
+is grouping and scoring is joining, and no list of routes has to fit in one process.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ FIXED_POINT = "decimal(38,9)"
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """A fitted model. `spread` is the root mean squared error that it left on its training trips."""
+    """A fitted model. `spread` is the root mean squared error on its training trips."""
 
     mean: float
     spread: float
@@ -40,13 +40,14 @@ class EffectsModel:
     @classmethod
     def fit(cls, trips: DataFrame, store: Store, name: str) -> EffectsModel:
         """Learn `target` from trips with a route, date and start, and publish the model."""
+        total, squares = _total("target"), _total("target * target")
         cells = materialize(
             _with_time(trips.where("target IS NOT NULL"))
             .groupBy(*EFFECTS["route_time"][0])
             .agg(
                 F.count("*").alias("trips"),
-                F.expr(f"{_total('target')} / count(*) AS residual"),
-                F.expr(f"{_total('target * target')} - pow({_total('target')}, 2) / count(*) AS scatter"),
+                F.expr(f"{total} / count(*) AS residual"),
+                F.expr(f"{squares} - pow({total}, 2) / count(*) AS scatter"),
             )
         )
         mean = _per_trip(cells, "trips * residual")

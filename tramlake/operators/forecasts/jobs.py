@@ -1,7 +1,7 @@
 """The models over a folder of tables.
 
-Each forecast publishes its fitted model to `output_dir`. With `train=False` it scores with the model
-that is already there.
+Each forecast publishes its fitted model to `output_dir`. With `train=False` it scores with the
+model that is already there.
 """
 
 from datetime import date
@@ -23,7 +23,7 @@ def predict_trip_delay(
     first_day: date = FIRST_FORECAST_DAY,
     train: bool = True,
 ) -> DataFrame:
-    """Predict the mean delay of every trip from `first_day` on, to correct timetables in advance."""
+    """Predict every trip's mean delay from `first_day` on, to correct timetables in advance."""
     tables = open_tables(spark, input_dir)
     return trips.predict_trip_delay(tables, first_day, Store(spark, output_dir), train)
 

@@ -18,7 +18,7 @@ HOURS = range(24)
 
 
 def boarding_profiles(tables: Tables, min_boardings: int = MIN_BOARDINGS) -> DataFrame:
-    """Per stop id with enough boardings: their number, and their share by the trips' starting hour."""
+    """Per stop id with enough boardings: their number, and shares by the trips' starting hour."""
     trips = tables["trip"].select("trip_id", hour_of_day("start_time").alias("hour"))
     shares = ", ".join(f"count_if(hour = {hour}) / count(*)" for hour in HOURS)
     return (

@@ -14,6 +14,7 @@ from tramlake.functions.numbers import or_zero, ratio
 from tramlake.functions.statuses import is_operated_trip
 from tramlake.operators.forecasts.effects import EffectsModel
 from tramlake.operators.olap.fact import delays_per_trip, loads_per_trip, sales_per_trip
+from tramlake.operators.views.dimensions import capacities
 from tramlake.sources.store import Store
 from tramlake.sources.tables import Tables
 
@@ -39,7 +40,7 @@ def predict_trip_delay(tables: Tables, first_day: date, store: Store, train: boo
 
 
 def forecast_trip_demand(tables: Tables, first_day: date, store: Store, train: bool) -> DataFrame:
-    """Each trip's expected ticket sales, learnt on a log scale so that event days do not dominate."""
+    """Each trip's expected ticket sales, learnt on a log scale so that events do not dominate."""
     trips = (
         _planned_trips(tables)
         .join(sales_per_trip(tables), "trip_id", "left")
@@ -55,20 +56,20 @@ def forecast_trip_demand(tables: Tables, first_day: date, store: Store, train: b
 def predict_overcrowding(tables: Tables, first_day: date, store: Store, train: bool) -> DataFrame:
     """Each trip's chance that its mean load exceeds 85 percent of its vehicle's capacity.
 
-    The model learns the load, not the label, so the chance answers to a change of vehicle. The error
-    of the log load is taken as normal. A vehicle of unknown size counts as the fleet's average.
+    The model learns the load, not the label, so the chance answers to a change of vehicle. The
+    error of the log load is taken as normal. A vehicle of unknown size counts as the fleet's
+    average.
     """
-    sized = tables["vehicle"].where("capacity > 0").select("vehicle_id", "capacity")
+    sized = capacities(tables)
     typical_capacity = sized.agg(F.avg("capacity")).first()[0] or 1.0
     overcrowded = F.expr(f"load_sum * 100 > load_values * capacity * {OVERCROWDED_PCT}")
+    log_load = F.expr("log1p(greatest(load_sum / load_values, 0D))")
     trips = (
         _planned_trips(tables)
         .join(sized, "vehicle_id", "left")
         .join(loads_per_trip(tables), "trip_id", "left")
         .withColumn("overcrowded", overcrowded)
-        .withColumn(
-            "target", F.when(overcrowded.isNotNull(), F.expr("log1p(greatest(load_sum / load_values, 0D))"))
-        )
+        .withColumn("target", F.when(overcrowded.isNotNull(), log_load))
     )
     model, scored = _forecast(trips, first_day, store, "load_model", train)
     limit = F.log1p(F.coalesce("capacity", F.lit(typical_capacity)) * OVERCROWDED_PCT / 100)

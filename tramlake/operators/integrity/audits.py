@@ -4,22 +4,20 @@ A finding names the table, the column (`list.field` inside a list) and the row,
 of its key. Repeated deliveries of one row count once.
 """
 
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions import checks
-from tramlake.model import constraints
+from tramlake.functions.checks import Check
 from tramlake.model.references import ENTITIES, MAIN_REFERENCES, Reference
-from tramlake.model.schema import LISTS, has_copies, home_table, key_of
+from tramlake.model.schema import LISTS, has_copies, home_table, key_of, own_key
 from tramlake.plans.joins import lookup, union_all
 from tramlake.plans.lineage import materialize
 from tramlake.sources.tables import Tables
 
-MISSING = "MISSING"
 FINDING = ["table_name", "column_name", "row_key"]
 
 # The tables and lists whose ids arrive from feeds and forms, and so can repeat.
@@ -30,60 +28,35 @@ KEYED = (
     "delay_log",
     "capacity_log",
     "vehicle_log",
-    *[name for name, child in LISTS.items() if child.id_field],
+    *[name for name, child in LISTS.items() if len(child.key) == 1],
 )
 
 
-@dataclass(frozen=True)
-class Check:
-    """A rule for one column of a table or list. `partner` is any other column that it reads."""
-
-    table: str
-    column: str
-    rule: str
-    broken: Column
-    partner: str | None = None
-
-
 def audit_columns(tables: Tables) -> DataFrame:
     """Count text over its length limit (TOO_LONG) and nulls in required fields (MISSING)."""
-    found = violations(
-        tables,
-        _checks("TOO_LONG", constraints.MAX_LENGTHS, checks.too_long)
-        + _checks(MISSING, constraints.REQUIRED, checks.missing),
-    )
+    found = violations(tables, checks.declared("TOO_LONG", "MISSING"))
     return _counted(found, "table_name", "column_name", "rule", "row_key")
 
 
 def audit_formats(tables: Tables) -> DataFrame:
     """List the emails, phone numbers, licences and registrations that do not fit their pattern."""
-    found = violations(tables, _checks("BAD_FORMAT", constraints.PATTERNS, checks.malformed))
-    return found.select(*FINDING, "bad_value")
+    return violations(tables, checks.declared("BAD_FORMAT")).select(*FINDING, "bad_value")
 
 
 def audit_enums(tables: Tables) -> DataFrame:
     """Count the statuses and types that are not in their list."""
-    rules = _checks("NOT_ALLOWED", constraints.ALLOWED_VALUES, checks.not_allowed)
-    return _counted(violations(tables, rules), *FINDING)
+    return _counted(violations(tables, checks.declared("NOT_ALLOWED")), *FINDING)
 
 
 def audit_ranges(tables: Tables) -> DataFrame:
     """Count the amounts, counts and percentages outside their range."""
-    rules = _checks("OUT_OF_RANGE", constraints.RANGES, checks.out_of_range)
-    return _counted(violations(tables, rules), *FINDING)
+    return _counted(violations(tables, checks.declared("OUT_OF_RANGE")), *FINDING)
 
 
 def audit_dates(tables: Tables, as_of: datetime) -> DataFrame:
     """Count periods that end before they start (BAD_PERIOD) and dates to come (FUTURE_DATE)."""
-    periods = [
-        Check(table, start, "BAD_PERIOD", checks.reversed_period(table, start), partner=end)
-        for table, ends in constraints.PERIODS.items()
-        for start, end in ends.items()
-    ]
-    future = _checks(
-        "FUTURE_DATE", constraints.PAST_DATES, lambda _, column: checks.in_future(column, as_of)
-    )
-    return _counted(violations(tables, periods + future), *FINDING, "rule")
+    rules = checks.declared("BAD_PERIOD", "FUTURE_DATE", as_of=as_of)
+    return _counted(violations(tables, rules), *FINDING, "rule")
 
 
 def violations(tables: Tables, rules: Iterable[Check]) -> DataFrame:
@@ -97,29 +70,33 @@ def violations(tables: Tables, rules: Iterable[Check]) -> DataFrame:
 def audit_primary_keys(tables: Tables, names: Iterable[str] = KEYED) -> DataFrame:
     """List the keys that occur more than once, with how many different `versions` of the row exist.
 
-    The first pass shuffles keys only. Whole rows are compared for the repeated keys alone.
+    The first pass shuffles only a hash of each key. Keys and whole rows are then compared exactly,
+    for the repeated hashes alone, and only in the tables that have any.
     """
-    ids = {name: LISTS[name].id_field if name in LISTS else key_of(name)[0] for name in names}
-    keys = union_all(
-        tables.filled(name, column).selectExpr(
-            f"'{_path(name)}' AS table_name", f"cast({column} AS string) AS key_value"
-        )
-        for name, column in ids.items()
-    )
-    repeated = materialize(
-        keys.groupBy("table_name", "key_value")
-        .agg(F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
+    ids = {name: own_key(name)[0] for name in names}
+    hashes = union_all(
+        tables.filled(name, column).selectExpr(f"{source} AS source", f"xxhash64({column}) AS hash")
+        for source, (name, column) in enumerate(ids.items())
     )
-    affected = {row.table_name for row in repeated.select("table_name").distinct().collect()}
-
-    def versions(name: str) -> DataFrame:
-        rows = tables[name].selectExpr(f"cast({ids[name]} AS string) AS key_value", "*")
-        its_keys = repeated.where(F.col("table_name") == _path(name))
-        return rows.join(its_keys, "key_value").distinct().select(*repeated.columns)
+    suspects = materialize(hashes.groupBy("source", "hash").count().where("count > 1"))
+    affected = {row.source for row in suspects.select("source").distinct().collect()}
+
+    def versions(source: int, name: str) -> DataFrame:
+        rows, its_suspects = tables[name], suspects.where(F.col("source") == source)
+        key = f"cast({ids[name]} AS string) AS key_value"
+        return (
+            rows.join(its_suspects, F.xxhash64(ids[name]) == F.col("hash"), "left_semi")
+            .groupBy(*rows.columns)
+            .count()
+            .selectExpr(f"'{_path(name)}' AS table_name", key, "count")
+        )
 
-    found = [versions(name) for name in ids if _path(name) in affected] or [repeated]
-    return union_all(found).groupBy(*repeated.columns).agg(F.count("*").alias("versions"))
+    return (
+        union_all(versions(source, list(ids)[source]) for source in affected or {0})
+        .groupBy("table_name", "key_value")
+        .agg(F.sum("count").alias("occurrences"), F.count("*").alias("versions"))
+        .where("key_value IS NOT NULL AND occurrences > 1")
+    )
 
 
 def audit_foreign_keys(
@@ -148,21 +125,8 @@ def audit_foreign_keys(
     return _counted(orphans, *FINDING)
 
 
-def _checks(
-    rule: str, declared: Mapping[str, Iterable[str]], broken: Callable[[str, str], Column]
-) -> list[Check]:
-    return [
-        Check(table, column, rule, broken(table, column))
-        for table, columns in declared.items()
-        for column in columns
-    ]
-
-
 def _scan(tables: Tables, name: str, rules: list[Check]) -> DataFrame:
-    if any(check.rule == MISSING for check in rules):
-        rows = tables[name]
-    else:
-        rows = tables.fields(name, *[c for r in rules for c in (r.column, r.partner) if c])
+    rows = tables.fields(name, *[column for check in rules for column in check.columns])
     findings = [
         F.struct(
             F.lit(_column_name(name, check.column)).alias("column_name"),

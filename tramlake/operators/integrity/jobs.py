@@ -115,7 +115,7 @@ def delete_vehicles(
 
 
 def rename_stops(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give the requested stops new ids in every table, and count the references changed for each."""
+    """Give the requested stops new ids in every table, and count the references changed."""
     revision = Revision(spark, input_dir, output_dir)
     if revision.has_handled(["rename_stop"]):
         revision.publish(Edits())
@@ -150,9 +150,9 @@ def maintain_references(
 ) -> DataFrame:
     """Delete, then re-key, rows of any tables, following every restrict, cascade and null rule.
 
-    Each argument has the form `entity=path`, such as `fare_rule=old_fares.parquet`. A file to delete
-    holds the entity's key columns. A file to re-key also holds them prefixed with `new_`, and a
-    `request_id` that settles conflicts.
+    Each argument has the form `entity=path`, such as `fare_rule=old_fares.parquet`. A file to
+    delete holds the entity's key columns. A file to re-key also holds them prefixed with `new_`,
+    and a `request_id` that settles conflicts.
     """
 
     def key_files(arguments: Sequence[str]) -> dict[str, DataFrame]:

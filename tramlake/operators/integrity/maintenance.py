@@ -61,8 +61,8 @@ def judge_deletes(keys: DataFrame, entity: str, tables: Tables) -> DataFrame:
 def judge_new_keys(changes: DataFrame, entity: str, tables: Tables) -> DataFrame:
     """Give each key change the outcome UNKNOWN, BAD_ID, ID_TAKEN, CONFLICT or ACCEPTED.
 
-    A change conflicts with any otherwise sound one of a lower `request_id` that has the same old key
-    or the same new key. All accepted changes can therefore be made at once.
+    A change conflicts with any otherwise sound one of a lower `request_id` that has the same old
+    key or the same new key. All accepted changes can therefore be made at once.
     """
     declared = ENTITIES[entity]
     old, new = list(declared.key), [f"new_{column}" for column in declared.key]
@@ -83,12 +83,12 @@ def judge_new_keys(changes: DataFrame, entity: str, tables: Tables) -> DataFrame
 
 
 def delete_rows(keys: DataFrame, entity: str, tables: Tables) -> Rewrite:
-    """Remove the rows with these keys and the rows that depend on them; clear optional references."""
+    """Remove the rows with these keys and all that depend on them; clear optional references."""
     key = ENTITIES[entity].key
     fates = {entity: keys.select(*key, F.struct(F.struct(*key).alias("cause")).alias("fate"))}
     for reference, child in _dependents(entity):
         if reference.on_delete == CASCADE:
-            found = _find(tables[reference.table], reference.columns, fates[entity], "fate", "inner")
+            found = _referring(tables, reference, fates[entity])
             fates[child] = materialize(found.select(*ENTITIES[child].key, "fate"))
     references = [r for target in fates for r in references_to(target) if r.on_delete != RESTRICT]
     return _rewrite(tables, entity, fates, references, deleting=True)
@@ -106,16 +106,18 @@ def change_keys(changes: DataFrame, entity: str, tables: Tables) -> Rewrite:
         child_key = ENTITIES[child].key
         moved = {column: f"fate.part_{i}" for i, column in enumerate(reference.columns)}
         if moved.keys() & set(child_key):
-            found = _find(tables[reference.table], reference.columns, fates[entity], "fate", "inner")
+            found = _referring(tables, reference, fates[entity])
             move = _move(F.col("fate.cause"), [moved.get(column, column) for column in child_key])
             fates[child] = materialize(found.select(*child_key, move))
-    # Payments always lie inside their ticket's row, and so move with it.
-    references = [r for target in fates for r in references_to(target) if r.table != "payments"]
+    references = [reference for target in fates for reference in references_to(target)]
+    # A list inside its owner's rows moves with them, unless its entries also point elsewhere.
+    pointing = {reference.table for reference in references if reference not in OWNER_REFERENCES}
+    references = [r for r in references if r.table in pointing or not tables.is_nested(r.table)]
     return _rewrite(tables, entity, fates, references, deleting=False)
 
 
 def _dependents(entity: str) -> Iterator[tuple[Reference, str]]:
-    """The references to an entity from rows that are referred to in turn, and what those rows are."""
+    """The references to an entity from rows that are referred to in turn, and their entity."""
     for reference in references_to(entity):
         for child, declared in ENTITIES.items():
             if declared.table == reference.table and references_to(child):
@@ -127,10 +129,10 @@ def _move(cause: Column, new_key: list[str]) -> Column:
     return F.struct(cause.alias("cause"), *parts).alias("fate")
 
 
-def _find(
-    rows: DataFrame, columns: tuple[str, ...], fates: DataFrame, name: str, how: str = "left"
-) -> DataFrame:
-    return rows.join(fates.toDF(*columns, name), list(columns), how)
+def _referring(tables: Tables, reference: Reference, fates: DataFrame) -> DataFrame:
+    """The rows whose reference names an affected key, with that key's `fate`."""
+    columns = list(reference.columns)
+    return tables[reference.table].join(fates.toDF(*columns, "fate"), columns)
 
 
 def _rewrite(
@@ -140,7 +142,10 @@ def _rewrite(
     references: list[Reference],
     deleting: bool,
 ) -> Rewrite:
-    """Apply `fates`: per entity, the affected keys with their `cause` and any new key's parts."""
+    """Apply `fates`: per entity, the affected keys with their `cause` and any new key's parts.
+
+    The effects are counted first, from the key columns alone, so a table without any is left as is.
+    """
     own = ENTITIES[entity]
     itself = Reference(own.table, own.key, entity, CASCADE)
     by_table: dict[str, dict[str, Reference]] = {}
@@ -151,7 +156,8 @@ def _rewrite(
     for name, links in by_table.items():
         rows = tables[name]
         for fate, reference in links.items():
-            rows = _find(rows, reference.columns, fates[reference.target], fate)
+            columns = list(reference.columns)
+            rows = rows.join(fates[reference.target].toDF(*columns, fate), columns, "left")
             if reference is itself:
                 rows = rows.withColumn(fate, F.when(F.expr(own.where), F.col(fate)))
         changed = _without_deleted(rows, links) if deleting else _with_new_keys(rows, links)
@@ -159,9 +165,14 @@ def _rewrite(
         pointers = [f for f, r in links.items() if r is not itself and r not in OWNER_REFERENCES]
         effects.append(_touches(rows, name, list(links), pointers))
 
-    per_key = union_all(effects).groupBy("cause", "table_name")
-    counted = per_key.agg(F.count("*").alias("rows"), F.sum("references").alias("references"))
-    return Rewrite(rewritten, counted.select("cause.*", "table_name", "rows", "references"))
+    counted = materialize(
+        union_all(effects)
+        .groupBy("cause", "table_name")
+        .agg(F.count("*").alias("rows"), F.sum("references").alias("references"))
+        .select("cause.*", "table_name", "rows", "references")
+    )
+    touched = [row.table_name for row in counted.select("table_name").distinct().collect()]
+    return Rewrite({name: rewritten[name] for name in touched}, counted)
 
 
 def _without_deleted(rows: DataFrame, links: Mapping[str, Reference]) -> DataFrame:

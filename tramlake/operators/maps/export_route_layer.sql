@@ -13,4 +13,4 @@ SELECT shape_id, route_id, coalesce(route_name, 'Route ' || shape_id) AS route_n
         if(delay > 10, 'ADJUST_SCHEDULE', 'NO_URGENT_ACTION')) AS recommendation,
     round(coalesce(occupancy, 0), 1)::DOUBLE AS avg_occupancy,
     round(coalesce(delay, 0), 1)::DOUBLE AS avg_delay
-FROM ${polylines} LEFT JOIN service USING (shape_id) LEFT JOIN route USING (route_id)
+FROM ${shape_polylines} LEFT JOIN service USING (shape_id) LEFT JOIN route USING (route_id)

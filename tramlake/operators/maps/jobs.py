@@ -1,4 +1,4 @@
-"""Exporting the map's layers as JSON lines.
+"""The map's layers, exported as JSON lines, and their parts as plain tables.
 
 Each export becomes a table of the store in `output_dir`, replaces the earlier one only when it is
 complete, and is returned as read back from its files.
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramlake.operators.maps import shapes, stops
-from tramlake.operators.olap.demand import DIMENSIONS, stop_demand
+from tramlake.operators.olap.demand import stop_demand
 from tramlake.sources.store import Store
 from tramlake.sources.tables import open_tables
 
@@ -29,8 +29,7 @@ def export_stop_demand_documents(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export each stop's charts of how many cells of the demand cube it has, subtotals included."""
-    tables = open_tables(spark, input_dir)
-    documents = stops.stop_profiles(stop_demand(tables, keep=("stop_id",)), tables, F.lit(1))
+    documents = stops.stop_charts(open_tables(spark, input_dir))
     return _export("stop_demand_documents", documents.drop("status"), output_dir)
 
 
@@ -38,9 +37,7 @@ def export_stop_boarding_profiles(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export each stop's charts of real boardings by hour and month, with its usual status."""
-    tables = open_tables(spark, input_dir)
-    cells = stop_demand(tables, corrected=True, keep=DIMENSIONS)
-    documents = stops.stop_profiles(cells, tables, F.col("total_boardings"))
+    documents = stops.stop_charts(open_tables(spark, input_dir), corrected=True)
     return _export("stop_boarding_profiles", documents, output_dir)
 
 
@@ -61,6 +58,38 @@ def sample_map_shapes(
     return shapes.sample_shapes(open_tables(spark, input_dir), size, seed)
 
 
+def stop_hourly_profile(spark: SparkSession, input_dir: str, corrected: bool = False) -> DataFrame:
+    """List each stop's 24 hours with their demand cells, or boardings if corrected, by day type."""
+    tables = open_tables(spark, input_dir)
+    charts = stops.stop_charts(tables, corrected, ["hour_of_day", "day_type"])
+    return charts.select("stop_id", F.inline("hourly"))
+
+
+def stop_monthly_profile(spark: SparkSession, input_dir: str, corrected: bool = False) -> DataFrame:
+    """List each stop's months of service with their demand cells, or boardings if corrected."""
+    charts = stops.stop_charts(open_tables(spark, input_dir), corrected, ["month"])
+    return charts.select("stop_id", F.inline("monthly"))
+
+
+def stop_status_breakdown(
+    spark: SparkSession, input_dir: str, corrected: bool = False
+) -> DataFrame:
+    """Count each stop's demand cells by their status."""
+    charts = stops.stop_charts(open_tables(spark, input_dir), corrected)
+    return charts.select("stop_id", F.inline("status_breakdown"))
+
+
+def shape_polylines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Gather every shape's points in drawing order."""
+    return shapes.polylines(shapes.shape_points(open_tables(spark, input_dir)))
+
+
+def shape_route_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show the route and the number of trips that use each shape, to find the unused ones too."""
+    tables = open_tables(spark, input_dir)
+    return shapes.with_usage(shapes.shape_points(tables).select("shape_id").distinct(), tables)
+
+
 def _export(
     name: str, documents: DataFrame, output_dir: str | None, partition_by: str | None = None
 ) -> DataFrame:

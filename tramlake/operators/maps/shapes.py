@@ -46,15 +46,20 @@ def sample_shapes(tables: Tables, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SE
     return polylines(points.join(drawn, "shape_id", "left_semi"))
 
 
-def shape_usage(tables: Tables) -> DataFrame:
-    """Per shape that trips use: how many do, and the lowest of their known routes."""
+def with_usage(shapes: DataFrame, tables: Tables) -> DataFrame:
+    """Add to each shape how many trips use it, and the lowest of their known routes."""
     per_route = tables["trip"].groupBy("shape_id", "route_id").count()
     known_route = F.when(F.isnotnull("route_name"), F.struct("route_id", "route_name"))
-    return (
+    usage = (
         per_route.join(route_names(tables), "route_id", "left")
         .groupBy("shape_id")
-        .agg(F.min(known_route).alias("route"), F.sum("count").alias("trip_count"))
-        .select("shape_id", "route.*", "trip_count")
+        .agg(F.min(known_route).alias("route"), F.sum("count").alias("trips"))
+    )
+    return shapes.join(usage, "shape_id", "left").selectExpr(
+        *shapes.columns,
+        "route.route_id",
+        "coalesce(route.route_name, 'Route ' || shape_id) AS route_name",
+        "coalesce(trips, 0) AS trip_count",
     )
 
 
@@ -70,14 +75,13 @@ def route_layer(tables: Tables) -> DataFrame:
     )
     occupancy, delay = or_zero("occupancy"), or_zero("delay")
     return (
-        polylines(shape_points(tables))
-        .join(shape_usage(tables), "shape_id", "left")
+        with_usage(polylines(shape_points(tables)), tables)
         .join(service, "shape_id", "left")
         .select(
             "shape_id",
             "route_id",
-            F.expr("coalesce(route_name, 'Route ' || shape_id) AS route_name"),
-            or_zero("trip_count").alias("trip_count"),
+            "route_name",
+            "trip_count",
             "points",
             service_advice(occupancy, delay).alias("recommendation"),
             F.round(occupancy, 1).alias("avg_occupancy"),

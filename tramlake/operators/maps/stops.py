@@ -1,8 +1,11 @@
 """The map's stop markers and the demand charts behind each."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tramlake.operators.olap.demand import DIMENSIONS, stop_demand
 from tramlake.plans.ordering import number_rows
 from tramlake.sources.tables import Tables
 
@@ -35,6 +38,17 @@ def stop_layer(demand: DataFrame, tables: Tables, page_rows: int = PAGE_ROWS) ->
     return numbered.withColumn("page", F.expr(f"cast(page div {page_rows} + 1 AS int)"))
 
 
+def stop_charts(tables: Tables, corrected: bool = False, axes: Sequence[str] = ()) -> DataFrame:
+    """The `stop_profiles` that count all cells of the demand cube or, if `corrected`, boardings.
+
+    A caller who needs one chart only names its `axes`, and spares the subtotals that omit them.
+    """
+    if corrected:
+        cells = stop_demand(tables, corrected, keep=DIMENSIONS)
+        return stop_profiles(cells, tables, F.col("total_boardings"))
+    return stop_profiles(stop_demand(tables, keep=["stop_id", *axes]), tables, F.lit(1))
+
+
 def stop_profiles(demand: DataFrame, tables: Tables, measure: Column) -> DataFrame:
     """One document per stop id: a measure of its demand rows by hour and month, and their statuses.
 
@@ -72,11 +86,10 @@ def stop_profiles(demand: DataFrame, tables: Tables, measure: Column) -> DataFra
             chart("status", "status").alias("status_breakdown"),
         )
     )
+    usual = "array_min(transform(status_breakdown, b -> struct(-b.count, b.status AS status)))"
     return charts.selectExpr(
         "stop_id",
-        """coalesce(
-            array_min(transform(status_breakdown, b -> struct(-b.count, b.status AS status))).status,
-            'OK') AS status""",
+        f"coalesce({usual}.status, 'OK') AS status",
         """transform(sequence(0, 23), h -> struct(
             h AS hour, coalesce(weekday[h], 0) AS weekday, coalesce(weekend[h], 0) AS weekend
         )) AS hourly""",

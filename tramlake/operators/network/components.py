@@ -1,11 +1,13 @@
 """The islands of the network, found by contracting the graph until no link is left.
 
-In each step every node merges into the neighbour that draws the lowest lot. Lots are drawn anew each
-time, so a constant share of the nodes disappears whatever the graph's shape, and the steps needed
-grow with the logarithm of an island's size instead of its length (Boegeholz, Brand and Todor,
-"In-database connected component analysis", 2020).
+In each step the nodes draw lots, and each points at its neighbour with the lowest. A node follows
+these pointers for a few hops, and merges with all nodes that pass the same lowest lot on their way.
+Lots are drawn anew each time, so most nodes disappear whatever the graph's shape, and the steps
+needed grow with the logarithm of an island's size instead of its length (after Boegeholz, Brand and
+Todor, "In-database connected component analysis", 2020).
 """
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,8 +18,9 @@ from tramlake.plans.joins import lookup
 from tramlake.plans.lineage import materialize
 from tramlake.sources.tables import Tables
 
-# A node follows its choice of neighbour, and that one's choice, this many times in one step.
-HOPS_PER_STEP = 3
+HOPS_PER_STEP = 5
+
+log = logging.getLogger(__name__)
 
 
 def stop_ids(tables: Tables) -> DataFrame:
@@ -25,32 +28,38 @@ def stop_ids(tables: Tables) -> DataFrame:
     return tables["stops"].select("stop_id").distinct()
 
 
+def at_known_stops(rows: DataFrame, tables: Tables, *columns: str) -> DataFrame:
+    """The rows in which each of the columns holds a node of the network."""
+    for column in columns:
+        rows = lookup(rows, stop_ids(tables).toDF(column), [column], "left_semi")
+    return rows
+
+
 def network_components(tables: Tables) -> DataFrame:
-    """Per stop id: the lowest id that services and transfers connect it to, and its island's size."""
-    stops = stop_ids(tables)
-    calls = (
-        tables["stop_time"]
-        .join(tables["trip"].where(is_operated_trip()), "trip_id", "left_semi")
-        .transform(lookup, stops, ["stop_id"], "left_semi")
-    )
+    """Per stop id: the lowest id that services and transfers join it to, and its island's size."""
+    operated = tables["trip"].where(is_operated_trip())
+    calls = at_known_stops(tables["stop_time"], tables, "stop_id")
     # Linking a trip's stops to one of them connects the same stops as linking every two would.
     hubs = calls.groupBy("trip_id").agg(F.min("stop_id").alias("hub"))
-    services = lookup(calls, hubs, ["trip_id"], "inner").select("stop_id", "hub")
-    transfers = lookup(
-        tables.filled("transfers", "to_stop_id"), stops.toDF("to_stop_id"), ["to_stop_id"], "left_semi"
-    )
-    links = services.union(transfers.select("stop_id", "to_stop_id"))
-    return connected_components(stops, links).toDF("stop_id", "component_id", "component_size")
+    services = lookup(calls, hubs.join(operated, "trip_id", "left_semi"), ["trip_id"], "inner")
+    transfers = at_known_stops(tables.filled("transfers", "to_stop_id"), tables, "to_stop_id")
+    links = services.select("stop_id", "hub").union(transfers.select("stop_id", "to_stop_id"))
+    islands = connected_components(stop_ids(tables), links)
+    return islands.toDF("stop_id", "component_id", "component_size")
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """For one column of nodes and two of undirected links: node, lowest connected node, island size."""
+    """Each node with the lowest node of its island and the island's size.
+
+    `nodes` has one column, and `links` two, whose order does not matter.
+    """
     merges = []
-    links = _both_ways(links)
-    while not links.isEmpty():
-        merge = reduce(_follow, [materialize(_merge_step(links, seed=len(merges)))] * HOPS_PER_STEP)
-        merged = lookup(lookup(links, merge, ["node"]), merge.toDF("other", "other_label"), ["other"])
-        links = _both_ways(merged.select("label", "other_label"))
+    links = _distinct_links(links)
+    while remaining := links.count():
+        log.info("contracting %d links, step %d", remaining, len(merges) + 1)
+        merge = _merge_step(links, seed=len(merges))
+        merged = links.join(merge, "node").join(merge.toDF("other", "other_label"), "other")
+        links = _distinct_links(merged.select("label", "other_label"))
         merges.append(merge)
 
     # The merges shrink from step to step, so following them from the last one back is cheapest.
@@ -60,14 +69,27 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(labels, islands, ["label"], "inner").select("node", "lowest", "size")
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
+def _distinct_links(links: DataFrame) -> DataFrame:
     proper = links.toDF("a", "b").where("a != b")
-    return materialize(proper.selectExpr("stack(2, a, b, b, a) AS (node, other)").distinct())
+    ordered = proper.selectExpr("least(a, b) AS node", "greatest(a, b) AS other")
+    return materialize(ordered.distinct())
 
 
 def _merge_step(links: DataFrame, seed: int) -> DataFrame:
-    own, theirs = (f"struct(xxhash64({seed}, {end}) AS lot, {end} AS id)" for end in ("node", "other"))
-    return links.groupBy("node").agg(F.expr(f"least({own}, min({theirs})).id AS label"))
+    """Each linked node's `label`: the node with the lowest lot among those that it hops to."""
+    pointers = materialize(
+        links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+        .groupBy("node")
+        .agg(F.expr(f"min(struct(xxhash64({seed}, other) AS lot, other AS id)) AS reached"))
+    )
+    walks = pointers.withColumn("lowest", F.col("reached"))
+    for _ in range(HOPS_PER_STEP - 1):
+        walks = (
+            walks.selectExpr("node", "lowest", "reached.id AS via")
+            .join(pointers.toDF("via", "reached"), "via", "left")
+            .selectExpr("node", "reached", "least(lowest, reached) AS lowest")
+        )
+    return materialize(walks.selectExpr("node", "lowest.id AS label"))
 
 
 def _follow(later: DataFrame, labels: DataFrame) -> DataFrame:

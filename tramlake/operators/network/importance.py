@@ -5,12 +5,14 @@ solve visits = 1 + flows * visits, and the scores are the visits scaled to add u
 stops without journeys need no special care, and a step needs no total over all stops.
 """
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.statuses import is_counted_ticket
-from tramlake.operators.network.components import stop_ids
+from tramlake.operators.network.components import at_known_stops, stop_ids
 from tramlake.plans.joins import lookup, union_all
 from tramlake.plans.lineage import materialize
 from tramlake.sources.tables import Tables
@@ -19,25 +21,26 @@ DAMPING = 0.85
 TOLERANCE = 0.001
 STEPS_PER_CYCLE = 6
 
+log = logging.getLogger(__name__)
+
 
 def stop_importance(tables: Tables, tolerance: float = TOLERANCE) -> DataFrame:
     """Per stop id: its journeys out and in, and the share of time a random traveller spends there.
 
     Every score is provably within the relative `tolerance` of its limit.
     """
-    stops = stop_ids(tables)
     journeys = materialize(
         tables["ticket"]
         .where(is_counted_ticket())
         .where("start_stop_id != end_stop_id")
         .groupBy(F.col("start_stop_id").alias("stop_id"), F.col("end_stop_id").alias("to_stop_id"))
         .agg(F.count("*").alias("journeys"))
-        .transform(lookup, stops, ["stop_id"], "left_semi")
-        .transform(lookup, stops.toDF("to_stop_id"), ["to_stop_id"], "left_semi")
+        .transform(at_known_stops, tables, "stop_id", "to_stop_id")
     )
     ends = journeys.selectExpr("stack(2, stop_id, journeys, 0L, to_stop_id, 0L, journeys)")
     traffic = materialize(
-        stops.selectExpr("stop_id", "0L AS leaving", "0L AS arriving")
+        stop_ids(tables)
+        .selectExpr("stop_id", "0L AS leaving", "0L AS arriving")
         .union(ends)
         .groupBy("stop_id")
         .agg(F.sum("leaving").alias("journeys_out"), F.sum("arriving").alias("journeys_in"))
@@ -47,8 +50,8 @@ def stop_importance(tables: Tables, tolerance: float = TOLERANCE) -> DataFrame:
         "stop_id", "to_stop_id", f"{DAMPING}D * journeys / journeys_out AS share"
     )
     flows = materialize(union_all([flows, traffic.selectExpr("stop_id", "stop_id AS to_stop_id")]))
-    guess = traffic.selectExpr("stop_id", f"if(journeys_out > 0, 1 / (1 - {DAMPING}D), 1) AS visits")
-    visits, total = _solve(flows, guess, tolerance)
+    guess = f"if(journeys_out > 0, 1 / (1 - {DAMPING}D), 1) AS visits"
+    visits, total = _solve(flows, traffic.selectExpr("stop_id", guess), tolerance)
     return traffic.join(visits, "stop_id").select(
         *traffic.columns, (F.col("visits") / F.lit(total)).alias("score")
     )
@@ -57,8 +60,8 @@ def stop_importance(tables: Tables, tolerance: float = TOLERANCE) -> DataFrame:
 def _solve(flows: DataFrame, visits: DataFrame, tolerance: float) -> tuple[DataFrame, float | None]:
     """Iterate until the visits are close enough, and return them with their sum.
 
-    If a step changes the stops by between `low` and `high`, each one's visits lie between 1 - high and
-    1 - low times their limit. A cycle goes on from whichever changes less, its last step or the
+    If a step changes the stops by between `low` and `high`, each one's visits lie between 1 - high
+    and 1 - low times their limit. A cycle goes on from whichever changes less, its last step or the
     blend of its steps, so it converges at least as surely as plain iteration does.
     """
     while True:
@@ -67,6 +70,7 @@ def _solve(flows: DataFrame, visits: DataFrame, tolerance: float) -> tuple[DataF
         measured = steps.selectExpr(*map(_progress, candidates)).first()
         weights, progress = min(zip(candidates, measured), key=lambda pair: pair[1].change or 0)
         visits = steps.selectExpr("stop_id", f"{_blend(weights, 'visits')} AS visits")
+        log.info("a step now changes visits by %.2g to %.2g", progress.low, progress.high)
         if 1 - progress.low < (1 + tolerance) * (1 - progress.high):
             return visits, progress.total
 
@@ -94,7 +98,8 @@ def _steadiest_blend(steps: DataFrame) -> np.ndarray:
     """
     numbers = range(1, STEPS_PER_CYCLE + 1)
     products = [f"coalesce(sum(change_{m} * change_{n}), 0)" for m in numbers for n in numbers]
-    gram = np.reshape(steps.selectExpr(f"array({', '.join(products)})").first()[0], (len(numbers), -1))
+    [totals] = steps.selectExpr(f"array({', '.join(products)})").first()
+    gram = np.reshape(totals, (STEPS_PER_CYCLE, STEPS_PER_CYCLE))
     sizes = np.sqrt(gram.diagonal())
     if not sizes.all():
         return np.eye(STEPS_PER_CYCLE)[-1]

@@ -1,10 +1,11 @@
 """How early every stop can be reached on one day's timetable.
 
-Each step boards every vehicle that can be caught from a stop whose time has just improved, and rides
-it to its end. The steps needed therefore grow with the number of changes in a journey, not with its
-stops (Delling, Pajor and Werneck, Transportation Science 49(3), 2015).
+Each step boards every vehicle that can be caught from a stop whose time has just improved, and
+rides it to its end. The steps needed therefore grow with the number of changes in a journey, not
+with its stops (Delling, Pajor and Werneck, Transportation Science 49(3), 2015).
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,19 +13,21 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.clock import SECONDS_PER_HOUR
 from tramlake.functions.statuses import is_operated_trip
-from tramlake.operators.network.components import stop_ids
-from tramlake.plans.joins import lookup, union_all
+from tramlake.operators.network.components import at_known_stops, stop_ids
+from tramlake.plans.joins import largest_group, lookup, union_all
 from tramlake.plans.lineage import materialize
-from tramlake.plans.ordering import largest_group, ordered_groups
+from tramlake.plans.ordering import ordered_groups
 from tramlake.sources.tables import Tables
 
 MORNING_START = 6 * SECONDS_PER_HOUR
 
+log = logging.getLogger(__name__)
+
 
 def earliest_arrival(
     tables: Tables, day: date, origin: str | None = None, start: int = MORNING_START
 ) -> DataFrame:
-    """Per stop id that can be reached from `origin`, leaving at second `start`: the earliest arrival.
+    """The earliest arrival at each stop id that can be reached from `origin` after second `start`.
 
     Changes take no time and there is no walking. The default origin is the stop that most hops
     leave, the lowest id on a tie.
@@ -40,7 +43,8 @@ def earliest_arrival(
         .where(F.col("stop_id") == origin)
         .select("stop_id", F.lit(start).alias("arrival_time"), F.lit(True).alias("improved"))
     )
-    while not reached.where("improved").isEmpty():
+    while improved := reached.where("improved").count():
+        log.info("riding on from %d stops that were reached earlier than before", improved)
         reached = materialize(_ride_on(reached, hops))
     return reached.select(
         "stop_id",
@@ -51,7 +55,7 @@ def earliest_arrival(
 
 
 def timetable_hops(tables: Tables, day: date) -> DataFrame:
-    """The hops between successive calls of the day's trips, but for any that arrive before they leave.
+    """The hops between successive calls of the day's trips, unless they go back in time.
 
     Hops with the same `trip_id` and `run` can be ridden in the order of their `place` without ever
     going back in time. A dropped hop, or a call that leaves before it arrives, starts a new run.
@@ -61,12 +65,12 @@ def timetable_hops(tables: Tables, day: date) -> DataFrame:
         "stop_time", "trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time"
     ).join(trips, "trip_id", "left_semi")
     in_order = ordered_groups(
-        lookup(calls, stop_ids(tables), ["stop_id"], "left_semi"),
+        at_known_stops(calls, tables, "stop_id"),
         ["trip_id"],
         ["stop_sequence", "stop_time_id"],
         largest_group(calls, "trip_id"),
     )
-    broken = F.expr("arrival_time < before.departure_time OR before.departure_time < before.arrival_time")
+    broken = F.expr("before.departure_time NOT BETWEEN before.arrival_time AND arrival_time")
     return (
         in_order.look_back(lasts={"before": F.struct("stop_id", "arrival_time", "departure_time")})
         .look_back(sums={"place": F.lit(1), "breaks": broken.cast("int")})

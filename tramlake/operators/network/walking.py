@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.geo import arc_length, earth_centred
-from tramlake.plans.joins import mark_found, spread
+from tramlake.plans.joins import fan_out, mark_found
 from tramlake.sources.tables import Tables
 
 WALKING_DISTANCE_M = 400.0
@@ -13,10 +13,11 @@ PAIR = ("from_stop_id", "from_stop_vt", "to_stop_id", "to_stop_vt")
 
 
 def walking_transfer_candidates(tables: Tables, radius_m: float = WALKING_DISTANCE_M) -> DataFrame:
-    """Every ordered pair of different stops within the radius, and whether it is `listed` as a transfer.
+    """Every ordered pair of stops within the radius, and whether it is `listed` as a transfer.
 
     Space is cut into cubes as wide as a walk's diameter. All that a stop can reach then lies in two
-    cubes along each axis, so it meets only the stops of those eight, at a pole or the date line too.
+    cubes along each axis, so it meets only the stops of those eight, even at a pole or the date
+    line.
     """
     stops = tables["stops"].withColumns(earth_centred(F.col("latitude"), F.col("longitude")))
     width = 2 * radius_m
@@ -27,14 +28,14 @@ def walking_transfer_candidates(tables: Tables, radius_m: float = WALKING_DISTAN
         *[f"{axis} AS to_{axis}" for axis in AXES],
         *[f"floor({axis} / {width}D) AS {cell}" for axis, cell in zip(AXES, cells)],
     )
-    walkers = spread(stops.selectExpr("stop_id AS from_stop_id", "vehicle_type_id AS from_stop_vt", *AXES))
+    walkers = stops.selectExpr("stop_id AS from_stop_id", "vehicle_type_id AS from_stop_vt", *AXES)
     for axis, cell in zip(AXES, cells):
         nearer = F.floor((F.col(axis) - radius_m) / width)
         walkers = walkers.withColumn(cell, F.explode(F.array(nearer, nearer + 1)))
 
     chord = F.sqrt(F.expr(" + ".join(f"pow({axis} - to_{axis}, 2)" for axis in AXES)))
     pairs = (
-        walkers.join(targets, cells)
+        fan_out(targets, walkers, cells)
         .where("from_stop_id != to_stop_id OR from_stop_vt != to_stop_vt")
         .select(*PAIR, arc_length(chord).alias("distance_m"))
         .where(F.col("distance_m") <= radius_m)

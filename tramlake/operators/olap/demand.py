@@ -5,7 +5,7 @@ The cube's dimensions are a place (stop id and name) and a time (month, hour and
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.clock import day_type, hour_of_day
@@ -13,16 +13,15 @@ from tramlake.functions.labels import demand_status
 from tramlake.functions.numbers import at_least_one, or_zero, ratio
 from tramlake.functions.statuses import is_counted_ticket
 from tramlake.operators.olap.fact import loads_per_trip
-from tramlake.plans.cubes import cube_step
-from tramlake.plans.joins import lookup, spread_if_small, union_all
+from tramlake.plans.cubes import Cube, subsets
+from tramlake.plans.joins import lookup, spread_few_files, union_all
 from tramlake.sources.tables import Tables
 
-DIMENSIONS = ("stop_id", "stop_name", "month", "hour_of_day", "day_type")
+PLACE = ("stop_id", "stop_name")
+DIMENSIONS = (*PLACE, "month", "hour_of_day", "day_type")
 MEASURES = ("boardings", "load_sum", "load_values")
-
-# The bits of `grouping_id` that say a subtotal leaves out the stop's id or its name.
-NO_ID = 16
-NO_NAME = 8
+CUBE = Cube(DIMENSIONS)
+NO_ID, NO_NAME = CUBE.bits("stop_id"), CUBE.bits("stop_name")
 
 
 def stop_demand(tables: Tables, corrected: bool = False, keep: Collection[str] = ()) -> DataFrame:
@@ -31,75 +30,130 @@ def stop_demand(tables: Tables, corrected: bool = False, keep: Collection[str] =
     By default a call counts at every platform of its stop id, with all the tickets and loads of its
     trip. With `corrected`, it counts at its own platform, with the tickets that start there and the
     loads counted there. Subtotals over the dimensions in `keep` are not computed.
-
-    Distinct trips do not add up over places or hours, so those are cubed within each trip. A trip
-    has one month and day type, and the counts then do add up over these.
     """
-    visits = _own_demand(tables) if corrected else _through_demand(tables)
-    stop = ["stop_id", "stop_vt"] if corrected else ["stop_id"]
-    placed = lookup(visits, _places(tables, stop, keep), stop, "inner").withColumns(
-        {"stop_id": F.col("place_id"), **{m: F.col(m) * F.col("platforms") for m in MEASURES}}
-    )
 
-    def unless_kept(*dimensions: str) -> list[str]:
-        return [dimension for dimension in dimensions if dimension not in keep]
+    def omitting(*dimensions: str) -> list[tuple[str, ...]]:
+        return subsets(*[dimension for dimension in dimensions if dimension not in keep])
+
+    levels = [CUBE.bits(*omitted) for omitted in omitting(*PLACE) if omitted != PLACE]
+    visits = (_own_demand if corrected else _through_demand)(tables, levels)
 
+    # Distinct trips do not add up over places or hours, so those subtotals are taken per trip. The
+    # visits have just been joined to their trips, so this needs no shuffle unless a trip is hot.
+    if PLACE in omitting(*PLACE):
+        visits = CUBE.copy(visits, {(): "true", PLACE: "grouping_id = 0"})
+        visits = visits.withColumn("stands_for", F.expr("if(grouping_id = 0, stands_for, 0)"))
     sums = [F.sum(name).alias(name) for name in MEASURES]
     cells = (
-        cube_step(placed, DIMENSIONS, unless_kept("hour_of_day"), sums, ["twins", "trip_id"])
-        .groupBy("grouping_id", "twins", *DIMENSIONS)
+        CUBE.step(visits, omitting("hour_of_day"), sums, within=["stands_for", "trip_id"])
+        .groupBy("grouping_id", "stands_for", *DIMENSIONS)
         .agg(F.count("*").alias("trips"), *sums)
     )
+
+    # A trip has one month and day type, so over these the counts do add up. The calendar bounds
+    # the cells of a place, so they can be brought together first.
+    by_place = cells.repartition("stop_id") if "stop_id" in keep else cells.repartition(*PLACE)
     sums.append(F.sum("trips").alias("trips"))
-    cells = cube_step(cells, DIMENSIONS, unless_kept("month", "day_type"), sums, ["twins"])
+    cells = CUBE.step(by_place, omitting("month", "day_type"), sums, within=["stands_for"])
 
+    repeats = {(dimension,): f"stands_for & {CUBE.bits(dimension)} > 0" for dimension in PLACE}
     trips, boardings = F.col("trips"), or_zero("boardings")
     load = ratio(F.col("load_sum"), F.col("load_values"))
-    return (
-        cells.withColumn("twin", F.explode(F.lit([0, NO_NAME, NO_ID])))
-        .where("twins & twin = twin")
+    return CUBE.copy(cells, {(): "true", **repeats}).select(
+        "grouping_id",
+        *DIMENSIONS,
+        trips.alias("total_trips_through"),
+        boardings.alias("total_boardings"),
+        load.alias("avg_passengers_at_stop"),
+        demand_status(trips, boardings, load).alias("demand_status"),
+    )
+
+
+def _through_demand(tables: Tables, levels: list[int]) -> DataFrame:
+    """Each call at each of its places, with its whole trip's tickets and loads per platform.
+
+    The measures are those of pairing every ticket of the trip, whatever its status, with every
+    passenger count. They are worked out from per-trip totals, without making the pairs.
+    """
+    tickets = tables["ticket"].groupBy("trip_id").agg(F.count("*").alias("tickets"))
+    trips = (
+        _trip_calendar(tables)
+        .join(tickets, "trip_id", "left")
+        .join(loads_per_trip(tables), "trip_id", "left")
         .select(
-            F.expr("grouping_id + twin AS grouping_id"),
-            *DIMENSIONS,
-            trips.alias("total_trips_through"),
-            boardings.alias("total_boardings"),
-            load.alias("avg_passengers_at_stop"),
-            demand_status(trips, boardings, load).alias("demand_status"),
+            "trip_id",
+            "month",
+            "day_type",
+            (F.col("tickets") * at_least_one("load_rows")).alias("boardings"),
+            (F.col("load_sum").cast("double") * at_least_one("tickets")).alias("load_sum"),
+            (F.col("load_values") * at_least_one("tickets")).alias("load_values"),
         )
     )
+    calls = _at_places(_calls(tables), tables, ["stop_id"], levels)
+    visits = lookup(calls, trips, ["trip_id"], "inner")
+    return visits.withColumns({name: F.col(name) * F.col("platforms") for name in MEASURES})
+
+
+def _own_demand(tables: Tables, levels: list[int]) -> DataFrame:
+    """Each call without demand, and a trip's demand at a platform in the hour of its first call."""
+    platform = ["stop_id", "stop_vt"]
+    visit = ["trip_id", *platform]
+    calls = _calls(tables)
+    in_order = "struct(stop_sequence IS NULL, stop_sequence, stop_time_id, hour_of_day) AS call"
+    tickets = tables["ticket"].where(is_counted_ticket())
+    events = [
+        calls.selectExpr(*visit, in_order),
+        tickets.selectExpr(
+            "trip_id", "start_stop_id AS stop_id", "start_stop_vt AS stop_vt", "1 AS boarded"
+        ),
+        tables["capacity_log"].select(*visit, "passenger_count"),
+    ]
+    demand = (
+        union_all(events)
+        .groupBy(*visit)
+        .agg(
+            F.min("call").alias("first"),
+            F.count("boarded").alias("boardings"),
+            F.sum("passenger_count").alias("load_sum"),
+            F.count("passenger_count").alias("load_values"),
+        )
+        .where("first IS NOT NULL AND boardings + load_values > 0")
+        .select(*visit, "first.hour_of_day", *MEASURES)
+    )
+    visits = union_all([demand, calls.select(*visit, "hour_of_day")])
+    return _at_places(visits, tables, platform, levels).join(_trip_calendar(tables), "trip_id")
 
 
-def _places(tables: Tables, stop: list[str], keep: Collection[str]) -> DataFrame:
-    """The places that a call at each stop counts towards, and at how many `platforms` in each.
+def _at_places(visits: DataFrame, tables: Tables, stop: list[str], levels: list[int]) -> DataFrame:
+    """Repeat each visit for the places that its `stop` belongs to, with its `platforms` in each.
 
-    Most ids have one name and most names one id. The subtotal for such an id or name just repeats
-    the cells of the pair, so it is not computed, only noted in the pair's `twins`.
+    Most ids have one name and most names one id. The subtotal for such an id or name would only
+    repeat the cells of the pair. It gets no place; the pair notes that it `stands_for` that level.
     """
     platforms = tables["stops"].selectExpr("stop_id", "vehicle_type_id AS stop_vt", "stop_name")
     ids = platforms.groupBy("stop_id").agg(F.expr("min(stop_name) = max(stop_name) AS one_name"))
     names = platforms.groupBy("stop_name").agg(F.expr("min(stop_id) = max(stop_id) AS one_id"))
-    kept = NO_ID * ("stop_id" in keep) + NO_NAME * ("stop_name" in keep)
-    levels = [level for level in (0, NO_NAME, NO_ID, NO_ID + NO_NAME) if not level & kept]
-    return (
+    repeats_pair = F.expr(f"level = {NO_NAME} AND one_name OR level = {NO_ID} AND one_id")
+    places = (
         lookup(lookup(platforms, ids, ["stop_id"]), names, ["stop_name"])
         .withColumn("level", F.explode(F.lit(levels)))
-        .withColumn("is_twin", F.expr(f"level = {NO_NAME} AND one_name OR level = {NO_ID} AND one_id"))
-        .withColumn("grouping_id", F.expr("if(is_twin, 0, level)"))
+        .withColumn("grouping_id", F.when(repeats_pair, 0).otherwise(F.col("level")).cast("long"))
         .groupBy(
             *stop,
             "grouping_id",
-            F.expr(f"if(grouping_id & {NO_ID} = 0, stop_id, NULL) AS place_id"),
             F.expr(f"if(grouping_id & {NO_NAME} = 0, stop_name, NULL) AS stop_name"),
         )
         .agg(
-            F.expr("count_if(NOT is_twin) AS platforms"),
-            F.expr("bit_or(level - grouping_id) AS twins"),
+            F.expr("count_if(level = grouping_id) AS platforms"),
+            F.expr("bit_or(level - grouping_id) AS stands_for"),
         )
     )
+    placed = lookup(visits, places, stop, "inner")
+    return placed.withColumn("stop_id", F.expr(f"if(grouping_id & {NO_ID} = 0, stop_id, NULL)"))
 
 
 def _calls(tables: Tables) -> DataFrame:
-    calls = spread_if_small(tables["stop_time"], "trip_id", "stop_id")
+    calls = spread_few_files(tables["stop_time"])
     return calls.withColumn("hour_of_day", hour_of_day("departure_time"))
 
 
@@ -107,58 +161,3 @@ def _trip_calendar(tables: Tables) -> DataFrame:
     return tables["trip"].select(
         "trip_id", F.month("trip_date").alias("month"), day_type("trip_date").alias("day_type")
     )
-
-
-def _through_demand(tables: Tables) -> DataFrame:
-    """Each call with its whole trip's tickets and loads.
-
-    The measures are those of pairing every ticket of the trip, whatever its status, with every
-    passenger count. They are worked out from per-trip totals, without making the pairs.
-    """
-    tickets = tables["ticket"].groupBy("trip_id").agg(F.count("*").alias("tickets"))
-    trips = (
-        _trip_calendar(tables)
-        .join(tickets, "trip_id", "left")
-        .join(loads_per_trip(tables), "trip_id", "left")
-        .select(
-            "trip_id",
-            "month",
-            "day_type",
-            (F.col("tickets") * at_least_one("load_rows")).alias("boardings"),
-            (F.col("load_sum").cast("double") * at_least_one("tickets")).alias("load_sum"),
-            (F.col("load_values") * at_least_one("tickets")).alias("load_values"),
-        )
-    )
-    return lookup(_calls(tables), trips, ["trip_id"], "inner")
-
-
-def _own_demand(tables: Tables) -> DataFrame:
-    """Each hour in which a trip calls at a platform. That of its first call carries the demand there."""
-    visit = ["trip_id", "stop_id", "stop_vt"]
-    calls = tables["stop_time"].select(
-        *visit,
-        hour_of_day("departure_time").alias("hour_of_day"),
-        F.expr("struct(stop_sequence IS NULL, stop_sequence, stop_time_id) AS call"),
-    )
-    boardings = (
-        tables["ticket"]
-        .where(is_counted_ticket())
-        .selectExpr("trip_id", "start_stop_id AS stop_id", "start_stop_vt AS stop_vt", "1 AS boarded")
-    )
-    hours = (
-        union_all([calls, boardings, tables["capacity_log"].select(*visit, "passenger_count")])
-        .groupBy(*visit, "hour_of_day")
-        .agg(
-            F.min("call").alias("call"),
-            F.count("boarded").alias("boardings"),
-            F.sum("passenger_count").alias("load_sum"),
-            F.count("passenger_count").alias("load_values"),
-        )
-    )
-    all_hours = Window.partitionBy(*visit)
-    is_first = F.col("call") == F.min("call").over(all_hours)
-    return (
-        hours.withColumns({m: F.when(is_first, F.sum(m).over(all_hours)) for m in MEASURES})
-        .where("call IS NOT NULL")
-        .join(_trip_calendar(tables), "trip_id")
-    )

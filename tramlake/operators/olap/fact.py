@@ -74,7 +74,9 @@ def loads_per_trip(tables: Tables) -> DataFrame:
     )
 
 
-def fact_transport(tables: Tables, corrected: bool = False, also: tuple[str, ...] = ()) -> DataFrame:
+def fact_transport(
+    tables: Tables, corrected: bool = False, also: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per trip with a known route and vehicle: its ridership, delay and occupancy.
 
     By default passengers, revenue and total delay are summed over every combination of a trip's

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tramlake.operators.olap import demand, fact, ride_shift, rollups, warehouse
+from tramlake.operators.olap import demand, fact, planning, ride_shift, rollups, warehouse
 from tramlake.sources.snapshots import control_totals
 from tramlake.sources.store import Store
 from tramlake.sources.tables import Tables, fingerprint, locate, open_tables
@@ -71,6 +71,18 @@ def ride_shift_detection_corrected(spark: SparkSession, input_dir: str) -> DataF
     return ride_shift.ride_shift_detection(open_tables(spark, input_dir), corrected=True)
 
 
+def frequency_plan(
+    spark: SparkSession, input_dir: str, target_pct: float = planning.TARGET_OCCUPANCY_PCT
+) -> DataFrame:
+    """Work out how many trips a day each crowded route hour needs to reach the target occupancy."""
+    return planning.frequency_plan(open_tables(spark, input_dir), target_pct)
+
+
+def complaint_rates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Compare each route's complaints per 1000 riders on late, crowded and normal trips."""
+    return planning.complaint_rates(open_tables(spark, input_dir))
+
+
 def build_analytics_warehouse(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, corrected: bool = False
 ) -> DataFrame:
@@ -82,5 +94,5 @@ def build_analytics_warehouse(
     locations = locate(spark, input_dir)
     inputs = fingerprint(spark, [locations[name] for name in warehouse.INPUTS])
     store = Store(spark, output_dir)
-    warehouse.build_warehouse(Tables.at(spark, locations), store, inputs, corrected)
+    warehouse.build_warehouse(Tables(spark, locations), store, inputs, corrected)
     return control_totals(store, warehouse.CONTROL_COLUMNS)

@@ -5,7 +5,7 @@ apart. Means are unweighted means of the trips' own means. Every summary first r
 its finest cells, so that grouping sets multiply cells and not trips.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,33 +13,25 @@ from pyspark.sql import functions as F
 from tramlake.functions import labels
 from tramlake.functions.numbers import percentage, stable_mean, stable_sum
 from tramlake.operators.olap.fact import REVENUE
-from tramlake.plans.cubes import cube_step
+from tramlake.plans.cubes import Cube, subsets
 from tramlake.plans.joins import lookup, spread
 
-CUBE_DIMENSIONS = (
-    "route_name",
-    "month",
-    "year",
-    "hour_of_day",
-    "day_type",
-    "time_slot",
-    "trip_status",
-)
-# Leaving out a year or time slot merges hardly any cells, so those are multiplied in last.
-CUBE_STEPS = (("route_name", "hour_of_day", "month", "trip_status"), ("day_type", "time_slot", "year"))
+CUBE = Cube(("route_name", "month", "year", "hour_of_day", "day_type", "time_slot", "trip_status"))
 MISMATCH_DIMENSIONS = ("route_name", "hour_of_day", "day_type")
 CROWDING_DIMENSIONS = ("route_name", "month", "hour_of_day", "day_type", "time_slot")
 
 
-def _finest_cells(fact: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+def _finest_cells(
+    fact: DataFrame, dimensions: Sequence[str], total: Callable[[Column], Column] = stable_sum
+) -> DataFrame:
     """Measures that merge by adding up or, if named `max_*`, by taking the largest."""
     delay, occupancy = F.col("avg_delay_min"), F.col("avg_occupancy_pct")
     return fact.groupBy(*dimensions).agg(
         F.count("*").alias("total_trips"),
         F.sum("passengers").alias("total_passengers"),
         F.sum("revenue").alias("total_revenue"),
-        stable_sum(delay).alias("delay_sum"),
-        stable_sum(occupancy).alias("occupancy_sum"),
+        total(delay).alias("delay_sum"),
+        total(occupancy).alias("occupancy_sum"),
         F.count_if(delay > labels.DELAYED_MINUTES).alias("delayed_trips"),
         F.count_if(occupancy > labels.OVERCROWDED_PCT).alias("overcrowded_trips"),
         F.count_if(occupancy > labels.OVER_CAPACITY_PCT).alias("over_capacity_trips"),
@@ -65,21 +57,30 @@ def _mean(total: str) -> Column:
 
 
 def transport_cube(fact: DataFrame) -> DataFrame:
-    """Trips, ridership, revenue, delay and occupancy by all 128 subsets of seven dimensions."""
-    cells = _finest_cells(fact, CUBE_DIMENSIONS)
-    measures = _merged(cells, CUBE_DIMENSIONS)
-    cells = spread(cells, *CUBE_DIMENSIONS)
-    for step in CUBE_STEPS:
-        cells = cube_step(cells, CUBE_DIMENSIONS, step, measures)
-    return cells.select(
+    """Trips, ridership, revenue, delay and occupancy by all 128 subsets of seven dimensions.
+
+    The calendar and the list of statuses bound a route's cells however many trips it has. They are
+    therefore brought together once, and the other six dimensions multiply them without a shuffle.
+    """
+    # No threshold is applied to these means, so they need not be added up in fixed point.
+    cells = _finest_cells(fact, CUBE.dimensions, total=F.sum)
+    measures = _merged(cells, CUBE.dimensions)
+    cells = spread(CUBE.step(cells, subsets("route_name"), measures), "route_name")
+
+    # An hour lies in one time slot, so while the hour is kept, the slot changes nothing.
+    times = [(), ("hour_of_day",), ("hour_of_day", "time_slot")]
+    coarser = [time + rest for time in times for rest in subsets("month", "trip_status")]
+    cells = CUBE.step(CUBE.step(cells, coarser, measures), subsets("day_type", "year"), measures)
+    has_hour = f"grouping_id & {CUBE.bits('hour_of_day')} = 0"
+    return CUBE.copy(cells, {(): "true", ("time_slot",): has_hour}).selectExpr(
         "grouping_id",
-        *CUBE_DIMENSIONS,
+        *CUBE.dimensions,
         "total_trips",
         "total_passengers",
-        F.col("total_revenue").cast(REVENUE),
-        _mean("delay_sum").alias("avg_delay_min"),
+        f"cast(total_revenue AS {REVENUE}) AS total_revenue",
+        "delay_sum / total_trips AS avg_delay_min",
         "max_delay_min",
-        _mean("occupancy_sum").alias("avg_occupancy_pct"),
+        "occupancy_sum / total_trips AS avg_occupancy_pct",
         "max_occupancy_pct",
         "overcrowded_trips",
         "delayed_trips",

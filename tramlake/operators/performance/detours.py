@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.geo import METRES_PER_DEGREE
 from tramlake.operators.maps.shapes import shape_points
-from tramlake.plans.joins import lookup, spread_if_small
+from tramlake.plans.joins import largest_group, lookup, spread_few_files
 from tramlake.plans.lineage import materialize
-from tramlake.plans.ordering import largest_group, ordered_groups
+from tramlake.plans.ordering import ordered_groups
 from tramlake.sources.tables import Tables
 
 OFF_ROUTE_M = 150
@@ -21,12 +21,12 @@ FAN_OUT = 16
 
 
 def gps_route_deviation(tables: Tables, off_route_m: float = OFF_ROUTE_M) -> DataFrame:
-    """Per trip with a shape: its positions, how many are off route, and their mean and worst distance.
+    """Per trip with a shape: its positions, how many are off route, and how far off they lie.
 
     Repeated rows count once, and positions at 0, 0 are a tracker's way of having no fix.
     """
     positions = (
-        spread_if_small(tables["vehicle_log"], "vehicle_log_id")
+        spread_few_files(tables["vehicle_log"])
         .where("latitude != 0 OR longitude != 0")
         .join(tables.filled("trip", "shape_id"), "trip_id")
         .selectExpr(
@@ -50,7 +50,7 @@ def gps_route_deviation(tables: Tables, off_route_m: float = OFF_ROUTE_M) -> Dat
 
 
 def distances_to_shapes(positions: DataFrame, points: DataFrame) -> DataFrame:
-    """The distinct positions (`shape_id`, longitude `x`, latitude `y`) with `distance_m` to the line.
+    """Distinct positions (`shape_id`, longitude `x`, latitude `y`) with `distance_m` to the line.
 
     Distances are taken in a plane where longitude shrinks by the cosine of the position's latitude.
     Until the end they are kept squared and in degrees.
@@ -67,6 +67,7 @@ def distances_to_shapes(positions: DataFrame, points: DataFrame) -> DataFrame:
     for span in reversed(spans):
         candidates = _descend(candidates, _boxes(segments, span))
     leaves = segments.selectExpr("*", f"place div {FAN_OUT} AS node")
+    gap = F.expr(_square("east + along * run_east", "north + along * run_north"))
     return (
         candidates.join(leaves, ["shape_id", "node"])
         .selectExpr(
@@ -83,7 +84,7 @@ def distances_to_shapes(positions: DataFrame, points: DataFrame) -> DataFrame:
                 run_east * run_east + run_north * run_north))) AS along""",
         )
         .groupBy(*positions.columns)
-        .agg(F.min(F.expr(_square("east + along * run_east", "north + along * run_north"))).alias("gap"))
+        .agg(F.min(gap).alias("gap"))
         .select(*positions.columns, (F.sqrt("gap") * METRES_PER_DEGREE).alias("distance_m"))
     )
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.numbers import ratio
-from tramlake.plans.joins import lookup
-from tramlake.plans.ordering import largest_group, ordered_groups
+from tramlake.plans.joins import largest_group, lookup
+from tramlake.plans.ordering import ordered_groups
 from tramlake.sources.tables import Tables
 
 # A longer distance between two refuellings is an odometer fault.
@@ -19,7 +19,7 @@ def fuel_efficiency(tables: Tables) -> DataFrame:
 
     A refuelling closes the interval since the one before. Repeated entries add nothing.
     """
-    refuels = tables.entries("fuel_logs", "vehicle_type_id").where(
+    refuels = tables.entries("fuel_logs", *REFUEL_ORDER, of_owner=["vehicle_type_id"]).where(
         "fuel_date IS NOT NULL AND mileage IS NOT NULL"
     )
     histories = ordered_groups(

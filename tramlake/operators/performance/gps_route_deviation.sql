@@ -1,7 +1,7 @@
 -- Measures every position against every segment of its shape.
 WITH segment AS (
     SELECT shape_id, points[greatest(nth - 1, 1)] AS a, points[nth] AS b
-    FROM (SELECT *, unnest(range(1, point_count + 1)) AS nth FROM ${polylines})
+    FROM (SELECT *, unnest(range(1, point_count + 1)) AS nth FROM ${shape_polylines})
 ), fix AS (
     SELECT DISTINCT vehicle_log_id, trip_id, shape_id, latitude::DOUBLE AS lat,
         longitude::DOUBLE AS lon, 111195 * cos(radians(latitude)) AS degree_east

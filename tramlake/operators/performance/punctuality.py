@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.clock import hour_of_day, seconds_between, service_second
 from tramlake.functions.statuses import is_operated_trip
-from tramlake.plans.joins import union_all
-from tramlake.plans.ordering import largest_group, ordered_groups
+from tramlake.plans.joins import largest_group, union_all
+from tramlake.plans.ordering import ordered_groups
 from tramlake.sources.tables import Tables
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -41,7 +41,7 @@ def stop_headways(tables: Tables) -> DataFrame:
 
 
 def gps_schedule_adherence(tables: Tables) -> DataFrame:
-    """Per dated trip and stop: when it was due, when GPS first saw it there, and the delay known then.
+    """Per dated trip and stop: when it was due, when GPS first saw it, and the delay known then.
 
     The delay is the trip's latest report up to that moment. Reports and sightings are sorted onto
     one timeline per trip instead of being paired.
@@ -66,11 +66,12 @@ def gps_schedule_adherence(tables: Tables) -> DataFrame:
         .where("reported_time IS NOT NULL")
         .selectExpr("trip_id", "reported_time AS at", "delay_id", "struct(delay_minutes) AS report")
     )
+    trip_ids = tables["stop_time"].select("trip_id").union(reports.select("trip_id"))
     timelines = ordered_groups(
         union_all([due.join(seen, visit, "left"), reports]),
         ["trip_id"],
         [F.asc_nulls_first("at"), F.asc_nulls_last("delay_id"), F.asc("stop_id")],
-        largest_group(tables["stop_time"].select("trip_id").union(reports.select("trip_id")), "trip_id"),
+        largest_group(trip_ids, "trip_id"),
     )
     return (
         timelines.look_back(lasts={"latest": F.col("report")})
@@ -87,7 +88,7 @@ def gps_schedule_adherence(tables: Tables) -> DataFrame:
 
 def approx_delay_percentiles(tables: Tables) -> DataFrame:
     """The median and tail of reported delays per route and starting hour, per route and overall."""
-    trips = tables["trip"].select("trip_id", "route_id", hour_of_day("start_time").alias("hour_of_day"))
+    trips = tables["trip"].withColumn("hour_of_day", hour_of_day("start_time"))
     estimates = F.percentile_approx("delay_minutes", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         tables.filled("delay_log", "trip_id", "delay_minutes")

@@ -55,9 +55,11 @@ def register_views(tables: Tables, as_of: datetime) -> list[str]:
     A view stores no rows and reads the very relations that are registered as the tables. Rows added
     with INSERT INTO show at once, and files added from outside after REFRESH TABLE.
     """
-    for name in (*TABLES, *LISTS):
-        tables[name].createOrReplaceTempView(name)
+    frames = {name: tables[name] for name in (*TABLES, *LISTS)}
+    for name, rows in frames.items():
+        rows.createOrReplaceTempView(name)
+    registered = Tables.of(**{n: rows for n, rows in frames.items() if not tables.is_nested(n)})
     views = operational_views(as_of) | reports(as_of)
     for name, view in views.items():
-        view(tables).createOrReplaceTempView(VIEW_PREFIX + name)
+        view(registered).createOrReplaceTempView(VIEW_PREFIX + name)
     return [VIEW_PREFIX + name for name in views]

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.clock import today
-from tramlake.functions.fares import amount_paid, payment_count
 from tramlake.functions.numbers import MONEY, at_least_one, or_zero, ratio
 from tramlake.functions.statuses import is_counted_ticket
 from tramlake.operators.views.dimensions import (
@@ -16,6 +15,7 @@ from tramlake.operators.views.dimensions import (
     vehicle_info,
 )
 from tramlake.operators.views.passengers import passenger_names
+from tramlake.operators.views.payments import paid_tickets
 from tramlake.sources.tables import Tables
 
 RECENT_DAYS = 30
@@ -66,22 +66,18 @@ def revenue_by_route(tables: Tables) -> DataFrame:
     The plain measures count a ticket once per payment attempt, as a join of tickets and payments
     does. The `_corrected` ones count it once.
     """
-    weight = at_least_one(payment_count())
+    tickets = paid_tickets(tables).where(is_counted_ticket())
+    weight, price = at_least_one("payment_count"), F.col("price")
     sums = {
-        "tickets": F.lit(1),
-        "priced": F.isnotnull("price").cast("int"),
-        "gross": F.col("price"),
-        "weighted_tickets": weight,
-        "weighted_priced": F.when(F.isnotnull("price"), weight),
-        "weighted_gross": (weight.cast("int") * F.col("price")).cast(MONEY),
-        "collected": amount_paid(),
+        "tickets": F.count("*"),
+        "priced": F.count(price),
+        "gross": F.sum(price),
+        "weighted_tickets": F.sum(weight),
+        "weighted_priced": F.sum(F.when(price.isNotNull(), weight)),
+        "weighted_gross": F.sum((weight.cast("int") * price).cast(MONEY)),
+        "collected": F.sum("paid"),
     }
-    per_trip = (
-        tables["ticket"]
-        .where(is_counted_ticket())
-        .groupBy("trip_id")
-        .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
-    )
+    per_trip = tickets.groupBy("trip_id").agg(*[total.alias(name) for name, total in sums.items()])
     per_route = (
         per_trip.join(tables["trip"].select("trip_id", "route_id"), "trip_id")
         .groupBy("route_id")
@@ -106,7 +102,7 @@ def revenue_by_route(tables: Tables) -> DataFrame:
 def passenger_complaints(tables: Tables) -> DataFrame:
     """Per passenger, with or without complaints: how many they made, and when they last did."""
     complaints = (
-        tables["complaints"]
+        tables.fields("complaints", "complaint_date")
         .groupBy(F.col("person_id").alias("passenger_id"))
         .agg(F.count("*").alias("made"), F.max("complaint_date").alias("last_complaint_date"))
     )
@@ -143,7 +139,7 @@ def fuel_consumption(tables: Tables, as_of: datetime) -> DataFrame:
     """
     is_recent = F.col("fuel_date") >= F.date_sub(today(as_of), RECENT_DAYS)
     refuels = (
-        tables["fuel_logs"]
+        tables.fields("fuel_logs", "fuel_amount", "fuel_cost", "fuel_date")
         .groupBy("vehicle_id")
         .agg(
             F.count("*").alias("refuels"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tramlake.functions.clock import day_type
 from tramlake.functions.numbers import MONEY
 from tramlake.functions.statuses import is_counted_ticket
-from tramlake.operators.olap.ride_shift import SLOT, slot_totals, trip_slots
+from tramlake.operators.olap.ride_shift import slot_totals, trip_slots
 from tramlake.plans.joins import lookup
 from tramlake.plans.ordering import ordered_groups
 from tramlake.sources.tables import Tables
@@ -16,14 +16,15 @@ SKETCH_BITS = 14
 
 
 def origin_destination_matrix(tables: Tables) -> DataFrame:
-    """Journeys, riders and revenue per pair of known stops and day type, ranked within the origin."""
+    """Journeys, riders and revenue per pair of known stops and day type, ranked per origin."""
     journeys = tables["ticket"].where(is_counted_ticket())
     for end in ("start_stop", "end_stop"):
         stops = tables.keys("stop").toDF(f"{end}_id", f"{end}_vt")
         journeys = journeys.join(stops, stops.columns, "left_semi")
     pair = ["from_stop_id", "to_stop_id", "day_type"]
+    trips = tables["trip"].select("trip_id", day_type("trip_date").alias("day_type"))
     pairs = (
-        journeys.join(tables["trip"].select("trip_id", day_type("trip_date").alias("day_type")), "trip_id")
+        journeys.join(trips, "trip_id")
         .withColumnsRenamed({"start_stop_id": "from_stop_id", "end_stop_id": "to_stop_id"})
         .groupBy(*pair)
         .agg(
@@ -50,31 +51,26 @@ def ride_shift_destinations(tables: Tables) -> DataFrame:
 
     A passenger's usual route is the one that they ride most, the lowest id on a tie.
     """
-    rides = (
-        tables["ticket"]
-        .where(is_counted_ticket())
-        .join(trip_slots(tables), "trip_id")
-        .groupBy("passenger_id", *SLOT)
-        .agg(F.count("*").alias("rides"))
-    )
+    rides = tables["ticket"].where(is_counted_ticket()).join(trip_slots(tables), "trip_id")
     usual = (
         rides.groupBy("passenger_id", "route_id")
-        .agg(F.sum("rides").alias("rides"))
+        .agg(F.count("*").alias("rides"))
         .groupBy("passenger_id")
         .agg(F.expr("min_by(route_id, struct(-rides, route_id)) AS usual_route_id"))
     )
     late = slot_totals(tables).where("delayed").withColumnRenamed("route_id", "usual_route_id")
     routes = ["usual_route_id", "taken_route_id"]
     return (
-        lookup(rides.withColumnRenamed("route_id", "taken_route_id"), usual, ["passenger_id"], "inner")
+        lookup(rides, usual, ["passenger_id"], "inner")
+        .withColumnRenamed("route_id", "taken_route_id")
         .where("taken_route_id != usual_route_id")
         .transform(lookup, late, ["usual_route_id", "trip_date", "hour_of_day"])
         .groupBy(*routes, "passenger_id")
-        .agg(F.expr("sum(rides) AS rides"), F.expr("sum(rides) FILTER (WHERE delayed) AS shifted"))
+        .agg(F.count("*").alias("rides"), F.count("delayed").alias("shifted"))
         .groupBy(*routes)
         .agg(
             F.sum("shifted").alias("shifted_rides"),
-            F.count("shifted").alias("shifted_passengers"),
+            F.count_if(F.col("shifted") > 0).alias("shifted_passengers"),
             F.sum("rides").alias("all_rides"),
         )
         .where("shifted_passengers > 0")
@@ -86,7 +82,7 @@ def approx_distinct_riders(tables: Tables) -> DataFrame:
 
     Tickets are sketched once, per route and month. The subtotals merge those sketches.
     """
-    trips = tables["trip"].select("trip_id", "route_id", F.trunc("trip_date", "month").alias("month_start"))
+    trips = tables["trip"].withColumn("month_start", F.trunc("trip_date", "month"))
     # The sketch would skip an empty id, but not its hash.
     rider = F.xxhash64("passenger_id")
     return (

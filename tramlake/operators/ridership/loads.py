@@ -9,66 +9,67 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.numbers import ratio
 from tramlake.functions.statuses import is_counted_ticket
-from tramlake.plans.joins import union_all
-from tramlake.plans.ordering import largest_group, ordered_groups
+from tramlake.operators.views.dimensions import capacities
+from tramlake.plans.joins import largest_group, union_all
+from tramlake.plans.ordering import ordered_groups
 from tramlake.sources.tables import Tables
 
 CALL_ORDER = ["stop_sequence", "stop_time_id"]
 
 
 def segment_load_profile(tables: Tables) -> DataFrame:
-    """Per call of a known trip: who boards and leaves, who is aboard after it, and how full that is.
+    """Per call of a known trip: who boards and leaves, who is then aboard, and how full that is.
 
     A ticket boards at its trip's first call at its start stop, and leaves at the first later call
     at its end stop. A ticket without both is ignored.
     """
     calls = tables.filled("stop_time", "trip_id", "stop_id", "stop_sequence")
+    calls = calls.select("trip_id", "stop_id", F.struct(*CALL_ORDER).alias("at"))
     tickets = (
         tables["ticket"]
         .where(is_counted_ticket())
         .selectExpr("trip_id", "start_stop_id AS stop_id", "end_stop_id AS bound_for")
         .dropna()
-        .groupBy("trip_id", "stop_id", "bound_for")
-        .agg(F.count("*").alias("riders"))
     )
-    rows = union_all([calls.select("trip_id", "stop_id", F.struct(*CALL_ORDER).alias("at")), tickets])
-    largest = largest_group(rows, "trip_id")
+    largest = largest_group(union_all([calls, tickets]), "trip_id")
+    journeys = tickets.groupBy(*tickets.columns).agg(F.count("*").alias("riders"))
+    per_call = _flows_per_call(union_all([calls, journeys]), largest)
 
-    boarded = _with_next_call(rows, largest).selectExpr(
-        "trip_id", "coalesce(bound_for, stop_id) AS stop_id", "coalesce(at, next) AS at", "bound_for", "riders"
-    )
-    per_call = (
-        _with_next_call(boarded, largest)
-        .selectExpr("*", "posexplode(if(bound_for IS NULL, array(at), array(at, next))) AS (leg, call)")
-        .selectExpr(
+    change = F.col("boardings") - F.col("alightings")
+    on_board = F.col("arriving") + change
+    return (
+        ordered_groups(per_call, ["trip_id"], CALL_ORDER, largest)
+        .look_back(sums={"arriving": change})
+        .rows.join(tables["trip"].join(capacities(tables), "vehicle_id", "left"), "trip_id")
+        .select(
+            "stop_time_id",
             "trip_id",
-            "call.*",
-            "if(bound_for IS NULL, stop_id, NULL) AS stop_id",
-            "if(leg = 0, coalesce(riders, 0), 0) AS on",
-            "if(leg = 1, riders, 0) AS off",
+            "stop_id",
+            "boardings",
+            "alightings",
+            on_board.alias("on_board"),
+            ratio(on_board * 100, F.col("capacity")).alias("load_pct"),
         )
+    )
+
+
+def _flows_per_call(rows: DataFrame, largest: int) -> DataFrame:
+    """From the list of calls and tickets, each call with its `boardings` and `alightings`."""
+    boarded = _with_next_call(rows, largest).withColumns(
+        {"stop_id": F.coalesce("bound_for", "stop_id"), "at": F.coalesce("at", "next")}
+    )
+    ends = "if(bound_for IS NULL, array(at), array(at, next))"
+    return (
+        _with_next_call(boarded.drop("next"), largest)
+        .selectExpr("*", f"posexplode({ends}) AS (leg, call)")
+        .select("*", "call.*")
         .groupBy("trip_id", *CALL_ORDER)
         .agg(
-            F.max("stop_id").alias("stop_id"),
-            F.sum("on").alias("boardings"),
-            F.sum("off").alias("alightings"),
+            F.expr("max(if(bound_for IS NULL, stop_id, NULL)) AS stop_id"),
+            F.expr("sum(if(leg = 0, coalesce(riders, 0), 0)) AS boardings"),
+            F.expr("sum(if(leg = 1, riders, 0)) AS alightings"),
         )
     )
-    change = F.col("boardings") - F.col("alightings")
-    along = ordered_groups(per_call, ["trip_id"], CALL_ORDER, largest).look_back({"arriving": change})
-
-    sized = tables["vehicle"].where("capacity > 0").select("vehicle_id", "capacity")
-    trips = tables["trip"].join(sized, "vehicle_id", "left").select("trip_id", "capacity")
-    on_board = F.col("arriving") + change
-    return along.rows.join(trips, "trip_id").select(
-        "stop_time_id",
-        "trip_id",
-        "stop_id",
-        "boardings",
-        "alightings",
-        on_board.alias("on_board"),
-        ratio(on_board * 100, F.col("capacity")).alias("load_pct"),
-    )
 
 
 def _with_next_call(rows: DataFrame, largest: int) -> DataFrame:

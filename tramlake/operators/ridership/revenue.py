@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tramlake.functions.fares import amount_paid
 from tramlake.functions.labels import first_match
 from tramlake.functions.numbers import MONEY, or_zero
 from tramlake.functions.statuses import is_counted_ticket
 from tramlake.operators.views.passengers import passenger_entries
+from tramlake.operators.views.payments import paid_tickets
 from tramlake.plans.joins import union_all
 from tramlake.sources.tables import Tables
 
@@ -17,13 +17,13 @@ def payment_reconciliation(tables: Tables) -> DataFrame:
     due, paid = F.col("due"), F.col("paid")
     findings = {"UNPRICED": due.isNull(), "OVERPAID": paid > due, "UNPAID": paid == 0}
     return (
-        tables["ticket"]
+        paid_tickets(tables)
         .where("status IS NOT NULL")
         .select(
             "ticket_id",
             "trip_id",
             F.when(is_counted_ticket(), F.col("price")).otherwise(0).cast(MONEY).alias("due"),
-            amount_paid().alias("paid"),
+            paid,
         )
         .where(~due.eqNullSafe(paid))
         .join(tables["trip"].select("trip_id", "route_id"), "trip_id", "left")
@@ -51,8 +51,9 @@ def discount_entitlement_check(tables: Tables) -> DataFrame:
         .where(is_counted_ticket())
         .selectExpr(*holder, "purchase_date AS day", "true AS sold", "price")
     )
+    terms = ["discount_id", "assigned_date", "expiry_date", "status"]
     grants = (
-        passenger_entries(tables, "discounts")
+        passenger_entries(tables, "discounts", *terms)
         .where("status IN ('ACTIVE', 'EXPIRED')")
         .selectExpr(
             *holder,
@@ -66,7 +67,9 @@ def discount_entitlement_check(tables: Tables) -> DataFrame:
         .where("discount_id IS NOT NULL AND day IS NOT NULL")
         .groupBy(*holder, "day")
         .agg(
-            F.count("sold").alias("sold"), F.sum("price").alias("price"), F.max("until").alias("until")
+            F.count("sold").alias("sold"),
+            F.sum("price").alias("price"),
+            F.max("until").alias("until"),
         )
         .withColumn("uncovered", granted_until.isNull() | (granted_until < F.col("day")))
         .where("sold > 0")

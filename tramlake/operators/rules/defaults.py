@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.clock import moment, today
 from tramlake.functions.statuses import is_accepted
-from tramlake.model.constraints import DEFAULTS, Clock
+from tramlake.model.constraints import DEFAULTS, RECORD_KINDS, Clock
 from tramlake.plans.ordering import number_rows
 from tramlake.sources.tables import Tables
 
@@ -20,10 +20,16 @@ def default_of(record: str, column: str, as_of: datetime) -> Column:
     return moment(as_of) if value is Clock.NOW else F.lit(value)
 
 
-def apply_defaults(rows: DataFrame, record: str, as_of: datetime) -> DataFrame:
-    """Add the columns with a default that the rows lack. A null that they hold stays null."""
-    omitted = [column for column in DEFAULTS[record] if column not in rows.columns]
-    return rows.select("*", *[default_of(record, c, as_of).alias(c) for c in omitted])
+def apply_defaults(rows: DataFrame, name: str, as_of: datetime) -> DataFrame:
+    """Add the columns with a default that new rows of a table or list lack. A null stays null."""
+    kinds, given = RECORD_KINDS.get(name, {name: "true"}), rows.columns
+    omitted = dict.fromkeys(c for kind in kinds for c in DEFAULTS.get(kind, ()) if c not in given)
+
+    def default(column: str) -> Column:
+        by_kind = [F.when(F.expr(kinds[kind]), default_of(kind, column, as_of)) for kind in kinds]
+        return F.coalesce(*by_kind).alias(column)
+
+    return rows.select("*", *map(default, omitted))
 
 
 def next_id(tables: Tables, name: str, column: str) -> int:

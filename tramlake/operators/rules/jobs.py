@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.clock import EXTRACT_TIME
 from tramlake.functions.statuses import ACCEPTED
-from tramlake.operators.rules import expiry, screens
+from tramlake.operators.rules import expiry, notices, screens
 from tramlake.sources.revision import Edits, Revision
 from tramlake.sources.store import Store
 from tramlake.sources.tables import open_tables
@@ -43,6 +43,14 @@ def expire_passes(
     )
 
 
+def delay_notifications(
+    spark: SparkSession, input_dir: str, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Compose a notice per logged delay and holder of a valid ticket, as after an outage."""
+    tables = open_tables(spark, input_dir)
+    return notices.delay_notifications(tables["delay_log"], tables, as_of)
+
+
 def screen_driver_double_booking(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -52,7 +60,7 @@ def screen_driver_double_booking(
     """
     roster = (
         open_tables(spark, input_dir)
-        .entries("schedules", "person_role")
+        .entries("schedules", of_owner=["person_role"])
         .where("person_role = 'DRIVER'")
         .withColumnRenamed("person_id", "driver_id")
         .drop("person_role")

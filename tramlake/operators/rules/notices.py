@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tramlake.functions.statuses import is_valid_ticket
 from tramlake.functions.text import fill_template
 from tramlake.operators.rules.defaults import apply_defaults
-from tramlake.plans.joins import lookup, spread
+from tramlake.plans.joins import fan_out
 from tramlake.sources.tables import Tables
 
 
@@ -36,8 +36,7 @@ def ticket_holders(tables: Tables) -> DataFrame:
 
 def notify(announcements: DataFrame, holders: DataFrame, as_of: datetime) -> DataFrame:
     """A PENDING notice per announcement and holder of a ticket for its `trip_id`."""
-    notices = lookup(spread(announcements), holders, ["trip_id"], "inner")
-    return apply_defaults(notices, "notifications", as_of)
+    return apply_defaults(fan_out(announcements, holders, ["trip_id"]), "notifications", as_of)
 
 
 def delay_notifications(

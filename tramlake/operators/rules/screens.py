@@ -31,7 +31,8 @@ def screen_inactive_vehicles(trips: DataFrame, tables: Tables) -> DataFrame:
 def screen_double_bookings(roster: DataFrame) -> DataFrame:
     """Accept one entry per `driver_id` and date, whatever the hours: the first by id, then trip.
 
-    The others are DOUBLE_BOOKED, even exact copies of the accepted one. Undated entries never clash.
+    The others are DOUBLE_BOOKED, even exact copies of the accepted one. Undated entries never
+    clash.
     """
     tie_breakers = dict.fromkeys(["schedule_id", "trip_id", *roster.columns])
     dated = roster.where("schedule_date IS NOT NULL")

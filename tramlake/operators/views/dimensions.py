@@ -43,6 +43,11 @@ def registrations(tables: Tables) -> DataFrame:
     return tables["vehicle"].select("vehicle_id", "registration_number")
 
 
+def capacities(tables: Tables) -> DataFrame:
+    """The id and capacity of every vehicle whose capacity is known and above 0."""
+    return tables["vehicle"].where("capacity > 0").select("vehicle_id", "capacity")
+
+
 def with_stop_name(rows: DataFrame, tables: Tables, role: str, name: str) -> DataFrame:
     """Add the name of the stop that `<role>_id` and `<role>_vt` identify, null if there is none."""
     stops = tables["stops"].selectExpr(

@@ -17,10 +17,10 @@ def passenger_names(tables: Tables) -> DataFrame:
     return tables.people("PASSENGER").select("passenger_id", full_name().alias("passenger_name"))
 
 
-def passenger_entries(tables: Tables, name: str) -> DataFrame:
+def passenger_entries(tables: Tables, name: str, *fields: str) -> DataFrame:
     """The entries of one of the passengers' lists, with `passenger_id` and `passenger_name`."""
     return (
-        tables.entries(name, "person_role", "first_name", "last_name")
+        tables.entries(name, *fields, of_owner=["person_role", "first_name", "last_name"])
         .where("person_role = 'PASSENGER'")
         .withColumns({"passenger_id": F.col("person_id"), "passenger_name": full_name()})
         .drop("person_id", "person_role", "first_name", "last_name")
@@ -70,9 +70,9 @@ def ticket_details(tables: Tables) -> DataFrame:
 
 def passenger_notifications(tables: Tables) -> DataFrame:
     """Every notification to a passenger, with the recipient's name."""
-    return passenger_entries(tables, "notifications").select(
-        "passenger_id", "passenger_name", "notification_type", "message", "status", "sent_time"
-    )
+    shown = ["notification_type", "message", "status", "sent_time"]
+    notifications = passenger_entries(tables, "notifications", *shown)
+    return notifications.select("passenger_id", "passenger_name", *shown)
 
 
 def passenger_active_passes(tables: Tables, as_of: datetime) -> DataFrame:

@@ -48,7 +48,7 @@ def active_trips(tables: Tables) -> DataFrame:
 
 
 def route_timetable(tables: Tables) -> DataFrame:
-    """Every call at a known stop by a trip of a known route, ordered by route, trip and sequence."""
+    """Every call at a known stop on a known route, ordered by route, trip and sequence."""
     trips = tables["trip"].select("trip_id", "route_id", "trip_date", "direction_id")
     stops = stop_info(tables).withColumnRenamed("vehicle_type_id", "stop_vt")
     return (
@@ -125,7 +125,8 @@ def staff_schedule(tables: Tables) -> DataFrame:
 
     The hours shown are the shift's own, not those written on the entry.
     """
-    roster = tables.entries("schedules", "person_role", "first_name", "last_name", "phone")
+    person = ["person_role", "first_name", "last_name", "phone"]
+    roster = tables.entries("schedules", "trip_id", "shift_id", "schedule_date", of_owner=person)
     shifts = tables.codes(
         "shift", shift_name="code_name", shift_from="start_time", shift_to="end_time"
     )

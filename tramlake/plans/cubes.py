@@ -1,36 +1,57 @@
 """Cubes built a few dimensions at a time.
 
-Spark copies every input row once per grouping set: 128 times for seven dimensions. Taking the
-dimensions in steps lets each step shrink the rows before the next one copies them.
+`DataFrame.cube` copies every input row once per grouping set, 128 times for seven dimensions, and
+shuffles the copies. In steps, each step shrinks the rows before the next one copies them. The
+copies also stay where they are made, so rows partitioned by a dimension that a step keeps go
+through it without a shuffle.
+
+As in `cube`, a dimension that a subtotal leaves out is null and adds its bit to `grouping_id`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def cube_step(
-    cells: DataFrame,
-    dimensions: Sequence[str],
-    over: Sequence[str],
-    measures: Sequence[Column],
-    within: Sequence[str] = (),
-) -> DataFrame:
-    """Aggregate by every subset of `over`, always keeping the other dimensions and `within`.
-
-    A dimension that is left out becomes null and adds its bit to `grouping_id`, the last dimension
-    having the lowest bit. Steps over all the dimensions therefore equal one `cube` of them.
-    """
-    earlier = ["_earlier_id"] if "grouping_id" in cells.columns else []
-    kept = [*earlier, *within, *(d for d in dimensions if d not in over)]
-    cells = cells.withColumnRenamed("grouping_id", "_earlier_id")
-    if over:
-        subsets = [s for size in range(len(over) + 1) for s in combinations(over, size)]
-        grouped = cells.groupingSets([[*kept, *subset] for subset in subsets], *kept, *over)
-    else:
-        grouped = cells.groupBy(*kept)
-    bits = [f"grouping({d}) * {1 << dimensions[::-1].index(d)}L" for d in over]
-    grouping_id = F.expr(" + ".join(["0L", *earlier, *bits])).alias("grouping_id")
-    return grouped.agg(grouping_id, *measures).drop("_earlier_id")
+def subsets(*dimensions: str) -> list[tuple[str, ...]]:
+    """Every choice among the dimensions, from none to all."""
+    sizes = range(len(dimensions) + 1)
+    return [subset for size in sizes for subset in combinations(dimensions, size)]
+
+
+@dataclass(frozen=True)
+class Cube:
+    """The dimensions of a cube, of which the last has the lowest bit of `grouping_id`."""
+
+    dimensions: tuple[str, ...]
+
+    def bits(self, *omitted: str) -> int:
+        """The `grouping_id` of the subtotals that leave out these dimensions."""
+        return sum(1 << self.dimensions[::-1].index(dimension) for dimension in omitted)
+
+    def copy(self, cells: DataFrame, omit: Mapping[tuple[str, ...], str]) -> DataFrame:
+        """Repeat a cell for each choice of dimensions to `omit` whose SQL condition it meets."""
+        ids = [f"if({condition}, {self.bits(*out)}, NULL)" for out, condition in omit.items()]
+        earlier = "grouping_id" if "grouping_id" in cells.columns else "0L"
+        changed = {d: f"if(_id & {self.bits(d)} = 0, {d}, NULL)" for out in omit for d in out}
+        changed["grouping_id"] = f"{earlier} + _id"
+        return (
+            cells.selectExpr("*", f"explode(array({', '.join(ids)})) AS _id")
+            .where("_id IS NOT NULL")
+            .withColumns({column: F.expr(sql) for column, sql in changed.items()})
+            .drop("_id")
+        )
+
+    def step(
+        self,
+        cells: DataFrame,
+        omit: Sequence[tuple[str, ...]],
+        measures: Sequence[Column],
+        within: Sequence[str] = (),
+    ) -> DataFrame:
+        """Aggregate the cells once per choice of dimensions to `omit`, always keeping `within`."""
+        copies = self.copy(cells, dict.fromkeys(omit, "true"))
+        return copies.groupBy("grouping_id", *within, *self.dimensions).agg(*measures)

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Spark does not cut files into smaller pieces than this.
-SMALLEST_SPLIT_BYTES = 4 << 20
+# In `fan_out`, about this many partners at most meet a row in one task.
+PARTNERS_PER_LANE = 64
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -31,6 +31,27 @@ def mark_found(rows: DataFrame, **keys: DataFrame) -> DataFrame:
     return rows.withColumns({flag: F.isnotnull(flag) for flag in keys})
 
 
+def fan_out(events: DataFrame, audience: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which one key may have many rows on both sides.
+
+    Spark divides a join by the bytes that go in, and cannot see that far more will come out. A busy
+    key's events are therefore dealt into lanes, and its audience is repeated in each. Every pair
+    still meets exactly once, and what a task writes stays in proportion to what it reads.
+    """
+    if largest_group(events, *on) <= PARTNERS_PER_LANE:
+        return lookup(spread(events), audience, on, "inner")
+    lanes = events.groupBy(*on).agg(F.ceil(F.count("*") / PARTNERS_PER_LANE).alias("_lanes"))
+    dealt, repeated = (spread(lookup(side, lanes, on, "inner")) for side in (events, audience))
+    dealt = dealt.withColumn("_lane", F.pmod(F.xxhash64(*events.columns), "_lanes"))
+    repeated = repeated.withColumn("_lane", F.expr("explode(sequence(0, _lanes - 1))"))
+    return dealt.join(repeated, [*on, "_lanes", "_lane"]).drop("_lanes", "_lane")
+
+
+def largest_group(rows: DataFrame, *keys: str) -> int:
+    """The number of rows under the most frequent key."""
+    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
+
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each group.
 
@@ -52,11 +73,10 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *columns)
 
 
-def spread_if_small(table: DataFrame, *columns: str) -> DataFrame:
-    """`spread` a table that is too small for its scan to occupy every core. A large one is left as is."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def spread_few_files(table: DataFrame) -> DataFrame:
+    """`spread` a table that has fewer files than there are cores. Any other is left as it is."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return spread(table, *columns) if size < cores * SMALLEST_SPLIT_BYTES else table
+    return spread(table) if 0 < len(table.inputFiles()) < cores else table
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

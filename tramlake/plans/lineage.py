@@ -24,7 +24,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the actions of a block. Their lineage stays, so a lost part is computed again."""
+    """Keep rows for the actions of a block. Their lineage stays, so a lost part is rebuilt."""
     try:
         yield rows.persist()
     finally:

@@ -25,11 +25,6 @@ DEFAULT_MAX_GROUP_ROWS = 200_000
 POSITION_MASK = (1 << 33) - 1
 
 
-def largest_group(rows: DataFrame, *keys: str) -> int:
-    """The number of rows under the most frequent key."""
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-
-
 def _in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add `_block` and `_position` in it. They are stored, as range bounds come from a sample."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)

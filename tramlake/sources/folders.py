@@ -24,8 +24,8 @@ class Folder:
         """Whether the folder holds a file or folder at this relative path."""
         return self._files.exists(self._at(name))
 
-    def names(self, subfolder: str) -> list[str]:
-        """The sorted names in a subfolder; none if it does not exist."""
+    def names(self, subfolder: str = "") -> list[str]:
+        """The sorted names in the folder or a subfolder; none if it does not exist."""
         if not self.exists(subfolder):
             return []
         return sorted(s.getPath().getName() for s in self._files.listStatus(self._at(subfolder)))

@@ -2,6 +2,9 @@
 
 import uuid
 
+TEXT_FORMATS = ("csv", "json")
+FILE_FORMATS = ("parquet", "orc", *TEXT_FORMATS)
+
 TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 # RFC 4180: a header, quotes doubled, and line breaks and outer white space kept as they are.
@@ -16,6 +19,7 @@ CSV = {
 
 WRITE_OPTIONS = {
     "parquet": {},
+    "orc": {},
     "json": {**TIMESTAMPS, "ignoreNullFields": "false"},
     "csv": CSV,
 }
@@ -24,6 +28,7 @@ WRITE_OPTIONS = {
 # `nullValue` is a text that the data does not hold. That text never appears in a file.
 READ_OPTIONS = {
     "parquet": {},
+    "orc": {},
     "json": {**TIMESTAMPS, "mode": "FAILFAST", "allowSingleQuotes": "false"},
     "csv": {
         **CSV,

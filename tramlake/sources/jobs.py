@@ -5,15 +5,38 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramlake.model.schema import TABLES
+from tramlake.model.schema import LISTS, TABLES
 from tramlake.plans.concurrent import run_all
 from tramlake.plans.joins import union_all
 from tramlake.sources import loading
+from tramlake.sources.formats import FILE_FORMATS, TEXT_FORMATS
 from tramlake.sources.layout import LAYOUTS, clustered
 from tramlake.sources.loading import LOADED
 from tramlake.sources.store import Store
 from tramlake.sources.tables import Tables, check_schema, locate, open_tables
-from tramlake.sources.text_files import RAW_RECORD, TEXT_FORMATS, read_text
+from tramlake.sources.text_files import RAW_RECORD, read_text
+
+
+def load_tables(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Store every table and list as a flat, typed table, and count the rows of each.
+
+    The input may be Parquet, ORC, CSV or JSON lines, and so may `file_format`. The job therefore
+    both turns text exports into Parquet and hands the data to systems that cannot read lists.
+    """
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"file_format must be one of {', '.join(FILE_FORMATS)}")
+    tables = open_tables(spark, input_dir)
+    draft = Store(spark, output_dir).draft()
+
+    def load(name: str) -> DataFrame:
+        stored = draft.replace(name, tables[name].drop(*LISTS), file_format=file_format)
+        return stored.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
+
+    counts = run_all(spark, [partial(load, name) for name in (*TABLES, *LISTS)])
+    draft.publish()
+    return union_all(counts)
 
 
 def load_service_extract(
@@ -21,13 +44,13 @@ def load_service_extract(
 ) -> DataFrame:
     """Load the trips and their calls, tickets and logs, and count the stored rows by outcome.
 
-    Sound rows are published unchanged under their table's name, and all others with their outcome in
-    `<table>_quarantine`. Nothing is published if a file departs from its declared schema.
+    Sound rows are published unchanged under their table's name, and all others with their outcome
+    in `<table>_quarantine`. Nothing is published if a file departs from its declared schema.
     """
     locations = locate(spark, input_dir)
     inputs = ("trip", *loading.CHILD_TABLES, *loading.PARENT_TABLES)
     run_all(spark, [partial(check_schema, spark, name, locations[name]) for name in inputs])
-    tables = Tables.at(spark, locations)
+    tables = Tables(spark, locations)
     draft = Store(spark, output_dir).draft(base=locations)
 
     def admit(name: str, judged: DataFrame) -> DataFrame:
@@ -49,8 +72,8 @@ def load_text_extracts(
 ) -> DataFrame:
     """Export a flat table as CSV and as JSON lines, load both back, and return the loaded rows.
 
-    Publishes, per format, the files as `<table>_<format>`, the rows loaded from them as `..._loaded`
-    and any record that does not fit the schema as `..._quarantine`.
+    Publishes, per format, the files as `<table>_<format>`, the rows loaded from them as
+    `..._loaded` and any record that does not fit the schema as `..._quarantine`.
     """
     rows = open_tables(spark, input_dir)[table]
     draft = Store(spark, output_dir).draft()
@@ -58,7 +81,7 @@ def load_text_extracts(
     def exchange(file_format: str) -> DataFrame:
         name = f"{table}_{file_format}"
         draft.replace(name, rows, file_format=file_format)
-        records = read_text(spark, list(draft.locations[name].folders), TABLES[table], file_format)
+        records = read_text(spark, list(draft.locations[name].folders), table, file_format)
         stored = draft.sort_out(records, LOADED, f"{name}_loaded", f"{name}_quarantine")
         loaded = stored.where(F.col("outcome") == LOADED).drop(RAW_RECORD, "outcome")
         return loaded.select(F.lit(file_format).alias("file_format"), "*")
@@ -71,9 +94,9 @@ def load_text_extracts(
 def write_clustered_tables(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the large tables sorted for their usual lookups, and describe each one's lookup keys."""
+    """Store the large tables sorted for their usual lookups, and describe their lookup keys."""
     locations = locate(spark, input_dir)
-    tables = Tables.at(spark, locations)
+    tables = Tables(spark, locations)
     draft = Store(spark, output_dir).draft(base=locations)
 
     def write(name: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """File layouts that do the work of indexes.
 
-Each file covers a narrow range of the lookup columns, so Parquet's own statistics let a filter on them
-skip nearly all the data.
+Each file covers a narrow range of the lookup columns, so Parquet's own statistics let a filter on
+them skip nearly all the data.
 """
 
 from dataclasses import dataclass

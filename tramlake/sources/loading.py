@@ -15,7 +15,7 @@ CHILD_TABLES = ("stop_time", "ticket", "delay_log", "capacity_log")
 
 
 def judge_trips(tables: Tables) -> DataFrame:
-    """The trips with an outcome: BAD_VALUE, NO_PARENT if route, vehicle or driver is unknown, or LOADED."""
+    """The trips with an outcome: BAD_VALUE, NO_PARENT (route, vehicle or driver) or LOADED."""
     trips = tables["trip"]
     checked = mark_found(
         trips,

@@ -1,12 +1,13 @@
 """One job's changes to the operator's tables, published as a whole."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tramlake.functions.statuses import is_accepted
+from tramlake.model.schema import REQUEST_ARGUMENTS
 from tramlake.plans.concurrent import run_all
 from tramlake.plans.joins import union_all
 from tramlake.sources.store import Store
@@ -39,7 +40,7 @@ class Revision:
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None):
         self.spark = spark
         self._draft = Store(spark, output_dir).draft(base=locate(spark, input_dir))
-        self.tables = Tables.at(spark, self._draft.locations)
+        self.tables = Tables(spark, self._draft.locations)
 
     def read(self, name: str) -> DataFrame:
         """A table as it stands after everything that this revision has written."""
@@ -61,10 +62,8 @@ class Revision:
 
     def write(self, edits: Edits) -> None:
         """Write the edited tables side by side. They show in `tables`, but not yet to readers."""
-        writes = [partial(self._draft.replace, n, rows) for n, rows in edits.replaced.items()]
-        writes += [partial(self._append, name, rows) for name, rows in edits.appended.items()]
-        run_all(self.spark, writes)
-        self.tables = Tables.at(self.spark, self._draft.locations)
+        run_all(self.spark, self._writes(edits))
+        self.tables = Tables(self.spark, self._draft.locations)
 
     def publish(self, edits: Edits) -> None:
         """Write the last edits, then show everything written to readers all at once."""
@@ -77,31 +76,41 @@ class Revision:
         Refused requests also go to `rejected_requests`, in the layout of the request log, so that
         they can be corrected and sent again.
         """
-        layout = self.tables["request_log"]
+        run_all(self.spark, [partial(self._record, outcomes), *self._writes(edits)])
+        self.publish(Edits())
+
+    def _writes(self, edits: Edits) -> list[Callable[[], object]]:
+        replaces = [partial(self._draft.replace, *edit) for edit in edits.replaced.items()]
+        return replaces + [partial(self._append, *edit) for edit in edits.appended.items()]
+
+    def _record(self, outcomes: Mapping[str, DataFrame]) -> None:
+        appends = [partial(self._draft.append, ledger(t), rows) for t, rows in outcomes.items()]
         rejected = union_all(
-            rows.where(~is_accepted()).selectExpr(
-                *[column for column in rows.columns if column in layout.columns],
+            stored.where(~is_accepted()).selectExpr(
+                "request_id",
                 f"'{request_type}' AS request_type",
+                *REQUEST_ARGUMENTS[request_type].split(),
                 "outcome",
             )
-            for request_type, rows in outcomes.items()
+            for request_type, stored in zip(outcomes, run_all(self.spark, appends))
         )
-        records = {ledger(request_type): rows for request_type, rows in outcomes.items()}
-        records[REJECTED_REQUESTS] = conform(rejected, layout.drop("requested_at"))
-        self.publish(Edits(edits.replaced, {**edits.appended, **records}))
+        layout = self.tables["request_log"].drop("requested_at")
+        self._draft.append(REJECTED_REQUESTS, conform(rejected, layout))
 
     def _append(self, name: str, rows: DataFrame) -> None:
-        if self.tables.is_nested(name):
-            entries = self.tables[name]
-            self._draft.replace(name, union_all([entries, conform(rows, entries)]))
-        elif name in self._draft.locations:
+        """A nested list, or a table in another format, becomes a Parquet table the first time."""
+        location = self._draft.locations.get(name)
+        if self.tables.is_nested(name) or (location and location.file_format != "parquet"):
+            earlier = self.tables[name]
+            self._draft.replace(name, union_all([earlier, conform(rows, earlier)]))
+        elif location:
             self._draft.append(name, conform(rows, self.tables[name]))
         else:
             self._draft.append(name, rows)
 
 
 def conform(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """The rows with a table's columns and types, null where they lack one, then any of their own."""
+    """The rows with a table's columns and types, null where they lack one, and then their own."""
     declared = [
         f"cast({column if column in rows.columns else 'NULL'} AS {sql_type}) AS {column}"
         for column, sql_type in table.dtypes

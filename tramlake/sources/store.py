@@ -13,7 +13,9 @@ ever overwritten or removed. A store takes one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from typing import Any
@@ -31,6 +33,14 @@ from tramlake.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 VERSIONS = "_versions"
 SLICE = "slice"
 
+# Folders of added rows start with this. So many of them in one table or slice are merged into one.
+ADDITION = "added-"
+MAX_ADDITIONS = 50
+
+Folders = Mapping[str, str | None]
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Location:
@@ -40,7 +50,7 @@ class Location:
     """
 
     columns: str
-    folders: Mapping[str, str | None]
+    folders: Folders
     file_format: str = "parquet"
     partitioned: bool = False
 
@@ -88,6 +98,19 @@ class Store:
         """The labels of a sliced table's slices."""
         return set(self.locations[name].folders.values())
 
+    def superseded(self) -> list[str]:
+        """The folders that were written for its tables, and that its current version does not use.
+
+        They can be cleared away once no reader, and no store built on this one, needs an older one.
+        """
+        written = [
+            f"{self.folder.path}/{name}/{entry}"
+            for name in self.locations
+            for entry in self.folder.names(name)
+        ]
+        in_use = [path for location in self.locations.values() for path in location.folders]
+        return [path for path in written if not any(used.startswith(path) for used in in_use)]
+
     def draft(self, base: Mapping[str, Location] | None = None) -> Draft:
         """Begin the next version. Tables of `base` that the store lacks join it, uncopied."""
         return Draft(self, {**(base or {}), **self.locations})
@@ -122,24 +145,25 @@ class Draft:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without rewriting it, and return the added rows as stored."""
-        added = Location(_ddl(rows), {self._write(name, rows): None})
+        added = Location(_ddl(rows), {self._write(name, rows, prefix=ADDITION): None})
         self._extend(name, added)
         return added.read(self._store.spark)
 
     def write_slices(
         self, name: str, rows: DataFrame, label: Column, replacing: Collection[str] = ()
     ) -> None:
-        """Add rows to a table kept in slices by `label`, in place of the slices in `replacing`."""
-        path = self._write(name, rows.withColumn(SLICE, label).hint("rebalance", SLICE), SLICE)
+        """Add rows to a table kept in slices by `label`, in place of those in `replacing`."""
+        labelled = rows.withColumn(SLICE, label).hint("rebalance", SLICE)
+        path = self._write(name, labelled, SLICE, prefix=ADDITION)
         folders = {
             f"{path}/{entry}": unquote(entry.removeprefix(f"{SLICE}="))
-            for entry in Folder(self._store.spark, path).names("")
+            for entry in Folder(self._store.spark, path).names()
             if entry.startswith(f"{SLICE}=")
         }
         self._extend(name, Location(_ddl(rows), folders), replacing)
 
     def sort_out(self, rows: DataFrame, passing: str, kept: str, set_aside: str) -> DataFrame:
-        """Replace two tables in one pass over rows with an `outcome`, and return the rows as stored.
+        """Replace two tables in one pass over rows with an `outcome`; return the rows as stored.
 
         `kept` gets the rows whose outcome is `passing`, without that column. `set_aside` gets the
         others, with it.
@@ -152,10 +176,11 @@ class Draft:
         ):
             folders = {f"{folder.path}/{subfolder}": None} if folder.exists(subfolder) else {}
             self.locations[name] = Location(_ddl(content), folders)
-        return self.read(kept).withColumn("outcome", F.lit(passing)).unionByName(self.read(set_aside))
+        passed = self.read(kept).withColumn("outcome", F.lit(passing))
+        return passed.unionByName(self.read(set_aside))
 
     def resume(self, name: str, inputs: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Like `replace`, but keep the table if a stopped run with the same `inputs` finished it."""
+        """Like `replace`, but keep what a stopped run with the same `inputs` has finished."""
         receipt = f"_drafts/{self._version:08d}-{inputs}/{name}.json"
         folder = self._store.folder
         if folder.exists(receipt):
@@ -174,6 +199,8 @@ class Draft:
             f"{VERSIONS}/{self._version:08d}.json",
             {"version": self._version, "marks": marks, "tables": tables},
         )
+        changed = [name for name, at in self.locations.items() if store.locations.get(name) != at]
+        log.info("%s has version %d, with new %s", store.folder.path, self._version, changed)
         store.version, store.marks, store.locations = self._version, marks, dict(self.locations)
 
     def _write(
@@ -182,17 +209,29 @@ class Draft:
         rows: DataFrame,
         partition_by: str | list[str] | None = None,
         file_format: str = "parquet",
+        prefix: str = "",
     ) -> str:
-        path = f"{self._store.folder.path}/{name}/{uuid.uuid4().hex}"
+        path = f"{self._store.folder.path}/{name}/{prefix}{uuid.uuid4().hex}"
         rows.write.save(path, file_format, partitionBy=partition_by, **WRITE_OPTIONS[file_format])
         return path
 
     def _extend(self, name: str, added: Location, dropped: Collection[str] = ()) -> None:
         current = self.locations.get(name, replace(added, folders={}))
         kept = {path: label for path, label in current.folders.items() if label not in dropped}
-        folders = {**kept, **added.folders}
+        folders = self._merge_additions(name, added.columns, {**kept, **added.folders})
         self.locations[name] = replace(current, columns=added.columns, folders=folders)
 
+    def _merge_additions(self, name: str, columns: str, folders: Folders) -> Folders:
+        """Keep a table that gets a few rows at a time from turning into countless small files."""
+        prefix = f"{self._store.folder.path}/{name}/{ADDITION}"
+        additions = {path: label for path, label in folders.items() if path.startswith(prefix)}
+        for full, count in Counter(additions.values()).items():
+            if count >= MAX_ADDITIONS:
+                rows = Location(columns, additions).read(self._store.spark, [full])
+                rest = {p: of for p, of in folders.items() if p not in additions or of != full}
+                folders = rest | {self._write(name, rows.hint("rebalance")): full}
+        return folders
+
 
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Mapping
-from functools import cache, partial
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tramlake.model import schema
 from tramlake.model.references import ENTITIES
 from tramlake.model.schema import LISTS, REQUEST_ARGUMENTS, TABLES, home_table, key_of
 from tramlake.session import split_hot_joins
 from tramlake.sources.folders import Folder
+from tramlake.sources.formats import FILE_FORMATS, TEXT_FORMATS
 from tramlake.sources.store import Location, Store
 
 
@@ -28,59 +30,74 @@ class Tables:
     because putting the entries back would gather each owner's, however many, in one row.
     """
 
-    def __init__(self, openers: Mapping[str, Callable[[], DataFrame]]):
-        self._openers = {name: cache(opener) for name, opener in openers.items()}
+    def __init__(
+        self,
+        spark: SparkSession,
+        locations: Mapping[str, Location],
+        frames: Mapping[str, DataFrame] | None = None,
+    ):
+        split_hot_joins(spark)
+        self.spark = spark
+        self._locations = dict(locations)
+        self._frames = dict(frames or {})
 
     @classmethod
     def of(cls, **frames: DataFrame) -> Tables:
-        """Tables from DataFrames of any source."""
-        return cls({}).replace(**frames)
-
-    @classmethod
-    def at(cls, spark: SparkSession, locations: Mapping[str, Location]) -> Tables:
-        """Tables from files."""
-        split_hot_joins(spark)
-        return cls({name: partial(location.read, spark) for name, location in locations.items()})
+        """Tables from DataFrames of any source, such as a catalog or JDBC."""
+        return cls(next(iter(frames.values())).sparkSession, {}, frames)
 
     def replace(self, **frames: DataFrame) -> Tables:
         """These tables, with some of them exchanged."""
-        given = {name: (lambda rows=rows: rows) for name, rows in frames.items()}
-        return Tables({**self._openers, **given})
+        kept = {name: at for name, at in self._locations.items() if name not in frames}
+        return Tables(self.spark, kept, self._frames | frames)
 
     def is_nested(self, name: str) -> bool:
         """Whether this is a list that still lies inside its owner's rows."""
-        return name in LISTS and name not in self._openers
+        return name in LISTS and name not in self._locations and name not in self._frames
 
     def __getitem__(self, name: str) -> DataFrame:
         if self.is_nested(name):
             return self.entries(name)
-        rows = self._openers[name]()
-        for child, declared in LISTS.items():
-            if declared.owner == name and not self.is_nested(child) and child in rows.columns:
-                rows = rows.withColumn(child, F.lit(None).cast(rows.schema[child].dataType))
+        if name not in self._frames:
+            self._frames[name] = self._locations[name].read(self.spark)
+        rows = self._frames[name]
+        for child in schema.lists_of(name):
+            if not self.is_nested(child):
+                rows = rows.withColumn(child, F.lit(None).cast(schema.list_type(child)))
         return rows
 
-    def entries(self, name: str, *owner_columns: str) -> DataFrame:
-        """A list's entries with their owner's key and any further columns of the owner."""
-        owners, key = self[home_table(name)], key_of(name)
+    def owners(self, name: str, *fields: str) -> DataFrame:
+        """The rows that hold a nested list, reading no more of its entries than these fields.
+
+        Spark reads every field of a list that is exploded or passed to a function. Declaring a
+        narrower type for the list is what keeps the other fields on disk.
+        """
+        owner = home_table(name)
+        if not fields or owner not in self._locations:
+            return self[owner]
+        types = schema.column_types(owner) | {name: schema.list_type(name, *fields)}
+        return replace(self._locations[owner], columns=schema.ddl(types)).read(self.spark)
+
+    def entries(self, name: str, *fields: str, of_owner: Sequence[str] = ()) -> DataFrame:
+        """A list's entries, with all fields or those named, their owner's key and `of_owner`."""
+        key = key_of(name)
         if not self.is_nested(name):
-            return self[name].join(owners.select(*key, *owner_columns), list(key))
+            owners = self[home_table(name)].select(*key, *of_owner)
+            entries = self[name].select(*key, *fields) if fields else self[name]
+            return entries.join(owners, list(key))
         return (
-            owners.selectExpr(*key, *owner_columns, f"explode({name}) AS entry")
+            self.owners(name, *fields)
+            .selectExpr(*key, *of_owner, f"explode({name}) AS entry")
             .where("entry IS NOT NULL")
-            .selectExpr(*key, *owner_columns, "entry.*")
+            .selectExpr(*key, *of_owner, *[f"entry.{field}" for field in fields or "*"])
         )
 
     def fields(self, name: str, *columns: str) -> DataFrame:
-        """The key and some columns of a table or list, reading no other field of a nested list.
-
-        A null element of such a list then shows as a row of nulls, so callers must ignore nulls.
-        """
+        """The key and some columns of a table or list."""
         key = key_of(name)
         wanted = [column for column in dict.fromkeys(columns) if column not in key]
         if self.is_nested(name) and wanted:
-            zipped = F.arrays_zip(*[F.col(f"{name}.{field}").alias(field) for field in wanted])
-            return self[home_table(name)].select(*key, F.inline(zipped))
+            return self.entries(name, *wanted)
         return self[name].selectExpr(*key, *wanted)
 
     def filled(self, name: str, *columns: str) -> DataFrame:
@@ -109,32 +126,50 @@ class Tables:
     def requests(self, request_type: str) -> DataFrame:
         """The logged requests of one type with their arguments, each once."""
         requests = self["request_log"].where(F.col("request_type") == request_type)
-        return requests.selectExpr("request_id", *REQUEST_ARGUMENTS[request_type].split()).distinct()
+        arguments = REQUEST_ARGUMENTS[request_type].split()
+        return requests.selectExpr("request_id", *arguments).distinct()
+
+
+def extract_locations(folder: Folder) -> dict[str, Location]:
+    """Where the tables of an extract lie: in files or folders named `<table>.<format>`.
+
+    A list may have its own, with the owner's key in every row. In CSV it must.
+    """
+    named = (entry.rpartition(".") for entry in folder.names())
+    formats = {name: suffix for name, _, suffix in named if suffix in FILE_FORMATS}
+    flat = [name for name in LISTS if name in formats or formats.get(home_table(name)) == "csv"]
+
+    def location(name: str) -> Location:
+        file_format = formats.get(name, "parquet")
+        types = {c: sql_type for c, sql_type in schema.column_types(name).items() if c not in flat}
+        path = f"{folder.path}/{name}.{file_format}"
+        return Location(schema.ddl(types), {path: None}, file_format)
+
+    return {name: location(name) for name in (*TABLES, *flat)}
 
 
 def locate(spark: SparkSession, input_dir: str) -> dict[str, Location]:
-    """Where a folder's tables lie: as a job published them, or else as `<table>.parquet`."""
+    """Where a folder's tables lie: as a job published them, or else as in an extract."""
     store = Store(spark, input_dir)
-    plain = {
-        name: Location(" ".join(table.columns.split()), {f"{store.folder.path}/{name}.parquet": None})
-        for name, table in TABLES.items()
-    }
-    return {**plain, **store.locations}
+    return extract_locations(store.folder) | store.locations
 
 
 def open_tables(spark: SparkSession, input_dir: str) -> Tables:
     """The tables of an extract, or of the output folder of an earlier job."""
-    return Tables.at(spark, locate(spark, input_dir))
+    return Tables(spark, locate(spark, input_dir))
 
 
 def check_schema(spark: SparkSession, name: str, location: Location) -> None:
     """Raise SchemaMismatch unless the table's files hold every declared column with its type.
 
-    Reading with a declared schema alone would quietly fill a missing column with nulls.
+    Reading with a declared schema alone would quietly fill a missing column with nulls. Text files
+    have no schema to check; reading them fails at a wrong header or a value that does not fit.
     """
+    if location.file_format in TEXT_FORMATS:
+        return
     declared = dict(location.read(spark).dtypes)
     for path in location.folders:
-        found = dict(spark.read.parquet(path).dtypes)
+        found = dict(spark.read.load(path, location.file_format).dtypes)
         faults = [
             f"{column} is {found.get(column, 'missing')}, expected {expected}"
             for column, expected in declared.items()

@@ -5,22 +5,22 @@ from pyspark.sql import functions as F
 
 from tramlake.functions import checks
 from tramlake.functions.labels import first_match
-from tramlake.model.schema import Table
+from tramlake.model.schema import TABLES, column_types, ddl
 from tramlake.sources.formats import READ_OPTIONS
 from tramlake.sources.loading import LOADED
 
-TEXT_FORMATS = ("csv", "json")
 RAW_RECORD = "raw_record"
 
 
-def read_text(spark: SparkSession, paths: list[str], table: Table, file_format: str) -> DataFrame:
+def read_text(spark: SparkSession, paths: list[str], name: str, file_format: str) -> DataFrame:
     """Every record of the files, typed as the table declares, with an `outcome`.
 
     UNREADABLE records do not fit the types and keep their text in `raw_record`. MISSING ones lack a
     required value. All others are LOADED.
     """
-    options = READ_OPTIONS[file_format] | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_RECORD}
-    records = spark.read.load(paths, file_format, f"{table.columns}, {RAW_RECORD} string", **options)
+    table, columns = TABLES[name], ddl(column_types(name) | {RAW_RECORD: "string"})
+    lenient = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_RECORD}
+    records = spark.read.load(paths, file_format, columns, **READ_OPTIONS[file_format] | lenient)
     refusals = {
         "UNREADABLE": F.isnotnull(RAW_RECORD),
         "MISSING": checks.any_of(F.isnull(column) for column in (*table.key, *table.required)),

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tramlake.functions import labels
 from tramlake.functions.clock import week_label
 from tramlake.functions.numbers import SUMMABLE, ratio, stable_mean
+from tramlake.operators.views.dimensions import capacities
 from tramlake.sources.store import Draft, Store
 from tramlake.sources.tables import Tables
 from tramlake.streaming.feed import weeks_of
 
 CROWDING = "route_crowding"
 WINDOW = "15 minutes"
+SUMS = ("readings", "occupancy_sum", "overcrowded_readings")
 
 
 def usable_counts(counts: DataFrame) -> DataFrame:
@@ -23,8 +25,7 @@ def usable_counts(counts: DataFrame) -> DataFrame:
 
 def fold_crowding(counts: DataFrame, store: Store, draft: Draft, tables: Tables) -> None:
     """Add new counts to the stored totals of their windows, however old those are."""
-    sized = tables["vehicle"].where("capacity > 0").select("vehicle_id", "capacity")
-    trips = tables["trip"].join(sized, "vehicle_id").select("trip_id", "route_id", "capacity")
+    trips = tables["trip"].join(capacities(tables), "vehicle_id")
     occupancy = ratio(F.col("passenger_count").cast("long") * 100, F.col("capacity"))
     totals = counts.join(trips, "trip_id").select(
         "route_id",
@@ -39,7 +40,7 @@ def fold_crowding(counts: DataFrame, store: Store, draft: Draft, tables: Tables)
         weeks = weeks_of(counts, "window_start")
         totals = totals.unionByName(store.read(CROWDING, weeks))
     merged = totals.groupBy("route_id", "window_start").agg(
-        *[F.sum(name).alias(name) for name in ("readings", "occupancy_sum", "overcrowded_readings")],
+        *[F.sum(name).alias(name) for name in SUMS],
         F.max("max_occupancy_pct").alias("max_occupancy_pct"),
     )
     draft.write_slices(CROWDING, merged, week_label(F.col("window_start")), replacing=weeks)

@@ -1,13 +1,11 @@
 """Pairing delay reports with the passenger counts taken around the same time."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.clock import stretch, week_label
 from tramlake.plans.concurrent import run_all
-from tramlake.plans.joins import union_all
+from tramlake.plans.joins import fan_out
 from tramlake.sources.store import Draft, Store
 from tramlake.streaming.feed import weeks_of
 
@@ -20,54 +18,60 @@ APART = f"INTERVAL {MAX_APART_MINUTES} MINUTES"
 
 def timed_events(delays: DataFrame, counts: DataFrame) -> DataFrame:
     """Both logs as one feed of events with a time."""
-    events = delays.selectExpr(
-        "true AS is_delay", "delay_id AS id", "trip_id", "reported_time AS at", "delay_minutes AS value"
-    ).union(counts.selectExpr("false", "capacity_log_id", "trip_id", "recorded_time", "passenger_count"))
+    delays = delays.selectExpr("true", "delay_id", "trip_id", "reported_time", "delay_minutes")
+    counts = counts.selectExpr(
+        "false", "capacity_log_id", "trip_id", "recorded_time", "passenger_count"
+    )
+    events = delays.union(counts).toDF("is_delay", "id", "trip_id", "at", "value")
     return events.where("at IS NOT NULL")
 
 
 def fold_pairs(events: DataFrame, store: Store, draft: Draft) -> None:
-    """Append the pairs that the new events complete, so that each appears once, with its later half."""
-    pairs = [nearby_pairs(events, events)]
+    """Append the pairs that the new events complete. Each appears once, with its later half."""
+    # A new delay meets all counts, but a new count only the delays of earlier batches.
+    partners = events.where("NOT is_delay")
     if HISTORY in store:
-        earlier = store.read(HISTORY, weeks_of(events, f"at - {APART}", f"at + {APART}"))
-        pairs += [nearby_pairs(events, earlier), nearby_pairs(earlier, events)]
+        weeks = weeks_of(events, f"at - {APART}", f"at + {APART}")
+        partners = partners.unionByName(store.read(HISTORY, weeks))
     run_all(
         store.spark,
         [
-            partial(draft.append, PAIRS, union_all(pairs)),
-            partial(draft.write_slices, HISTORY, events, week_label(F.col("at"))),
+            lambda: draft.append(PAIRS, nearby_pairs(events, partners)),
+            lambda: draft.write_slices(HISTORY, events, week_label(F.col("at"))),
         ],
     )
 
 
-def nearby_pairs(delay_events: DataFrame, count_events: DataFrame) -> DataFrame:
-    """The delays of the first events with the counts of the second on the same trip and close in time.
+def nearby_pairs(events: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each event with the partners of the other kind on its trip that are close to it in time.
 
     The join is on a stretch of time as well as the trip, so a busy trip does not pair all its rows.
     """
-    first_stretch = stretch(f"reported_time - {APART}", 2 * MAX_APART_MINUTES)
-    delays = (
-        delay_events.where("is_delay")
-        .selectExpr("id AS delay_id", "trip_id", "at AS reported_time", "value AS delay_minutes")
-        .withColumn("stretch", F.explode(F.array(first_stretch, first_stretch + 1)))
+    first_stretch = stretch(f"at - {APART}", 2 * MAX_APART_MINUTES)
+    seeking = events.select(
+        "trip_id",
+        "is_delay",
+        F.explode(F.array(first_stretch, first_stretch + 1)).alias("stretch"),
+        F.struct("id", "at", "value").alias("own"),
     )
-    counts = (
-        count_events.where("NOT is_delay")
-        .selectExpr("id AS capacity_log_id", "trip_id", "at AS recorded_time", "value AS passenger_count")
-        .withColumn("stretch", stretch("recorded_time", 2 * MAX_APART_MINUTES))
+    offered = partners.select(
+        "trip_id",
+        F.expr("NOT is_delay AS is_delay"),
+        stretch("at", 2 * MAX_APART_MINUTES).alias("stretch"),
+        F.struct("id", "at", "value").alias("other"),
     )
     return (
-        delays.join(counts, ["trip_id", "stretch"])
-        .where(f"recorded_time BETWEEN reported_time - {APART} AND reported_time + {APART}")
+        fan_out(seeking, offered, ["trip_id", "is_delay", "stretch"])
+        .where(f"other.at BETWEEN own.at - {APART} AND own.at + {APART}")
+        .selectExpr("*", "if(is_delay, own, other) AS delay", "if(is_delay, other, own) AS load")
         .selectExpr(
-            "delay_id",
-            "capacity_log_id",
+            "delay.id AS delay_id",
+            "load.id AS capacity_log_id",
             "trip_id",
-            "reported_time",
-            "recorded_time",
-            "delay_minutes",
-            "passenger_count",
-            "cast(delay_minutes AS bigint) * passenger_count AS passenger_minutes",
+            "delay.at AS reported_time",
+            "load.at AS recorded_time",
+            "delay.value AS delay_minutes",
+            "load.value AS passenger_count",
+            "cast(delay.value AS bigint) * load.value AS passenger_minutes",
         )
     )

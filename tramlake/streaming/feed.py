@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramlake.functions.clock import week_label
-from tramlake.model.schema import TABLES
 from tramlake.session import split_hot_joins
+from tramlake.sources.folders import Folder
+from tramlake.sources.formats import READ_OPTIONS
 from tramlake.sources.store import Draft, Store
+from tramlake.sources.tables import extract_locations
 
 Fold = Callable[[DataFrame, Store, Draft], None]
 
@@ -16,13 +18,18 @@ Fold = Callable[[DataFrame, Store, Draft], None]
 def read_feed(
     spark: SparkSession, input_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream `<table>.parquet`, be it one file or a folder that files keep arriving in."""
+    """Stream `<table>.<format>`, be it one file or a folder that files keep arriving in."""
+    folder = Folder(spark, input_dir)
+    location = extract_locations(folder).get(table)
+    if not location or not folder.exists(f"{table}.{location.file_format}"):
+        raise FileNotFoundError(f"{folder.path} has no feed of {table}")
     split_hot_joins(spark)
-    reader = spark.readStream.schema(TABLES[table].columns)
+    reader = spark.readStream.format(location.file_format).schema(location.columns)
+    reader = reader.options(**READ_OPTIONS[location.file_format])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark streams a lone file only if a pattern names it.
-    return reader.parquet(f"{input_dir}/{{{table}}}.parquet")
+    return reader.load(f"{folder.path}/{{{table}}}.{location.file_format}")
 
 
 def follow(
@@ -30,8 +37,8 @@ def follow(
 ) -> None:
     """Fold the stream into the store: all that has arrived, or every `interval` until stopped.
 
-    A batch's number is published in the same version as its tables. If Spark repeats the batch after
-    a stop, the number shows whether it is already in.
+    A batch's number is published in the same version as its tables. If Spark repeats the batch
+    after a stop, the number shows whether it is already in.
     """
     mark = f"{name}_batch"
 
@@ -45,10 +52,10 @@ def follow(
     writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
     writer.start(checkpointLocation=f"{store.folder.path}/_checkpoints/{name}").awaitTermination()
     if mark not in store.marks:
-        publish(store.spark.createDataFrame([], stream.schema), -1)
+        publish(store.spark.createDataFrame([], stream.schema).limit(0), -1)
 
 
 def weeks_of(rows: DataFrame, *times: str) -> set[str]:
-    """The labels of the weeks in which some time expressions fall. The calendar keeps them few."""
+    """The labels of the weeks that some time expressions fall in. The calendar keeps them few."""
     labels = F.explode(F.array(*[week_label(F.expr(time)) for time in times]))
     return {row[0] for row in rows.select(labels).distinct().collect()}

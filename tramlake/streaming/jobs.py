@@ -5,6 +5,7 @@ its table. Run again with the same `output_dir`, it takes only new files. With a
 '1 minute' it keeps running. Tables other than the feed are opened anew for every batch.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tramlake.functions.clock import EXTRACT_TIME
 from tramlake.operators.rules.notices import delay_notifications
 from tramlake.sources.store import Draft, Store
 from tramlake.sources.tables import open_tables
-from tramlake.streaming import crowding, delays, passes, trip_totals, vehicles
+from tramlake.streaming import crowding, delays, ingest, passes, trip_totals, vehicles
 from tramlake.streaming.feed import follow, read_feed
 
 DELAY_NOTICES = "delay_notices"
@@ -58,7 +59,7 @@ def stream_route_crowding(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep each route's occupancy per quarter hour in `route_crowding`, with advice on frequency."""
+    """Keep each route's occupancy per quarter hour in `route_crowding`, with frequency advice."""
 
     def fold(counts: DataFrame, store: Store, draft: Draft) -> None:
         crowding.fold_crowding(counts, store, draft, open_tables(spark, input_dir))
@@ -97,7 +98,8 @@ def stream_delay_notifications(
     """Append to `delay_notices` a notice for whoever holds a valid ticket when a delay arrives."""
 
     def fold(reports: DataFrame, _: Store, draft: Draft) -> None:
-        draft.append(DELAY_NOTICES, delay_notifications(reports, open_tables(spark, input_dir), as_of))
+        tables = open_tables(spark, input_dir)
+        draft.append(DELAY_NOTICES, delay_notifications(reports, tables, as_of))
 
     store = Store(spark, output_dir)
     feed = read_feed(spark, input_dir, "delay_log", files_per_batch)
@@ -113,7 +115,7 @@ def stream_validated_passes(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Check arriving pass records into `imported_passes` or `pass_quarantine`; return the outcomes."""
+    """Check arriving pass records into `imported_passes` or `pass_quarantine`."""
 
     def fold(requests: DataFrame, store: Store, draft: Draft) -> None:
         passes.fold_passes(requests, store, draft, open_tables(spark, input_dir), as_of)
@@ -124,6 +126,37 @@ def stream_validated_passes(
     return passes.pass_outcomes(store)
 
 
+def stream_validated_ingest(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    table: str = "ticket",
+    feed_dir: str | None = None,
+    omitted: Sequence[str] = (),
+    as_of: datetime = EXTRACT_TIME,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Check the arriving rows of any table or list into `<table>_admitted` or `<table>_quarantine`.
+
+    The rows come from `feed_dir` and join those in `input_dir`. Without one, the table's own files
+    are the feed. `omitted` names the columns that the files lack, which then get their defaults.
+    """
+    if table == "request_log":
+        raise ValueError("requests are not rows to store; apply them with replay_request_log")
+
+    def fold(rows: DataFrame, store: Store, draft: Draft) -> None:
+        tables = open_tables(spark, input_dir)
+        if not feed_dir:
+            tables = tables.replace(**{table: tables[table].limit(0)})
+        ingest.fold_rows(rows, store, draft, table, tables, as_of)
+
+    store = Store(spark, output_dir)
+    feed = read_feed(spark, feed_dir or input_dir, table, files_per_batch).drop(*omitted)
+    follow(feed, store, ingest.admitted(table), fold, interval)
+    return ingest.outcomes(store, table)
+
+
 def merge_late_logs_into_fact(
     spark: SparkSession,
     input_dir: str,
@@ -134,6 +167,7 @@ def merge_late_logs_into_fact(
     """Store `trip_totals` from the history, then merge each of the last `days` days into it."""
     store = Store(spark, output_dir)
     recent = [as_of.date() - timedelta(back) for back in reversed(range(days))]
-    for number, batch in enumerate(trip_totals.daily_batches(open_tables(spark, input_dir), recent)):
+    batches = trip_totals.daily_batches(open_tables(spark, input_dir), recent)
+    for number, batch in enumerate(batches):
         trip_totals.merge_batch(batch, number, store)
     return trip_totals.trip_totals(store)

@@ -28,26 +28,29 @@ def fold_passes(
 ) -> None:
     """Store the sound passes among new requests, and quarantine the other payloads unchanged.
 
-    A pass id belongs to the lowest request that soundly claims it, in whatever order requests arrive.
-    If that one comes late, the pass that held the id moves to the quarantine. Only then is the table
-    of passes rewritten; otherwise it is appended to.
+    A pass id belongs to the lowest request that soundly claims it, in whatever order requests
+    arrive. If that one comes late, the pass that held the id moves to the quarantine. Only then is
+    the table of passes rewritten; otherwise it is appended to.
     """
     fresh = requests.distinct()
     if QUARANTINE in store:
         fresh = fresh.join(pass_outcomes(store), "request_id", "left_anti")
     with cached(judge_passes(fresh, tables, as_of)) as judged:
-        sound, refused, keep = judged.where(is_accepted()), judged.where(~is_accepted()), draft.append
+        sound, refused = judged.where(is_accepted()), judged.where(~is_accepted())
+        store_passes = draft.append
         if ACCEPTED_PASSES in store:
             held = store.read(ACCEPTED_PASSES)
-            sound, latecomers, kept, displaced = *_contest(sound, held), *_contest(held, sound)
+            kept, displaced = _contest(held, sound)
+            sound, latecomers = _contest(sound, held)
             refused = union_all([refused, latecomers, displaced])
             if not displaced.isEmpty():
-                sound, keep = sound.unionByName(kept), draft.replace
+                sound, store_passes = sound.unionByName(kept), draft.replace
+        refused = refused.select("request_id", "payload", "outcome")
         run_all(
             store.spark,
             [
-                partial(keep, ACCEPTED_PASSES, sound),
-                partial(draft.append, QUARANTINE, refused.select("request_id", "payload", "outcome")),
+                partial(store_passes, ACCEPTED_PASSES, sound),
+                partial(draft.append, QUARANTINE, refused),
             ],
         )
 

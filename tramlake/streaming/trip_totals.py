@@ -19,7 +19,11 @@ TOTALS = "trip_totals"
 MERGED_BATCHES = "trip_totals_batches"
 
 # The column whose date puts a table's row in a batch.
-BATCH_TIMES = {"ticket": "purchase_date", "delay_log": "reported_time", "capacity_log": "recorded_time"}
+BATCH_TIMES = {
+    "ticket": "purchase_date",
+    "delay_log": "reported_time",
+    "capacity_log": "recorded_time",
+}
 SUMS = ("passengers", "delay_records", "delay_values", "total_delay_min", "load_records")
 
 
@@ -27,9 +31,10 @@ def daily_batches(tables: Tables, days: Sequence[date]) -> list[Tables]:
     """The tickets and logs cut at the start of each day. Undated rows go in the last batch."""
 
     def between(name: str, start: date | None, end: date | None) -> DataFrame:
-        day = F.col(BATCH_TIMES[name]).cast("date")
-        rows = tables[name] if start is None else tables[name].where(day.isNull() | (day >= F.lit(start)))
-        return rows if end is None else rows.where(day < F.lit(end))
+        rows, day = tables[name], F.col(BATCH_TIMES[name]).cast("date")
+        if start:
+            rows = rows.where(day.isNull() | (day >= F.lit(start)))
+        return rows.where(day < F.lit(end)) if end else rows
 
     return [
         tables.replace(**{name: between(name, start, end) for name in BATCH_TIMES})

@@ -9,6 +9,8 @@ from tramlake.functions.clock import stretch, week_label
 from tramlake.functions.numbers import ratio
 from tramlake.operators.views.service import describe_positions, latest_positions, newest_fix
 from tramlake.plans.concurrent import run_all
+from tramlake.plans.joins import union_all
+from tramlake.plans.lineage import cached
 from tramlake.sources.store import Draft, Store
 from tramlake.sources.tables import Tables
 from tramlake.streaming.feed import weeks_of
@@ -46,31 +48,34 @@ def fold_episodes(fixes: DataFrame, store: Store, draft: Draft) -> None:
     Episodes are filed under the week in which they end. A row cannot touch one that ended more than
     a gap before it, so earlier weeks are left alone.
     """
-    fresh, reopened, earlier = fixes.distinct(), set(), None
+    fresh, reopened, earlier = fixes.distinct(), set(), []
     if EPISODES in store:
         weeks = weeks_of(fixes, "recorded_at", f"recorded_at - INTERVAL {MAX_GAP_MINUTES} MINUTES")
         fresh = fresh.join(store.read(COUNTED_FIXES, weeks), "vehicle_log_id", "left_anti")
         reopened = {week for week in store.slices(EPISODES) if weeks and week >= min(weeks)}
-        earlier = store.read(EPISODES, reopened)
-    pieces = _pieces(fresh) if earlier is None else _pieces(fresh).unionByName(earlier)
-    counted = fresh.select("vehicle_log_id", "recorded_at")
-    run_all(
-        store.spark,
-        [
-            partial(draft.write_slices, EPISODES, _chain(pieces), week_label(F.col("ended_at")), reopened),
-            partial(draft.write_slices, COUNTED_FIXES, counted, week_label(F.col("recorded_at"))),
-        ],
-    )
+        earlier = [store.read(EPISODES, reopened)]
+    ended, recorded = week_label(F.col("ended_at")), week_label(F.col("recorded_at"))
+    with cached(fresh):
+        episodes = _chain(union_all([_pieces(fresh), *earlier]))
+        counted = fresh.select("vehicle_log_id", "recorded_at")
+        run_all(
+            store.spark,
+            [
+                partial(draft.write_slices, EPISODES, episodes, ended, replacing=reopened),
+                partial(draft.write_slices, COUNTED_FIXES, counted, recorded),
+            ],
+        )
 
 
 def congestion_episodes(store: Store) -> DataFrame:
     """The stored episodes with their mean speed."""
     speed = ratio(F.col("speed_sum"), F.col("speed_readings"))
-    return store.read(EPISODES).withColumn("avg_speed_kmh", speed).drop("speed_sum", "speed_readings")
+    episodes = store.read(EPISODES).withColumn("avg_speed_kmh", speed)
+    return episodes.drop("speed_sum", "speed_readings")
 
 
 def _pieces(fixes: DataFrame) -> DataFrame:
-    """Sum up the rows per stretch of the clock as long as a gap, which no episode can end within."""
+    """Sum up the rows per stretch of the clock as long as a gap, which cannot hold two episodes."""
     return (
         fixes.groupBy(*RUN, stretch("recorded_at", MAX_GAP_MINUTES).alias("stretch"))
         .agg(
@@ -86,7 +91,7 @@ def _pieces(fixes: DataFrame) -> DataFrame:
 
 
 def _chain(pieces: DataFrame) -> DataFrame:
-    """Join pieces no more than a gap apart. Time bounds these windows, however fast a tracker sends."""
+    """Join pieces at most a gap apart. Time bounds these windows, however fast a tracker sends."""
     in_order = Window.partitionBy(*RUN).orderBy("started_at")
     reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("started_at") > reach + F.expr(f"INTERVAL {MAX_GAP_MINUTES} MINUTES")
