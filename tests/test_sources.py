@@ -8,7 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.extracts import assert_matches_definition, assert_same_rows, dicts, read_rows, tuples
+from tests.extracts import (
+    assert_matches_definition,
+    assert_same_rows,
+    dicts,
+    read_rows,
+    tuples,
+    write_extract,
+)
 from tramlake import Store, Tables, open_tables
 from tramlake.operators.views import jobs as views
 from tramlake.operators.views.passengers import tickets_basic
@@ -103,6 +110,13 @@ def test_loading_loses_no_row_and_admits_no_orphan(spark, messy_dir, output_dir)
         assert loaded.join(store.read("trip"), "trip_id", "anti").isEmpty()
 
 
+def test_loading_a_newer_extract_brings_its_other_tables_along(spark, tmp_path, output_dir):
+    for day in ("monday", "tuesday"):
+        input_dir = write_extract(tmp_path / day, route=[{"route_id": day}])
+        jobs.load_service_extract(spark, input_dir, output_dir)
+    assert tuples(open_tables(spark, output_dir)["route"], "route_id") == [("tuesday",)]
+
+
 @pytest.mark.parametrize("fault", ["missing", "string"])
 def test_loading_refuses_a_missing_or_mistyped_column(spark, extract, output_dir, fault):
     path = f"{extract(delay_log=[{'delay_minutes': 5}])}/delay_log.parquet"

@@ -89,6 +89,14 @@ def test_a_stream_over_a_folder_without_its_feed_is_refused(spark, tmp_path, out
         jobs.stream_congestion_episodes(spark, str(tmp_path), output_dir)
 
 
+def test_a_stream_does_not_start_over_on_tables_whose_checkpoint_is_gone(
+    spark, empty_dir, output_dir
+):
+    Store(spark, output_dir).draft().publish({"congestion_episodes_batch": 7})
+    with pytest.raises(RuntimeError, match="_checkpoints"):
+        jobs.stream_congestion_episodes(spark, empty_dir, output_dir)
+
+
 def test_a_late_row_joins_two_episodes_across_the_turn_of_a_week(spark, tmp_path, output_dir):
     monday = datetime(2024, 3, 11)
 

@@ -9,8 +9,9 @@ from tramlake.operators.changes.batch import Batch
 from tramlake.operators.changes.sales import ticket_lives
 from tramlake.operators.rules.defaults import next_id
 from tramlake.operators.rules.notices import notify, ticket_holders
-from tramlake.plans.joins import largest_group, lookup, union_all
-from tramlake.plans.ordering import number_rows, ordered_groups
+from tramlake.plans.joins import lookup, union_all
+from tramlake.plans.lineage import materialize
+from tramlake.plans.ordering import in_groups, number_rows
 
 TICKET_REQUESTS = frozenset({"buy_ticket", "complete_trip", "refund_ticket"})
 BEFORE_ALL_REQUESTS = -(2**63)
@@ -62,7 +63,7 @@ def _holding_spans(batch: Batch, announcements: DataFrame) -> DataFrame:
     gained = F.coalesce("bought_by", F.lit(BEFORE_ALL_REQUESTS))
     lost = F.coalesce("used_by", "refunded_by", F.lit(AFTER_ALL_REQUESTS))
     holder = ["trip_id", "passenger_id"]
-    changes = (
+    changes = materialize(
         ticket_lives(batch)
         .where(is_valid_ticket())
         .transform(lookup, announcements.select("trip_id").distinct(), ["trip_id"], "left_semi")
@@ -70,14 +71,9 @@ def _holding_spans(batch: Batch, announcements: DataFrame) -> DataFrame:
         .groupBy(*holder, "at")
         .agg(F.sum("change").alias("change"))
     )
-    # A holding changes at the passenger's own requests, at a completion and at the two ends.
-    most_changes = 3 + sum(
-        largest_group(batch.accepted[request_type], "passenger_id")
-        for request_type in ("buy_ticket", "refund_ticket")
-        if request_type in batch.accepted
-    )
     return (
-        ordered_groups(changes, holder, ["at"], most_changes)
+        in_groups(changes, holder)
+        .order_by("at")
         .look_back(sums={"held": F.col("change")})
         .look_back(lasts={"since": F.when(F.col("held") == 0, F.col("at"))})
         .rows.where("held + change = 0")

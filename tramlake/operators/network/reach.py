@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tramlake.functions.clock import SECONDS_PER_HOUR
 from tramlake.functions.statuses import is_operated_trip
 from tramlake.operators.network.components import at_known_stops, stop_ids
-from tramlake.plans.joins import largest_group, lookup, union_all
+from tramlake.plans.joins import lookup, union_all
 from tramlake.plans.lineage import materialize
-from tramlake.plans.ordering import ordered_groups
+from tramlake.plans.ordering import in_groups
 from tramlake.sources.tables import Tables
 
 MORNING_START = 6 * SECONDS_PER_HOUR
@@ -64,15 +64,11 @@ def timetable_hops(tables: Tables, day: date) -> DataFrame:
     calls = tables.filled(
         "stop_time", "trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time"
     ).join(trips, "trip_id", "left_semi")
-    in_order = ordered_groups(
-        at_known_stops(calls, tables, "stop_id"),
-        ["trip_id"],
-        ["stop_sequence", "stop_time_id"],
-        largest_group(calls, "trip_id"),
-    )
     broken = F.expr("before.departure_time NOT BETWEEN before.arrival_time AND arrival_time")
     return (
-        in_order.look_back(lasts={"before": F.struct("stop_id", "arrival_time", "departure_time")})
+        in_groups(materialize(at_known_stops(calls, tables, "stop_id")), ["trip_id"])
+        .order_by("stop_sequence", "stop_time_id")
+        .look_back(lasts={"before": F.struct("stop_id", "arrival_time", "departure_time")})
         .look_back(sums={"place": F.lit(1), "breaks": broken.cast("int")})
         .rows.where("arrival_time >= before.departure_time")
         .select(

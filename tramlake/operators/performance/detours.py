@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.geo import METRES_PER_DEGREE
 from tramlake.operators.maps.shapes import shape_points
-from tramlake.plans.joins import largest_group, lookup, spread_few_files
+from tramlake.plans.joins import spread_few_files
 from tramlake.plans.lineage import materialize
-from tramlake.plans.ordering import ordered_groups
+from tramlake.plans.ordering import in_groups
 from tramlake.sources.tables import Tables
 
 OFF_ROUTE_M = 150
@@ -55,21 +55,20 @@ def distances_to_shapes(positions: DataFrame, points: DataFrame) -> DataFrame:
     Distances are taken in a plane where longitude shrinks by the cosine of the position's latitude.
     Until the end they are kept squared and in degrees.
     """
-    most_points = largest_group(points, "shape_id")
-    segments = materialize(_segments(points, most_points))
-    spans = []
-    while FAN_OUT ** (len(spans) + 1) < most_points:
-        spans.append(FAN_OUT ** (len(spans) + 1))
+    segments = materialize(_segments(points))
+    last_place = segments.agg(F.max("place")).first()[0] or 0
+    spans = [FAN_OUT]
+    while spans[-1] * FAN_OUT <= last_place:
+        spans.append(spans[-1] * FAN_OUT)
 
     candidates = positions.selectExpr(
         "*", "cos(radians(y)) AS squeeze", "0L AS node", "double('inf') AS within"
     )
     for span in reversed(spans):
         candidates = _descend(candidates, _boxes(segments, span))
-    leaves = segments.selectExpr("*", f"place div {FAN_OUT} AS node")
     gap = F.expr(_square("east + along * run_east", "north + along * run_north"))
     return (
-        candidates.join(leaves, ["shape_id", "node"])
+        candidates.selectExpr("*", "inline(box.segments)")
         .selectExpr(
             *positions.columns,
             "(lon - x) * squeeze AS east",
@@ -89,38 +88,49 @@ def distances_to_shapes(positions: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
-def _segments(points: DataFrame, most_points: int) -> DataFrame:
+def _segments(points: DataFrame) -> DataFrame:
     """Each point's `place` on its line and the run back to the one before; none for the first."""
-    lines = ordered_groups(points.distinct(), ["shape_id"], ["sequence", "lat", "lon"], most_points)
-    linked = lines.look_back({"place": F.lit(1)}, {"previous": F.struct("lat", "lon")})
-    return linked.rows.selectExpr(
-        "shape_id",
-        "place",
-        "lat",
-        "lon",
-        "coalesce(previous.lat - lat, 0D) AS run_lat",
-        "coalesce(previous.lon - lon, 0D) AS run_lon",
+    lines = in_groups(points.distinct(), ["shape_id"], sized_as=points)
+    return (
+        lines.order_by("sequence", "lat", "lon")
+        .look_back(sums={"place": F.lit(1)}, lasts={"previous": F.struct("lat", "lon")})
+        .rows.selectExpr(
+            "shape_id",
+            "place",
+            "lat",
+            "lon",
+            "coalesce(previous.lat - lat, 0D) AS run_lat",
+            "coalesce(previous.lon - lon, 0D) AS run_lon",
+        )
     )
 
 
 def _boxes(segments: DataFrame, span: int) -> DataFrame:
-    """Per node, the boxes of its children of `span` segments, each with a point near its middle."""
+    """Per node, the boxes of its children of `span` segments, each with a point near its middle.
+
+    The smallest boxes hold their segments. Above them, a shape that fits into one box is left out,
+    so that a few long shapes make only small tables.
+    """
+    content = [
+        "min(least(lat, lat + run_lat)) AS south",
+        "max(greatest(lat, lat + run_lat)) AS north",
+        "min(least(lon, lon + run_lon)) AS west",
+        "max(greatest(lon, lon + run_lon)) AS east",
+        *[f"min_by({c}, abs(place % {span} * 4 + 1 - {span} * 2)) AS {c}" for c in ("lat", "lon")],
+    ]
+    if span == FAN_OUT:
+        content.append("collect_list(struct(lat, lon, run_lat, run_lon)) AS segments")
     boxes = segments.groupBy("shape_id", F.expr(f"place div {span} AS child")).agg(
-        F.expr("min(least(lat, lat + run_lat)) AS south"),
-        F.expr("max(greatest(lat, lat + run_lat)) AS north"),
-        F.expr("min(least(lon, lon + run_lon)) AS west"),
-        F.expr("max(greatest(lon, lon + run_lon)) AS east"),
-        *[
-            F.expr(f"min_by({axis}, abs(place % {span} * 4 + 1 - {span} * 2)) AS {axis}")
-            for axis in ("lat", "lon")
-        ],
+        *map(F.expr, content)
     )
-    return boxes.groupBy("shape_id", F.expr(f"child div {FAN_OUT} AS node")).agg(
+    nodes = boxes.groupBy("shape_id", F.expr(f"child div {FAN_OUT} AS node")).agg(
         F.collect_list(F.struct(*boxes.columns[1:])).alias("boxes")
     )
+    return materialize(nodes if span == FAN_OUT else nodes.where("node > 0 OR size(boxes) > 1"))
 
 
-def _descend(candidates: DataFrame, boxes: DataFrame) -> DataFrame:
+def _descend(candidates: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Move each position into every `box` of its node that is no further than its nearest point."""
     to_points = [
         _square(f"(get(boxes, {i}).lon - x) * squeeze", f"get(boxes, {i}).lat - y")
         for i in range(FAN_OUT)
@@ -130,12 +140,12 @@ def _descend(candidates: DataFrame, boxes: DataFrame) -> DataFrame:
         "greatest(box.south - y, y - box.north, 0D)",
     )
     return (
-        lookup(candidates, boxes, ["shape_id", "node"], "inner")
+        candidates.join(nodes, ["shape_id", "node"], "left")
         .withColumn("within", F.expr(f"least(within, {', '.join(to_points)})"))
-        .withColumn("box", F.explode("boxes"))
-        .where(f"{to_box} <= within")
-        .withColumn("node", F.col("box.child"))
-        .select(*candidates.columns)
+        .withColumn("box", F.explode_outer("boxes"))
+        .where(f"box IS NULL OR {to_box} <= within")
+        .withColumn("node", F.coalesce("box.child", "node"))
+        .drop("boxes")
     )
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.numbers import ratio
-from tramlake.plans.joins import largest_group, lookup
-from tramlake.plans.ordering import ordered_groups
+from tramlake.plans.joins import lookup
+from tramlake.plans.ordering import in_groups
 from tramlake.sources.tables import Tables
 
 # A longer distance between two refuellings is an odometer fault.
@@ -22,14 +22,10 @@ def fuel_efficiency(tables: Tables) -> DataFrame:
     refuels = tables.entries("fuel_logs", *REFUEL_ORDER, of_owner=["vehicle_type_id"]).where(
         "fuel_date IS NOT NULL AND mileage IS NOT NULL"
     )
-    histories = ordered_groups(
-        refuels.select("vehicle_id", "vehicle_type_id", *REFUEL_ORDER).distinct(),
-        ["vehicle_id"],
-        [F.asc_nulls_last(column) for column in REFUEL_ORDER],
-        largest_group(refuels, "vehicle_id"),
-    )
     vehicles = (
-        histories.look_back(lasts={"previous": F.col("mileage")})
+        in_groups(refuels.distinct(), ["vehicle_id"], sized_as=refuels)
+        .order_by(*map(F.asc_nulls_last, REFUEL_ORDER))
+        .look_back(lasts={"previous": F.col("mileage")})
         .rows.withColumn("km", F.col("mileage") - F.col("previous"))
         .where(f"fuel_amount > 0 AND km > 0 AND km <= {MAX_INTERVAL_KM}")
         .groupBy("vehicle_id", "vehicle_type_id")

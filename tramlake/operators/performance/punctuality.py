@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.clock import hour_of_day, seconds_between, service_second
 from tramlake.functions.statuses import is_operated_trip
-from tramlake.plans.joins import largest_group, union_all
-from tramlake.plans.ordering import ordered_groups
+from tramlake.plans.joins import union_all
+from tramlake.plans.ordering import in_groups
 from tramlake.sources.tables import Tables
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -67,14 +67,11 @@ def gps_schedule_adherence(tables: Tables) -> DataFrame:
         .selectExpr("trip_id", "reported_time AS at", "delay_id", "struct(delay_minutes) AS report")
     )
     trip_ids = tables["stop_time"].select("trip_id").union(reports.select("trip_id"))
-    timelines = ordered_groups(
-        union_all([due.join(seen, visit, "left"), reports]),
-        ["trip_id"],
-        [F.asc_nulls_first("at"), F.asc_nulls_last("delay_id"), F.asc("stop_id")],
-        largest_group(trip_ids, "trip_id"),
-    )
+    timelines = union_all([due.join(seen, visit, "left"), reports])
     return (
-        timelines.look_back(lasts={"latest": F.col("report")})
+        in_groups(timelines, ["trip_id"], sized_as=trip_ids)
+        .order_by(F.asc_nulls_first("at"), F.asc_nulls_last("delay_id"), "stop_id")
+        .look_back(lasts={"latest": F.col("report")})
         .rows.where("delay_id IS NULL")
         .select(
             *visit,

@@ -8,7 +8,8 @@ from tramlake.functions.numbers import MONEY
 from tramlake.functions.statuses import is_counted_ticket
 from tramlake.operators.olap.ride_shift import slot_totals, trip_slots
 from tramlake.plans.joins import lookup
-from tramlake.plans.ordering import ordered_groups
+from tramlake.plans.lineage import materialize
+from tramlake.plans.ordering import in_groups
 from tramlake.sources.tables import Tables
 
 # Sketches of 2^14 registers have a standard error of 0.8 percent, and count small groups exactly.
@@ -23,7 +24,7 @@ def origin_destination_matrix(tables: Tables) -> DataFrame:
         journeys = journeys.join(stops, stops.columns, "left_semi")
     pair = ["from_stop_id", "to_stop_id", "day_type"]
     trips = tables["trip"].select("trip_id", day_type("trip_date").alias("day_type"))
-    pairs = (
+    pairs = materialize(
         journeys.join(trips, "trip_id")
         .withColumnsRenamed({"start_stop_id": "from_stop_id", "end_stop_id": "to_stop_id"})
         .groupBy(*pair)
@@ -33,14 +34,12 @@ def origin_destination_matrix(tables: Tables) -> DataFrame:
             F.sum("price").cast(MONEY).alias("revenue"),
         )
     )
-    # An origin has one row per destination, so no more rows than there are stops.
-    origins = ordered_groups(
-        pairs,
-        ["from_stop_id", "day_type"],
-        [F.desc("journeys"), F.asc("to_stop_id")],
-        largest=tables["stops"].count(),
+    ranked = (
+        in_groups(pairs, ["from_stop_id", "day_type"])
+        .order_by(F.desc("journeys"), "to_stop_id")
+        .look_back(sums={"busier": F.lit(1)})
+        .with_total("outflow", F.col("journeys"))
     )
-    ranked = origins.look_back(sums={"busier": F.lit(1)}).with_total("outflow", F.col("journeys"))
     return ranked.rows.selectExpr(
         *pairs.columns, "journeys / outflow AS share", "cast(busier + 1 AS int) AS destination_rank"
     )

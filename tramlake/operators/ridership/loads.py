@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tramlake.functions.numbers import ratio
 from tramlake.functions.statuses import is_counted_ticket
 from tramlake.operators.views.dimensions import capacities
-from tramlake.plans.joins import largest_group, union_all
-from tramlake.plans.ordering import ordered_groups
+from tramlake.plans.joins import union_all
+from tramlake.plans.ordering import Groups, in_groups
 from tramlake.sources.tables import Tables
 
 CALL_ORDER = ["stop_sequence", "stop_time_id"]
@@ -31,14 +31,15 @@ def segment_load_profile(tables: Tables) -> DataFrame:
         .selectExpr("trip_id", "start_stop_id AS stop_id", "end_stop_id AS bound_for")
         .dropna()
     )
-    largest = largest_group(union_all([calls, tickets]), "trip_id")
     journeys = tickets.groupBy(*tickets.columns).agg(F.count("*").alias("riders"))
-    per_call = _flows_per_call(union_all([calls, journeys]), largest)
+    trips = in_groups(union_all([calls, journeys]), ["trip_id"], union_all([calls, tickets]))
+    boarded = _with_next_call(trips).transform(_turn_to_destination)
+    per_call = _with_next_call(boarded).transform(_count_per_call)
 
     change = F.col("boardings") - F.col("alightings")
     on_board = F.col("arriving") + change
     return (
-        ordered_groups(per_call, ["trip_id"], CALL_ORDER, largest)
+        per_call.order_by(*CALL_ORDER)
         .look_back(sums={"arriving": change})
         .rows.join(tables["trip"].join(capacities(tables), "vehicle_id", "left"), "trip_id")
         .select(
@@ -53,15 +54,30 @@ def segment_load_profile(tables: Tables) -> DataFrame:
     )
 
 
-def _flows_per_call(rows: DataFrame, largest: int) -> DataFrame:
-    """From the list of calls and tickets, each call with its `boardings` and `alightings`."""
-    boarded = _with_next_call(rows, largest).withColumns(
-        {"stop_id": F.coalesce("bound_for", "stop_id"), "at": F.coalesce("at", "next")}
+def _with_next_call(trips: Groups) -> Groups:
+    """Give each ticket the `next` call at its `stop_id` after `at`, and drop it if there is none.
+
+    Calls, which are not `bound_for` anywhere, all stay. A null `at` lies before every call.
+    """
+    call = F.when(F.isnull("bound_for"), F.struct("stop_id", "at"))
+    return (
+        trips.order_by("stop_id", F.desc_nulls_last("at"), F.asc_nulls_last("bound_for"))
+        .look_back(lasts={"next": call})
+        .transform(lambda rows: rows.where("bound_for IS NULL OR next.stop_id = stop_id"))
     )
-    ends = "if(bound_for IS NULL, array(at), array(at, next))"
+
+
+def _turn_to_destination(rows: DataFrame) -> DataFrame:
+    """Put each ticket `at` the call where it boards, now looking for its end stop."""
+    moved = {"stop_id": F.coalesce("bound_for", "stop_id"), "at": F.coalesce("at", "next.at")}
+    return rows.withColumns(moved).drop("next")
+
+
+def _count_per_call(rows: DataFrame) -> DataFrame:
+    """Each call with the riders whose tickets board `at` it, and with those who leave there."""
+    ends = "if(bound_for IS NULL, array(at), array(at, next.at))"
     return (
-        _with_next_call(boarded.drop("next"), largest)
-        .selectExpr("*", f"posexplode({ends}) AS (leg, call)")
+        rows.selectExpr("*", f"posexplode({ends}) AS (leg, call)")
         .select("*", "call.*")
         .groupBy("trip_id", *CALL_ORDER)
         .agg(
@@ -70,18 +86,3 @@ def _flows_per_call(rows: DataFrame, largest: int) -> DataFrame:
             F.expr("sum(if(leg = 1, riders, 0)) AS alightings"),
         )
     )
-
-
-def _with_next_call(rows: DataFrame, largest: int) -> DataFrame:
-    """Give each ticket the `next` call at its `stop_id` after `at`, and drop it if there is none.
-
-    Calls, which are not `bound_for` anywhere, all stay. A null `at` lies before every call.
-    """
-    backwards = ["stop_id", F.desc_nulls_last("at"), F.asc_nulls_last("bound_for")]
-    call = F.when(F.isnull("bound_for"), F.struct("stop_id", "at"))
-    return (
-        ordered_groups(rows, ["trip_id"], backwards, largest)
-        .look_back(lasts={"later": call})
-        .rows.where("bound_for IS NULL OR later.stop_id = stop_id")
-        .selectExpr(*rows.columns, "later.at AS next")
-    )

@@ -7,8 +7,9 @@ one summary row per block is carried to the blocks after it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,19 +24,10 @@ DEFAULT_MAX_GROUP_ROWS = 200_000
 
 # monotonically_increasing_id() counts the rows of a partition in its lowest 33 bits.
 POSITION_MASK = (1 << 33) - 1
+BLOCK_COLUMNS = ("_block", "_position")
 
-
-def _in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add `_block` and `_position` in it. They are stored, as range bounds come from a sample."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(
-        ordered.withColumns(
-            {
-                "_block": F.spark_partition_id(),
-                "_position": F.monotonically_increasing_id().bitwiseAND(POSITION_MASK),
-            }
-        )
-    )
+Measures = Mapping[str, Column]
+Step = Callable[[DataFrame], DataFrame]
 
 
 def number_rows(
@@ -46,94 +38,121 @@ def number_rows(
     sizes = dict(blocks.groupBy("_block").count().collect())  # one row per partition
     firsts = accumulate((sizes.get(b, 0) for b in range(max(sizes, default=0))), initial=start)
     first_of_block = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[_block]")
-    return blocks.withColumn(name, first_of_block + F.col("_position")).drop("_block", "_position")
+    return blocks.withColumn(name, first_of_block + F.col("_position")).drop(*BLOCK_COLUMNS)
 
 
 @dataclass(frozen=True)
-class OrderedGroups:
-    """Rows in groups with non-null keys, ordered within each. Make one with `ordered_groups`."""
+class Groups:
+    """Rows in groups with non-null keys, to be scanned in order. Make one with `in_groups`.
 
-    frame: DataFrame
-    keys: list[str]
-    order: list[Column | str]
-    in_blocks: bool
+    The `small` groups get a plain window. Only the `large` ones, if any, are cut into blocks.
+    """
+
+    keys: Sequence[str]
+    small: DataFrame
+    large: DataFrame | None = None
+    order: Sequence[Column | str] = ()
 
     @property
     def rows(self) -> DataFrame:
-        """The rows with every column added so far."""
-        return self.frame.drop("_block", "_position")
-
-    def look_back(
-        self,
-        sums: Mapping[str, Column] | None = None,
-        lasts: Mapping[str, Column] | None = None,
-    ) -> OrderedGroups:
+        """The rows of all groups, with every column added so far."""
+        if self.large is None:
+            return self.small
+        return self.small.unionByName(self.large.drop(*BLOCK_COLUMNS))
+
+    def transform(self, step: Step) -> Groups:
+        """Apply a step that treats every group by itself. The rows then need a new order."""
+        return self._apply(step, lambda rows: step(rows.drop(*BLOCK_COLUMNS)))
+
+    def order_by(self, *order: Column | str) -> Groups:
+        """Set the order in which `look_back` goes through each group."""
+        ordered = self._apply(lambda rows: rows, partial(_in_blocks, order=[*self.keys, *order]))
+        return replace(ordered, order=order)
+
+    def look_back(self, sums: Measures | None = None, lasts: Measures | None = None) -> Groups:
         """Add columns that describe the earlier rows of each row's group.
 
         Each of `sums` is the total of an expression over them, 0 if there are none. Each of `lasts`
         is the latest non-null value of an expression among them.
         """
         sums, lasts = sums or {}, lasts or {}
-        if not self.in_blocks:
-            return replace(self, frame=_scan(self.frame, self.keys, self.order, sums, lasts))
-
-        block = [*self.keys, "_block"]
-        within = _scan(self.frame, block, ["_position"], sums, lasts)
-        joined = within.join(F.broadcast(self._carried(sums, lasts)), block, "left")
-        combined = {n: F.col(n) + F.coalesce(f"_carried.{n}", F.lit(0)) for n in sums}
-        combined |= {n: F.coalesce(n, f"_carried.{n}") for n in lasts}
-        return replace(self, frame=joined.withColumns(combined).drop("_carried"))
+        return self._apply(
+            lambda rows: _scan(rows, self.keys, self.order, sums, lasts),
+            lambda rows: _scan_blocks(rows, self.keys, sums, lasts),
+        )
 
-    def with_total(self, name: str, value: Column) -> OrderedGroups:
+    def with_total(self, name: str, value: Column) -> Groups:
         """Add the total of an expression over each row's whole group."""
-        if not self.in_blocks:
-            total = F.sum(value).over(Window.partitionBy(*self.keys))
-            return replace(self, frame=self.frame.withColumn(name, total))
-        totals = self.frame.groupBy(*self.keys).agg(F.sum(value).alias(name))
-        return replace(self, frame=lookup(self.frame, totals, self.keys))
-
-    def _carried(self, sums: Mapping[str, Column], lasts: Mapping[str, Column]) -> DataFrame:
-        """What a group brings into a block. One group at most crosses each partition's start."""
-        summaries = self.frame.groupBy(*self.keys, "_block").agg(
-            *[F.sum(value).alias(name) for name, value in sums.items()],
-            *[
-                F.max_by(value, F.when(value.isNotNull(), F.col("_position"))).alias(name)
-                for name, value in lasts.items()
-            ],
-        )
-        carried = _scan(
-            summaries,
-            self.keys,
-            ["_block"],
-            {"_earlier_blocks": F.lit(1)} | {name: F.col(name) for name in sums},
-            {name: F.col(name) for name in lasts},
-        )
-        return carried.where("_earlier_blocks > 0").select(
-            *self.keys, "_block", F.struct(*sums, *lasts).alias("_carried")
+        total = F.sum(value)
+        return self._apply(
+            lambda rows: rows.withColumn(name, total.over(Window.partitionBy(*self.keys))),
+            lambda rows: lookup(rows, rows.groupBy(*self.keys).agg(total.alias(name)), self.keys),
         )
 
+    def _apply(self, to_small: Step, to_large: Step) -> Groups:
+        large = None if self.large is None else to_large(self.large)
+        return replace(self, small=to_small(self.small), large=large)
+
 
-def ordered_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], largest: int
-) -> OrderedGroups:
-    """Prepare rows for ordered scans, given an upper bound on the size of a group.
+def in_groups(rows: DataFrame, keys: list[str], sized_as: DataFrame | None = None) -> Groups:
+    """Measure the groups, and set apart those that are too large for one task.
 
-    Small groups get a plain window. If any may be large, the rows are cut into blocks.
+    If the rows are costly to compute, `sized_as` gives cheaper ones whose groups are no smaller.
     """
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-    in_blocks = largest > limit
-    frame = _in_blocks(rows, [*keys, *order]) if in_blocks else rows
-    return OrderedGroups(frame, list(keys), list(order), in_blocks)
+    sizes = (rows if sized_as is None else sized_as).groupBy(*keys).count()
+    hot = materialize(sizes.where(F.col("count") > limit))
+    if hot.isEmpty():
+        return Groups(keys, rows)
+    return Groups(keys, rows.join(hot, keys, "left_anti"), rows.join(hot, keys, "left_semi"))
+
+
+def _in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add `_block` and `_position` in it. They are stored, as range bounds come from a sample."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    position = F.monotonically_increasing_id().bitwiseAND(POSITION_MASK)
+    return materialize(
+        ordered.withColumns({"_block": F.spark_partition_id(), "_position": position})
+    )
 
 
 def _scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    sums: Mapping[str, Column],
-    lasts: Mapping[str, Column],
+    sums: Measures,
+    lasts: Measures,
 ) -> DataFrame:
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     columns = {n: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for n, value in sums.items()}
     columns |= {n: F.last(value, ignorenulls=True).over(earlier) for n, value in lasts.items()}
     return rows.withColumns(columns)
+
+
+def _scan_blocks(
+    rows: DataFrame, keys: Sequence[str], sums: Measures, lasts: Measures
+) -> DataFrame:
+    """Scan each block by itself, then add what its group carries in from the blocks before."""
+    block = [*keys, "_block"]
+    summaries = rows.groupBy(*block).agg(
+        *[F.sum(value).alias(name) for name, value in sums.items()],
+        *[
+            F.max_by(value, F.when(value.isNotNull(), F.col("_position"))).alias(name)
+            for name, value in lasts.items()
+        ],
+    )
+    block_sums = {"_earlier_blocks": F.lit(1)} | {name: F.col(name) for name in sums}
+    # One group at most crosses the start of a block, so there is at most one row per partition.
+    carried = (
+        _scan(summaries, keys, ["_block"], block_sums, {name: F.col(name) for name in lasts})
+        .where("_earlier_blocks > 0")
+        .select(*block, F.struct(*sums, *lasts).alias("_carried"))
+    )
+    combined = {n: F.col(n) + F.coalesce(f"_carried.{n}", F.lit(0)) for n in sums}
+    combined |= {n: F.coalesce(n, f"_carried.{n}") for n in lasts}
+    return (
+        _scan(rows, block, ["_position"], sums, lasts)
+        .join(F.broadcast(carried), block, "left")
+        .withColumns(combined)
+        .drop("_carried")
+    )

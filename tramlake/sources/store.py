@@ -112,8 +112,14 @@ class Store:
         return [path for path in written if not any(used.startswith(path) for used in in_use)]
 
     def draft(self, base: Mapping[str, Location] | None = None) -> Draft:
-        """Begin the next version. Tables of `base` that the store lacks join it, uncopied."""
-        return Draft(self, {**(base or {}), **self.locations})
+        """Begin the next version. Tables that were never written here follow `base`, uncopied."""
+        inside = f"{self.folder.path}/"
+        own = {
+            name: location
+            for name, location in self.locations.items()
+            if not location.folders or any(path.startswith(inside) for path in location.folders)
+        }
+        return Draft(self, {**self.locations, **(base or {}), **own})
 
 
 class Draft:

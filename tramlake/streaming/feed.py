@@ -40,7 +40,9 @@ def follow(
     A batch's number is published in the same version as its tables. If Spark repeats the batch
     after a stop, the number shows whether it is already in.
     """
-    mark = f"{name}_batch"
+    mark, checkpoint = f"{name}_batch", f"_checkpoints/{name}"
+    if mark in store.marks and not store.folder.exists(checkpoint):
+        raise RuntimeError(f"{store.folder.path} has lost {checkpoint}; start in a new folder")
 
     def publish(batch: DataFrame, number: int) -> None:
         if mark not in store.marks or number > store.marks[mark]:
@@ -50,7 +52,7 @@ def follow(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
-    writer.start(checkpointLocation=f"{store.folder.path}/_checkpoints/{name}").awaitTermination()
+    writer.start(checkpointLocation=f"{store.folder.path}/{checkpoint}").awaitTermination()
     if mark not in store.marks:
         publish(store.spark.createDataFrame([], stream.schema).limit(0), -1)
 
