@@ -47,13 +47,19 @@ def read_rows(folder, name):
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
 
+def connect(folder):
+    """An in-process DuckDB connection with a view of each table of an extract."""
+    database = duckdb.connect()
+    for name in TABLES:
+        path = Path(folder) / f"{name}.parquet"
+        files = path / "*.parquet" if path.is_dir() else path
+        database.read_parquet(str(files)).create_view(name)
+    return database
+
+
 def query(folder, sql):
     """The result of DuckDB SQL over an extract, as an Arrow table."""
-    with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(folder) / f"{name}.parquet"
-            files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+    with connect(folder) as database:
         return database.sql(sql).to_arrow_table()
 
 

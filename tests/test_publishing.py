@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.extracts import (
     assert_matches_definition,
@@ -16,8 +17,11 @@ from tests.extracts import (
 )
 from tramlake import Store, open_tables
 from tramlake.cli import all_jobs, build_parser, main
+from tramlake.functions.clock import EXTRACT_TIME
 from tramlake.model.schema import TABLES
 from tramlake.operators.changes import jobs as changes
+from tramlake.operators.enquiries import jobs as enquiries
+from tramlake.operators.enquiries.sql_functions import register_functions
 from tramlake.operators.maps import jobs as maps
 from tramlake.operators.olap import jobs as olap
 from tramlake.operators.olap import rollups, warehouse
@@ -97,15 +101,36 @@ def test_sql_views_follow_their_tables(spark, tmp_path):
     assert spark.table("vw_tickets_basic").count() == 3
 
 
+def test_sql_reads_stored_reports_by_name(spark, messy_dir, output_dir):
+    reports.refresh_report_snapshots(spark, messy_dir, output_dir, snapshots=["trip_delays"])
+    catalog.register_snapshots(Store(spark, output_dir))
+    assert_matches_definition(spark.sql("SELECT * FROM mv_trip_delays"), "trip_delays", messy_dir)
+
+
+def test_sql_functions_answer_as_the_enquiry_jobs_do(spark, messy_dir):
+    register_functions(open_tables(spark, messy_dir), EXTRACT_TIME)
+    quotes = enquiries.calculate_ticket_price(spark, messy_dir)
+    priced = quotes.withColumn("price", F.expr("calculate_ticket_price(fare_rule_id, discount_id)"))
+    assert tuples(priced) == tuples(quotes)
+
+    checks = enquiries.passenger_has_active_pass(spark, messy_dir)
+    asked = checks.withColumn("has_active_pass", F.expr("passenger_has_active_pass(passenger_id)"))
+    assert tuples(asked) == tuples(checks)
+
+    boards = enquiries.get_upcoming_trips_for_stop(spark, messy_dir)
+    stop = boards.first().stop_id
+    board = spark.sql("SELECT * FROM get_upcoming_trips_for_stop(?)", [stop])
+    assert tuples(board) == tuples(boards.where(F.col("stop_id") == stop).drop("stop_id"))
+
+
 def test_the_stop_layer_can_be_read_page_by_page(spark, messy_dir, output_dir):
     maps.export_stop_layer(spark, messy_dir, output_dir)
     layer = maps.export_stop_layer(spark, messy_dir, output_dir, page_rows=10)
     markers = tuples(layer, "stop_id", "vehicle_type_id", "status", "page")
     assert [page for *_, page in markers] == [n // 10 + 1 for n in range(len(markers))]
     second = documents(Store(spark, output_dir), "stop_layer", "/page=2/")
-    assert sorted(
-        (d["stop_id"], d["vehicle_type_id"], d["status"], 2) for d in second
-    ) == markers[10:20]
+    on_page = sorted((d["stop_id"], d["vehicle_type_id"], d["status"], 2) for d in second)
+    assert on_page == markers[10:20]
 
 
 def test_exported_documents_keep_nulls_and_empty_lists(spark, extract, output_dir):
@@ -156,9 +181,8 @@ def test_jobs_chain_through_their_output_folders(spark, messy_dir, tmp_path):
     sources.load_service_extract(spark, messy_dir, loaded)
     sources.write_clustered_tables(spark, loaded, clustered)
     added = changes.add_trips(spark, clustered, changed).where("outcome = 'ACCEPTED'").count()
-    assert open_tables(
-        spark, changed
-    )["trip"].count() == open_tables(spark, loaded)["trip"].count() + added
+    trips_before = open_tables(spark, loaded)["trip"].count()
+    assert open_tables(spark, changed)["trip"].count() == trips_before + added
 
     notices = changes.cancel_trips(spark, changed, changed).count()
     before, after = (

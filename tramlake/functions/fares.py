@@ -1,11 +1,8 @@
-"""Fare arithmetic."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""Fare arithmetic, as SQL, so that jobs and SQL functions share it."""
 
 QUOTE = "decimal(10,2)"
 
 
-def discounted(base: Column, percent: Column) -> Column:
+def discounted(base: str, percent: str) -> str:
     """The fare less a percentage of it, in exact decimals, rounded half away from zero to cents."""
-    return F.round(base - base * percent * F.expr("0.01"), 2).cast(QUOTE)
+    return f"cast(round({base} - {base} * {percent} * 0.01, 2) AS {QUOTE})"

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramlake.functions.statuses import is_valid_ticket
 from tramlake.functions.text import fill_template
 from tramlake.operators.changes.batch import Batch
 from tramlake.operators.changes.sales import ticket_lives
 from tramlake.operators.rules.defaults import next_id
-from tramlake.operators.rules.notices import notify, ticket_holders
-from tramlake.plans.joins import lookup, union_all
+from tramlake.operators.rules.notices import affected_tickets, notify, ticket_holders
+from tramlake.plans.joins import union_all
 from tramlake.plans.lineage import materialize
 from tramlake.plans.ordering import in_groups, number_rows
 
@@ -22,7 +21,7 @@ def queued_notices(batch: Batch) -> DataFrame:
     """The new entries of `notifications`, with the `request_id` that caused each."""
     announcements = _announcements(batch)
     if TICKET_REQUESTS.isdisjoint(batch.accepted):
-        notices = notify(announcements, ticket_holders(batch.tables), batch.as_of)
+        notices = notify(announcements, ticket_holders(batch.tables, announcements), batch.as_of)
     else:
         notices = notify(announcements, _holding_spans(batch, announcements), batch.as_of)
         notices = notices.where("request_id BETWEEN since AND until").drop("since", "until")
@@ -64,9 +63,7 @@ def _holding_spans(batch: Batch, announcements: DataFrame) -> DataFrame:
     lost = F.coalesce("used_by", "refunded_by", F.lit(AFTER_ALL_REQUESTS))
     holder = ["trip_id", "passenger_id"]
     changes = materialize(
-        ticket_lives(batch)
-        .where(is_valid_ticket())
-        .transform(lookup, announcements.select("trip_id").distinct(), ["trip_id"], "left_semi")
+        affected_tickets(ticket_lives(batch), announcements)
         .select(*holder, F.stack(F.lit(2), gained, F.lit(1), lost, F.lit(-1)).alias("at", "change"))
         .groupBy(*holder, "at")
         .agg(F.sum("change").alias("change"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.clock import today
 from tramlake.functions.fares import discounted
-from tramlake.functions.numbers import or_zero
 from tramlake.functions.statuses import is_current_pass
 from tramlake.operators.views.passengers import passenger_entries
 from tramlake.operators.views.service import remaining_departures
@@ -27,30 +26,42 @@ def departures_at(stops: DataFrame, tables: Tables, as_of: datetime) -> DataFram
     )
 
 
+def pass_holders(tables: Tables, as_of: datetime) -> DataFrame:
+    """The `passenger_id` of everyone who holds an active pass, once."""
+    passes = passenger_entries(tables, "passes", "end_date", "status")
+    return passes.where(is_current_pass(today(as_of))).select("passenger_id").distinct()
+
+
 def with_active_pass(checks: DataFrame, tables: Tables, as_of: datetime) -> DataFrame:
     """Add `has_active_pass` to rows with a `passenger_id`; it is false for unknown passengers."""
-    passes = passenger_entries(tables, "passes", "end_date", "status")
-    current = passes.where(is_current_pass(today(as_of)))
-    marked = mark_found(checks, has_active_pass=current.select("passenger_id").distinct())
+    marked = mark_found(checks, has_active_pass=pass_holders(tables, as_of))
     return marked.select(*checks.columns, "has_active_pass")
 
 
+def base_fares(tables: Tables) -> DataFrame:
+    """Every fare rule's `base_fare`, whatever its dates."""
+    return tables.codes("fare_rule", base_fare="price")
+
+
+def current_discounts(tables: Tables, as_of: datetime) -> DataFrame:
+    """The `percent_off` of every discount that has not ended. It need not have started."""
+    discounts = tables.codes("discount", percent_off="percentage", valid_to="valid_to")
+    is_current = F.isnull("valid_to") | (F.col("valid_to") >= today(as_of))
+    return discounts.where(is_current).drop("valid_to")
+
+
 def with_prices(quotes: DataFrame, tables: Tables, as_of: datetime) -> DataFrame:
     """Add the fare to rows with a `fare_rule_id` and an optional `discount_id`.
 
-    A discount applies until its last valid day; no other date matters. If one is named but does not
-    apply, `price` is null and `corrected_price` is the full fare.
+    If a discount is named but does not apply, `price` is null and `corrected_price` the full fare.
     """
-    discounts = tables.codes("discount", _percent="percentage", _valid_to="valid_to").where(
-        F.isnull("_valid_to") | (F.col("_valid_to") >= today(as_of))
-    )
-    fare = discounted(F.col("_base"), or_zero("_percent"))
+    fare = F.expr(discounted("base_fare", "coalesce(percent_off, 0)"))
     return (
-        quotes.join(tables.codes("fare_rule", _base="price"), "fare_rule_id", "left")
-        .join(discounts, "discount_id", "left")
+        quotes.join(base_fares(tables), "fare_rule_id", "left")
+        .join(current_discounts(tables, as_of), "discount_id", "left")
         .select(
             *quotes.columns,
-            F.when(F.isnull("discount_id") | F.isnotnull("_percent"), fare).alias("price"),
+            F.when(F.isnull("discount_id") | F.isnotnull("percent_off"), fare).alias("price"),
             fare.alias("corrected_price"),
         )
     )

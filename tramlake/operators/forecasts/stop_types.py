@@ -1,5 +1,7 @@
 """Types of stop, such as morning, evening and all-day stops, found by k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.clock import hour_of_day
 from tramlake.functions.statuses import is_counted_ticket
+from tramlake.plans.concurrent import run_all
 from tramlake.plans.lineage import materialize
 from tramlake.sources.tables import Tables
 
 CLUSTERS = 6
 MIN_BOARDINGS = 20
-SEED = 7
+SEEDS = (1, 2, 3)
 STOPS_PER_TASK = 200_000
 HOURS = range(24)
 
@@ -50,8 +53,11 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
 
 
 def _k_means(profiles: DataFrame, clusters: int, tasks: int) -> DataFrame:
-    """The seeded start depends on how rows are laid out, so the rows alone decide the layout."""
+    """Fit once per seed and keep the tightest result, as one start can end in a poor grouping."""
     points = profiles.withColumn("features", array_to_vector("profile"))
+    # A seeded start depends on how the rows are laid out, so the rows alone decide the layout.
     laid_out = points.repartition(tasks, "stop_id").sortWithinPartitions("stop_id")
-    model = KMeans(k=clusters, seed=SEED, initSteps=4, predictionCol="cluster_id").fit(laid_out)
-    return model.transform(points).drop("features")
+    starts = [KMeans(k=clusters, seed=seed, predictionCol="cluster_id") for seed in SEEDS]
+    models = run_all(profiles.sparkSession, [partial(start.fit, laid_out) for start in starts])
+    best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
+    return best.transform(points).drop("features")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tramlake.functions.clock import SECONDS_PER_HOUR
 from tramlake.functions.statuses import is_operated_trip
 from tramlake.operators.network.components import at_known_stops, stop_ids
-from tramlake.plans.joins import lookup, union_all
+from tramlake.plans.joins import union_all
 from tramlake.plans.lineage import materialize
 from tramlake.plans.ordering import in_groups
 from tramlake.sources.tables import Tables
@@ -85,13 +85,14 @@ def timetable_hops(tables: Tables, day: date) -> DataFrame:
 
 def _ride_on(reached: DataFrame, hops: DataFrame) -> DataFrame:
     waiting = reached.where("improved").selectExpr("stop_id AS from_stop_id", "arrival_time")
-    boarded = (
+    # Stored, so that Spark knows when the boardings are few enough to leave the hops unshuffled.
+    boarded = materialize(
         hops.join(waiting, "from_stop_id")
         .where("leaves >= arrival_time")
         .groupBy("trip_id", "run")
         .agg(F.min("place").alias("boarded_at"))
     )
-    offers = lookup(hops, boarded, ["trip_id", "run"], "inner").where("place >= boarded_at")
+    offers = hops.join(boarded, ["trip_id", "run"]).where("place >= boarded_at")
     return (
         union_all([offers.select("stop_id", "arrives"), reached])
         .groupBy("stop_id")

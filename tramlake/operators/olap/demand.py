@@ -14,7 +14,7 @@ from tramlake.functions.numbers import at_least_one, or_zero, ratio
 from tramlake.functions.statuses import is_counted_ticket
 from tramlake.operators.olap.fact import loads_per_trip
 from tramlake.plans.cubes import Cube, subsets
-from tramlake.plans.joins import lookup, spread_few_files, union_all
+from tramlake.plans.joins import lookup, union_all
 from tramlake.sources.tables import Tables
 
 PLACE = ("stop_id", "stop_name")
@@ -153,8 +153,7 @@ def _at_places(visits: DataFrame, tables: Tables, stop: list[str], levels: list[
 
 
 def _calls(tables: Tables) -> DataFrame:
-    calls = spread_few_files(tables["stop_time"])
-    return calls.withColumn("hour_of_day", hour_of_day("departure_time"))
+    return tables.in_parallel("stop_time").withColumn("hour_of_day", hour_of_day("departure_time"))
 
 
 def _trip_calendar(tables: Tables) -> DataFrame:

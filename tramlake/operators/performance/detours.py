@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.geo import METRES_PER_DEGREE
 from tramlake.operators.maps.shapes import shape_points
-from tramlake.plans.joins import spread_few_files
 from tramlake.plans.lineage import materialize
 from tramlake.plans.ordering import in_groups
 from tramlake.sources.tables import Tables
@@ -26,7 +25,7 @@ def gps_route_deviation(tables: Tables, off_route_m: float = OFF_ROUTE_M) -> Dat
     Repeated rows count once, and positions at 0, 0 are a tracker's way of having no fix.
     """
     positions = (
-        spread_few_files(tables["vehicle_log"])
+        tables.in_parallel("vehicle_log")
         .where("latitude != 0 OR longitude != 0")
         .join(tables.filled("trip", "shape_id"), "trip_id")
         .selectExpr(

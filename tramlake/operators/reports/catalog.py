@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from tramlake.model.schema import LISTS, TABLES
 from tramlake.operators.reports import management
 from tramlake.operators.views import passengers, service
+from tramlake.sources.store import Store
 from tramlake.sources.tables import Tables
 
 VIEW_PREFIX = "vw_"
+SNAPSHOT_PREFIX = "mv_"
 
 # The column whose sum is reported for each stored report, to compare one refresh with another.
 CONTROL_COLUMNS = {
@@ -63,3 +65,9 @@ def register_views(tables: Tables, as_of: datetime) -> list[str]:
     for name, view in views.items():
         view(registered).createOrReplaceTempView(VIEW_PREFIX + name)
     return [VIEW_PREFIX + name for name in views]
+
+
+def register_snapshots(store: Store) -> None:
+    """Give SQL the current version of a store's reports or cubes, each as `mv_<name>`."""
+    for name in store.locations:
+        store.read(name).createOrReplaceTempView(SNAPSHOT_PREFIX + name)

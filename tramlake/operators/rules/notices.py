@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tramlake.functions.statuses import is_valid_ticket
 from tramlake.functions.text import fill_template
 from tramlake.operators.rules.defaults import apply_defaults
-from tramlake.plans.joins import fan_out
+from tramlake.plans.joins import fan_out, lookup
 from tramlake.sources.tables import Tables
 
 
@@ -29,9 +29,16 @@ class Wording:
 NOTICE_COLUMNS = ("passenger_id", "trip_id", "message", "notification_type", "status", "sent_time")
 
 
-def ticket_holders(tables: Tables) -> DataFrame:
-    """Each `trip_id` and `passenger_id` with a VALID ticket, once."""
-    return tables["ticket"].where(is_valid_ticket()).select("trip_id", "passenger_id").distinct()
+def affected_tickets(tickets: DataFrame, announcements: DataFrame) -> DataFrame:
+    """The VALID tickets for the announced trips. For a few trips, no others are shuffled."""
+    trips = announcements.select("trip_id").distinct()
+    return lookup(tickets.where(is_valid_ticket()), trips, ["trip_id"], "left_semi")
+
+
+def ticket_holders(tables: Tables, announcements: DataFrame) -> DataFrame:
+    """Each announced `trip_id` with each `passenger_id` who holds a VALID ticket for it, once."""
+    tickets = affected_tickets(tables["ticket"], announcements)
+    return tickets.select("trip_id", "passenger_id").distinct()
 
 
 def notify(announcements: DataFrame, holders: DataFrame, as_of: datetime) -> DataFrame:
@@ -49,5 +56,5 @@ def delay_notifications(
         fill_template(template).alias("message"),
         F.lit("DELAY").alias("notification_type"),
     )
-    notices = notify(announcements, ticket_holders(tables), as_of)
+    notices = notify(announcements, ticket_holders(tables, announcements), as_of)
     return notices.select("delay_log_id", *NOTICE_COLUMNS)

@@ -73,12 +73,6 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *columns)
 
 
-def spread_few_files(table: DataFrame) -> DataFrame:
-    """`spread` a table that has fewer files than there are cores. Any other is left as it is."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return spread(table) if 0 < len(table.inputFiles()) < cores else table
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

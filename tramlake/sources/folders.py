@@ -24,6 +24,10 @@ class Folder:
         """Whether the folder holds a file or folder at this relative path."""
         return self._files.exists(self._at(name))
 
+    def is_file(self) -> bool:
+        """Whether the path in fact names a single file."""
+        return self._files.getFileStatus(self._at("")).isFile()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in the folder or a subfolder; none if it does not exist."""
         if not self.exists(subfolder):

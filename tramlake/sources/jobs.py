@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tramlake.model.schema import LISTS, TABLES
 from tramlake.plans.concurrent import run_all
-from tramlake.plans.joins import union_all
-from tramlake.sources import loading
+from tramlake.plans.joins import largest_group, union_all
+from tramlake.sources import database, loading
 from tramlake.sources.formats import FILE_FORMATS, TEXT_FORMATS
 from tramlake.sources.layout import LAYOUTS, clustered
 from tramlake.sources.loading import LOADED
@@ -18,23 +18,34 @@ from tramlake.sources.text_files import RAW_RECORD, read_text
 
 
 def load_tables(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    file_format: str = "parquet",
+    normalised: bool = False,
 ) -> DataFrame:
     """Store every table and list as a flat, typed table, and count the rows of each.
 
     The input may be Parquet, ORC, CSV or JSON lines, and so may `file_format`. The job therefore
-    both turns text exports into Parquet and hands the data to systems that cannot read lists.
+    both turns text exports into Parquet and hands the data to systems that cannot read lists. With
+    `normalised`, the input is not an extract but an export of the operational database's tables.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"file_format must be one of {', '.join(FILE_FORMATS)}")
-    tables = open_tables(spark, input_dir)
+    if normalised:
+        tables = database.from_database(database.exported_files(spark, input_dir))
+    else:
+        tables = open_tables(spark, input_dir)
     draft = Store(spark, output_dir).draft()
 
     def load(name: str) -> DataFrame:
         stored = draft.replace(name, tables[name].drop(*LISTS), file_format=file_format)
         return stored.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
 
-    counts = run_all(spark, [partial(load, name) for name in (*TABLES, *LISTS)])
+    names = database.SOURCES if normalised else (*TABLES, *LISTS)
+    counts = run_all(spark, [partial(load, name) for name in names])
+    if normalised and largest_group(draft.read("person"), "person_id") > 1:
+        raise ValueError("passengers, drivers, conductors and officers must not share an id")
     draft.publish()
     return union_all(counts)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tramlake.model import schema
 from tramlake.model.references import ENTITIES
 from tramlake.model.schema import LISTS, REQUEST_ARGUMENTS, TABLES, home_table, key_of
+from tramlake.plans.joins import spread
 from tramlake.session import split_hot_joins
 from tramlake.sources.folders import Folder
 from tramlake.sources.formats import FILE_FORMATS, TEXT_FORMATS
@@ -66,6 +67,12 @@ class Tables:
                 rows = rows.withColumn(child, F.lit(None).cast(schema.list_type(child)))
         return rows
 
+    def in_parallel(self, name: str) -> DataFrame:
+        """A table for costly work on every row. A lone file, which one task may read, is spread."""
+        paths = list(self._locations[name].folders) if name in self._locations else []
+        is_lone_file = len(paths) == 1 and Folder(self.spark, paths[0]).is_file()
+        return spread(self[name]) if is_lone_file else self[name]
+
     def owners(self, name: str, *fields: str) -> DataFrame:
         """The rows that hold a nested list, reading no more of its entries than these fields.
 
@@ -130,13 +137,18 @@ class Tables:
         return requests.selectExpr("request_id", *arguments).distinct()
 
 
+def file_formats(folder: Folder) -> dict[str, str]:
+    """The format of everything in a folder that is named `<table>.<format>`, by table."""
+    named = (entry.rpartition(".") for entry in folder.names())
+    return {name: suffix for name, _, suffix in named if suffix in FILE_FORMATS}
+
+
 def extract_locations(folder: Folder) -> dict[str, Location]:
     """Where the tables of an extract lie: in files or folders named `<table>.<format>`.
 
     A list may have its own, with the owner's key in every row. In CSV it must.
     """
-    named = (entry.rpartition(".") for entry in folder.names())
-    formats = {name: suffix for name, _, suffix in named if suffix in FILE_FORMATS}
+    formats = file_formats(folder)
     flat = [name for name in LISTS if name in formats or formats.get(home_table(name)) == "csv"]
 
     def location(name: str) -> Location:
