@@ -3,6 +3,11 @@
 Both come in two steps. Judging gives every requested key an `outcome` on the tables as they are.
 Applying takes the keys that passed and returns the changed tables with a count of what was touched.
 Keys are DataFrames with the entity's key columns; a new key's columns are prefixed with `new_`.
+
+While applying, every affected key has a `fate`: a struct of the requested key that is its `cause`
+and, for a key change, the parts of its new key. A deleted trip's delay rows, for example, get the
+trip as their cause, and notifications that point to them are counted under that trip. Each table is
+left-joined to the fates once per reference, and a non-null fate marks a row to drop or change.
 """
 
 from collections.abc import Iterator, Mapping

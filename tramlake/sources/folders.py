@@ -20,8 +20,8 @@ class Folder:
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
-    def exists(self, name: str) -> bool:
-        """Whether the folder holds a file or folder at this relative path."""
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder exists, and holds a file or folder at any relative path given."""
         return self._files.exists(self._at(name))
 
     def is_file(self) -> bool:

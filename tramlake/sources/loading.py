@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tramlake.functions import checks
 from tramlake.functions.labels import first_match
-from tramlake.model.constraints import ALLOWED_VALUES, RANGES
 from tramlake.plans.joins import mark_found
+from tramlake.plans.lineage import materialize
 from tramlake.sources.tables import Tables
 
 LOADED = "LOADED"
@@ -31,21 +31,29 @@ def judge_trips(tables: Tables) -> DataFrame:
 
 
 def judge_children(tables: Tables, name: str, judged_trips: DataFrame) -> DataFrame:
-    """A child table's rows with an outcome: BAD_VALUE, NO_PARENT, PARENT_REJECTED or LOADED."""
+    """A child table's rows with an outcome: BAD_VALUE, NO_PARENT, PARENT_REJECTED or LOADED.
+
+    The rows meet only the trip ids that are at fault. These are normally few enough to broadcast,
+    so that the table itself is not shuffled.
+    """
     rows = tables[name]
+    faulty_ids = materialize(
+        rows.select("trip_id")
+        .distinct()
+        .join(judged_trips, "trip_id", "left")
+        .where(~F.col("outcome").eqNullSafe(LOADED))
+        .selectExpr("trip_id", "outcome IS NULL AS unknown")
+    )
     refusals = {
         "BAD_VALUE": _bad_value(name),
-        "NO_PARENT": F.isnull("trip_outcome"),
-        "PARENT_REJECTED": F.col("trip_outcome") != LOADED,
+        "NO_PARENT": F.col("unknown"),
+        "PARENT_REJECTED": ~F.col("unknown"),
     }
-    parents = judged_trips.selectExpr("trip_id", "outcome AS trip_outcome")
-    return rows.join(parents, "trip_id", "left").select(
+    return rows.join(faulty_ids, "trip_id", "left").select(
         *rows.columns, first_match(refusals, LOADED).alias("outcome")
     )
 
 
 def _bad_value(name: str) -> Column:
-    return checks.any_of(
-        [checks.not_allowed(name, column) for column in ALLOWED_VALUES.get(name, ())]
-        + [checks.out_of_range(name, column) for column in RANGES.get(name, ())]
-    )
+    rules = checks.declared("NOT_ALLOWED", "OUT_OF_RANGE", only=[name])
+    return checks.any_of(check.broken for check in rules)

@@ -101,7 +101,8 @@ class Store:
     def superseded(self) -> list[str]:
         """The folders that were written for its tables, and that its current version does not use.
 
-        They can be cleared away once no reader, and no store built on this one, needs an older one.
+        They can be cleared away while no job is writing here, once no reader and no store built on
+        this one needs an older version.
         """
         written = [
             f"{self.folder.path}/{name}/{entry}"
@@ -131,6 +132,7 @@ class Draft:
     def __init__(self, store: Store, locations: dict[str, Location]):
         self._store = store
         self._version = store.version + 1
+        self._initial = dict(locations)
         self.locations = locations
 
     def read(self, name: str) -> DataFrame:
@@ -189,12 +191,14 @@ class Draft:
         """Like `replace`, but keep what a stopped run with the same `inputs` has finished."""
         receipt = f"_drafts/{self._version:08d}-{inputs}/{name}.json"
         folder = self._store.folder
-        if folder.exists(receipt):
-            self.locations[name] = Location(**folder.read_json(receipt))
-            return self.read(name)
-        stored = self.replace(name, build())
-        folder.create_json(receipt, asdict(self.locations[name]))
-        return stored
+        if not folder.exists(receipt):
+            self.replace(name, build())
+            folder.create_json(receipt, asdict(self.locations[name]))
+        finished = Location(**folder.read_json(receipt))
+        if not all(Folder(self._store.spark, path).exists() for path in finished.folders):
+            return self.replace(name, build())
+        self.locations[name] = finished
+        return self.read(name)
 
     def publish(self, marks: Mapping[str, Any] | None = None) -> None:
         """Show everything written to readers at once. Fails if another job published first."""
@@ -205,8 +209,8 @@ class Draft:
             f"{VERSIONS}/{self._version:08d}.json",
             {"version": self._version, "marks": marks, "tables": tables},
         )
-        changed = [name for name, at in self.locations.items() if store.locations.get(name) != at]
-        log.info("%s has version %d, with new %s", store.folder.path, self._version, changed)
+        written = [name for name, at in self.locations.items() if self._initial.get(name) != at]
+        log.info("published version %d of %s with %s", self._version, store.folder.path, written)
         store.version, store.marks, store.locations = self._version, marks, dict(self.locations)
 
     def _write(

@@ -29,14 +29,14 @@ def timed_events(delays: DataFrame, counts: DataFrame) -> DataFrame:
 def fold_pairs(events: DataFrame, store: Store, draft: Draft) -> None:
     """Append the pairs that the new events complete. Each appears once, with its later half."""
     # A new delay meets all counts, but a new count only the delays of earlier batches.
-    partners = events.where("NOT is_delay")
+    seeking, partners = events.where("is_delay"), events.where("NOT is_delay")
     if HISTORY in store:
         weeks = weeks_of(events, f"at - {APART}", f"at + {APART}")
-        partners = partners.unionByName(store.read(HISTORY, weeks))
+        seeking, partners = events, partners.unionByName(store.read(HISTORY, weeks))
     run_all(
         store.spark,
         [
-            lambda: draft.append(PAIRS, nearby_pairs(events, partners)),
+            lambda: draft.append(PAIRS, nearby_pairs(seeking, partners)),
             lambda: draft.write_slices(HISTORY, events, week_label(F.col("at"))),
         ],
     )
