@@ -46,6 +46,13 @@ def test_a_draft_is_invisible_until_published_and_old_versions_stay_readable(spa
     assert tuples(reader.read("a")) == tuples(reader.read("b")) == [(0,), (1,)]
 
 
+def test_a_store_opens_at_its_highest_version(spark, output_dir):
+    for number in range(1, 13):
+        Store(spark, output_dir).draft().publish({"number": number})
+    store = Store(spark, output_dir)
+    assert (store.version, store.marks) == (12, {"number": 12})
+
+
 def test_the_slower_of_two_writers_fails(spark, output_dir):
     quick, slow = Store(spark, output_dir).draft(), Store(spark, output_dir).draft()
     quick.publish()

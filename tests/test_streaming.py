@@ -1,12 +1,22 @@
 """Streams end with the same tables whatever the order, the batches and the stops on the way."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests import one_at_a_time
-from tests.extracts import assert_matches_definition, assert_same_rows, dicts, tuples, write_rows
+from tests.extracts import (
+    assert_matches_definition,
+    assert_same_rows,
+    dicts,
+    tuples,
+    write_extract,
+    write_rows,
+)
 from tests.messy import messy_tables
 from tramlake import Store, open_tables
 from tramlake.model.schema import TABLES
@@ -37,7 +47,8 @@ class Inbox:
 
     def deliver(self, name, rows):
         feed = Path(self.path, f"{name}.parquet")
-        write_rows(feed / f"{len(list(feed.iterdir()))}.parquet", name, rows)
+        write_rows(feed / ".partial", name, rows)
+        (feed / ".partial").rename(feed / f"{len(list(feed.iterdir()))}.parquet")
 
 
 def stop_after_publishing(patch):
@@ -84,6 +95,25 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path, output_dir, n
     assert job(spark, inbox.path, output_dir).count() > 0
 
 
+def test_with_an_interval_a_stream_keeps_taking_files_until_stopped(spark, tmp_path, output_dir):
+    ticket = {"trip_id": "T", "status": "VALID"}
+    inbox = Inbox(tmp_path / "in", ["delay_log"], ticket=[ticket])
+    with ThreadPoolExecutor(1) as pool:
+        job = partial(jobs.stream_delay_notifications, interval="1 second")
+        running = pool.submit(job, spark, inbox.path, output_dir)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [stream] = spark.streams.active
+        try:
+            for delay_id in (1, 2):
+                inbox.deliver("delay_log", [{"delay_id": delay_id, "trip_id": "T"}])
+                while Store(spark, output_dir).version < delay_id:
+                    stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert tuples(running.result(), "delay_log_id") == [(1,), (2,)]
+
+
 def test_a_stream_over_a_folder_without_its_feed_is_refused(spark, tmp_path, output_dir):
     with pytest.raises(FileNotFoundError, match="vehicle_log"):
         jobs.stream_congestion_episodes(spark, str(tmp_path), output_dir)
@@ -162,3 +192,14 @@ def test_merging_survives_a_stop_and_ignores_a_repeated_batch(
         result = jobs.merge_late_logs_into_fact(spark, messy_dir, output_dir)
         assert_matches_definition(result, "merge_late_logs_into_fact", messy_dir)
     assert Store(spark, output_dir).version == 4
+
+
+def test_a_later_delivery_is_merged_once_under_its_batch_number(spark, tmp_path, output_dir):
+    trips = [{"trip_id": "old", "trip_date": date(2024, 3, 1)}, {"trip_id": "new"}]
+    sold = [{"trip_id": trip["trip_id"], "status": "USED"} for trip in trips]
+    history = write_extract(tmp_path / "history", trip=trips[:1], ticket=sold[:1])
+    delivery = write_extract(tmp_path / "delivery", trip=trips, ticket=sold)
+    jobs.merge_late_logs_into_fact(spark, history, output_dir, days=0)
+    for _ in range(2):
+        totals = jobs.merge_late_logs_into_fact(spark, delivery, output_dir, batch=1)
+    assert tuples(totals, "trip_id", "passengers", "last_batch") == [("new", 1, 1), ("old", 2, 1)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tramlake.operators.maps import shapes, stops
 from tramlake.operators.olap.demand import stop_demand
-from tramlake.sources.store import Store
+from tramlake.sources.snapshots import export_json
 from tramlake.sources.tables import open_tables
 
 
@@ -22,7 +22,8 @@ def export_stop_layer(
     """Export the stop markers with their demand status, one `page=N` folder per page."""
     tables = open_tables(spark, input_dir)
     demand = stop_demand(tables, keep=("stop_id", "month", "hour_of_day", "day_type"))
-    return _export("stop_layer", stops.stop_layer(demand, tables, page_rows), output_dir, "page")
+    markers = stops.stop_layer(demand, tables, page_rows)
+    return export_json("stop_layer", markers, output_dir, partition_by="page")
 
 
 def export_stop_demand_documents(
@@ -30,7 +31,7 @@ def export_stop_demand_documents(
 ) -> DataFrame:
     """Export each stop's charts of how many cells of the demand cube it has, subtotals included."""
     documents = stops.stop_charts(open_tables(spark, input_dir))
-    return _export("stop_demand_documents", documents.drop("status"), output_dir)
+    return export_json("stop_demand_documents", documents.drop("status"), output_dir)
 
 
 def export_stop_boarding_profiles(
@@ -38,14 +39,14 @@ def export_stop_boarding_profiles(
 ) -> DataFrame:
     """Export each stop's charts of real boardings by hour and month, with its usual status."""
     documents = stops.stop_charts(open_tables(spark, input_dir), corrected=True)
-    return _export("stop_boarding_profiles", documents, output_dir)
+    return export_json("stop_boarding_profiles", documents, output_dir)
 
 
 def export_route_layer(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export every shape as a line with its route, crowding, delay and recommendation."""
-    return _export("route_layer", shapes.route_layer(open_tables(spark, input_dir)), output_dir)
+    return export_json("route_layer", shapes.route_layer(open_tables(spark, input_dir)), output_dir)
 
 
 def sample_map_shapes(
@@ -88,12 +89,3 @@ def shape_route_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the route and the number of trips that use each shape, to find the unused ones too."""
     tables = open_tables(spark, input_dir)
     return shapes.with_usage(shapes.shape_points(tables).select("shape_id").distinct(), tables)
-
-
-def _export(
-    name: str, documents: DataFrame, output_dir: str | None, partition_by: str | None = None
-) -> DataFrame:
-    draft = Store(documents.sparkSession, output_dir).draft()
-    exported = draft.replace(name, documents, partition_by, file_format="json")
-    draft.publish()
-    return exported

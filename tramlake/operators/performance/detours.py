@@ -17,6 +17,8 @@ from tramlake.sources.tables import Tables
 
 OFF_ROUTE_M = 150
 FAN_OUT = 16
+SEGMENT = ("lat", "lon", "run_lat", "run_lon")
+BOX = ("node", "south", "north", "west", "east", "lat", "lon")
 
 
 def gps_route_deviation(tables: Tables, off_route_m: float = OFF_ROUTE_M) -> DataFrame:
@@ -54,20 +56,14 @@ def distances_to_shapes(positions: DataFrame, points: DataFrame) -> DataFrame:
     Distances are taken in a plane where longitude shrinks by the cosine of the position's latitude.
     Until the end they are kept squared and in degrees.
     """
-    segments = materialize(_segments(points))
-    last_place = segments.agg(F.max("place")).first()[0] or 0
-    spans = [FAN_OUT]
-    while spans[-1] * FAN_OUT <= last_place:
-        spans.append(spans[-1] * FAN_OUT)
-
     candidates = positions.selectExpr(
         "*", "cos(radians(y)) AS squeeze", "0L AS node", "double('inf') AS within"
     )
-    for span in reversed(spans):
-        candidates = _descend(candidates, _boxes(segments, span))
+    for level in reversed(_levels(_segments(points))):
+        candidates = _descend(candidates, level)
     gap = F.expr(_square("east + along * run_east", "north + along * run_north"))
     return (
-        candidates.selectExpr("*", "inline(box.segments)")
+        candidates.selectExpr("*", "inline(box.parts)")
         .selectExpr(
             *positions.columns,
             "(lon - x) * squeeze AS east",
@@ -88,50 +84,50 @@ def distances_to_shapes(positions: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def _segments(points: DataFrame) -> DataFrame:
-    """Each point's `place` on its line and the run back to the one before; none for the first."""
+    """Each point with its number on the line (`node`), its run back to the last one, and a box."""
     lines = in_groups(points.distinct(), ["shape_id"], sized_as=points)
     return (
         lines.order_by("sequence", "lat", "lon")
-        .look_back(sums={"place": F.lit(1)}, lasts={"previous": F.struct("lat", "lon")})
+        .look_back(sums={"node": F.lit(1)}, lasts={"previous": F.struct("lat", "lon")})
         .rows.selectExpr(
-            "shape_id",
-            "place",
-            "lat",
-            "lon",
+            "*",
             "coalesce(previous.lat - lat, 0D) AS run_lat",
             "coalesce(previous.lon - lon, 0D) AS run_lon",
+            "least(lat, previous.lat) AS south",
+            "greatest(lat, previous.lat) AS north",
+            "least(lon, previous.lon) AS west",
+            "greatest(lon, previous.lon) AS east",
         )
     )
 
 
-def _boxes(segments: DataFrame, span: int) -> DataFrame:
-    """Per node, the boxes of its children of `span` segments, each with a point near its middle.
+def _levels(segments: DataFrame) -> list[DataFrame]:
+    """Tables of boxes of boxes, from the smallest up to the size that holds any whole shape.
 
-    The smallest boxes hold their segments. Above them, a shape that fits into one box is left out,
-    so that a few long shapes make only small tables.
+    A shape is left out once it fits into one box, so a few long shapes make only small tables.
     """
-    content = [
-        "min(least(lat, lat + run_lat)) AS south",
-        "max(greatest(lat, lat + run_lat)) AS north",
-        "min(least(lon, lon + run_lon)) AS west",
-        "max(greatest(lon, lon + run_lon)) AS east",
-        *[f"min_by({c}, abs(place % {span} * 4 + 1 - {span} * 2)) AS {c}" for c in ("lat", "lon")],
-    ]
-    if span == FAN_OUT:
-        content.append("collect_list(struct(lat, lon, run_lat, run_lon)) AS segments")
-    boxes = segments.groupBy("shape_id", F.expr(f"place div {span} AS child")).agg(
-        *map(F.expr, content)
-    )
-    nodes = boxes.groupBy("shape_id", F.expr(f"child div {FAN_OUT} AS node")).agg(
-        F.collect_list(F.struct(*boxes.columns[1:])).alias("boxes")
+    levels = [materialize(_enclose(_enclose(segments, *SEGMENT), *BOX, "parts"))]
+    while not levels[-1].where("node > 0").isEmpty():
+        levels.append(materialize(_enclose(levels[-1], *BOX).where("node > 0 OR size(parts) > 1")))
+    return levels
+
+
+def _enclose(boxes: DataFrame, *kept: str) -> DataFrame:
+    """A box around each run of boxes, with a point near its middle and the run as its `parts`."""
+    # The quarter rules out ties, so that both coordinates come from the same point.
+    off_centre = F.abs(F.col("node") % FAN_OUT - (FAN_OUT / 2 - 0.25))
+    return boxes.groupBy("shape_id", F.expr(f"node div {FAN_OUT} AS node")).agg(
+        *[F.min(side).alias(side) for side in ("south", "west")],
+        *[F.max(side).alias(side) for side in ("north", "east")],
+        *[F.min_by(axis, off_centre).alias(axis) for axis in ("lat", "lon")],
+        F.collect_list(F.struct(*kept)).alias("parts"),
     )
-    return materialize(nodes if span == FAN_OUT else nodes.where("node > 0 OR size(boxes) > 1"))
 
 
-def _descend(candidates: DataFrame, nodes: DataFrame) -> DataFrame:
+def _descend(candidates: DataFrame, level: DataFrame) -> DataFrame:
     """Move each position into every `box` of its node that is no further than its nearest point."""
     to_points = [
-        _square(f"(get(boxes, {i}).lon - x) * squeeze", f"get(boxes, {i}).lat - y")
+        _square(f"(get(parts, {i}).lon - x) * squeeze", f"get(parts, {i}).lat - y")
         for i in range(FAN_OUT)
     ]
     to_box = _square(
@@ -139,12 +135,12 @@ def _descend(candidates: DataFrame, nodes: DataFrame) -> DataFrame:
         "greatest(box.south - y, y - box.north, 0D)",
     )
     return (
-        candidates.join(nodes, ["shape_id", "node"], "left")
+        candidates.join(level.select("shape_id", "node", "parts"), ["shape_id", "node"], "left")
         .withColumn("within", F.expr(f"least(within, {', '.join(to_points)})"))
-        .withColumn("box", F.explode_outer("boxes"))
+        .withColumn("box", F.explode_outer("parts"))
         .where(f"box IS NULL OR {to_box} <= within")
-        .withColumn("node", F.coalesce("box.child", "node"))
-        .drop("boxes")
+        .withColumn("node", F.coalesce("box.node", "node"))
+        .drop("parts")
     )
 
 

@@ -39,7 +39,7 @@ def fan_out(events: DataFrame, audience: DataFrame, on: Sequence[str]) -> DataFr
     still meets exactly once, and what a task writes stays in proportion to what it reads.
     """
     if largest_group(events, *on) <= PARTNERS_PER_LANE:
-        return lookup(spread(events), audience, on, "inner")
+        return lookup(events, audience, on, "inner")
     lanes = events.groupBy(*on).agg(F.ceil(F.count("*") / PARTNERS_PER_LANE).alias("_lanes"))
     dealt, repeated = (spread(lookup(side, lanes, on, "inner")) for side in (events, audience))
     dealt = dealt.withColumn("_lane", F.pmod(F.xxhash64(*events.columns), "_lanes"))

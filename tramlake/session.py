@@ -7,15 +7,16 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# By default Spark leaves a hot join key in one task if splitting it costs a later shuffle.
-SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    SPLIT_HOT_JOINS: "true",
-    # Without this, a small cached batch is written as one file per shuffle partition.
+}
+
+ADAPTIVE_DEFAULTS = {
+    # Otherwise Spark leaves a hot join key in one task if splitting it costs a later shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise a small cached batch takes one task, and one file, per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
@@ -30,10 +31,11 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-def split_hot_joins(spark: SparkSession) -> None:
-    """Let Spark split every skewed join, unless the session's owner has decided otherwise."""
-    if spark.conf.get(SPLIT_HOT_JOINS, None) is None:
-        spark.conf.set(SPLIT_HOT_JOINS, "true")
+def adapt_to_data(spark: SparkSession) -> None:
+    """Let Spark split and merge partitions freely, unless the session's owner decided otherwise."""
+    for setting, value in ADAPTIVE_DEFAULTS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

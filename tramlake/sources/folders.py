@@ -34,6 +34,11 @@ class Folder:
             return []
         return sorted(s.getPath().getName() for s in self._files.listStatus(self._at(subfolder)))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The last name in order that matches a wildcard pattern, without fetching the others."""
+        matches = self._files.globStatus(self._at(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
         stream = self._files.open(self._at(name))

@@ -1,4 +1,4 @@
-"""Describing stored snapshots, so that one build can be checked against another."""
+"""Exporting snapshots, and describing stored ones so that builds can be compared."""
 
 from collections.abc import Mapping
 
@@ -10,6 +10,16 @@ from tramlake.plans.joins import union_all
 from tramlake.sources.store import Store
 
 
+def export_json(
+    name: str, documents: DataFrame, output_dir: str | None, partition_by: str | None = None
+) -> DataFrame:
+    """Publish rows as JSON lines, keeping nulls and empty lists, and return them as read back."""
+    draft = Store(documents.sparkSession, output_dir).draft()
+    exported = draft.replace(name, documents, partition_by, file_format="json")
+    draft.publish()
+    return exported
+
+
 def control_totals(store: Store, control_columns: Mapping[str, str]) -> DataFrame:
     """Per snapshot, read back from its files: its row count and the sum of its control column."""
     return union_all(

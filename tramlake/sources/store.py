@@ -79,9 +79,8 @@ class Store:
         self.version = 0
         self.locations: dict[str, Location] = {}
         self.marks: dict[str, Any] = {}
-        versions = self.folder.names(VERSIONS)
-        if versions:
-            current = self.folder.read_json(f"{VERSIONS}/{versions[-1]}")
+        if newest := self.folder.last_match(f"{VERSIONS}/[0-9]*.json"):
+            current = self.folder.read_json(f"{VERSIONS}/{newest}")
             self.version, self.marks = current["version"], current["marks"]
             self.locations = {name: Location(**at) for name, at in current["tables"].items()}
 

@@ -13,7 +13,7 @@ from tramlake.model import schema
 from tramlake.model.references import ENTITIES
 from tramlake.model.schema import LISTS, REQUEST_ARGUMENTS, TABLES, home_table, key_of
 from tramlake.plans.joins import spread
-from tramlake.session import split_hot_joins
+from tramlake.session import adapt_to_data
 from tramlake.sources.folders import Folder
 from tramlake.sources.formats import FILE_FORMATS, TEXT_FORMATS
 from tramlake.sources.store import Location, Store
@@ -37,7 +37,7 @@ class Tables:
         locations: Mapping[str, Location],
         frames: Mapping[str, DataFrame] | None = None,
     ):
-        split_hot_joins(spark)
+        adapt_to_data(spark)
         self.spark = spark
         self._locations = dict(locations)
         self._frames = dict(frames or {})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramlake.functions.clock import week_label
-from tramlake.session import split_hot_joins
+from tramlake.session import adapt_to_data
 from tramlake.sources.folders import Folder
 from tramlake.sources.formats import READ_OPTIONS
 from tramlake.sources.store import Draft, Store
@@ -23,7 +23,7 @@ def read_feed(
     location = extract_locations(folder).get(table)
     if not location or not folder.exists(f"{table}.{location.file_format}"):
         raise FileNotFoundError(f"{folder.path} has no feed of {table}")
-    split_hot_joins(spark)
+    adapt_to_data(spark)
     reader = spark.readStream.format(location.file_format).schema(location.columns)
     reader = reader.options(**READ_OPTIONS[location.file_format])
     if files_per_batch:

@@ -163,11 +163,19 @@ def merge_late_logs_into_fact(
     output_dir: str | None = None,
     as_of: datetime = EXTRACT_TIME,
     days: int = 3,
+    batch: int | None = None,
 ) -> DataFrame:
-    """Store `trip_totals` from the history, then merge each of the last `days` days into it."""
-    store = Store(spark, output_dir)
-    recent = [as_of.date() - timedelta(back) for back in reversed(range(days))]
-    batches = trip_totals.daily_batches(open_tables(spark, input_dir), recent)
-    for number, batch in enumerate(batches):
-        trip_totals.merge_batch(batch, number, store)
+    """Store `trip_totals` from the history, then merge each of the last `days` days into it.
+
+    From then on, give each new delivery of tickets and logs the next `batch` number. All the rows
+    of `input_dir` are then merged as that one batch.
+    """
+    store, tables = Store(spark, output_dir), open_tables(spark, input_dir)
+    if batch is None:
+        recent = [as_of.date() - timedelta(back) for back in reversed(range(days))]
+        batches = dict(enumerate(trip_totals.daily_batches(tables, recent)))
+    else:
+        batches = {batch: tables}
+    for number, rows in batches.items():
+        trip_totals.merge_batch(rows, number, store)
     return trip_totals.trip_totals(store)

@@ -1,5 +1,6 @@
 """Per-trip totals that are kept current by merging numbered batches of tickets and logs."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -26,6 +27,8 @@ BATCH_TIMES = {
 }
 SUMS = ("passengers", "delay_records", "delay_values", "total_delay_min", "load_records")
 
+log = logging.getLogger(__name__)
+
 
 def daily_batches(tables: Tables, days: Sequence[date]) -> list[Tables]:
     """The tickets and logs cut at the start of each day. Undated rows go in the last batch."""
@@ -46,10 +49,12 @@ def merge_batch(batch: Tables, number: int, store: Store) -> None:
     """Add a batch's rows to the stored totals, unless a batch with this number is already in.
 
     The first batch writes a row for every trip. Later ones rewrite only the weeks of the trips that
-    they touch. Rows of unknown trips are ignored.
+    they touch, and add a new trip with its first ticket or log row. Rows of unknown trips are
+    ignored.
     """
     merged = store.marks.get(MERGED_BATCHES, [])
     if number in merged:
+        log.info("skipping batch %d, which is already merged", number)
         return
     trips = batch["trip"].select("trip_id", "trip_date")
     changes = _add_up(_contributions(batch).withColumn("last_batch", F.lit(number)), "trip_id")
