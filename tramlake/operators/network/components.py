@@ -1,27 +1,13 @@
-"""The islands of the network, found by contracting the graph until no link is left.
-
-In each step the nodes draw lots, and each points at its neighbour with the lowest. A node follows
-these pointers for a few hops, and merges with all nodes that pass the same lowest lot on their way.
-Lots are drawn anew each time, so most nodes disappear whatever the graph's shape, and the steps
-needed grow with the logarithm of an island's size instead of its length (after Boegeholz, Brand and
-Todor, "In-database connected component analysis", 2020).
-"""
-
-import logging
-from functools import reduce
+"""The islands of the network: groups of stops that services or transfers join."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.statuses import is_operated_trip
+from tramlake.plans.components import connected_components
 from tramlake.plans.joins import lookup
-from tramlake.plans.lineage import materialize
 from tramlake.sources.tables import Tables
 
-HOPS_PER_STEP = 5
-
-log = logging.getLogger(__name__)
-
 
 def stop_ids(tables: Tables) -> DataFrame:
     """The nodes of the network: every `stop_id` once, whatever its vehicle types."""
@@ -46,52 +32,3 @@ def network_components(tables: Tables) -> DataFrame:
     links = services.select("stop_id", "hub").union(transfers.select("stop_id", "to_stop_id"))
     islands = connected_components(stop_ids(tables), links)
     return islands.toDF("stop_id", "component_id", "component_size")
-
-
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each node with the lowest node of its island and the island's size.
-
-    `nodes` has one column, and `links` two, whose order does not matter.
-    """
-    merges = []
-    links = _distinct_links(links)
-    while remaining := links.count():
-        log.info("contracting %d links, step %d", remaining, len(merges) + 1)
-        merge = _merge_step(links, seed=len(merges))
-        merged = links.join(merge, "node").join(merge.toDF("other", "other_label"), "other")
-        links = _distinct_links(merged.select("label", "other_label"))
-        merges.append(merge)
-
-    # The merges shrink from step to step, so following them from the last one back is cheapest.
-    unmerged = nodes.toDF("node").selectExpr("node", "node AS label")
-    labels = materialize(reduce(_follow, [*reversed(merges), unmerged]))
-    islands = labels.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
-    return lookup(labels, islands, ["label"], "inner").select("node", "lowest", "size")
-
-
-def _distinct_links(links: DataFrame) -> DataFrame:
-    proper = links.toDF("a", "b").where("a != b")
-    ordered = proper.selectExpr("least(a, b) AS node", "greatest(a, b) AS other")
-    return materialize(ordered.distinct())
-
-
-def _merge_step(links: DataFrame, seed: int) -> DataFrame:
-    """Each linked node's `label`: the node with the lowest lot among those that it hops to."""
-    pointers = materialize(
-        links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        .groupBy("node")
-        .agg(F.expr(f"min(struct(xxhash64({seed}, other) AS lot, other AS id)) AS reached"))
-    )
-    walks = pointers.withColumn("lowest", F.col("reached"))
-    for _ in range(HOPS_PER_STEP - 1):
-        walks = (
-            walks.selectExpr("node", "lowest", "reached.id AS via")
-            .join(pointers.toDF("via", "reached"), "via", "left")
-            .selectExpr("node", "reached", "least(lowest, reached) AS lowest")
-        )
-    return materialize(walks.selectExpr("node", "lowest.id AS label"))
-
-
-def _follow(later: DataFrame, labels: DataFrame) -> DataFrame:
-    followed = labels.join(later.toDF("label", "final"), "label", "left")
-    return followed.selectExpr("node", "coalesce(final, label) AS label")

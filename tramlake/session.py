@@ -33,7 +33,12 @@ def build_session(
 
 def adapt_to_data(spark: SparkSession) -> None:
     """Let Spark split and merge partitions freely, unless the session's owner decided otherwise."""
-    for setting, value in ADAPTIVE_DEFAULTS.items():
+    set_defaults(spark, ADAPTIVE_DEFAULTS)
+
+
+def set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply those of the settings that the session's owner has not made."""
+    for setting, value in settings.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
 

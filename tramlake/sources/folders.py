@@ -49,11 +49,15 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: Any) -> None:
-        """Write a new JSON file under a hidden name and rename it, so that it appears whole."""
+        """Write a new JSON file."""
+        self.create(name, json.dumps(content, indent=1).encode())
+
+    def create(self, name: str, content: bytes) -> None:
+        """Write a new file under a hidden name and rename it, so that it appears whole."""
         pending = self._at(f".pending-{uuid.uuid4().hex}")
         stream = self._files.create(pending, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         target = self._at(name)
