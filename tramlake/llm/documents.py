@@ -9,6 +9,9 @@ from tramlake.plans.lineage import materialize
 SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 
+# So many row keys take some 60 MB as a hash table.
+MAX_BROADCAST_KEYS = 500_000
+
 
 def whole_text(column: str = "text") -> Column:
     """The text, empty if null."""
@@ -32,6 +35,15 @@ def row_key() -> Column:
     )
 
 
+def sent_to_texts(keys: DataFrame, size: Column | None = None) -> DataFrame:
+    """A stored table of row keys, to be broadcast if it is small enough, so that no text moves.
+
+    A row counts as `size` keys. Beyond the bound, a join with it shuffles the texts once.
+    """
+    total = keys.count() if size is None else keys.agg(F.sum(size)).first()[0] or 0
+    return F.broadcast(keys) if total <= MAX_BROADCAST_KEYS else keys
+
+
 def keep_chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that a table of `row_key` and `kept` keeps, and a repeated one only once.
 
@@ -43,8 +55,9 @@ def keep_chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         .where("rows > 1 OR NOT kept")
     )
     keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
-    repeated = keyed.join(losing.where("kept"), "row_key", "left_semi").dropDuplicates(["row_key"])
-    return keyed.join(losing, "row_key", "left_anti").union(repeated).select("row.*")
+    untouched = keyed.join(sent_to_texts(losing), "row_key", "left_anti")
+    repeated = keyed.join(sent_to_texts(losing.where("kept")), "row_key", "left_semi")
+    return untouched.union(repeated.dropDuplicates(["row_key"])).select("row.*")
 
 
 def lot(*columns: Column | str) -> Column:

@@ -7,7 +7,7 @@ own repeated windows. It is all built-in functions.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tramlake.llm.documents import has_word, row_key, whole_text
+from tramlake.llm.documents import has_word, row_key, sent_to_texts, whole_text
 from tramlake.plans.joins import lookup
 from tramlake.plans.lineage import materialize
 from tramlake.session import adapt_to_data
@@ -42,7 +42,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     lines, removed = F.col("lines"), F.col("removed")
     return (
         docs.select(row_key().alias("row_key"), "text")
-        .join(removals, "row_key", "left")
+        .join(sent_to_texts(removals, F.size(removed)), "row_key", "left")
         .withColumns({"lines": _lines(), "removed": F.coalesce(removed, F.array())})
         .withColumn("left", _outside(lines, removed))
         .select(
