@@ -13,7 +13,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
@@ -44,6 +44,8 @@ def settings(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -66,3 +68,15 @@ def extract(tmp_path):
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def plan_of(capsys):
+    """A function that returns a DataFrame's physical plan as text."""
+
+    def explain(frame, mode="simple"):
+        capsys.readouterr()
+        frame.explain(mode)
+        return capsys.readouterr().out
+
+    return explain

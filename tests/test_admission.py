@@ -1,5 +1,6 @@
 """New rows of any table get their defaults and meet every rule that is declared for it."""
 
+import os
 from datetime import date
 
 import pytest
@@ -13,6 +14,7 @@ from tramlake.model.references import MAIN_REFERENCES, OTHER_REFERENCES
 from tramlake.model.schema import LISTS, TABLES, own_key
 from tramlake.operators.changes.admission import judge_new_rows
 from tramlake.operators.integrity import audits
+from tramlake.operators.views import jobs as views
 from tramlake.plans.lineage import materialize
 from tramlake.streaming.jobs import stream_validated_ingest
 
@@ -138,8 +140,49 @@ def test_a_feed_cannot_reuse_the_keys_of_the_table_or_of_earlier_files(
         )
     taken = tuples(result.where("outcome = 'ID_TAKEN'"), "pass_id")
     assert taken == [("new",), ("newer",), ("old",)]
-    stored = Store(spark, output_dir).read("passes_admitted")
-    assert tuples(stored, "pass_id", "pass_type", "status") == [
+    assert tuples(Store(spark, output_dir).read("passes_admitted")) == [("new",), ("newer",)]
+    assert tuples(open_tables(spark, output_dir)["passes"], "pass_id", "pass_type", "status") == [
         ("new", "MONTHLY", None),
         ("newer", "MONTHLY", None),
+        ("old", None, None),
     ]
+
+
+TICKET = {"passenger_id": "P", "trip_id": "T", "ticket_type_id": 1, "status": "VALID"}
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_the_earlier_file_wins_a_key_and_its_row_shows_in_the_views(
+    spark, depot, tmp_path, output_dir, files_per_batch
+):
+    small = [TICKET | {"ticket_id": "X", "price": 1}]
+    junk = [{"payment_id": "1", "amount": -5, "payment_status": "junk"}]
+    large = [TICKET | {"ticket_id": "X", "price": 2}]
+    large += [TICKET | {"ticket_id": f"bad {n}", "payments": junk} for n in range(300)]
+    for moment, (name, rows) in enumerate({"z": small, "a": large}.items()):
+        write_rows(path := f"{tmp_path}/feed/ticket.parquet/{name}.parquet", "ticket", rows)
+        os.utime(path, (1e9 + moment, 1e9 + moment))
+    result = stream_validated_ingest(
+        spark, depot, output_dir, feed_dir=f"{tmp_path}/feed", files_per_batch=files_per_batch
+    )
+    assert tuples(result.groupBy("outcome").count()) == [
+        ("ACCEPTED", 1),
+        ("ID_TAKEN", 1),
+        ("NOT_ALLOWED payments.payment_status", 300),
+    ]
+    assert tuples(views.tickets_basic(spark, output_dir), "ticket_id", "price") == [("X", 1)]
+
+
+def test_omitted_serial_ids_are_generated_and_a_new_delay_notifies(
+    spark, depot, tmp_path, output_dir
+):
+    feed_dir = str(tmp_path / "feed")
+    write_rows(f"{feed_dir}/ticket.parquet", "ticket", [TICKET])
+    stream_validated_ingest(spark, depot, output_dir, feed_dir=feed_dir)
+    for number in range(2):
+        rows = [{"trip_id": trip, "delay_minutes": number} for trip in ("?", "T")]
+        write_rows(f"{feed_dir}/delay_log.parquet/{number}.parquet", "delay_log", rows)
+        stream_validated_ingest(spark, depot, output_dir, "delay_log", feed_dir, ["delay_id"])
+    tables = open_tables(spark, output_dir)
+    assert tuples(tables["delay_log"], "delay_id", "delay_minutes") == [(1, 0), (2, 1)]
+    assert tuples(tables["notifications"], "notification_id", "delay_log_id") == [(1, 1), (2, 2)]

@@ -1,14 +1,15 @@
 """Deletes and key changes reach every reference, and nothing else."""
 
 from collections import Counter
+from functools import cache
 from pathlib import Path
 
 import pytest
 
-from tests.extracts import assert_same_rows, dicts, tuples
+from tests.extracts import assert_same_rows, dicts, read_rows, tuples
 from tramlake import Store, open_tables
 from tramlake.model.references import CASCADE, ENTITIES, REFERENCES, SET_NULL, references_to
-from tramlake.model.schema import LISTS, TABLES
+from tramlake.model.schema import LISTS, TABLES, column_types
 from tramlake.operators.integrity import jobs
 from tramlake.operators.integrity.upkeep import maintain
 from tramlake.sources.revision import Revision
@@ -25,10 +26,13 @@ STOP_COLUMNS = {
 }
 
 
-def contents(spark, folder):
+def contents(spark, folder, names=(*TABLES, *LISTS)):
     """Every table and list as flat dicts."""
     tables = open_tables(spark, folder)
-    return {name: dicts(tables[name].drop(*LISTS)) for name in (*TABLES, *LISTS)}
+    return {name: dicts(tables[name].drop(*LISTS)) for name in names}
+
+
+messy_contents = cache(contents)
 
 
 def assert_contents(spark, folder, expected):
@@ -194,6 +198,72 @@ def test_key_files_delete_and_rekey_in_turn(spark, extract, tmp_path, output_dir
     assert tuples(tables["payments"], "ticket_id", "amount") == [("kept", 2)]
 
 
+def dangling(tables):
+    """How many complete references of each kind find no row."""
+    keys = {
+        name: {
+            tuple(row[column] for column in entity.key)
+            for row in tables[entity.table]
+            if entity.where == "true" or entity.where.split("'")[1] == row[entity.where.split()[0]]
+        }
+        for name, entity in ENTITIES.items()
+    }
+    return Counter(
+        reference
+        for reference in REFERENCES
+        for row in tables[reference.table]
+        if None not in (key := tuple(row[column] for column in reference.columns))
+        and key not in keys["person" if reference.columns == ("person_id",) else reference.target]
+    )
+
+
+@pytest.mark.parametrize("entity", sorted(ENTITIES.keys() - {"transfer"}))
+def test_new_keys_for_all_rows_keep_every_count_and_reference(spark, messy_dir, output_dir, entity):
+    first, *others = ENTITIES[entity].key
+    is_text = column_types(ENTITIES[entity].table)[first] == "string"
+    changes = open_tables(spark, messy_dir).keys(entity).selectExpr(
+        "*",
+        "xxhash64(*) AS request_id",
+        f"md5({first}) AS new_{first}" if is_text else f"{first} + 1000000 AS new_{first}",
+        *[f"{column} AS new_{column}" for column in others],
+    )
+    log = maintain(Revision(spark, messy_dir, output_dir), {}, {entity: changes})
+    outcomes = tuples(log.select("request", "outcome").distinct(), "outcome")
+    assert outcomes == [("ACCEPTED",)] * changes.count() != []
+
+    before = messy_contents(spark, messy_dir)
+    written = Store(spark, output_dir).written_here().keys() & before
+    after = before | contents(spark, output_dir, written | {*LISTS})
+    assert {n: len(rows) for n, rows in after.items()} == {n: len(r) for n, r in before.items()}
+    assert dangling(after) == dangling(before)
+
+
+def test_the_key_requests_leave_no_new_orphan_and_apply_once(spark, sample_dir, output_dir):
+    log = run_twice(jobs.maintain_references_any_table, spark, sample_dir, output_dir)
+    requested = {str(row["key_request_id"]) for row in read_rows(sample_dir, "key_request")}
+    outcomes = {(row["request"], row["outcome"]) for row in log}
+    assert sorted(request for request, _ in outcomes) == sorted(requested)
+    deleted = {row["entity"] for row in log if row["outcome"] == "DELETED"}
+    assert {"payment", "ticket", "transfer", "stop", "trip"} <= deleted
+
+    before, after = contents(spark, sample_dir), contents(spark, output_dir)
+    assert not dangling(after) - dangling(before)
+    gone = {r["row_key"] for r in log if (r["entity"], r["outcome"]) == ("ticket", "DELETED")}
+    assert len(after["ticket"]) == len(before["ticket"]) - len(gone)
+    assert gone & {payment["ticket_id"] for payment in before["payments"]}
+
+
+def test_a_rerun_does_not_repeat_a_key_change(spark, extract, output_dir):
+    input_dir = extract(route=[{"route_id": "A", "route_name": "kept"}, {"route_id": "B"}])
+    deletes = {"route": spark.createDataFrame([("B",)], ["route_id"])}
+    moves = spark.createDataFrame([(1, "A", "B")], ["request_id", "route_id", "new_route_id"])
+    for _ in range(2):
+        log = maintain(Revision(spark, input_dir, output_dir), deletes, {"route": moves})
+    assert tuples(log, "outcome") == [("ACCEPTED",), ("DELETED",)]
+    routes = open_tables(spark, output_dir)["route"]
+    assert tuples(routes, "route_id", "route_name") == [("B", "kept")]
+
+
 def test_only_tables_with_an_affected_row_are_rewritten(spark, extract, output_dir):
     stop = {"stop_id": "S", "stop_vt": 1}
     input_dir = extract(

@@ -19,6 +19,7 @@ def test_only_a_single_whole_object_is_a_record(spark):
     # Made-up payloads, each damaged on purpose.
     damaged = ['{"a": "b"}]}', '{"a": "b"}, {}', "{}, null]}", "{} {}", "{}}", '{"a": "b",}']
     damaged += ['{"a": "line\nbreak"}', '{"a": "\\q"}', '{a: "b"}', '{"a": NaN}', "\x0c{}", "[{}]"]
+    damaged += ['{"a": "b"},{"end of payload": "x"}] junk', '{"a": "b"}, {"": null}]']
     expected = {text: json.loads(text) for text in sound} | dict.fromkeys(damaged)
     assert parsed(spark, json_object, expected) == expected
 

@@ -3,6 +3,7 @@
 import json
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from tramlake.operators.reports import catalog
 from tramlake.operators.reports import jobs as reports
 from tramlake.operators.rules import jobs as rules
 from tramlake.sources import jobs as sources
+from tramlake.sources.store import followers
 
 
 def documents(store, name, folder=""):
@@ -101,6 +103,44 @@ def test_sql_views_follow_their_tables(spark, tmp_path):
     assert spark.table("vw_tickets_basic").count() == 3
 
 
+def test_sql_views_show_what_is_published_to_their_folder(spark, extract, output_dir):
+    purchase = {"request_type": "buy_ticket", "ticket_id": "new", "ticket_type_id": 1}
+    input_dir = extract(
+        code_list=[{"code_id": 1, "kind": "ticket_type"}],
+        person=[{"person_id": "P", "person_role": "PASSENGER"}],
+        trip=[{"trip_id": "T"}],
+        ticket=[{"status": "VALID", "purchase_date": date(2020, 1, 1)}],
+        request_log=[purchase | {"passenger_id": "P", "trip_id": "T"}],
+    )
+    rules.expire_passes(spark, input_dir, output_dir)
+    reports.publish_sql_views(spark, output_dir)
+    changes.buy_tickets(spark, input_dir, output_dir)
+    assert tuples(spark.table("vw_tickets_basic"), "status") == [("VALID",), ("VALID",)]
+
+    with mock.patch.dict(followers, clear=True):
+        rules.expire_tickets(spark, input_dir, output_dir)
+    catalog.refresh_views(spark)
+    assert tuples(spark.table("vw_tickets_basic"), "status") == [("EXPIRED",), ("VALID",)]
+
+
+def test_the_map_comes_from_the_warehouse_without_calls_tickets_or_logs(spark, messy_dir, tmp_path):
+    stored, network = str(tmp_path / "warehouse"), tmp_path / "network"
+    olap.build_analytics_warehouse(spark, messy_dir, stored)
+    for name in ("stops", "route", "trip"):
+        write_rows(network / f"{name}.parquet", name, read_rows(messy_dir, name))
+    for job in (
+        maps.publish_map_from_warehouse,
+        maps.export_stop_layer,
+        maps.export_stop_demand_documents,
+        maps.export_route_layer,
+        maps.stop_hourly_profile,
+    ):
+        result = job(spark, str(network), warehouse_dir=stored)
+        assert_matches_definition(result, job.__name__, messy_dir)
+    with pytest.raises(ValueError, match="corrected=True"):
+        maps.export_stop_boarding_profiles(spark, str(network), warehouse_dir=stored)
+
+
 def test_sql_reads_stored_reports_by_name(spark, messy_dir, output_dir):
     reports.refresh_report_snapshots(spark, messy_dir, output_dir, snapshots=["trip_delays"])
     catalog.register_snapshots(Store(spark, output_dir))

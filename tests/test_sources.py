@@ -15,8 +15,10 @@ from tests.extracts import (
     read_rows,
     tuples,
     write_extract,
+    write_rows,
 )
 from tramlake import Store, Tables, open_tables
+from tramlake.model.schema import TABLES
 from tramlake.operators.views import jobs as views
 from tramlake.operators.views.passengers import tickets_basic
 from tramlake.sources import jobs
@@ -137,6 +139,22 @@ def test_loading_refuses_a_missing_or_mistyped_column(spark, extract, output_dir
     assert Store(spark, output_dir).version == 0
 
 
+@pytest.mark.parametrize("job", [jobs.load_service_extract, jobs.load_tables])
+@pytest.mark.parametrize("fault", ["missing", "type"])
+def test_one_bad_file_among_several_stops_the_load(spark, tmp_path, output_dir, job, fault):
+    for name in TABLES:
+        write_rows(tmp_path / f"{name}.parquet" / "a.parquet", name, [])
+    write_rows(path := tmp_path / "delay_log.parquet" / "b.parquet", "delay_log", [{}])
+    damaged = pq.read_table(path).drop_columns("delay_minutes")
+    if fault == "type":
+        damaged = damaged.append_column("delay_minutes", pa.array([5], pa.int16()))
+    pq.write_table(damaged, path.with_name("c.parquet"))
+
+    with pytest.raises(SchemaMismatch, match=f"delay_log.* {fault}"):
+        job(spark, str(tmp_path), output_dir)
+    assert Store(spark, output_dir).version == 0
+
+
 def test_awkward_values_survive_csv_and_json(spark, extract, output_dir):
     # Made-up texts that tend to break file formats.
     texts = [None, "", " ", '"', '""', "\\", '\\"', "\\N", "null", ","]

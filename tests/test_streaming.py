@@ -13,15 +13,19 @@ from tests.extracts import (
     assert_matches_definition,
     assert_same_rows,
     dicts,
+    query,
     tuples,
     write_extract,
     write_rows,
 )
 from tests.messy import messy_tables
 from tramlake import Store, open_tables
+from tramlake.definitions import definition
+from tramlake.functions.clock import EXTRACT_TIME
 from tramlake.model.schema import TABLES
+from tramlake.operators.views import jobs as views
 from tramlake.sources.store import Draft
-from tramlake.streaming import jobs, trip_totals
+from tramlake.streaming import intake, jobs, trip_totals
 
 FEEDS = {
     "stream_vehicle_locations": ["vehicle_log"],
@@ -111,7 +115,8 @@ def test_with_an_interval_a_stream_keeps_taking_files_until_stopped(spark, tmp_p
                     stream.processAllAvailable()
         finally:
             stream.stop()
-    assert tuples(running.result(), "delay_log_id") == [(1,), (2,)]
+    ids, sent = zip(*tuples(running.result(), "delay_log_id", "sent_time"))
+    assert ids == (1, 2) and EXTRACT_TIME < sent[0] < sent[1]
 
 
 def test_a_stream_over_a_folder_without_its_feed_is_refused(spark, tmp_path, output_dir):
@@ -173,6 +178,7 @@ def test_an_earlier_claim_that_arrives_late_takes_the_pass_id(spark, tmp_path, o
     store = Store(spark, output_dir)
     assert tuples(store.read("imported_passes"), "pass_id", "passenger_id") == [("X", "A")]
     assert tuples(store.read("pass_quarantine")) == [(n, payloads[n], "ID_TAKEN") for n in (2, 3)]
+    assert tuples(open_tables(spark, output_dir)["passes"], "pass_id", "person_id") == [("X", "A")]
 
 
 def test_merging_survives_a_stop_and_ignores_a_repeated_batch(
@@ -203,3 +209,73 @@ def test_a_later_delivery_is_merged_once_under_its_batch_number(spark, tmp_path,
     for _ in range(2):
         totals = jobs.merge_late_logs_into_fact(spark, delivery, output_dir, batch=1)
     assert tuples(totals, "trip_id", "passengers", "last_batch") == [("new", 1, 1), ("old", 2, 1)]
+
+    with pytest.raises(ValueError, match="batch 1 covers"):
+        jobs.merge_late_logs_into_fact(spark, history, output_dir, batch=1)
+
+
+def test_daily_merges_equal_one_computation_over_all_rows(spark, extract, output_dir):
+    tables = messy_tables(seed=5)
+    earlier = {name: tables[name][::2] for name in ("trip", "ticket", "delay_log")}
+    earlier["trip"][0] = earlier["trip"][0] | {"trip_date": date(2020, 1, 1)}
+    jobs.merge_late_logs_into_fact(spark, extract(**tables | earlier), output_dir)
+
+    tables["ticket"][1] |= {"purchase_date": date(2024, 3, 16), "status": "VALID"}
+    input_dir, next_day = extract(**tables), EXTRACT_TIME + timedelta(1)
+    totals = jobs.merge_late_logs_into_fact(spark, input_dir, output_dir, next_day)
+    expected = query(input_dir, definition("merge_late_logs_into_fact")).drop_columns("last_batch")
+    assert_same_rows(dicts(totals.drop("last_batch")), expected.to_pylist())
+    with pytest.raises(ValueError, match="already merged 2024-03-16"):
+        jobs.merge_late_logs_into_fact(spark, input_dir, output_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "feed", "time", "table"),
+    [
+        (jobs.stream_route_crowding, "capacity_log", "recorded_time", "route_crowding"),
+        (jobs.stream_congestion_episodes, "vehicle_log", "recorded_at", "congestion_episodes"),
+    ],
+)
+def test_one_old_row_rewrites_only_its_own_day(spark, tmp_path, output_dir, job, feed, time, table):
+    run = {"trip_id": "T", "vehicle_id": "V"}
+    usual = run | {"passenger_count": 5, "congestion_level": "CONGESTION"}
+    inbox = Inbox(tmp_path / "in", [feed], trip=[run], vehicle=[run | {"capacity": 10}])
+    folders = []
+    for first, days in ((0, range(1, 9)), (100, [2])):
+        rows = [usual | {f"{feed}_id": first + d, time: datetime(2024, 3, d, 9)} for d in days]
+        inbox.deliver(feed, rows)
+        result = job(spark, inbox.path, output_dir)
+        folders.append(Store(spark, output_dir).locations[table].folders)
+    assert [day for path, day in folders[1].items() if path not in folders[0]] == ["2024-03-02"]
+    assert tuples(result, "readings") == [(1,)] * 7 + [(2,)]
+
+
+def test_logs_are_taken_in_once_under_lasting_ids_and_show_in_the_views(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    tables = messy_tables(seed=3)
+    inbox, receipts = Inbox(tmp_path / "in", intake.LOGS, **tables), []
+    assert jobs.stream_log_intake(spark, inbox.path, output_dir).isEmpty()
+    for part, stop in ((slice(0, None, 2), stop_after_publishing), (slice(None), None)):
+        for name in intake.LOGS:
+            inbox.deliver(name, tables[name][part])
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+            (stop or stop_before_publishing)(patch)
+            jobs.stream_log_intake(spark, inbox.path, output_dir)
+        receipts.append(jobs.stream_log_intake(spark, inbox.path, output_dir))
+    assert receipts[0].exceptAll(receipts[1]).isEmpty()
+    assert_matches_definition(receipts[1].drop("log_id"), "log_intake_outcomes", inbox.path)
+
+    stored, given = open_tables(spark, output_dir), open_tables(spark, inbox.path)
+    for name in intake.LOGS:
+        key, own = stored[name].columns[0], receipts[1].where(f"table_name = '{name}'")
+        ids = dict(tuples(own.where("log_id > 0"), "source_id", "log_id"))
+        sent = {row[key]: row for row in dicts(given[name])}
+        assert len(set(ids.values())) == own.where("outcome = 'ACCEPTED'").count() > 0
+        assert_same_rows(dicts(stored[name]), [sent[old] | {key: new} for old, new in ids.items()])
+
+    [(notices,)] = tuples(receipts[1].selectExpr("sum(notices)"))
+    shown = [views.passenger_notifications(spark, f).count() for f in (inbox.path, output_dir)]
+    added = stored["notifications"].join(given["notifications"], "notification_id", "anti")
+    added = added.join(stored["delay_log"], added.delay_log_id == stored["delay_log"].delay_id)
+    assert shown[1] - shown[0] == added.select("notification_id").distinct().count() == notices > 0

@@ -12,6 +12,7 @@ EXTRACT_TIME = datetime(2024, 3, 15, 12)
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
+UNDATED = "undated"
 
 # First and last hour of each named part of the day; all other hours are OFF_PEAK.
 TIME_SLOTS = {
@@ -72,4 +73,9 @@ def time_slot(hour: Column) -> Column:
 
 def week_label(when: Column) -> Column:
     """The Monday of a date's or timestamp's week as ISO text, or 'undated'."""
-    return F.coalesce(F.trunc(when.cast("date"), "week").cast("string"), F.lit("undated"))
+    return F.coalesce(F.trunc(when.cast("date"), "week").cast("string"), F.lit(UNDATED))
+
+
+def day_label(when: Column) -> Column:
+    """The date of a timestamp as ISO text, or 'undated'."""
+    return F.coalesce(when.cast("date").cast("string"), F.lit(UNDATED))

@@ -7,7 +7,6 @@ from tramlake.functions.text import matches
 
 # Spark's JSON reader accepts these departures from the standard unless told not to.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-END_MARK = "end of payload"
 
 DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 UNSIGNED_PATTERN = r"[0-9]+(\.[0-9]+)?"
@@ -18,11 +17,13 @@ def json_object(payload: Column) -> Column:
     """The payload as a map of texts, or null unless it is exactly one JSON object.
 
     A map tells an omitted key from an explicit null. Spark ignores whatever follows the first
-    value, so the payload is read inside an array, where the end mark must come straight after it.
+    value, so the payload is read inside an array, where an end mark must come straight after it.
+    The mark is the payload's own hash, which no payload can hold.
     """
-    wrapped = F.concat(F.lit("["), payload, F.lit(f', {{"{END_MARK}": null}}]'))
+    mark = F.sha2(payload, 256)
+    wrapped = F.concat(F.lit("["), payload, F.lit(', {"'), mark, F.lit('": null}]'))
     values = F.from_json(wrapped, "array<map<string,string>>", STRICT_JSON)
-    return F.when(F.map_contains_key(F.get(values, 1), END_MARK), F.get(values, 0))
+    return F.when(F.map_contains_key(F.get(values, 1), mark), F.get(values, 0))
 
 
 def parse_date(text: Column) -> Column:

@@ -3,9 +3,9 @@
 When a target gets a new key, every reference follows it.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from tramlake.model.schema import LISTS
+from tramlake.model.schema import LISTS, key_of
 
 RESTRICT = "restrict"
 CASCADE = "cascade"
@@ -33,11 +33,18 @@ class Reference:
     target: str
     on_delete: str
 
+    @property
+    def names_owner(self) -> bool:
+        """Whether this is how a list's entries name the row that they belong to."""
+        return self.table in LISTS and self.columns == key_of(self.table)
+
 
 ENTITIES = {
     **{kind: Entity("code_list", ("code_id",), f"kind = '{kind}'") for kind in CODE_KINDS},
     **{role: Entity("person", ("person_id",), f"person_role = '{role.upper()}'") for role in ROLES},
+    "person": Entity("person", ("person_id",)),
     "stop": Entity("stops", ("stop_id", "vehicle_type_id")),
+    "transfer": Entity("transfers", LISTS["transfers"].key),
     "route": Entity("route", ("route_id",)),
     "shape": Entity("shape_points", ("shape_id",)),
     "vehicle": Entity("vehicle", ("vehicle_id",)),
@@ -50,6 +57,7 @@ ENTITIES = {
     "trip": Entity("trip", ("trip_id",)),
     "call": Entity("stop_time", ("stop_time_id",)),
     "ticket": Entity("ticket", ("ticket_id",)),
+    "payment": Entity("payments", ("payment_id",)),
     "delay": Entity("delay_log", ("delay_id",)),
     "passenger_count": Entity("capacity_log", ("capacity_log_id",)),
     "position": Entity("vehicle_log", ("vehicle_log_id",)),
@@ -120,5 +128,6 @@ REFERENCES = MAIN_REFERENCES + OTHER_REFERENCES + OWNER_REFERENCES
 
 
 def references_to(entity: str) -> list[Reference]:
-    """Every reference whose target is this entity."""
-    return [reference for reference in REFERENCES if reference.target == entity]
+    """Every reference whose target is this entity. A person is the target of all roles'."""
+    targets = ROLES if entity == "person" else (entity,)
+    return list(dict.fromkeys(replace(r, target=entity) for r in REFERENCES if r.target in targets))

@@ -179,6 +179,27 @@ LISTS = {
     ),
 }
 
+# Files that may lie beside the tables: tickets from sales devices, and keys to delete or change.
+FEEDS = {
+    "ticket_feed": f"""feed_id bigint, {TABLES["ticket"].columns},
+        payments array<struct<{LISTS["payments"].fields}>>, omitted array<string>""",
+    "key_request": """key_request_id bigint, action string, entity string, old_id string,
+        new_id string, to_stop_id string, old_code bigint, new_code bigint, old_no bigint,
+        new_no bigint, stop_vt bigint, to_stop_vt bigint""",
+}
+
+# The tables and lists whose key is a number that is generated for a new row.
+SERIAL = (
+    "delay_log",
+    "capacity_log",
+    "vehicle_log",
+    "fuel_logs",
+    "discounts",
+    "complaints",
+    "notifications",
+    "schedules",
+)
+
 # The columns of the request log that each type of request uses.
 REQUEST_ARGUMENTS = {
     "add_trip": "trip_id route_id vehicle_id driver_id trip_date start_time end_time headsign",
@@ -217,6 +238,11 @@ def own_key(name: str) -> tuple[str, ...]:
     return LISTS[name].key if name in LISTS else TABLES[name].key
 
 
+def full_key(name: str) -> tuple[str, ...]:
+    """The key of a table, or that of a list's owner together with the entry's own."""
+    return tuple(dict.fromkeys((*key_of(name), *own_key(name))))
+
+
 def has_copies(name: str) -> bool:
     """Whether rows with one key are repeated deliveries of a single row."""
     return name in TABLES and TABLES[name].copies

@@ -1,5 +1,6 @@
 """Inserting typed rows into any table or list, under every rule that is declared for it."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,70 +11,105 @@ from tramlake.functions.statuses import is_accepted
 from tramlake.model import schema
 from tramlake.model.references import MAIN_REFERENCES, OTHER_REFERENCES
 from tramlake.operators.changes.batch import decide_once_per
-from tramlake.operators.rules.defaults import apply_defaults
+from tramlake.operators.rules.defaults import apply_defaults, assign_surrogate_keys
 from tramlake.operators.rules.expiry import expire_passes, expire_tickets
 from tramlake.operators.rules.screens import is_out_of_service, vehicle_statuses
-from tramlake.plans.joins import mark_found
+from tramlake.plans.joins import among, look_up, mark_found
 from tramlake.sources.revision import conform
 from tramlake.sources.tables import Tables
 
 EXPIRY = {"ticket": expire_tickets, "passes": expire_passes}
 
+# Rows with what was looked up for them, and the refusals with their conditions, in order.
+Checked = tuple[DataFrame, dict[str, Column]]
+
 
 def judge_new_rows(rows: DataFrame, name: str, tables: Tables, as_of: datetime) -> DataFrame:
     """New rows of a table or list as they would be stored, each with its `outcome`.
 
     Omitted columns get their defaults, and outdated tickets and passes expire. A refusal names the
-    first broken rule and its column, as in "OUT_OF_RANGE price" or "UNKNOWN trip_id". Of sound rows
-    with the same new key, the one with the lowest `request_id` is ACCEPTED and the rest ID_TAKEN.
+    first broken rule and its column, as in "UNKNOWN trip_id" or "OUT_OF_RANGE payments.amount". Of
+    sound rows with the same new key, the one with the lowest `request_id` is ACCEPTED and the rest
+    ID_TAKEN. If the rows lack a key that is a serial number, the accepted ones get the next ids.
     """
+    key = schema.own_key(name)
+    generated = name in schema.SERIAL and key[0] not in rows.columns
+    rows = as_stored(rows, name, tables, as_of)
+    checked, refusals = check_new_rows(rows, name, tables, as_of)
+    if generated:
+        del refusals[f"MISSING {key[0]}"]
+    judged = decide_once_per(checked, refusals, key, repeat="ID_TAKEN")
+    judged = judged.select(*rows.columns, "outcome")
+    if name == "schedules":
+        judged = _one_duty_per_date(judged, tables)
+    return assign_surrogate_keys(judged, tables, name, *key) if generated else judged
+
+
+def as_stored(rows: DataFrame, name: str, tables: Tables, as_of: datetime) -> DataFrame:
+    """New rows with all their table's columns, their defaults, and expired if they are outdated."""
     rows = conform(apply_defaults(rows, name, as_of), tables[name])
-    if name in EXPIRY:
-        rows = EXPIRY[name](rows, as_of)
+    return EXPIRY[name](rows, as_of) if name in EXPIRY else rows
+
 
+def check_new_rows(rows: DataFrame, name: str, tables: Tables, as_of: datetime) -> Checked:
+    """Set each row against the declared rules and the stored tables, but not the other new rows."""
     key = schema.own_key(name)
     required = schema.key_of(name) if name in schema.LISTS else schema.TABLES[name].required
-    refusals = {f"MISSING {column}": F.isnull(column) for column in (*key, *required)}
-    for check in checks.declared(as_of=as_of, only=[name]):
-        refusals[f"{check.rule} {check.column}"] = check.broken
+    targets = referenced_keys(name, tables)
+    if name in schema.LISTS:
+        targets.append(tables.fields(schema.home_table(name)))
+    checked, broken = _with_rules(rows, name, targets, as_of)
+    refusals = {f"MISSING {column}": F.isnull(column) for column in (*key, *required)} | broken
+
+    for child in schema.lists_of(name):
+        entries = rows.selectExpr("request_id", f"inline(array_compact({child}))")
+        entries, faults = _with_rules(entries, child, referenced_keys(child, tables), as_of)
+        if faults:
+            found = F.array(*[F.bool_or(condition) for condition in faults.values()])
+            faulty = entries.where(checks.any_of(faults.values())).groupBy("request_id")
+            checked = checked.join(faulty.agg(found.alias(f"{child}_faults")), "request_id", "left")
+            for place, fault in enumerate(faults):
+                refusals[fault.replace(" ", f" {child}.")] = F.col(f"{child}_faults")[place]
 
-    checked, unknown = _with_references(rows, name, tables)
-    refusals |= unknown
     if name == "trip":
-        checked = checked.join(vehicle_statuses(tables), "vehicle_id", "left")
+        vehicles = among(vehicle_statuses(tables), rows, "vehicle_id")
+        checked = checked.join(vehicles, "vehicle_id", "left")
         refusals["VEHICLE_NOT_ACTIVE"] = is_out_of_service()
+    taken = among(tables.filled(name, *key).select(*key), rows).distinct()
+    return mark_found(checked, id_taken=taken), refusals | {"ID_TAKEN": F.col("id_taken")}
 
-    checked = mark_found(checked, id_taken=tables.filled(name, *key).select(*key).distinct())
-    refusals["ID_TAKEN"] = F.col("id_taken")
-    judged = decide_once_per(checked, refusals, key, repeat="ID_TAKEN")
-    judged = judged.select(*rows.columns, "outcome")
-    return _one_duty_per_date(judged, tables) if name == "schedules" else judged
+
+def with_references(rows: DataFrame, targets: Sequence[DataFrame]) -> Checked:
+    """Look the rows up in tables of keys, which they may name or leave partly null."""
+    flags = {f"{keys.columns[0]}_known": keys for keys in targets}
+    refusals = {
+        f"UNKNOWN {keys.columns[0]}": ~(checks.any_of(map(F.isnull, keys.columns)) | F.col(flag))
+        for flag, keys in flags.items()
+    }
+    return look_up(rows, **flags), refusals
 
 
-def _with_references(
-    rows: DataFrame, name: str, tables: Tables
-) -> tuple[DataFrame, dict[str, Column]]:
-    """The rows with all that they refer to looked up, and a refusal for each reference."""
-    targets = [
+def referenced_keys(name: str, tables: Tables) -> list[DataFrame]:
+    """Per reference of a table or list, the keys that it may hold, under its columns' names."""
+    return [
         tables.keys(reference.target).toDF(*reference.columns)
         for reference in MAIN_REFERENCES + OTHER_REFERENCES
         if reference.table == name
     ]
-    if name in schema.LISTS:
-        targets.append(tables.fields(schema.home_table(name)))
-    refusals = {}
-    for keys in targets:
-        column = keys.columns[0]
-        rows = mark_found(rows, **{f"{column}_known": keys})
-        unset = checks.any_of(map(F.isnull, keys.columns))
-        refusals[f"UNKNOWN {column}"] = ~(unset | F.col(f"{column}_known"))
-    return rows, refusals
+
+
+def _with_rules(
+    rows: DataFrame, name: str, targets: Sequence[DataFrame], as_of: datetime
+) -> Checked:
+    declared = checks.declared(as_of=as_of, only=[name])
+    checked, unknown = with_references(rows, targets)
+    return checked, {f"{check.rule} {check.column}": check.broken for check in declared} | unknown
 
 
 def _one_duty_per_date(judged: DataFrame, tables: Tables) -> DataFrame:
     """Refuse an otherwise accepted entry of a driver who is already on duty that day."""
     duty = ["person_id", "schedule_date"]
-    checked = mark_found(
+    checked = look_up(
         judged.withColumns({"sound": is_accepted(), "so_far": F.col("outcome")}),
         drives=tables.keys("driver"),
         on_duty=tables.filled("schedules", "schedule_date").distinct(),

@@ -11,6 +11,7 @@ from tramlake.operators.rules.notices import affected_tickets, notify, ticket_ho
 from tramlake.plans.joins import union_all
 from tramlake.plans.lineage import materialize
 from tramlake.plans.ordering import in_groups, number_rows
+from tramlake.sources.tables import Tables
 
 TICKET_REQUESTS = frozenset({"buy_ticket", "complete_trip", "refund_ticket"})
 BEFORE_ALL_REQUESTS = -(2**63)
@@ -34,6 +35,14 @@ def queued_notices(batch: Batch) -> DataFrame:
     return numbered.drop("turn").withColumnRenamed("passenger_id", "person_id")
 
 
+def requested_notices(tables: Tables) -> DataFrame:
+    """The stored notifications that requests queued, each with its `request_id`."""
+    stored = tables["notifications"]
+    if "request_id" not in stored.columns:
+        stored = stored.withColumn("request_id", F.lit(None).cast("long"))
+    return stored.where("request_id IS NOT NULL")
+
+
 def _announcements(batch: Batch) -> DataFrame:
     kinds = [
         ("report_delay", "DELAY", "delay_id", batch.wording.logged_delay),

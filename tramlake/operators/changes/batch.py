@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tramlake.functions.labels import first_match
 from tramlake.functions.statuses import ACCEPTED
 from tramlake.operators.rules.notices import Wording
-from tramlake.plans.joins import lookup, mark_found
+from tramlake.plans.joins import look_up, lookup
+from tramlake.plans.lineage import materialize
 from tramlake.sources.tables import Tables
 
 
@@ -31,9 +32,12 @@ class Batch:
         ids = self.accepted[request_type].selectExpr(key, f"request_id AS {name}")
         return rows.join(ids, key, "left")
 
-    def with_trip_known(self, requests: DataFrame) -> DataFrame:
-        """Add `trip_known`: whether the trip was there before or an earlier request added it."""
-        marked = mark_found(requests, trip_known=self.tables["trip"].select("trip_id"))
+    def with_trip_known(self, requests: DataFrame, **keys: DataFrame) -> DataFrame:
+        """Add `trip_known`: whether the trip was there before or an earlier request added it.
+
+        Any other `keys` are looked up too.
+        """
+        marked = look_up(requests, trip_known=self.tables.keys("trip"), **keys)
         marked = self.with_request(marked, "add_trip", "trip_id", "added_by")
         return marked.withColumn("trip_known", F.col("trip_known") | came_earlier("added_by"))
 
@@ -56,6 +60,7 @@ def decide_once_per(
     The winner of a key is the earliest request that nothing else refuses, so a refused request
     never blocks a later one. Keys with a null part never clash.
     """
+    requests = materialize(requests)
     winners = (
         requests.where(first_match(refusals).isNull())
         .groupBy(*key)

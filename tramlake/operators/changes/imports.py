@@ -13,7 +13,8 @@ from tramlake.model.constraints import PAST_DATES
 from tramlake.operators.changes.batch import decide, decide_once_per
 from tramlake.operators.rules.defaults import default_of
 from tramlake.operators.rules.expiry import expire_passes
-from tramlake.plans.joins import mark_found
+from tramlake.plans.joins import look_up
+from tramlake.plans.lineage import materialize
 from tramlake.sources.tables import Tables
 
 Parser = Callable[[Column], Column] | None
@@ -53,7 +54,7 @@ def read_records(
     """Add a typed column per field of `payload`. An omitted key gets its default; a null stays.
 
     `bad_json` marks a payload that is no JSON object, and `unreadable` one with a value that its
-    parser refuses.
+    parser refuses. The records are stored, so that each lookup need not parse them again.
     """
     # Going through a generator keeps Spark from parsing the payload anew in every later condition.
     parsed = requests.withColumn("_object", F.explode(F.array(json_object(F.col("payload")))))
@@ -68,13 +69,13 @@ def read_records(
     typed = {key: parse(F.col(key)) for key, parse in fields.items() if parse}
     refused = [F.isnotnull(key) & value.isNull() for key, value in typed.items()]
     faults = {"bad_json": F.isnull("_object"), "unreadable": checks.any_of(refused)}
-    return texts.withColumns(typed | faults).drop("_object")
+    return materialize(texts.withColumns(typed | faults).drop("_object"))
 
 
 def judge_passengers(requests: DataFrame, tables: Tables, as_of: datetime) -> DataFrame:
     """Check passenger records. Of several sound ones with one new id, the first is accepted."""
     records = read_records(requests, "passenger", PASSENGER_FIELDS, as_of)
-    checked = mark_found(
+    checked = look_up(
         records.withColumn("person_id", F.col("passenger_id")),
         id_taken=tables["person"].select("person_id"),
     )
@@ -96,7 +97,7 @@ def judge_passengers(requests: DataFrame, tables: Tables, as_of: datetime) -> Da
 
 def judge_refuellings(requests: DataFrame, tables: Tables, as_of: datetime) -> DataFrame:
     """Check refuelling records. Numbers are rounded to cents before their range is checked."""
-    checked = mark_found(
+    checked = look_up(
         read_records(requests, "fuel_logs", FUEL_FIELDS, as_of),
         vehicle_known=tables["vehicle"].select("vehicle_id"),
     )
@@ -112,7 +113,7 @@ def judge_refuellings(requests: DataFrame, tables: Tables, as_of: datetime) -> D
 
 def judge_passes(requests: DataFrame, tables: Tables, as_of: datetime) -> DataFrame:
     """Check pass records, expiring those that have ended. The first to claim an id gets it."""
-    checked = mark_found(
+    checked = look_up(
         expire_passes(read_records(requests, "passes", PASS_FIELDS, as_of), as_of),
         passenger_known=tables.people("PASSENGER").select("passenger_id"),
         id_taken=tables.filled("passes", "pass_id").select("pass_id").distinct(),

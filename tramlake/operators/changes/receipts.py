@@ -8,8 +8,9 @@ from tramlake.functions.statuses import is_accepted
 from tramlake.functions.text import fill_template
 from tramlake.operators.changes.batch import Batch
 from tramlake.operators.changes.sales import ticket_lives
+from tramlake.operators.changes.trips import added_trips, final_trips
 from tramlake.operators.rules.defaults import apply_defaults
-from tramlake.plans.joins import lookup
+from tramlake.plans.joins import among, lookup
 from tramlake.sources.revision import Edits
 
 
@@ -29,7 +30,7 @@ def receipts(request_type: str, judged: DataFrame, batch: Batch, edits: Edits) -
         case "report_delay":
             return _with_notices(judged, edits.appended["notifications"], batch)
         case "complete_trip":
-            return _with_completion(judged, edits.replaced["trip"], batch)
+            return _with_completion(judged, batch)
     return judged
 
 
@@ -49,9 +50,12 @@ def _with_notices(judged: DataFrame, notices: DataFrame, batch: Batch) -> DataFr
     return blank_unless_accepted(counted, "holders", "notices", "message")
 
 
-def _with_completion(judged: DataFrame, final_trips: DataFrame, batch: Batch) -> DataFrame:
+def _with_completion(judged: DataFrame, batch: Batch) -> DataFrame:
     used = ticket_lives(batch).groupBy(F.col("used_by").alias("request_id")).count()
-    trips = final_trips.selectExpr("trip_id", "status AS trip_status", "end_time")
+    trips = among(batch.tables["trip"], judged, "trip_id")
+    if "add_trip" in batch.accepted:
+        trips = trips.unionByName(added_trips(batch))
+    trips = final_trips(trips, batch).selectExpr("trip_id", "status AS trip_status", "end_time")
     return lookup(judged.join(used, "request_id", "left"), trips, ["trip_id"]).select(
         *judged.columns, or_zero("count").alias("tickets_used"), "trip_status", "end_time"
     )

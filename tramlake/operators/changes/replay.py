@@ -1,6 +1,7 @@
 """Applying any mix of dispatch and sales requests as one batch."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,10 @@ from tramlake.operators.changes.announcements import queued_notices
 from tramlake.operators.changes.batch import Batch
 from tramlake.operators.changes.receipts import receipts
 from tramlake.operators.rules.defaults import assign_surrogate_keys
+from tramlake.operators.rules.notices import Wording
 from tramlake.plans.concurrent import run_all
 from tramlake.plans.lineage import materialize
-from tramlake.sources.revision import Edits
+from tramlake.sources.revision import Edits, Revision
 
 # A request's outcome depends only on its own type and on types of earlier stages. Four stages
 # therefore settle a log of any length and any interleaving.
@@ -38,6 +40,23 @@ GENERATED_IDS = {
 }
 
 
+def apply_pending(
+    revision: Revision,
+    request_types: Collection[str],
+    as_of: datetime,
+    store_prices: bool = False,
+    single_notice: bool = False,
+) -> None:
+    """Write the outcomes and effects of the requests that no earlier run has handled."""
+    if revision.has_handled(request_types):
+        return
+    wording = Wording(logged_delay=None) if single_notice else Wording()
+    pending = run_all(revision.spark, [partial(revision.pending, t) for t in request_types])
+    batch = Batch(revision.tables, as_of, store_prices, wording)
+    outcomes, edits = apply_requests(dict(zip(request_types, pending)), batch)
+    revision.write(edits, outcomes)
+
+
 def apply_requests(
     requests: Mapping[str, DataFrame], batch: Batch
 ) -> tuple[dict[str, DataFrame], Edits]:
@@ -66,25 +85,22 @@ def _effective(judged: DataFrame) -> DataFrame:
 
 
 def _edits(batch: Batch) -> Edits:
-    """A table is rewritten only if the batch can change its rows; otherwise rows are appended."""
+    """Stored rows are patched, and new ones are added as the whole batch leaves them."""
 
     def has(*request_types: str) -> bool:
         return any(request_type in batch.accepted for request_type in request_types)
 
     edits = Edits()
     if has(*trips.STATUS_SET_BY):
-        edits.replaced["trip"] = trips.final_trips(batch)
-    elif has("add_trip"):
-        edits.appended["trip"] = trips.added_trips(batch)
-
+        edits.patched["trip"] = trips.trip_patch(batch)
     if has("complete_trip", "refund_ticket"):
-        edits.replaced["ticket"] = sales.final_tickets(batch)
-    elif has("buy_ticket"):
-        edits.appended["ticket"] = sales.bought_tickets(batch).drop("bought_by")
+        edits.patched["ticket"] = sales.ticket_patch(batch)
     if has("refund_ticket") and not batch.tables.is_nested("payments"):
-        edits.replaced["payments"] = sales.final_payments(batch)
+        edits.patched["payments"] = sales.payment_patch(batch)
 
     for name, new_rows, request_types in (
+        ("trip", trips.added_trips, ["add_trip"]),
+        ("ticket", sales.bought_tickets, ["buy_ticket"]),
         ("delay_log", trips.logged_delays, ["report_delay"]),
         ("schedules", trips.added_duties, ["schedule_driver"]),
         ("discounts", sales.added_grants, ["assign_discount"]),
@@ -92,5 +108,8 @@ def _edits(batch: Batch) -> Edits:
         ("notifications", queued_notices, ["report_delay", "cancel_trip"]),
     ):
         if has(*request_types):
-            edits.appended[name] = new_rows(batch)
+            rows = new_rows(batch)
+            if name in edits.patched:
+                rows = edits.patched[name].apply(rows)
+            edits.appended[name] = rows.drop("bought_by")
     return edits

@@ -1,5 +1,7 @@
 """Sales: buying and refunding tickets, and granting discounts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from tramlake.operators.changes.batch import Batch, came_earlier, decide_once_pe
 from tramlake.operators.enquiries.answers import with_prices
 from tramlake.operators.rules.defaults import apply_defaults
 from tramlake.operators.views.payments import paid_tickets
-from tramlake.plans.joins import mark_found, union_all
-from tramlake.sources.revision import conform
+from tramlake.plans.joins import among, look_up, mark_found, union_all
+from tramlake.sources.revision import Patch, conform
 
 
 def judge_purchases(requests: DataFrame, batch: Batch) -> DataFrame:
@@ -22,9 +24,11 @@ def judge_purchases(requests: DataFrame, batch: Batch) -> DataFrame:
     """
     tables = batch.tables
     checked = mark_found(
-        batch.with_trip_known(requests),
-        id_taken=tables["ticket"].select("ticket_id"),
-        passenger_known=tables.people("PASSENGER").select("passenger_id"),
+        batch.with_trip_known(
+            requests,
+            id_taken=tables.keys("ticket"),
+            passenger_known=tables.people("PASSENGER").select("passenger_id"),
+        ),
         type_known=tables.codes("ticket_type"),
         fare_known=tables.codes("fare_rule"),
         discount_known=tables.codes("discount"),
@@ -45,8 +49,9 @@ def judge_purchases(requests: DataFrame, batch: Batch) -> DataFrame:
 
 def judge_refunds(requests: DataFrame, batch: Batch) -> DataFrame:
     """Refund a ticket only while it is VALID: once bought, and until used or refunded."""
+    requested = among(paid_tickets(batch.tables), requests, "ticket_id")
     valid = (
-        _issued_tickets(paid_tickets(batch.tables), batch)
+        _with_use(_and_bought(requested, batch), batch)
         .where(is_valid_ticket())
         .select(
             "ticket_id",
@@ -73,7 +78,7 @@ def judge_grants(requests: DataFrame, batch: Batch) -> DataFrame:
     tables = batch.tables
     grant = ["passenger_id", "discount_id"]
     active = tables.filled("discounts", "discount_id", "status").where("status = 'ACTIVE'")
-    checked = mark_found(
+    checked = look_up(
         requests,
         passenger_known=tables.people("PASSENGER").select("passenger_id"),
         discount_known=tables.codes("discount"),
@@ -103,41 +108,42 @@ def bought_tickets(batch: Batch) -> DataFrame:
     return conform(rows, batch.tables["ticket"])
 
 
-def _issued_tickets(existing: DataFrame, batch: Batch) -> DataFrame:
-    """Old and new tickets with `bought_by`, and `used_by` if their trip was completed later."""
-    tickets = existing.withColumn("bought_by", F.lit(None).cast("long"))
-    if "buy_ticket" in batch.accepted:
-        tickets = union_all([tickets, bought_tickets(batch)])
-    tickets = batch.with_request(tickets, "complete_trip", "trip_id", "used_by")
-    on_board = is_valid_ticket() & F.expr("bought_by IS NULL OR bought_by < used_by")
-    return tickets.withColumn("used_by", F.when(on_board, F.col("used_by")))
-
-
 def ticket_lives(batch: Batch) -> DataFrame:
     """Every ticket as issued, with the requests it was `bought_by`, `used_by` or `refunded_by`."""
-    tickets = _issued_tickets(batch.tables["ticket"], batch)
-    tickets = batch.with_request(tickets, "refund_ticket", "ticket_id", "refunded_by")
-    return tickets.withColumn("used_by", F.when(F.isnull("refunded_by"), F.col("used_by")))
+    return _with_endings(_and_bought(batch.tables["ticket"], batch), batch)
 
 
-def final_tickets(batch: Batch) -> DataFrame:
-    """All tickets after the batch. A refund takes all a ticket's payments along, failed or not."""
+def final_tickets(tickets: DataFrame, batch: Batch) -> DataFrame:
+    """Some tickets after the batch. A refund takes all their payments along, failed or not."""
     refunded = F.isnotnull("refunded_by")
     status = F.when(refunded, "REFUNDED").when(F.isnotnull("used_by"), "USED")
     repaid = F.transform("payments", lambda p: p.withField("payment_status", F.lit("REFUNDED")))
-    changed = {
-        "status": status.otherwise(F.col("status")),
-        "payments": F.when(refunded, repaid).otherwise(F.col("payments")),
-    }
-    return ticket_lives(batch).withColumns(changed).select(*batch.tables["ticket"].columns)
+    changed = {"status": status.otherwise(F.col("status"))}
+    if "payments" in tickets.columns:
+        changed["payments"] = F.when(refunded, repaid).otherwise(F.col("payments"))
+    return _with_endings(tickets, batch).withColumns(changed).select(*tickets.columns)
+
+
+def ticket_patch(batch: Batch) -> Patch:
+    """What the batch does to the stored tickets."""
+    ended = "used_by IS NOT NULL OR refunded_by IS NOT NULL"
+    return Patch(
+        lambda tickets: _with_endings(tickets, batch).where(ended),
+        partial(final_tickets, batch=batch),
+    )
+
 
+def payment_patch(batch: Batch) -> Patch:
+    """What the batch does to the payments, for when they are a table of their own."""
+
+    def marked(payments: DataFrame) -> DataFrame:
+        return batch.with_request(payments, "refund_ticket", "ticket_id", "refunded_by")
 
-def final_payments(batch: Batch) -> DataFrame:
-    """All payments after the batch, for when they are a table of their own."""
-    payments = batch.tables["payments"]
     status = F.expr("if(refunded_by IS NULL, payment_status, 'REFUNDED')")
-    marked = batch.with_request(payments, "refund_ticket", "ticket_id", "refunded_by")
-    return marked.withColumn("payment_status", status).select(*payments.columns)
+    return Patch(
+        lambda rows: marked(rows).where("refunded_by IS NOT NULL"),
+        lambda rows: marked(rows).withColumn("payment_status", status).select(*rows.columns),
+    )
 
 
 def refunds(batch: Batch) -> DataFrame:
@@ -151,3 +157,22 @@ def added_grants(batch: Batch) -> DataFrame:
     rows = batch.accepted["assign_discount"].drop("request_id", "outcome")
     rows = rows.withColumnRenamed("passenger_id", "person_id")
     return apply_defaults(rows, "discounts", batch.as_of)
+
+
+def _and_bought(stored: DataFrame, batch: Batch) -> DataFrame:
+    return union_all([stored, bought_tickets(batch)]) if "buy_ticket" in batch.accepted else stored
+
+
+def _with_use(tickets: DataFrame, batch: Batch) -> DataFrame:
+    """Add `used_by` if a ticket's trip was completed after it was `bought_by` any request."""
+    if "bought_by" not in tickets.columns:
+        tickets = tickets.withColumn("bought_by", F.lit(None).cast("long"))
+    tickets = batch.with_request(tickets, "complete_trip", "trip_id", "used_by")
+    on_board = is_valid_ticket() & F.expr("bought_by IS NULL OR bought_by < used_by")
+    return tickets.withColumn("used_by", F.when(on_board, F.col("used_by")))
+
+
+def _with_endings(tickets: DataFrame, batch: Batch) -> DataFrame:
+    used = _with_use(tickets, batch)
+    ended = batch.with_request(used, "refund_ticket", "ticket_id", "refunded_by")
+    return ended.withColumn("used_by", F.when(F.isnull("refunded_by"), F.col("used_by")))

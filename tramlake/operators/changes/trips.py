@@ -1,5 +1,7 @@
 """Dispatch: adding, delaying, cancelling and completing trips, and rostering their drivers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from tramlake.functions.statuses import ACCEPTED
 from tramlake.operators.changes.batch import Batch, came_earlier, decide, decide_once_per
 from tramlake.operators.rules.defaults import apply_defaults
 from tramlake.operators.rules.screens import is_out_of_service, vehicle_statuses
-from tramlake.plans.joins import lookup, mark_found, union_all
-from tramlake.sources.revision import conform
+from tramlake.plans.joins import among, look_up, lookup, union_all
+from tramlake.sources.revision import Patch, conform
 
 # The status that each type of request gives its trip, whatever status it had.
 STATUS_SET_BY = {
@@ -23,8 +25,9 @@ STATUS_SET_BY = {
 def judge_new_trips(requests: DataFrame, batch: Batch) -> DataFrame:
     """Refuse a trip with a taken id, an unknown reference or a vehicle out of service."""
     tables = batch.tables
-    vehicles = vehicle_statuses(tables).withColumn("vehicle_known", F.lit(True))
-    checked = mark_found(
+    vehicles = among(vehicle_statuses(tables), requests, "vehicle_id")
+    vehicles = vehicles.withColumn("vehicle_known", F.lit(True))
+    checked = look_up(
         requests.withColumn("trip_headsign", F.col("headsign")),
         id_taken=tables["trip"].select("trip_id"),
         route_known=tables["route"].select("route_id"),
@@ -45,8 +48,8 @@ def judge_new_trips(requests: DataFrame, batch: Batch) -> DataFrame:
 def judge_delays(requests: DataFrame, batch: Batch) -> DataFrame:
     """Refuse a delay of an unknown trip, at an unknown stop or with negative minutes."""
     platforms = batch.tables["stops"].selectExpr("stop_id", "vehicle_type_id AS stop_vt")
-    checked = mark_found(
-        batch.with_trip_known(requests),
+    checked = batch.with_trip_known(
+        requests,
         stop_known=platforms.select("stop_id").distinct(),
         platform_known=platforms,
     )
@@ -68,7 +71,7 @@ def judge_cancellations(requests: DataFrame, batch: Batch) -> DataFrame:
 def judge_completions(requests: DataFrame, batch: Batch) -> DataFrame:
     """Complete a trip only while it is IN_PROGRESS, which a delay or cancellation ends."""
     running = batch.tables["trip"].where("status = 'IN_PROGRESS'").select("trip_id")
-    checked = mark_found(batch.with_trip_known(requests), running=running)
+    checked = batch.with_trip_known(requests, running=running)
     refusals = {"UNKNOWN_TRIP": ~F.col("trip_known"), "NOT_IN_PROGRESS": ~F.col("running")}
     if STATUS_SET_BY.keys() & batch.accepted.keys():
         first = _status_changes(batch).groupBy("trip_id").agg(F.min("request_id").alias("ended_by"))
@@ -82,8 +85,8 @@ def judge_duties(requests: DataFrame, batch: Batch) -> DataFrame:
     """Roster a known driver on a known trip and shift, once per date whatever the hours."""
     tables = batch.tables
     duty = ["driver_id", "schedule_date"]
-    checked = mark_found(
-        batch.with_trip_known(requests),
+    checked = batch.with_trip_known(
+        requests,
         driver_known=tables.people("DRIVER").select("driver_id"),
         shift_known=tables.codes("shift"),
         on_duty=tables.filled("schedules", "schedule_date").toDF(*duty).distinct(),
@@ -106,11 +109,14 @@ def added_trips(batch: Batch) -> DataFrame:
     return conform(rows, batch.tables["trip"])
 
 
-def final_trips(batch: Batch) -> DataFrame:
-    """All trips after the batch. The last request to set a status wins; completion sets the end."""
-    trips = batch.tables["trip"]
-    if "add_trip" in batch.accepted:
-        trips = trips.unionByName(added_trips(batch))
+def trip_patch(batch: Batch) -> Patch:
+    """What the batch does to the stored trips."""
+    changes = _status_changes(batch)
+    return Patch(lambda trips: among(trips, changes, "trip_id"), partial(final_trips, batch=batch))
+
+
+def final_trips(trips: DataFrame, batch: Batch) -> DataFrame:
+    """Some trips after the batch. The last status that is set wins; completion sets the end."""
     changes = _status_changes(batch)
     per_trip = changes.groupBy("trip_id").agg(
         F.max_by("set_to", "request_id").alias("new_status"),

@@ -6,6 +6,7 @@ of its key. Repeated deliveries of one row count once.
 
 from collections.abc import Iterable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 from tramlake.functions import checks
 from tramlake.functions.checks import Check
 from tramlake.model.references import ENTITIES, MAIN_REFERENCES, Reference
-from tramlake.model.schema import LISTS, has_copies, home_table, key_of, own_key
-from tramlake.plans.joins import lookup, union_all
+from tramlake.model.schema import LISTS, column_types, has_copies, home_table, key_of, own_key
+from tramlake.plans.joins import union_all
 from tramlake.plans.lineage import materialize
 from tramlake.sources.tables import Tables
 
 FINDING = ["table_name", "column_name", "row_key"]
+MENTIONED = ["target", "text", "number"]
 
 # The tables and lists whose ids arrive from feeds and forms, and so can repeat.
 KEYED = (
@@ -104,25 +106,62 @@ def audit_foreign_keys(
 ) -> DataFrame:
     """Count the references that find no row. One with a null in any of its columns passes.
 
-    All references to one target are checked in one join, so that its keys are read and sent once.
+    Each table is scanned twice. The first pass shuffles only the distinct keys that its rows have
+    or name. The second picks out the rows that name one of the few keys which no row has.
     """
-    by_target: dict[str, list[DataFrame]] = {}
-    for reference in references:
-        name, key = reference.table, ENTITIES[reference.target].key
-        by_target.setdefault(reference.target, []).append(
-            tables.filled(name, *reference.columns).selectExpr(
-                *[f"{column} AS {part}" for column, part in zip(reference.columns, key)],
-                f"'{_column_name(name, reference.columns[0])}' AS column_name",
-                *_origin(name),
-            )
-        )
-    orphans = union_all(
-        lookup(union_all(uses), tables.keys(target), ENTITIES[target].key, "left_anti").select(
-            *FINDING, "may_be_copy"
-        )
-        for target, uses in by_target.items()
+    references = list(references)
+    targets = list(dict.fromkeys(reference.target for reference in references))
+    uses = [
+        _Mention(r.table, r.columns, targets.index(r.target), _column_name(r.table, r.columns[0]))
+        for r in references
+    ]
+    keys = [
+        _Mention(entity.table, entity.key, number, where=entity.where)
+        for number, entity in enumerate(map(ENTITIES.get, targets))
+    ]
+    unknown = materialize(
+        _mentions(tables, uses + keys)
+        .groupBy(*MENTIONED)
+        .agg(F.bool_or(F.isnull("column_name")).alias("exists"))
+        .where("NOT exists")
     )
-    return _counted(orphans, *FINDING)
+    return _counted(_mentions(tables, uses).join(unknown, MENTIONED, "left_semi"), *FINDING)
+
+
+class _Mention(NamedTuple):
+    """Columns that name a row of a target under a `label`, or without one, are that row's key."""
+
+    table: str
+    columns: tuple[str, ...]
+    target: int
+    label: str | None = None
+    where: str = "true"
+
+    def sql(self, prefix: str = "") -> str:
+        """A struct of the label and the key. Every key is a text, a number, or one of each."""
+        types = column_types(self.table)
+        parts = {"string": "''", "bigint": "0L"} | {types[c]: prefix + c for c in self.columns}
+        label = f"'{self.label}'" if self.label else "string(NULL)"
+        return f"""struct(if({self.where}, {self.target}, NULL) AS target, {label} AS column_name,
+            {parts["string"]} AS text, {parts["bigint"]} AS number)"""
+
+
+def _mentions(tables: Tables, mentions: list[_Mention]) -> DataFrame:
+    """A row per complete key in these columns, from one scan of each table and its lists."""
+    by_source: dict[str, list[_Mention]] = {}
+    for mention in mentions:
+        source = home_table(mention.table) if tables.is_nested(mention.table) else mention.table
+        by_source.setdefault(source, []).append(mention)
+
+    def scan(source: str, own: list[_Mention]) -> DataFrame:
+        arrays, fields = [f"array({', '.join(m.sql() for m in own if m.table == source)})"], {}
+        for nested in (mention for mention in own if mention.table != source):
+            fields.setdefault(nested.table, []).extend(nested.columns)
+            arrays.append(f"coalesce(transform({nested.table}, e -> {nested.sql('e.')}), array())")
+        stacked = f"concat({', '.join(arrays)})" if fields else arrays[0]
+        return tables.narrowed(source, fields).selectExpr(*_origin(source), f"inline({stacked})")
+
+    return union_all(scan(*source) for source in by_source.items()).dropna(subset=MENTIONED)
 
 
 def _scan(tables: Tables, name: str, rules: list[Check]) -> DataFrame:

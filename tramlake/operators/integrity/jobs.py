@@ -15,10 +15,11 @@ from tramlake.functions.numbers import or_zero
 from tramlake.functions.statuses import is_accepted
 from tramlake.model.references import ENTITIES, OTHER_REFERENCES
 from tramlake.operators.integrity import audits, maintenance
+from tramlake.operators.integrity.key_requests import apply_key_requests
 from tramlake.operators.integrity.maintenance import DELETED
 from tramlake.operators.integrity.upkeep import maintain
 from tramlake.operators.rules.screens import screen_vehicle_deletes
-from tramlake.plans.joins import lookup
+from tramlake.plans.joins import lookup, union_all
 from tramlake.plans.lineage import materialize
 from tramlake.sources.revision import Edits, Revision, ledger
 from tramlake.sources.tables import Tables, open_tables
@@ -118,7 +119,7 @@ def rename_stops(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """Give the requested stops new ids in every table, and count the references changed."""
     revision = Revision(spark, input_dir, output_dir)
     if revision.has_handled(["rename_stop"]):
-        revision.publish(Edits())
+        revision.publish()
         return revision.read(ledger("rename_stop"))
 
     key = ENTITIES["stop"].key
@@ -137,10 +138,20 @@ def rename_stops(spark: SparkSession, input_dir: str, output_dir: str | None = N
         "outcome",
         or_zero(F.when(is_accepted(), F.col("changed"))).alias("references_changed"),
     )
-    revision.settle({"rename_stop": outcomes}, Edits(replaced=rewrite.tables))
+    revision.publish(rewrite.edits, {"rename_stop": outcomes})
     return revision.read(ledger("rename_stop"))
 
 
+def maintain_references_any_table(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Delete and re-key the rows that `key_request` names, following every reference to them.
+
+    Returns each request's outcome, with the number of rows that it changed in each table.
+    """
+    return apply_key_requests(Revision(spark, input_dir, output_dir))
+
+
 def maintain_references(
     spark: SparkSession,
     input_dir: str,
@@ -165,25 +176,29 @@ def maintain_references(
 def _delete_requested(
     revision: Revision, entity: str, describe: Callable[[DataFrame, DataFrame, Tables], DataFrame]
 ) -> DataFrame:
-    """Handle the pending deletes of an entity. Publishes a report per key, and the refused keys."""
-    request_type, report = f"delete_{entity}", f"{entity}_deletions"
-    if revision.has_handled([request_type]):
-        revision.publish(Edits())
-        return revision.read(report)
-
-    tables, key = revision.tables, ENTITIES[entity].key
-    requests = revision.pending(request_type).toDF("request_id", *key)
-    verdicts = materialize(maintenance.judge_deletes(requests, entity, tables))
-    rewrite = maintenance.delete_rows(verdicts.where(F.col("outcome") == DELETED), entity, tables)
-    revision.write(Edits({**rewrite.tables, report: describe(verdicts, rewrite.effects, tables)}))
-
-    outcomes = revision.read(report).select(*key, "outcome")
-    records = {
-        ledger(request_type): requests.join(outcomes, list(key), "left"),
-        f"refused_{report}": outcomes.where(F.col("outcome") != DELETED),
-    }
-    revision.publish(Edits(appended=records))
-    return revision.read(report)
+    """Handle the pending deletes of an entity. Publishes a report per key, and the refused keys.
+
+    The report covers all runs. A deleted key keeps its line, and a refused one is judged anew when
+    it is requested again.
+    """
+    request_type, name = f"delete_{entity}", f"{entity}_deletions"
+    if not revision.has_handled([request_type]):
+        tables, key = revision.tables, list(ENTITIES[entity].key)
+        deleted, earlier = F.col("outcome") == DELETED, []
+        requests = asked = revision.pending(request_type).toDF("request_id", *key)
+        if name in revision.store:
+            asked = requests.join(revision.read(name).where(deleted), key, "left_anti")
+            earlier = [revision.read(name).join(asked, key, "left_anti")]
+        verdicts = materialize(maintenance.judge_deletes(asked, entity, tables))
+        rewrite = maintenance.delete_rows(verdicts.where(deleted), entity, tables)
+        lines = union_all([describe(verdicts, rewrite.effects, tables), *earlier])
+        revision.write(rewrite.edits.beside(Edits(reports={name: lines})))
+
+        outcomes = revision.read(name).select(*key, "outcome")
+        handled = {ledger(request_type): requests.join(outcomes, key, "left")}
+        revision.write(Edits({}, handled, {f"refused_{name}": outcomes.where(~deleted)}))
+    revision.publish()
+    return revision.read(name)
 
 
 def _with_counts(

@@ -1,7 +1,7 @@
 """Deleting and re-keying rows of any table without leaving a reference dangling.
 
 Both come in two steps. Judging gives every requested key an `outcome` on the tables as they are.
-Applying takes the keys that passed and returns the changed tables with a count of what was touched.
+Applying takes the keys that passed and returns the edits with a count of what was touched.
 Keys are DataFrames with the entity's key columns; a new key's columns are prefixed with `new_`.
 
 While applying, every affected key has a `fate`: a struct of the requested key that is its `cause`
@@ -19,17 +19,12 @@ from pyspark.sql import functions as F
 from tramlake.functions import checks
 from tramlake.functions.labels import first_match
 from tramlake.functions.statuses import ACCEPTED
-from tramlake.model.references import (
-    CASCADE,
-    ENTITIES,
-    OWNER_REFERENCES,
-    RESTRICT,
-    Reference,
-    references_to,
-)
-from tramlake.model.schema import TABLES, has_copies, key_of
-from tramlake.plans.joins import lookup, mark_found, union_all
+from tramlake.model.references import CASCADE, ENTITIES, RESTRICT, Reference, references_to
+from tramlake.model.schema import TABLES, full_key, has_copies, key_of
+from tramlake.plans.joins import among, look_up, lookup, mark_found, union_all
 from tramlake.plans.lineage import materialize
+from tramlake.sources.carry_over import retired_keys
+from tramlake.sources.revision import Edits, Patch
 from tramlake.sources.tables import Tables
 
 DELETED = "DELETED"
@@ -37,20 +32,21 @@ DELETED = "DELETED"
 
 @dataclass(frozen=True)
 class Rewrite:
-    """The new content of the tables that a delete or key change touches, and what it did to them.
+    """The edits that a delete or key change makes, and what they do to each table.
 
     `effects` has a row per requested key and `table_name`: how many `rows` went or changed there,
     and through how many `references`. A row's own key and a list entry's owner do not count as one.
     """
 
-    tables: dict[str, DataFrame]
+    edits: Edits
     effects: DataFrame
 
 
 def judge_deletes(keys: DataFrame, entity: str, tables: Tables) -> DataFrame:
     """Give each distinct complete key the outcome UNKNOWN, BLOCKED by a reference, or DELETED."""
     key = ENTITIES[entity].key
-    checked = mark_found(keys.select(*key).dropna().distinct(), known=tables.keys(entity))
+    asked = keys.select(*key).dropna().distinct()
+    checked = look_up(asked, known=tables.keys(entity))
     refusals = {"UNKNOWN": ~F.col("known")}
     holders = [
         tables.filled(reference.table, *reference.columns).select(*reference.columns).toDF(*key)
@@ -58,7 +54,7 @@ def judge_deletes(keys: DataFrame, entity: str, tables: Tables) -> DataFrame:
         if reference.on_delete == RESTRICT
     ]
     if holders:
-        checked = mark_found(checked, held=union_all(holders).distinct())
+        checked = mark_found(checked, held=among(union_all(holders), asked).distinct())
         refusals["BLOCKED"] = F.col("held")
     return checked.select(*key, first_match(refusals, DELETED).alias("outcome"))
 
@@ -74,12 +70,17 @@ def judge_new_keys(changes: DataFrame, entity: str, tables: Tables) -> DataFrame
     # Persons of all roles draw their ids from one pool.
     whole_table = declared.table in TABLES and declared.key == key_of(declared.table)
     in_use = tables[declared.table].select(*old) if whole_table else tables.keys(entity)
-    checked = mark_found(changes, known=tables.keys(entity), taken=in_use.toDF(*new))
+    checked = look_up(changes, known=tables.keys(entity), taken=in_use.toDF(*new))
     refusals = {
         "UNKNOWN": ~F.col("known"),
         "BAD_ID": F.array_contains(F.array(*map(checks.bad_id, new)), True),
         "ID_TAKEN": F.col("taken"),
     }
+    if entity == "transfer":
+        stops = tables.keys("stop")
+        checked = mark_found(checked, start=stops.toDF(*new[:2]), end=stops.toDF(*new[2:]))
+        refusals["BAD_ID"] |= ~(F.col("start") & F.col("end"))
+    checked = materialize(checked)
     sound = checked.where(first_match(refusals).isNull())
     for name, key in (("first_of_old", old), ("first_of_new", new)):
         checked = lookup(checked, sound.groupBy(*key).agg(F.min("request_id").alias(name)), key)
@@ -116,7 +117,7 @@ def change_keys(changes: DataFrame, entity: str, tables: Tables) -> Rewrite:
             fates[child] = materialize(found.select(*child_key, move))
     references = [reference for target in fates for reference in references_to(target)]
     # A list inside its owner's rows moves with them, unless its entries also point elsewhere.
-    pointing = {reference.table for reference in references if reference not in OWNER_REFERENCES}
+    pointing = {reference.table for reference in references if not reference.names_owner}
     references = [r for r in references if r.table in pointing or not tables.is_nested(r.table)]
     return _rewrite(tables, entity, fates, references, deleting=False)
 
@@ -157,19 +158,27 @@ def _rewrite(
     for i, reference in enumerate([itself, *references]):
         by_table.setdefault(reference.table, {})[f"fate_{i}"] = reference
 
-    rewritten, effects = {}, []
-    for name, links in by_table.items():
-        rows = tables[name]
+    def with_fates(rows: DataFrame, links: Mapping[str, Reference]) -> DataFrame:
         for fate, reference in links.items():
             columns = list(reference.columns)
             rows = rows.join(fates[reference.target].toDF(*columns, fate), columns, "left")
             if reference is itself:
                 rows = rows.withColumn(fate, F.when(F.expr(own.where), F.col(fate)))
-        changed = _without_deleted(rows, links) if deleting else _with_new_keys(rows, links)
-        rewritten[name] = changed.select(*tables[name].columns)
-        pointers = [f for f, r in links.items() if r is not itself and r not in OWNER_REFERENCES]
-        effects.append(_touches(rows, name, list(links), pointers))
-
+        return rows
+
+    def patch(name: str, links: Mapping[str, Reference]) -> Patch:
+        change = _without_deleted if deleting else _with_new_keys
+        altered = [r for r in links.values() if not (deleting and r.on_delete == CASCADE)]
+        return Patch(
+            lambda rows: with_fates(rows, links).where(checks.any_of(map(F.isnotnull, links))),
+            lambda rows: change(with_fates(rows, links), links).select(*rows.columns),
+            moves_keys=any(c in full_key(name) for reference in altered for c in reference.columns),
+        )
+
+    patches, effects = {name: patch(name, links) for name, links in by_table.items()}, []
+    for name, links in by_table.items():
+        pointers = [fate for fate, r in links.items() if r is not itself and not r.names_owner]
+        effects.append(_touches(patches[name].affected(tables[name]), name, list(links), pointers))
     counted = materialize(
         union_all(effects)
         .groupBy("cause", "table_name")
@@ -177,7 +186,8 @@ def _rewrite(
         .select("cause.*", "table_name", "rows", "references")
     )
     touched = [row.table_name for row in counted.select("table_name").distinct().collect()]
-    return Rewrite({name: rewritten[name] for name in touched}, counted)
+    retired = {retired_keys(e): keys.drop("fate") for e, keys in fates.items() if references_to(e)}
+    return Rewrite(Edits({name: patches[name] for name in touched}, retired), counted)
 
 
 def _without_deleted(rows: DataFrame, links: Mapping[str, Reference]) -> DataFrame:
@@ -200,9 +210,8 @@ def _with_new_keys(rows: DataFrame, links: Mapping[str, Reference]) -> DataFrame
     )
 
 
-def _touches(rows: DataFrame, name: str, fates: list[str], pointers: list[str]) -> DataFrame:
+def _touches(touched: DataFrame, name: str, fates: list[str], pointers: list[str]) -> DataFrame:
     """A row per touched row and cause, with the number of its `pointers` that the cause reached."""
-    touched = rows.where(" OR ".join(f"{fate} IS NOT NULL" for fate in fates))
     touched = touched.selectExpr(*key_of(name), *[f"{fate}.cause AS {fate}" for fate in fates])
     if has_copies(name):
         touched = touched.distinct()

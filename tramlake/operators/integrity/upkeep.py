@@ -1,6 +1,8 @@
 """Several deletes and key changes, of any entities, as one revision."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,17 +11,21 @@ from tramlake.functions.numbers import or_zero
 from tramlake.functions.statuses import ACCEPTED
 from tramlake.model.references import ENTITIES
 from tramlake.operators.integrity import maintenance
+from tramlake.plans.concurrent import run_all
 from tramlake.plans.joins import union_all
 from tramlake.plans.lineage import materialize
 from tramlake.sources.revision import Edits, Revision
+from tramlake.sources.tables import Tables
 
 LOG = "maintenance_log"
 
-# Per action: how its requests are judged, the outcome that passes, and how those are applied.
-ACTIONS = {
-    "delete": (maintenance.judge_deletes, maintenance.DELETED, maintenance.delete_rows),
-    "rekey": (maintenance.judge_new_keys, ACCEPTED, maintenance.change_keys),
-}
+
+class Step(NamedTuple):
+    """Stored requests to `delete` or `rekey` an entity, each with a `request` text as its name."""
+
+    action: str
+    entity: str
+    requests: DataFrame
 
 
 def maintain(
@@ -27,26 +33,54 @@ def maintain(
 ) -> DataFrame:
     """Apply the deletes, then the key changes, given by entity; publish all of them together.
 
-    Each step sees the tables as the one before left them. The returned `maintenance_log` gives, per
-    action, entity and key, the outcome and how many rows it changed in which table.
+    Each step sees the tables as the one before left them. A request is known by its values,
+    including any `request_id`, and one that is already in the log is not applied again.
     """
-    steps = [("delete", *step) for step in deletes.items()]
-    steps += [("rekey", *step) for step in new_keys.items()]
-    if not steps or not {*deletes, *new_keys} <= ENTITIES.keys():
+    given = [("delete", *step) for step in deletes.items()]
+    given += [("rekey", *step) for step in new_keys.items()]
+    if not given or not {*deletes, *new_keys} <= ENTITIES.keys():
         raise ValueError(f"give keys to delete or change for some of {', '.join(ENTITIES)}")
-    entries = [_step(revision, *step) for step in steps]
-    revision.publish(Edits(replaced={LOG: union_all(entries)}))
+
+    def step(action: str, entity: str, keys: DataFrame) -> Step:
+        name = F.concat_ws(" ", F.lit(action), F.lit(entity), F.to_json(F.struct("*")))
+        named = keys.distinct().withColumn("request", name)
+        return Step(action, entity, revision.unhandled(named, LOG, "request"))
+
+    return apply_in_waves(revision, [[step(*arguments)] for arguments in given])
+
+
+def apply_in_waves(
+    revision: Revision, waves: Sequence[Sequence[Step]], refused: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Apply wave after wave, and publish. A wave's steps must not depend on each other.
+
+    They are judged side by side, and rewrite each table once between them. The returned
+    `maintenance_log` gives every request's outcome and how many rows it changed in which table.
+    """
+    entries = []
+    for wave in filter(None, waves):
+        results = run_all(revision.spark, [partial(_take, step, revision.tables) for step in wave])
+        revision.write(reduce(Edits.beside, (edits for edits, _ in results)))
+        entries += [logged for _, logged in results]
+    revision.publish(Edits(appended={LOG: union_all([*entries, *refused])}))
     return revision.read(LOG)
 
 
-def _step(revision: Revision, action: str, entity: str, requests: DataFrame) -> DataFrame:
-    judge, passing, apply = ACTIONS[action]
-    key, passed = list(ENTITIES[entity].key), F.col("outcome") == passing
-    judged = materialize(judge(requests, entity, revision.tables))
-    rewrite = apply(judged.where(passed), entity, revision.tables)
-    revision.write(Edits(replaced=rewrite.tables))
-    entries = union_all([judged.where(passed).join(rewrite.effects, key), judged.where(~passed)])
-    return entries.select(
+def _take(step: Step, tables: Tables) -> tuple[Edits, DataFrame]:
+    action, entity, requests = step
+    key = list(ENTITIES[entity].key)
+    passed = F.col("outcome").isin(ACCEPTED, maintenance.DELETED)
+    if action == "delete":
+        verdicts = materialize(maintenance.judge_deletes(requests, entity, tables))
+        rewrite = maintenance.delete_rows(verdicts.where(passed), entity, tables)
+        judged = requests.join(verdicts, key, "left").fillna("UNKNOWN", ["outcome"])
+    else:
+        judged = materialize(maintenance.judge_new_keys(requests, entity, tables))
+        rewrite = maintenance.change_keys(judged.where(passed), entity, tables)
+    effects = rewrite.effects.withColumn("passed", F.lit(True))
+    entries = judged.withColumn("passed", passed).join(effects, [*key, "passed"], "left")
+    return rewrite.edits, entries.select(
+        "request",
         F.lit(action).alias("action"),
         F.lit(entity).alias("entity"),
         F.concat_ws("/", *key).alias("row_key"),

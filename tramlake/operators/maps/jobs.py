@@ -1,52 +1,86 @@
 """The map's layers, exported as JSON lines, and their parts as plain tables.
 
 Each export becomes a table of the store in `output_dir`, replaces the earlier one only when it is
-complete, and is returned as read back from its files.
+complete, and is returned as read back from its files. Given a `warehouse_dir`, a job takes demand
+and service figures from the snapshots stored there instead of working them out from the tables.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramlake.operators.maps import shapes, stops
-from tramlake.operators.olap.demand import stop_demand
+from tramlake.operators.maps import release, shapes, stops
 from tramlake.sources.snapshots import export_json
+from tramlake.sources.store import Store
 from tramlake.sources.tables import open_tables
 
 
+def publish_map_from_warehouse(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Publish the stop markers, stop charts and route lines as one release, and index them.
+
+    All come from one version of the warehouse. Without one, the two snapshots that the map needs
+    are first stored in the output folder's subfolder `warehouse`.
+    """
+    tables, store = open_tables(spark, input_dir), Store(spark, output_dir)
+    warehouse = Store(spark, warehouse_dir or f"{store.folder.path}/warehouse")
+    if not warehouse_dir:
+        release.store_snapshots(tables, warehouse)
+    release.publish_map(tables, warehouse, store)
+    return release.release_index(store)
+
+
 def export_stop_layer(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     page_rows: int = stops.PAGE_ROWS,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Export the stop markers with their demand status, one `page=N` folder per page."""
     tables = open_tables(spark, input_dir)
-    demand = stop_demand(tables, keep=("stop_id", "month", "hour_of_day", "day_type"))
+    demand = stops.demand_cells(tables, _warehouse(spark, warehouse_dir), stops.MARKER_CELLS)
     markers = stops.stop_layer(demand, tables, page_rows)
     return export_json("stop_layer", markers, output_dir, partition_by="page")
 
 
 def export_stop_demand_documents(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Export each stop's charts of how many cells of the demand cube it has, subtotals included."""
-    documents = stops.stop_charts(open_tables(spark, input_dir))
+    documents = _charts(spark, input_dir, warehouse_dir)
     return export_json("stop_demand_documents", documents.drop("status"), output_dir)
 
 
 def export_stop_boarding_profiles(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Export each stop's charts of real boardings by hour and month, with its usual status."""
-    documents = stops.stop_charts(open_tables(spark, input_dir), corrected=True)
+    documents = _charts(spark, input_dir, warehouse_dir, corrected=True)
     return export_json("stop_boarding_profiles", documents, output_dir)
 
 
 def export_route_layer(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Export every shape as a line with its route, crowding, delay and recommendation."""
-    return export_json("route_layer", shapes.route_layer(open_tables(spark, input_dir)), output_dir)
+    fact = Store(spark, warehouse_dir).read("fact_transport") if warehouse_dir else None
+    lines = shapes.route_layer(open_tables(spark, input_dir), fact)
+    return export_json("route_layer", lines, output_dir)
 
 
 def sample_map_shapes(
@@ -59,24 +93,27 @@ def sample_map_shapes(
     return shapes.sample_shapes(open_tables(spark, input_dir), size, seed)
 
 
-def stop_hourly_profile(spark: SparkSession, input_dir: str, corrected: bool = False) -> DataFrame:
+def stop_hourly_profile(
+    spark: SparkSession, input_dir: str, corrected: bool = False, warehouse_dir: str | None = None
+) -> DataFrame:
     """List each stop's 24 hours with their demand cells, or boardings if corrected, by day type."""
-    tables = open_tables(spark, input_dir)
-    charts = stops.stop_charts(tables, corrected, ["hour_of_day", "day_type"])
+    charts = _charts(spark, input_dir, warehouse_dir, corrected, ["hour_of_day", "day_type"])
     return charts.select("stop_id", F.inline("hourly"))
 
 
-def stop_monthly_profile(spark: SparkSession, input_dir: str, corrected: bool = False) -> DataFrame:
+def stop_monthly_profile(
+    spark: SparkSession, input_dir: str, corrected: bool = False, warehouse_dir: str | None = None
+) -> DataFrame:
     """List each stop's months of service with their demand cells, or boardings if corrected."""
-    charts = stops.stop_charts(open_tables(spark, input_dir), corrected, ["month"])
+    charts = _charts(spark, input_dir, warehouse_dir, corrected, ["month"])
     return charts.select("stop_id", F.inline("monthly"))
 
 
 def stop_status_breakdown(
-    spark: SparkSession, input_dir: str, corrected: bool = False
+    spark: SparkSession, input_dir: str, corrected: bool = False, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Count each stop's demand cells by their status."""
-    charts = stops.stop_charts(open_tables(spark, input_dir), corrected)
+    charts = _charts(spark, input_dir, warehouse_dir, corrected)
     return charts.select("stop_id", F.inline("status_breakdown"))
 
 
@@ -89,3 +126,18 @@ def shape_route_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the route and the number of trips that use each shape, to find the unused ones too."""
     tables = open_tables(spark, input_dir)
     return shapes.with_usage(shapes.shape_points(tables).select("shape_id").distinct(), tables)
+
+
+def _warehouse(spark: SparkSession, warehouse_dir: str | None) -> Store | None:
+    return Store(spark, warehouse_dir) if warehouse_dir else None
+
+
+def _charts(
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None,
+    corrected: bool = False,
+    axes: Sequence[str] = (),
+) -> DataFrame:
+    tables = open_tables(spark, input_dir)
+    return stops.stop_charts(tables, corrected, axes, _warehouse(spark, warehouse_dir))

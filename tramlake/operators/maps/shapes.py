@@ -63,15 +63,18 @@ def with_usage(shapes: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def route_layer(tables: Tables) -> DataFrame:
-    """Every shape as a polyline, with its route and its trips' mean occupancy, delay and advice."""
-    service = (
-        fact_transport(tables, corrected=True, also=("shape_id",))
-        .groupBy("shape_id")
-        .agg(
-            stable_mean(stable_sum("avg_occupancy_pct"), F.count("*")).alias("occupancy"),
-            stable_mean(stable_sum("avg_delay_min"), F.count("*")).alias("delay"),
-        )
+def route_layer(tables: Tables, fact: DataFrame | None = None) -> DataFrame:
+    """Every shape as a polyline, with its route and its trips' mean occupancy, delay and advice.
+
+    Given a stored trip `fact`, it reads no log.
+    """
+    if fact is None:
+        trips = fact_transport(tables, corrected=True, also=("shape_id",))
+    else:
+        trips = fact.join(tables.filled("trip", "shape_id"), "trip_id")
+    service = trips.groupBy("shape_id").agg(
+        stable_mean(stable_sum("avg_occupancy_pct"), F.count("*")).alias("occupancy"),
+        stable_mean(stable_sum("avg_delay_min"), F.count("*")).alias("delay"),
     )
     occupancy, delay = or_zero("occupancy"), or_zero("delay")
     return (

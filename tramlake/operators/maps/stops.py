@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tramlake.operators.olap.demand import DIMENSIONS, stop_demand
+from tramlake.operators.olap.demand import CUBE, DIMENSIONS, stop_demand
+from tramlake.operators.olap.warehouse import CORRECTED
 from tramlake.plans.ordering import number_rows
+from tramlake.sources.store import Store
 from tramlake.sources.tables import Tables
 
 PAGE_ROWS = 2000
+MARKER_CELLS = ("stop_id", "month", "hour_of_day", "day_type")
 
 
 def stop_layer(demand: DataFrame, tables: Tables, page_rows: int = PAGE_ROWS) -> DataFrame:
@@ -18,7 +21,7 @@ def stop_layer(demand: DataFrame, tables: Tables, page_rows: int = PAGE_ROWS) ->
     A stop without any demand gets one marker, OK.
     """
     statuses = (
-        demand.dropna(subset=["stop_id", "month", "hour_of_day", "day_type"])
+        demand.dropna(subset=MARKER_CELLS)
         .select("stop_id", "demand_status")
         .distinct()
     )
@@ -38,15 +41,30 @@ def stop_layer(demand: DataFrame, tables: Tables, page_rows: int = PAGE_ROWS) ->
     return numbered.withColumn("page", F.expr(f"cast(page div {page_rows} + 1 AS int)"))
 
 
-def stop_charts(tables: Tables, corrected: bool = False, axes: Sequence[str] = ()) -> DataFrame:
+def demand_cells(
+    tables: Tables, warehouse: Store | None, keep: Sequence[str], corrected: bool = False
+) -> DataFrame:
+    """The cells of the demand cube that `keep` some dimensions: a warehouse's, or computed now."""
+    if warehouse is None:
+        return stop_demand(tables, corrected, keep)
+    if warehouse.marks.get(CORRECTED, False) != corrected:
+        raise ValueError(f"{warehouse.folder.path} must be built with corrected={corrected}")
+    return warehouse.read("stop_demand").where(f"grouping_id & {CUBE.bits(*keep)} = 0")
+
+
+def stop_charts(
+    tables: Tables,
+    corrected: bool = False,
+    axes: Sequence[str] = (),
+    warehouse: Store | None = None,
+) -> DataFrame:
     """The `stop_profiles` that count all cells of the demand cube or, if `corrected`, boardings.
 
     A caller who needs one chart only names its `axes`, and spares the subtotals that omit them.
     """
-    if corrected:
-        cells = stop_demand(tables, corrected, keep=DIMENSIONS)
-        return stop_profiles(cells, tables, F.col("total_boardings"))
-    return stop_profiles(stop_demand(tables, keep=["stop_id", *axes]), tables, F.lit(1))
+    keep = DIMENSIONS if corrected else ["stop_id", *axes]
+    cells = demand_cells(tables, warehouse, keep, corrected)
+    return stop_profiles(cells, tables, F.col("total_boardings") if corrected else F.lit(1))
 
 
 def stop_profiles(demand: DataFrame, tables: Tables, measure: Column) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tramlake.functions.statuses import is_counted_ticket
 from tramlake.operators.network.components import at_known_stops, stop_ids
 from tramlake.plans.joins import lookup, union_all
-from tramlake.plans.lineage import materialize
+from tramlake.plans.lineage import advance, materialize
 from tramlake.sources.tables import Tables
 
 DAMPING = 0.85
@@ -64,8 +64,9 @@ def _solve(flows: DataFrame, visits: DataFrame, tolerance: float) -> tuple[DataF
     and 1 - low times their limit. A cycle goes on from whichever changes less, its last step or the
     blend of its steps, so it converges at least as surely as plain iteration does.
     """
+    steps = visits
     while True:
-        steps = materialize(_take_steps(flows, visits))
+        steps = advance(steps, _take_steps(flows, visits))
         candidates = [np.eye(STEPS_PER_CYCLE)[-1], _steadiest_blend(steps)]
         measured = steps.selectExpr(*map(_progress, candidates)).first()
         weights, progress = min(zip(candidates, measured), key=lambda pair: pair[1].change or 0)

@@ -15,7 +15,7 @@ from tramlake.functions.clock import SECONDS_PER_HOUR
 from tramlake.functions.statuses import is_operated_trip
 from tramlake.operators.network.components import at_known_stops, stop_ids
 from tramlake.plans.joins import union_all
-from tramlake.plans.lineage import materialize
+from tramlake.plans.lineage import advance, materialize
 from tramlake.plans.ordering import in_groups
 from tramlake.sources.tables import Tables
 
@@ -45,7 +45,7 @@ def earliest_arrival(
     )
     while improved := reached.where("improved").count():
         log.info("riding on from %d stops that were reached earlier than before", improved)
-        reached = materialize(_ride_on(reached, hops))
+        reached = advance(reached, _ride_on(reached, hops))
     return reached.select(
         "stop_id",
         F.lit(origin).cast("string").alias("origin_stop_id"),

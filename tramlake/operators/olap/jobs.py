@@ -1,11 +1,14 @@
 """The analytics layer over a folder of tables, piece by piece or stored as a whole."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tramlake.functions.clock import EXTRACT_TIME
 from tramlake.operators.olap import demand, fact, planning, ride_shift, rollups, warehouse
 from tramlake.sources.snapshots import control_totals
 from tramlake.sources.store import Store
-from tramlake.sources.tables import Tables, fingerprint, locate, open_tables
+from tramlake.sources.tables import open_tables
 
 
 def fact_transport(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -78,9 +81,11 @@ def frequency_plan(
     return planning.frequency_plan(open_tables(spark, input_dir), target_pct)
 
 
-def complaint_rates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare each route's complaints per 1000 riders on late, crowded and normal trips."""
-    return planning.complaint_rates(open_tables(spark, input_dir))
+def complaint_rates(
+    spark: SparkSession, input_dir: str, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Compare complaints per 1000 riders on a route's cancelled, late, crowded and normal trips."""
+    return planning.complaint_rates(open_tables(spark, input_dir), as_of)
 
 
 def build_analytics_warehouse(
@@ -91,8 +96,7 @@ def build_analytics_warehouse(
     Readers see the old set or the new one, never a mix. A run after a stop keeps the snapshots that
     were already finished, as long as the input files are unchanged.
     """
-    locations = locate(spark, input_dir)
-    inputs = fingerprint(spark, [locations[name] for name in warehouse.INPUTS])
     store = Store(spark, output_dir)
-    warehouse.build_warehouse(Tables(spark, locations), store, inputs, corrected)
+    draft = store.draft()
+    draft.publish(warehouse.write_snapshots(open_tables(spark, input_dir), draft, corrected))
     return control_totals(store, warehouse.CONTROL_COLUMNS)

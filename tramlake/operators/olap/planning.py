@@ -1,10 +1,12 @@
 """From findings to figures: the trips that crowded hours need, and what poor service costs."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions import labels
-from tramlake.functions.clock import day_type, hour_of_day
+from tramlake.functions.clock import day_type, hour_of_day, second_of_day, today
 from tramlake.functions.numbers import or_zero, ratio, stable_mean, stable_sum
 from tramlake.functions.statuses import is_operated_trip
 from tramlake.operators.olap.fact import fact_transport, loads_per_trip
@@ -52,17 +54,26 @@ def frequency_plan(tables: Tables, target_pct: float = TARGET_OCCUPANCY_PCT) ->
     )
 
 
-def complaint_rates(tables: Tables) -> DataFrame:
+def complaint_rates(tables: Tables, as_of: datetime) -> DataFrame:
     """Per route and quality of service: trips, riders, complaints and complaints per 1000 riders.
 
-    A trip's `service` is LATE, CROWDED, LATE_AND_CROWDED or NORMAL, by the cubes' thresholds.
+    A trip's `service` is CANCELLED, or else LATE, CROWDED, LATE_AND_CROWDED or NORMAL by the cubes'
+    thresholds. Trips that are due to start after `as_of` are left out.
     """
     late = F.col("avg_delay_min") > labels.DELAYED_MINUTES
     crowded = F.col("avg_occupancy_pct") > labels.OVERCROWDED_PCT
-    qualities = {"LATE_AND_CROWDED": late & crowded, "LATE": late, "CROWDED": crowded}
+    qualities = {
+        "CANCELLED": F.col("trip_status") == "CANCELLED",
+        "LATE_AND_CROWDED": late & crowded,
+        "LATE": late,
+        "CROWDED": crowded,
+    }
+    day, later = F.col("trip_date"), F.col("start_time") > second_of_day(as_of)
+    to_come = (day > today(as_of)) | ((day == today(as_of)) & later)
+    due = tables.replace(trip=tables["trip"].where(~to_come.eqNullSafe(True)))
     complaints = tables.filled("complaints", "trip_id").groupBy("trip_id").count()
     return (
-        fact_transport(tables, corrected=True)
+        fact_transport(due, corrected=True)
         .join(complaints, "trip_id", "left")
         .groupBy("route_id", "route_name", labels.first_match(qualities, "NORMAL").alias("service"))
         .agg(

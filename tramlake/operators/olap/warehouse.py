@@ -9,11 +9,14 @@ from tramlake.operators.olap.demand import stop_demand
 from tramlake.operators.olap.fact import dim_time, fact_transport
 from tramlake.operators.olap.ride_shift import ride_shift_detection
 from tramlake.plans.concurrent import run_all
-from tramlake.sources.store import Store
+from tramlake.sources.store import Draft
 from tramlake.sources.tables import Tables
 
 INPUTS = ("trip", "route", "vehicle", "ticket", "delay_log", "capacity_log", "stops", "stop_time")
 
+# The mark that says which way of counting a warehouse follows.
+CORRECTED = "corrected"
+
 # The column whose sum is reported for each snapshot, to compare one build with another.
 CONTROL_COLUMNS = {
     "dim_time": "hour_of_day",
@@ -27,13 +30,12 @@ CONTROL_COLUMNS = {
 }
 
 
-def build_warehouse(tables: Tables, store: Store, inputs: str, corrected: bool = False) -> None:
-    """Write the eight snapshots, each from the stored ones it rests on, and publish them together.
+def write_snapshots(tables: Tables, draft: Draft, corrected: bool = False) -> dict[str, bool]:
+    """Write the eight snapshots, each from the stored ones it rests on; return marks to publish.
 
-    `inputs` identifies the state of the tables. A run that follows a stopped one with the same
-    value keeps the snapshots which that one finished.
+    A run that follows a stopped one on the same files keeps the snapshots which that one finished.
     """
-    spark, draft = store.spark, store.draft()
+    spark, inputs = tables.spark, tables.fingerprint(*INPUTS)
     build_id = f"{inputs}-corrected" if corrected else inputs
 
     def snapshot(operator: Callable[..., DataFrame], *arguments) -> Callable[[], DataFrame]:
@@ -62,4 +64,4 @@ def build_warehouse(tables: Tables, store: Store, inputs: str, corrected: bool =
             snapshot(ride_shift_detection, tables, corrected),
         ],
     )
-    draft.publish()
+    return {CORRECTED: corrected}

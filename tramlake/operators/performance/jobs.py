@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tramlake.operators.performance import detours, fuel, punctuality
+from tramlake.operators.performance import detours, fuel, punctuality, running_times
 from tramlake.sources.tables import open_tables
 
 
@@ -16,6 +16,11 @@ def gps_schedule_adherence(spark: SparkSession, input_dir: str) -> DataFrame:
     return punctuality.gps_schedule_adherence(open_tables(spark, input_dir))
 
 
+def segment_running_times(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Compare planned and observed times between successive stops, per route and time of day."""
+    return running_times.segment_running_times(open_tables(spark, input_dir))
+
+
 def approx_delay_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the median and the tail of the delays on each route."""
     return punctuality.approx_delay_percentiles(open_tables(spark, input_dir))

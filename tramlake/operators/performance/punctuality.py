@@ -9,6 +9,7 @@ from tramlake.plans.joins import union_all
 from tramlake.plans.ordering import in_groups
 from tramlake.sources.tables import Tables
 
+VISIT = ["trip_id", "stop_id"]
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # An estimated quantile is off by no more than one rank in this many.
@@ -40,20 +41,15 @@ def stop_headways(tables: Tables) -> DataFrame:
     )
 
 
-def gps_schedule_adherence(tables: Tables) -> DataFrame:
-    """Per dated trip and stop: when it was due, when GPS first saw it, and the delay known then.
-
-    The delay is the trip's latest report up to that moment. Reports and sightings are sorted onto
-    one timeline per trip instead of being paired.
-    """
-    visit = ["trip_id", "stop_id"]
+def sightings(tables: Tables) -> DataFrame:
+    """Per dated trip and stop: when it was `scheduled_at`, and `at` what time GPS first saw it."""
     due_at = F.col("trip_date").cast("timestamp_ntz") + F.make_dt_interval(
         secs=service_second("arrival_time", "start_time")
     )
     due = (
-        tables.filled("stop_time", *visit, "arrival_time")
+        tables.filled("stop_time", *VISIT, "arrival_time")
         .join(tables["trip"].where("trip_date IS NOT NULL"), "trip_id")
-        .groupBy(*visit)
+        .groupBy(*VISIT)
         .agg(F.min(due_at).alias("scheduled_at"))
     )
     seen = (
@@ -61,20 +57,29 @@ def gps_schedule_adherence(tables: Tables) -> DataFrame:
         .groupBy("trip_id", F.col("current_stop_id").alias("stop_id"))
         .agg(F.min("recorded_at").alias("at"))
     )
+    return due.join(seen, VISIT, "left")
+
+
+def gps_schedule_adherence(tables: Tables) -> DataFrame:
+    """Per dated trip and stop: when it was due, when GPS first saw it, and the delay known then.
+
+    The delay is the trip's latest report up to that moment. Reports and sightings are sorted onto
+    one timeline per trip instead of being paired.
+    """
     reports = (
         tables["delay_log"]
         .where("reported_time IS NOT NULL")
         .selectExpr("trip_id", "reported_time AS at", "delay_id", "struct(delay_minutes) AS report")
     )
     trip_ids = tables["stop_time"].select("trip_id").union(reports.select("trip_id"))
-    timelines = union_all([due.join(seen, visit, "left"), reports])
+    timelines = union_all([sightings(tables), reports])
     return (
         in_groups(timelines, ["trip_id"], sized_as=trip_ids)
         .order_by(F.asc_nulls_first("at"), F.asc_nulls_last("delay_id"), "stop_id")
         .look_back(lasts={"latest": F.col("report")})
         .rows.where("delay_id IS NULL")
         .select(
-            *visit,
+            *VISIT,
             "scheduled_at",
             F.col("at").alias("observed_at"),
             seconds_between("scheduled_at", "at").alias("deviation_s"),

@@ -4,13 +4,14 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tramlake.model.schema import LISTS, TABLES
+from tramlake.model.schema import FEEDS, LISTS, TABLES
 from tramlake.operators.reports import management
 from tramlake.operators.views import passengers, service
-from tramlake.sources.store import Store
-from tramlake.sources.tables import Tables
+from tramlake.sources.folders import Folder
+from tramlake.sources.store import Store, followers
+from tramlake.sources.tables import Tables, open_tables
 
 VIEW_PREFIX = "vw_"
 SNAPSHOT_PREFIX = "mv_"
@@ -51,12 +52,27 @@ def operational_views(as_of: datetime) -> dict[str, Callable[[Tables], DataFrame
     }
 
 
+def follow_folder(spark: SparkSession, input_dir: str, as_of: datetime) -> list[str]:
+    """Like `register_views`, and do so anew whenever this application publishes to the folder."""
+    names = register_views(open_tables(spark, input_dir), as_of)
+    path = Folder(spark, input_dir).path
+    followers[spark] = path, partial(follow_folder, spark, path, as_of)
+    return names
+
+
+def refresh_views(spark: SparkSession) -> None:
+    """Show what other applications have published to the folder that the session's views follow."""
+    _, refresh = followers[spark]
+    refresh()
+
+
 def register_views(tables: Tables, as_of: datetime) -> list[str]:
     """Give SQL the tables, their lists and every view as `vw_<name>`; return the views' names.
 
     A view stores no rows and reads the very relations that are registered as the tables. Rows added
     with INSERT INTO show at once, and files added from outside after REFRESH TABLE.
     """
+    followers.pop(tables.spark, None)
     frames = {name: tables[name] for name in (*TABLES, *LISTS)}
     for name, rows in frames.items():
         rows.createOrReplaceTempView(name)
@@ -69,5 +85,5 @@ def register_views(tables: Tables, as_of: datetime) -> list[str]:
 
 def register_snapshots(store: Store) -> None:
     """Give SQL the current version of a store's reports or cubes, each as `mv_<name>`."""
-    for name in store.locations:
+    for name in store.locations.keys() - {*TABLES, *LISTS, *FEEDS}:
         store.read(name).createOrReplaceTempView(SNAPSHOT_PREFIX + name)

@@ -67,7 +67,10 @@ def refresh_report_snapshots(
 def publish_sql_views(
     spark: SparkSession, input_dir: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """Offer the tables and the fourteen `vw_*` views to `spark.sql`, and count each view's rows."""
-    names = catalog.register_views(open_tables(spark, input_dir), as_of)
+    """Offer the tables and the fourteen `vw_*` views to `spark.sql`, and count each view's rows.
+
+    The views show each version that this application then publishes to the folder.
+    """
+    names = catalog.follow_folder(spark, input_dir, as_of)
     counts = [f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}" for name in names]
     return spark.sql(" UNION ALL ".join(counts))

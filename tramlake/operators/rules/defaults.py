@@ -40,6 +40,10 @@ def next_id(tables: Tables, name: str, column: str) -> int:
 
 def assign_surrogate_keys(judged: DataFrame, tables: Tables, name: str, column: str) -> DataFrame:
     """Give accepted requests the next ids of a table or list, in request order and without gaps."""
-    order = [is_accepted().desc(), F.col("request_id")]
-    numbered = number_rows(judged, order, column, start=next_id(tables, name, column))
+    return number_accepted(judged, "request_id", column, next_id(tables, name, column))
+
+
+def number_accepted(judged: DataFrame, order: str, column: str, start: int) -> DataFrame:
+    """Number the accepted rows from `start`, and leave the column null in the others."""
+    numbered = number_rows(judged, [is_accepted().desc(), F.col(order)], column, start)
     return numbered.withColumn(column, F.when(is_accepted(), F.col(column)))

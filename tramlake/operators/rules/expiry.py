@@ -1,24 +1,34 @@
 """When tickets and passes run out. Reading never expires anything; a sweep or an import does."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.clock import today
 from tramlake.functions.statuses import is_valid_ticket
+from tramlake.sources.revision import Patch
+
+
+def is_outdated_ticket(as_of: datetime) -> Column:
+    """A VALID ticket that was bought before yesterday."""
+    return is_valid_ticket() & (F.col("purchase_date") < F.date_sub(today(as_of), 1))
+
+
+def is_outdated_pass(as_of: datetime) -> Column:
+    """An ACTIVE pass that ended before today."""
+    return (F.col("status") == "ACTIVE") & (F.col("end_date") < today(as_of))
 
 
 def ticket_status(as_of: datetime) -> Column:
-    """A ticket's status, which is EXPIRED if it is VALID and was bought before yesterday."""
-    outdated = is_valid_ticket() & (F.col("purchase_date") < F.date_sub(today(as_of), 1))
-    return F.when(outdated, "EXPIRED").otherwise(F.col("status"))
+    """A ticket's status, which is EXPIRED if it is outdated."""
+    return F.when(is_outdated_ticket(as_of), "EXPIRED").otherwise(F.col("status"))
 
 
 def pass_status(as_of: datetime) -> Column:
-    """A pass's status, which is EXPIRED if it is ACTIVE and ended before today."""
-    outdated = (F.col("status") == "ACTIVE") & (F.col("end_date") < today(as_of))
-    return F.when(outdated, "EXPIRED").otherwise(F.col("status"))
+    """A pass's status, which is EXPIRED if it is outdated."""
+    return F.when(is_outdated_pass(as_of), "EXPIRED").otherwise(F.col("status"))
 
 
 def expire_tickets(tickets: DataFrame, as_of: datetime) -> DataFrame:
@@ -29,3 +39,15 @@ def expire_tickets(tickets: DataFrame, as_of: datetime) -> DataFrame:
 def expire_passes(passes: DataFrame, as_of: datetime) -> DataFrame:
     """The passes with the outdated ones expired."""
     return passes.withColumn("status", pass_status(as_of))
+
+
+def expiry_patches(as_of: datetime) -> dict[str, Patch]:
+    """Both sweeps as changes to their stored tables."""
+    return {
+        "ticket": Patch(
+            lambda rows: rows.where(is_outdated_ticket(as_of)), partial(expire_tickets, as_of=as_of)
+        ),
+        "passes": Patch(
+            lambda rows: rows.where(is_outdated_pass(as_of)), partial(expire_passes, as_of=as_of)
+        ),
+    }

@@ -23,7 +23,7 @@ def expire_tickets(
     revision = Revision(spark, input_dir, output_dir)
     tickets = revision.tables["ticket"].withColumn("old_status", F.col("status"))
     swept = expiry.expire_tickets(tickets, as_of)
-    revision.publish(Edits(replaced={"ticket": swept.drop("old_status")}))
+    revision.publish(Edits({"ticket": expiry.expiry_patches(as_of)["ticket"]}))
     return swept.select("ticket_id", "purchase_date", "old_status", "status")
 
 
@@ -37,7 +37,7 @@ def expire_passes(
     revision = Revision(spark, input_dir, output_dir)
     passes = revision.tables["passes"].withColumn("old_status", F.col("status"))
     swept = expiry.expire_passes(passes, as_of)
-    revision.publish(Edits(replaced={"passes": swept.drop("old_status")}))
+    revision.publish(Edits({"passes": expiry.expiry_patches(as_of)["passes"]}))
     return swept.selectExpr(
         "person_id AS passenger_id", "pass_id", "end_date", "old_status", "status"
     )

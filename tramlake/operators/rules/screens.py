@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tramlake.functions.labels import first_match
 from tramlake.functions.numbers import or_zero
 from tramlake.functions.statuses import ACCEPTED, is_active_trip
-from tramlake.plans.joins import first_per_group
+from tramlake.plans.joins import among, first_per_group
 from tramlake.sources.tables import Tables
 
 
@@ -47,7 +47,8 @@ def screen_double_bookings(roster: DataFrame) -> DataFrame:
 
 def screen_vehicle_deletes(verdicts: DataFrame, tables: Tables) -> DataFrame:
     """Say why BLOCKED vehicles cannot be deleted: ACTIVE_TRIPS, with their number, or IN_USE."""
-    running = tables["trip"].where(is_active_trip()).groupBy("vehicle_id").count()
+    active = among(tables["trip"].where(is_active_trip()), verdicts, "vehicle_id")
+    running = active.groupBy("vehicle_id").count()
     blocked = F.col("outcome") == "BLOCKED"
     reason = first_match({"ACTIVE_TRIPS": F.isnotnull("count")}, "IN_USE")
     return verdicts.join(running, "vehicle_id", "left").select(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.plans.joins import lookup
-from tramlake.plans.lineage import materialize
+from tramlake.plans.lineage import advance, materialize
 
 HOPS_PER_STEP = 5
 
@@ -27,12 +27,12 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     `nodes` has one column, and `links` two, whose order does not matter.
     """
     merges = []
-    links = _distinct_links(links)
+    links = materialize(_distinct_links(links))
     while remaining := links.count():
         log.info("contracting %d links, step %d", remaining, len(merges) + 1)
         merge = _merge_step(links, seed=len(merges))
         merged = links.join(merge, "node").join(merge.toDF("other", "other_label"), "other")
-        links = _distinct_links(merged.select("label", "other_label"))
+        links = advance(links, _distinct_links(merged.select("label", "other_label")))
         merges.append(merge)
 
     # The merges shrink from step to step, so following them from the last one back is cheapest.
@@ -44,8 +44,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     proper = links.toDF("a", "b").where("a != b")
-    ordered = proper.selectExpr("least(a, b) AS node", "greatest(a, b) AS other")
-    return materialize(ordered.distinct())
+    return proper.selectExpr("least(a, b) AS node", "greatest(a, b) AS other").distinct()
 
 
 def _merge_step(links: DataFrame, seed: int) -> DataFrame:
@@ -62,7 +61,7 @@ def _merge_step(links: DataFrame, seed: int) -> DataFrame:
             .join(pointers.toDF("via", "reached"), "via", "left")
             .selectExpr("node", "reached", "least(lowest, reached) AS lowest")
         )
-    return materialize(walks.selectExpr("node", "lowest.id AS label"))
+    return advance(pointers, walks.selectExpr("node", "lowest.id AS label"))
 
 
 def _follow(later: DataFrame, labels: DataFrame) -> DataFrame:

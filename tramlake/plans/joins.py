@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tramlake.plans.lineage import materialize
+
 # In `fan_out`, about this many partners at most meet a row in one task.
 PARTNERS_PER_LANE = 64
 
@@ -31,17 +33,33 @@ def mark_found(rows: DataFrame, **keys: DataFrame) -> DataFrame:
     return rows.withColumns({flag: F.isnotnull(flag) for flag in keys})
 
 
+def among(rows: DataFrame, requests: DataFrame, *key: str) -> DataFrame:
+    """The rows whose key, by default all their columns, some request names.
+
+    If the requests are stored and small, Spark sends them to the rows, and shuffles no others.
+    """
+    key = key or rows.columns
+    return lookup(rows, requests.select(*key).distinct(), key, "left_semi")
+
+
+def look_up(requests: DataFrame, **keys: DataFrame) -> DataFrame:
+    """Like `mark_found`, for few requests and many keys, which first shrink to those requested."""
+    return mark_found(requests, **{flag: among(known, requests) for flag, known in keys.items()})
+
+
 def fan_out(events: DataFrame, audience: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which one key may have many rows on both sides.
 
-    Spark divides a join by the bytes that go in, and cannot see that far more will come out. A busy
-    key's events are therefore dealt into lanes, and its audience is repeated in each. Every pair
-    still meets exactly once, and what a task writes stays in proportion to what it reads.
+    Spark divides a join by the bytes that go in, and cannot see that far more will come out. A
+    key's events are therefore dealt into lanes, and its audience is repeated in each. An ordinary
+    key has one lane. Every pair meets exactly once, and what a task writes stays in proportion to
+    what it reads.
     """
-    if largest_group(events, *on) <= PARTNERS_PER_LANE:
-        return lookup(events, audience, on, "inner")
     lanes = events.groupBy(*on).agg(F.ceil(F.count("*") / PARTNERS_PER_LANE).alias("_lanes"))
-    dealt, repeated = (spread(lookup(side, lanes, on, "inner")) for side in (events, audience))
+    busy = materialize(lanes.where("_lanes > 1"))
+    dealt, repeated = (
+        side.join(busy, list(on), "left").fillna(1, ["_lanes"]) for side in (events, audience)
+    )
     dealt = dealt.withColumn("_lane", F.pmod(F.xxhash64(*events.columns), "_lanes"))
     repeated = repeated.withColumn("_lane", F.expr("explode(sequence(0, _lanes - 1))"))
     return dealt.join(repeated, [*on, "_lanes", "_lane"]).drop("_lanes", "_lane")

@@ -2,24 +2,53 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
 from tramlake.session import fresh_folder
 from tramlake.sources.folders import Folder
 
+_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_made_in_block: ContextVar[list[Folder]] = ContextVar("working tables")
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a working table in the shared folder, and read them from there.
 
     Later steps get column pruning and the table's true size, from which Spark decides whether it
-    may be broadcast. The new folder is removed when the application ends.
+    may be broadcast. The new folder is removed when the application ends, if not before.
     """
     spark = rows.sparkSession
-    path = fresh_folder(spark, "work")
-    rows.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Folder(spark, fresh_folder(spark, "work"))
+    rows.write.parquet(folder.path)
+    folder.remove_at_exit()
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders[stored] = folder
+    _made_in_block.get([]).append(folder)
+    return stored
+
+
+def advance(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store a loop's next state. The previous one is removed, if it is a working table."""
+    stored = materialize(rows)
+    if folder := _folders.pop(previous, None):
+        folder.remove()
+    return stored
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove all the working tables that a block makes when it ends."""
+    made: list[Folder] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 @contextmanager

@@ -11,6 +11,7 @@ class Folder:
     """A folder reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self._jvm = spark._jvm
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._new_path(str(path))
@@ -24,10 +25,6 @@ class Folder:
         """Whether the folder exists, and holds a file or folder at any relative path given."""
         return self._files.exists(self._at(name))
 
-    def is_file(self) -> bool:
-        """Whether the path in fact names a single file."""
-        return self._files.getFileStatus(self._at("")).isFile()
-
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in the folder or a subfolder; none if it does not exist."""
         if not self.exists(subfolder):
@@ -67,6 +64,8 @@ class Folder:
 
     def stamp(self) -> str:
         """Text that changes when the file, or the set of files in the folder, is rewritten."""
+        if not self.exists():
+            return self.path
         root = self._at("")
         size = self._files.getContentSummary(root).getLength()
         return f"{self.path} {size} {self._files.getFileStatus(root).getModificationTime()}"
@@ -74,3 +73,8 @@ class Folder:
     def remove_at_exit(self) -> None:
         """Have a working folder that this application made removed when the application ends."""
         self._files.deleteOnExit(self._at(""))
+
+    def remove(self) -> None:
+        """Remove a working folder that this application made."""
+        self._files.delete(self._at(""), True)
+        self._files.cancelDeleteOnExit(self._at(""))

@@ -12,7 +12,6 @@ CSV = {
     **TIMESTAMPS,
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -21,11 +20,12 @@ WRITE_OPTIONS = {
     "parquet": {},
     "orc": {},
     "json": {**TIMESTAMPS, "ignoreNullFields": "false"},
-    "csv": CSV,
+    "csv": {**CSV, "lineSep": "\n"},
 }
 
 # In CSV, null is an empty field and empty text is "". Spark's reader tells them apart only if its
 # `nullValue` is a text that the data does not hold. That text never appears in a file.
+# Records end as the header does, with LF or CRLF. In a CRLF file, one inside a value reads as LF.
 READ_OPTIONS = {
     "parquet": {},
     "orc": {},

@@ -1,5 +1,6 @@
 """Loading, exchanging and laying out the tables of a folder."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,14 @@ from tramlake.model.schema import LISTS, TABLES
 from tramlake.plans.concurrent import run_all
 from tramlake.plans.joins import largest_group, union_all
 from tramlake.sources import database, loading
+from tramlake.sources.carry_over import ORIGINS, origins
 from tramlake.sources.formats import FILE_FORMATS, TEXT_FORMATS
-from tramlake.sources.layout import LAYOUTS, clustered
+from tramlake.sources.layout import LAYOUTS
 from tramlake.sources.loading import LOADED
-from tramlake.sources.store import Store
-from tramlake.sources.tables import Tables, check_schema, locate, open_tables
+from tramlake.sources.revision import Revision
+from tramlake.sources.schema_check import check_schema
+from tramlake.sources.store import Location, Store
+from tramlake.sources.tables import Tables, locate, open_tables
 from tramlake.sources.text_files import RAW_RECORD, read_text
 
 
@@ -29,13 +33,14 @@ def load_tables(
     The input may be Parquet, ORC, CSV or JSON lines, and so may `file_format`. The job therefore
     both turns text exports into Parquet and hands the data to systems that cannot read lists. With
     `normalised`, the input is not an extract but an export of the operational database's tables.
+    Nothing is published if a file departs from its declared schema.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"file_format must be one of {', '.join(FILE_FORMATS)}")
     if normalised:
         tables = database.from_database(database.exported_files(spark, input_dir))
     else:
-        tables = open_tables(spark, input_dir)
+        tables = Tables(spark, _checked(spark, input_dir, (*TABLES, *LISTS)))
     draft = Store(spark, output_dir).draft()
 
     def load(name: str) -> DataFrame:
@@ -58,10 +63,8 @@ def load_service_extract(
     Sound rows are published unchanged under their table's name, and all others with their outcome
     in `<table>_quarantine`. Nothing is published if a file departs from its declared schema.
     """
-    locations = locate(spark, input_dir)
-    inputs = ("trip", *loading.CHILD_TABLES, *loading.PARENT_TABLES)
-    run_all(spark, [partial(check_schema, spark, name, locations[name]) for name in inputs])
-    tables = Tables(spark, locations)
+    locations = _checked(spark, input_dir, ("trip", *loading.CHILD_TABLES, *loading.PARENT_TABLES))
+    tables, marks = Tables(spark, locations), {ORIGINS: origins(spark, locations)}
     draft = Store(spark, output_dir).draft(base=locations)
 
     def admit(name: str, judged: DataFrame) -> DataFrame:
@@ -73,7 +76,7 @@ def load_service_extract(
         spark,
         [partial(admit, n, loading.judge_children(tables, n, trips)) for n in loading.CHILD_TABLES],
     )
-    draft.publish()
+    draft.publish(marks)
     stored = union_all([trips, *children])
     return stored.groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
 
@@ -105,15 +108,15 @@ def load_text_extracts(
 def write_clustered_tables(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the large tables sorted for their usual lookups, and describe their lookup keys."""
-    locations = locate(spark, input_dir)
-    tables = Tables(spark, locations)
-    draft = Store(spark, output_dir).draft(base=locations)
+    """Store the large tables sorted for their usual lookups, and describe their lookup keys.
+
+    Later changes to the output folder keep that order.
+    """
+    revision = Revision(spark, input_dir, output_dir)
 
     def write(name: str) -> DataFrame:
-        layout = LAYOUTS[name]
-        stored = draft.replace(name, clustered(tables[name], layout), layout.partition_column)
-        per_key = stored.groupBy(F.col(layout.order[0]).alias("key")).count()
+        stored = revision.draft.cluster(name, revision.tables[name])
+        per_key = stored.groupBy(F.col(LAYOUTS[name].order[0]).alias("key")).count()
         return per_key.selectExpr(
             f"'{name}' AS table_name",
             "coalesce(sum(count), 0) AS row_count",
@@ -123,5 +126,13 @@ def write_clustered_tables(
         )
 
     summaries = run_all(spark, [partial(write, name) for name in LAYOUTS])
-    draft.publish()
+    revision.publish()
     return union_all(summaries)
+
+
+def _checked(spark: SparkSession, input_dir: str, names: Iterable[str]) -> dict[str, Location]:
+    """Where a folder's tables lie, once the files of the named ones have passed their check."""
+    locations = locate(spark, input_dir)
+    stored = [name for name in names if name in locations]
+    run_all(spark, [partial(check_schema, spark, name, locations[name]) for name in stored])
+    return locations

@@ -1,27 +1,75 @@
 """One job's changes to the operator's tables, published as a whole."""
 
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tramlake.functions.statuses import is_accepted
-from tramlake.model.schema import REQUEST_ARGUMENTS
+from tramlake.model import schema
+from tramlake.model.schema import LISTS, REQUEST_ARGUMENTS, TABLES, full_key, own_key
 from tramlake.plans.concurrent import run_all
 from tramlake.plans.joins import union_all
-from tramlake.sources.store import Store
+from tramlake.plans.lineage import materialize
+from tramlake.sources.carry_over import INDEPENDENT, ORIGINS, carry_over, journal
+from tramlake.sources.folders import Folder
+from tramlake.sources.store import FILE, Location, Store
 from tramlake.sources.tables import Tables, locate
 
 REJECTED_REQUESTS = "rejected_requests"
 
+# Ways of handling requests that have a ledger of their own, and the logged type that each reads.
+READS = {"update_duty": "schedule_driver"}
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Patch:
+    """A change to some rows of a table, as two steps that work on any part of it.
+
+    `affected` picks the rows that change, and `apply` gives all rows as they are afterwards. It
+    `moves_keys` if a row can come out under another key.
+    """
+
+    affected: Step
+    apply: Step
+    moves_keys: bool = False
+
+    def beside(self, other: Patch) -> Patch:
+        """This patch and one that does not depend on it, as one."""
+        return Patch(
+            lambda rows: union_all(p.affected(rows).select(*rows.columns) for p in (self, other)),
+            lambda rows: other.apply(self.apply(rows)),
+            self.moves_keys or other.moves_keys,
+        )
+
 
 @dataclass
 class Edits:
-    """Tables with their whole new content, and tables with only the rows to add to them."""
+    """By table: changes to its rows, rows to add, and the whole new content of a job's report."""
 
-    replaced: dict[str, DataFrame] = field(default_factory=dict)
+    patched: dict[str, Patch] = field(default_factory=dict)
     appended: dict[str, DataFrame] = field(default_factory=dict)
+    reports: dict[str, DataFrame] = field(default_factory=dict)
+
+    def beside(self, other: Edits) -> Edits:
+        """These edits and others that do not depend on them, as one."""
+
+        def merged(mine: dict, theirs: dict, combine: Callable) -> dict:
+            return mine | theirs | {n: combine(mine[n], theirs[n]) for n in mine.keys() & theirs}
+
+        return Edits(
+            merged(self.patched, other.patched, Patch.beside),
+            merged(self.appended, other.appended, lambda *rows: union_all(rows)),
+            self.reports | other.reports,
+        )
 
 
 def ledger(request_type: str) -> str:
@@ -30,61 +78,126 @@ def ledger(request_type: str) -> str:
 
 
 class Revision:
-    """The tables of `input_dir`, as changed by all earlier jobs that published to `output_dir`.
+    """The tables of `input_dir`, as changed by all earlier jobs that published to `output`.
 
-    The output folder lists every table, changed or not, so it is an input folder in turn. Outcomes
-    are published in the same version as their effects. A request is therefore either in the ledger
-    and applied, or neither, whenever a run stops.
+    The output folder lists every table, changed or not, so it is an input folder in turn. A newer
+    input is taken in as `carry_over` describes, but `independent` tables start empty and never
+    follow the input. Outcomes are published in the same version as their effects. A request is
+    therefore either in the ledger and applied, or neither, whenever a run stops.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        output: str | Store | None,
+        independent: Collection[str] = (),
+    ):
         self.spark = spark
-        self._draft = Store(spark, output_dir).draft(base=locate(spark, input_dir))
-        self.tables = Tables(spark, self._draft.locations)
+        self.store = output if isinstance(output, Store) else Store(spark, output)
+        empty = {name: Location(schema.ddl(schema.column_types(name)), {}) for name in independent}
+        base = locate(spark, input_dir)
+        self.draft = self.store.draft(base | empty)
+        self.marks: dict[str, Any] = {}
+        if independent:
+            self.marks[INDEPENDENT] = sorted({*independent, *self.store.marks.get(INDEPENDENT, ())})
+        if Folder(spark, input_dir).path != self.store.folder.path:
+            self.marks[ORIGINS] = carry_over(self.store, self.draft, base)
+        self.tables = Tables(spark, self.draft.locations)
+        self._pending: dict[str, DataFrame] = {}
+        self._next_ids: dict[str, int] = {}
 
     def read(self, name: str) -> DataFrame:
         """A table as it stands after everything that this revision has written."""
-        return self._draft.read(name)
+        return self.draft.read(name)
+
+    def unhandled(self, requests: DataFrame, record: str, *key: str) -> DataFrame:
+        """The requests whose key is not yet in a table of records, as a working table."""
+        if record in self.store:
+            requests = requests.join(self.store.read(record), list(key), "left_anti")
+        return materialize(requests)
 
     def pending(self, request_type: str) -> DataFrame:
         """The logged requests of a type that no earlier run has handled."""
-        requests = self.tables.requests(request_type)
-        if ledger(request_type) not in self._draft.locations:
-            return requests
-        return requests.join(self.tables[ledger(request_type)], "request_id", "left_anti")
+        if request_type not in self._pending:
+            logged = self.tables.requests(READS.get(request_type, request_type))
+            self._pending[request_type] = self.unhandled(logged, ledger(request_type), "request_id")
+        return self._pending[request_type]
 
     def has_handled(self, request_types: Iterable[str]) -> bool:
         """Whether earlier runs have left nothing of these types to do."""
-        return all(
-            ledger(request_type) in self._draft.locations and self.pending(request_type).isEmpty()
-            for request_type in request_types
-        )
+        return all(ledger(t) in self.store and self.pending(t).isEmpty() for t in request_types)
 
-    def write(self, edits: Edits) -> None:
-        """Write the edited tables side by side. They show in `tables`, but not yet to readers."""
-        run_all(self.spark, self._writes(edits))
-        self.tables = Tables(self.spark, self._draft.locations)
+    def next_id(self, name: str) -> int:
+        """A positive id above all of a table's. It is remembered while only appends follow."""
+        state, number = self.store.marks.get(f"{name}_next_id", (None, None))
+        if state != self._state(name):
+            number = _after_highest(self.tables.fields(name, *own_key(name)), name)
+        self._next_ids[name] = number
+        return number
 
-    def publish(self, edits: Edits) -> None:
-        """Write the last edits, then show everything written to readers all at once."""
-        self.write(edits)
-        self._draft.publish()
+    def write(self, edits: Edits, outcomes: Mapping[str, DataFrame] | None = None) -> None:
+        """Write edits, and the outcomes by type of the requests that caused them, side by side.
 
-    def settle(self, outcomes: Mapping[str, DataFrame], edits: Edits) -> None:
-        """Publish edits together with the outcomes, by type, of the requests that caused them.
-
-        Refused requests also go to `rejected_requests`, in the layout of the request log, so that
-        they can be corrected and sent again.
+        They show in `tables`, but not yet to readers. Refused requests also go to
+        `rejected_requests`, in the layout of the request log, to be corrected and sent again.
         """
-        run_all(self.spark, [partial(self._record, outcomes), *self._writes(edits)])
-        self.publish(Edits())
+        edits = replace(edits, appended=edits.appended | self._entries_to_flatten(edits.appended))
+        writes = [partial(self._edit, name, edits) for name in {*edits.patched, *edits.appended}]
+        writes += [partial(self.draft.replace, *report) for report in edits.reports.items()]
+        run_all(self.spark, writes + [partial(self._record, outcomes)] * bool(outcomes))
+        self.tables = Tables(self.spark, self.draft.locations)
+
+    def publish(
+        self, edits: Edits | None = None, outcomes: Mapping[str, DataFrame] | None = None
+    ) -> None:
+        """Write any last edits, then show everything written to readers all at once."""
+        self.write(edits or Edits(), outcomes)
+        self.draft.publish(self.marks)
+
+    def _edit(self, name: str, edits: Edits) -> None:
+        if name in edits.patched:
+            self._patch(name, edits.patched[name])
+        if name not in edits.appended:
+            return
+        rows = edits.appended[name]
+        if name not in (*TABLES, *LISTS):
+            self.draft.append(name, rows)
+        elif not rows.isEmpty():
+            self._insert(name, rows)
+
+    def _patch(self, name: str, patch: Patch) -> None:
+        """Find the files that hold an affected row, from a few columns, and rewrite those."""
+        key, rows = full_key(name), self.tables.with_files(name)
+        hit = patch.affected(rows).select(*rows.columns)
+        sides = [hit, patch.apply(hit)] if patch.moves_keys else [hit]
+        noted = self._note(name, union_all(side.select(*key, FILE) for side in sides), added=False)
+        files = [file for (file,) in noted.select(FILE).distinct().collect()]
+        if files and self._is_parquet(name):
+            self.draft.rewrite(name, files, patch.apply)
+        elif files:
+            self.draft.replace(name, patch.apply(self.tables[name]))
+
+    def _insert(self, name: str, rows: DataFrame) -> None:
+        """A nested list, or a table in another format, becomes a Parquet table the first time."""
+        earlier = Tables(self.spark, self.draft.locations)[name]
+        rows = conform(rows, earlier)
+        if self._is_parquet(name):
+            store = partial(self.draft.append, name, rows)
+        else:
+            store = partial(self.draft.replace, name, union_all([earlier, rows]))
+        keys = rows.select(*full_key(name), F.lit("").alias(FILE))
+        run_all(self.spark, [store, partial(self._note, name, keys, added=True)])
+        if name in self._next_ids:
+            number = max(self._next_ids.pop(name), _after_highest(rows, name))
+            self.marks[f"{name}_next_id"] = (self._state(name), number)
 
-    def _writes(self, edits: Edits) -> list[Callable[[], object]]:
-        replaces = [partial(self._draft.replace, *edit) for edit in edits.replaced.items()]
-        return replaces + [partial(self._append, *edit) for edit in edits.appended.items()]
+    def _note(self, name: str, keys: DataFrame, added: bool) -> DataFrame:
+        return self.draft.append(journal(name), keys.withColumn("added", F.lit(added)))
 
     def _record(self, outcomes: Mapping[str, DataFrame]) -> None:
-        appends = [partial(self._draft.append, ledger(t), rows) for t, rows in outcomes.items()]
+        appends = [partial(self.draft.append, ledger(t), rows) for t, rows in outcomes.items()]
+        logged_types = [READS.get(request_type, request_type) for request_type in outcomes]
         rejected = union_all(
             stored.where(~is_accepted()).selectExpr(
                 "request_id",
@@ -92,21 +205,29 @@ class Revision:
                 *REQUEST_ARGUMENTS[request_type].split(),
                 "outcome",
             )
-            for request_type, stored in zip(outcomes, run_all(self.spark, appends))
+            for request_type, stored in zip(logged_types, run_all(self.spark, appends))
         )
         layout = self.tables["request_log"].drop("requested_at")
-        self._draft.append(REJECTED_REQUESTS, conform(rejected, layout))
+        self.draft.append(REJECTED_REQUESTS, conform(rejected, layout))
 
-    def _append(self, name: str, rows: DataFrame) -> None:
-        """A nested list, or a table in another format, becomes a Parquet table the first time."""
-        location = self._draft.locations.get(name)
-        if self.tables.is_nested(name) or (location and location.file_format != "parquet"):
-            earlier = self.tables[name]
-            self._draft.replace(name, union_all([earlier, conform(rows, earlier)]))
-        elif location:
-            self._draft.append(name, conform(rows, self.tables[name]))
-        else:
-            self._draft.append(name, rows)
+    def _entries_to_flatten(self, appended: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """The entries that new rows bring along for lists that are tables of their own by now."""
+        return {
+            child: Tables.of(**{name: rows})[child]
+            for name, rows in appended.items()
+            for child in schema.lists_of(name)
+            if child in rows.columns and not self.tables.is_nested(child)
+        }
+
+    def _is_parquet(self, name: str) -> bool:
+        return name in self.draft.locations and self.draft.locations[name].file_format == "parquet"
+
+    def _state(self, name: str) -> str:
+        return hashlib.sha256(repr(self.draft.locations.get(name)).encode()).hexdigest()[:16]
+
+
+def _after_highest(rows: DataFrame, name: str) -> int:
+    return max(rows.agg(F.max(*own_key(name))).first()[0] or 0, 0) + 1
 
 
 def conform(rows: DataFrame, table: DataFrame) -> DataFrame:

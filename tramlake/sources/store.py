@@ -14,6 +14,7 @@ ever overwritten or removed. A store takes one writer at a time.
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
@@ -29,9 +30,12 @@ from tramlake.plans.joins import union_all
 from tramlake.session import fresh_folder
 from tramlake.sources.folders import Folder
 from tramlake.sources.formats import READ_OPTIONS, WRITE_OPTIONS
+from tramlake.sources.layout import LAYOUTS, clustered
 
 VERSIONS = "_versions"
 SLICE = "slice"
+FILE = "source_file"
+PARTITION = re.compile(r"/[^/]+=[^/]*$")
 
 # Folders of added rows start with this. So many of them in one table or slice are merged into one.
 ADDITION = "added-"
@@ -41,29 +45,72 @@ Folders = Mapping[str, str | None]
 
 log = logging.getLogger(__name__)
 
+# Per session: the folder that its SQL views show, and what to do when that publishes.
+followers: dict[SparkSession, tuple[str, Callable[[], object]]] = {}
+
 
 @dataclass(frozen=True)
 class Location:
-    """Where a table lies: its columns as DDL, and its folders with the slice that each holds.
+    """Where a table lies: its columns as DDL, and its folders or files with the slice of each.
 
-    It is `partitioned` if any of them has `column=value` subfolders.
+    It is `partitioned` if any of them is or has a `column=value` folder, and `clustered` if it is
+    sorted for its lookups. Spark cannot split a CSV file that is `multi_line`.
     """
 
     columns: str
     folders: Folders
     file_format: str = "parquet"
     partitioned: bool = False
+    clustered: bool = False
+    multi_line: bool = True
+
+    @property
+    def options(self) -> dict[str, str]:
+        """The options to read its files with."""
+        return READ_OPTIONS[self.file_format] | ({} if self.multi_line else {"multiLine": "false"})
 
-    def read(self, spark: SparkSession, slices: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, or only those of some slices."""
+    def read(
+        self, spark: SparkSession, slices: Collection[str] | None = None, with_file: bool = False
+    ) -> DataFrame:
+        """The table's rows, or only those of some slices, on request with their `FILE`."""
         paths = [path for path, label in self.folders.items() if slices is None or label in slices]
-        options = READ_OPTIONS[self.file_format]
-        reader = spark.read.format(self.file_format).schema(self.columns).options(**options)
-        if not self.partitioned:
-            return reader.load(paths)
+        file = F.col("_metadata.file_path") if paths else F.lit("")
+
+        def load(some: list[str], **options: str) -> DataFrame:
+            rows = spark.read.load(some, self.file_format, self.columns, **self.options, **options)
+            return rows.withColumn(FILE, file) if with_file else rows
+
+        if not (self.partitioned and paths):
+            return load(paths)
         # Spark finds partitions under one root at a time, and puts their column last.
-        roots = union_all(reader.load([path]) for path in paths)
-        return roots.select(*StructType.fromDDL(self.columns).names)
+        by_root: dict[str, list[str]] = {}
+        for path in paths:
+            by_root.setdefault(PARTITION.sub("", path), []).append(path)
+        rows = union_all(
+            load(some) if some == [root] else load(some, basePath=root)
+            for root, some in by_root.items()
+        )
+        return rows.select(*StructType.fromDDL(self.columns).names, *[FILE] * with_file)
+
+    def split(self, spark: SparkSession, files: Collection[str]) -> tuple[Location, Location]:
+        """The day folders or files that hold any of these values of `FILE`, and all the others."""
+        holders = set()
+        for file in files:
+            steps = unquote(file).replace(":///", ":/", 1).split("/")
+            holders.update("/".join(steps[:depth]) for depth in range(1, len(steps) + 1))
+        parts, partitioned = [], self.partitioned
+        for path in self.folders:
+            is_day = self.partitioned and PARTITION.search(path)
+            names = Folder(spark, path).names() if path in holders and not is_day else []
+            entries = [f"{path}/{name}" for name in names if name[0] not in "_."]
+            parts += entries if holders.intersection(entries) else [path]
+            partitioned |= any(map(PARTITION.search, entries))
+        if files and not holders.intersection(parts):
+            raise ValueError(f"{min(files)} is not in {', '.join(self.folders)}")
+        taken = {path: None for path in parts if path in holders}
+        others = {path: None for path in parts if path not in holders}
+        whole = replace(self, partitioned=partitioned)
+        return replace(whole, folders=taken), replace(whole, folders=others)
 
 
 class Store:
@@ -111,14 +158,18 @@ class Store:
         in_use = [path for location in self.locations.values() for path in location.folders]
         return [path for path in written if not any(used.startswith(path) for used in in_use)]
 
+    def written_here(self) -> dict[str, Location]:
+        """Per table that this store has written to: the part of it that lies inside the store."""
+        inside, found = f"{self.folder.path}/", {}
+        for name, location in self.locations.items():
+            own = {path: of for path, of in location.folders.items() if path.startswith(inside)}
+            if own or not location.folders:
+                found[name] = replace(location, folders=own)
+        return found
+
     def draft(self, base: Mapping[str, Location] | None = None) -> Draft:
         """Begin the next version. Tables that were never written here follow `base`, uncopied."""
-        inside = f"{self.folder.path}/"
-        own = {
-            name: location
-            for name, location in self.locations.items()
-            if not location.folders or any(path.startswith(inside) for path in location.folders)
-        }
+        own = {name: self.locations[name] for name in self.written_here()}
         return Draft(self, {**self.locations, **(base or {}), **own})
 
 
@@ -150,8 +201,30 @@ class Draft:
         self.locations[name] = Location(_ddl(rows), {path: None}, file_format, bool(partition_by))
         return self.read(name)
 
+    def cluster(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like `replace`, but sort the table for its usual lookups, now and after every change."""
+        layout = LAYOUTS[name]
+        stored = self.replace(name, clustered(rows, layout), layout.partition_column)
+        self.locations[name] = replace(self.locations[name], clustered=True)
+        return stored
+
+    def refill(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like `replace`, but a clustered table stays so."""
+        return (self.cluster if self._is_clustered(name) else self.replace)(name, rows)
+
+    def rewrite(
+        self, name: str, files: Collection[str], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Change the rows of some files of a Parquet table, or of their days; leave the rest."""
+        taken, others = self.locations[name].split(self._store.spark, files)
+        self.refill(name, change(taken.read(self._store.spark)))
+        folders = {**others.folders, **self.locations[name].folders}
+        self.locations[name] = replace(others, folders=folders)
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without rewriting it, and return the added rows as stored."""
+        if self._is_clustered(name):
+            rows = clustered(rows, LAYOUTS[name])
         added = Location(_ddl(rows), {self._write(name, rows, prefix=ADDITION): None})
         self._extend(name, added)
         return added.read(self._store.spark)
@@ -211,6 +284,12 @@ class Draft:
         written = [name for name, at in self.locations.items() if self._initial.get(name) != at]
         log.info("published version %d of %s with %s", self._version, store.folder.path, written)
         store.version, store.marks, store.locations = self._version, marks, dict(self.locations)
+        for path, refresh in list(followers.values()):
+            if path == store.folder.path:
+                refresh()
+
+    def _is_clustered(self, name: str) -> bool:
+        return name in self.locations and self.locations[name].clustered
 
     def _write(
         self,

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from tramlake.model import schema
 from tramlake.model.references import ENTITIES
 from tramlake.model.schema import LISTS, REQUEST_ARGUMENTS, TABLES, home_table, key_of
-from tramlake.plans.joins import spread
 from tramlake.session import adapt_to_data
 from tramlake.sources.folders import Folder
-from tramlake.sources.formats import FILE_FORMATS, TEXT_FORMATS
-from tramlake.sources.store import Location, Store
+from tramlake.sources.formats import FILE_FORMATS
+from tramlake.sources.store import FILE, Location, Store
+
+# The session setting that lists the CSV tables with no line break in any value.
+SINGLE_LINE_TABLES = "spark.tramlake.singleLineTables"
 
 
 class SchemaMismatch(ValueError):
@@ -67,23 +69,31 @@ class Tables:
                 rows = rows.withColumn(child, F.lit(None).cast(schema.list_type(child)))
         return rows
 
-    def in_parallel(self, name: str) -> DataFrame:
-        """A table for costly work on every row. A lone file, which one task may read, is spread."""
-        paths = list(self._locations[name].folders) if name in self._locations else []
-        is_lone_file = len(paths) == 1 and Folder(self.spark, paths[0]).is_file()
-        return spread(self[name]) if is_lone_file else self[name]
+    def fingerprint(self, *names: str) -> str:
+        """A short text that changes when any of these stored tables is rewritten."""
+        return fingerprint(self.spark, [self._locations[name] for name in names])
+
+    def with_files(self, name: str) -> DataFrame:
+        """A stored table with each row's `FILE`, which is empty for a nested list's entries."""
+        if self.is_nested(name):
+            return self[name].withColumn(FILE, F.lit(""))
+        return self._locations[name].read(self.spark, with_file=True)
 
     def owners(self, name: str, *fields: str) -> DataFrame:
-        """The rows that hold a nested list, reading no more of its entries than these fields.
+        """The rows that hold a nested list, reading no more of its entries than these fields."""
+        return self.narrowed(home_table(name), {name: fields} if fields else {})
+
+    def narrowed(self, owner: str, fields: Mapping[str, Sequence[str]]) -> DataFrame:
+        """A table, reading no more of some of its nested lists than the fields given for each.
 
         Spark reads every field of a list that is exploded or passed to a function. Declaring a
         narrower type for the list is what keeps the other fields on disk.
         """
-        owner = home_table(name)
         if not fields or owner not in self._locations:
             return self[owner]
-        types = schema.column_types(owner) | {name: schema.list_type(name, *fields)}
-        return replace(self._locations[owner], columns=schema.ddl(types)).read(self.spark)
+        lists = {name: schema.list_type(name, *wanted) for name, wanted in fields.items()}
+        columns = schema.ddl(schema.column_types(owner) | lists)
+        return replace(self._locations[owner], columns=columns).read(self.spark)
 
     def entries(self, name: str, *fields: str, of_owner: Sequence[str] = ()) -> DataFrame:
         """A list's entries, with all fields or those named, their owner's key and `of_owner`."""
@@ -117,7 +127,8 @@ class Tables:
         declared = ENTITIES[entity]
         if declared.table in LISTS:
             return self.filled(declared.table, *declared.key).select(*declared.key).distinct()
-        return self[declared.table].where(declared.where).select(*declared.key)
+        keys = self[declared.table].where(declared.where).select(*declared.key)
+        return keys.distinct() if schema.has_copies(declared.table) else keys
 
     def people(self, role: str) -> DataFrame:
         """The persons with one role, their id named after it, as in `driver_id`."""
@@ -150,14 +161,18 @@ def extract_locations(folder: Folder) -> dict[str, Location]:
     """
     formats = file_formats(folder)
     flat = [name for name in LISTS if name in formats or formats.get(home_table(name)) == "csv"]
+    single_line = folder.spark.conf.get(SINGLE_LINE_TABLES, "").replace(",", " ").split()
 
-    def location(name: str) -> Location:
+    def location(name: str, columns: str) -> Location:
         file_format = formats.get(name, "parquet")
-        types = {c: sql_type for c, sql_type in schema.column_types(name).items() if c not in flat}
         path = f"{folder.path}/{name}.{file_format}"
-        return Location(schema.ddl(types), {path: None}, file_format)
+        return Location(columns, {path: None}, file_format, multi_line=name not in single_line)
+
+    def flat_columns(name: str) -> str:
+        return schema.ddl({c: of for c, of in schema.column_types(name).items() if c not in flat})
 
-    return {name: location(name) for name in (*TABLES, *flat)}
+    declared = {name: flat_columns(name) for name in (*TABLES, *flat)} | schema.FEEDS
+    return {name: location(name, columns) for name, columns in declared.items()}
 
 
 def locate(spark: SparkSession, input_dir: str) -> dict[str, Location]:
@@ -171,26 +186,6 @@ def open_tables(spark: SparkSession, input_dir: str) -> Tables:
     return Tables(spark, locate(spark, input_dir))
 
 
-def check_schema(spark: SparkSession, name: str, location: Location) -> None:
-    """Raise SchemaMismatch unless the table's files hold every declared column with its type.
-
-    Reading with a declared schema alone would quietly fill a missing column with nulls. Text files
-    have no schema to check; reading them fails at a wrong header or a value that does not fit.
-    """
-    if location.file_format in TEXT_FORMATS:
-        return
-    declared = dict(location.read(spark).dtypes)
-    for path in location.folders:
-        found = dict(spark.read.load(path, location.file_format).dtypes)
-        faults = [
-            f"{column} is {found.get(column, 'missing')}, expected {expected}"
-            for column, expected in declared.items()
-            if found.get(column) != expected
-        ]
-        if faults:
-            raise SchemaMismatch(f"{name} at {path}: {'; '.join(faults)}")
-
-
 def fingerprint(spark: SparkSession, locations: Iterable[Location]) -> str:
     """A short text that changes when any of these tables is rewritten."""
     stamps = [Folder(spark, path).stamp() for location in locations for path in location.folders]

@@ -1,6 +1,6 @@
 """Tables that are kept current as files of logs and requests arrive.
 
 Rows arrive days late and must still count, so no watermark could ever release Spark's own state.
-State therefore lives in stored tables, sliced by week, and a batch rewrites only the weeks that it
+State therefore lives in stored tables, sliced by day, and a batch rewrites only the days that it
 touches.
 """

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions import labels
-from tramlake.functions.clock import week_label
+from tramlake.functions.clock import day_label
 from tramlake.functions.numbers import SUMMABLE, ratio, stable_mean
 from tramlake.operators.views.dimensions import capacities
-from tramlake.sources.store import Draft, Store
-from tramlake.sources.tables import Tables
-from tramlake.streaming.feed import weeks_of
+from tramlake.sources.revision import Revision
+from tramlake.sources.store import Store
+from tramlake.streaming.feed import days_of
 
 CROWDING = "route_crowding"
 WINDOW = "15 minutes"
@@ -23,8 +23,9 @@ def usable_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def fold_crowding(counts: DataFrame, store: Store, draft: Draft, tables: Tables) -> None:
+def fold_crowding(counts: DataFrame, revision: Revision) -> None:
     """Add new counts to the stored totals of their windows, however old those are."""
+    store, draft, tables = revision.store, revision.draft, revision.tables
     trips = tables["trip"].join(capacities(tables), "vehicle_id")
     occupancy = ratio(F.col("passenger_count").cast("long") * 100, F.col("capacity"))
     totals = counts.join(trips, "trip_id").select(
@@ -35,15 +36,15 @@ def fold_crowding(counts: DataFrame, store: Store, draft: Draft, tables: Tables)
         occupancy.alias("max_occupancy_pct"),
         (occupancy > labels.OVERCROWDED_PCT).cast("int").alias("overcrowded_readings"),
     )
-    weeks = set()
+    days = set()
     if CROWDING in store:
-        weeks = weeks_of(counts, "window_start")
-        totals = totals.unionByName(store.read(CROWDING, weeks))
+        days = days_of(counts, "window_start")
+        totals = totals.unionByName(store.read(CROWDING, days))
     merged = totals.groupBy("route_id", "window_start").agg(
         *[F.sum(name).alias(name) for name in SUMS],
         F.max("max_occupancy_pct").alias("max_occupancy_pct"),
     )
-    draft.write_slices(CROWDING, merged, week_label(F.col("window_start")), replacing=weeks)
+    draft.write_slices(CROWDING, merged, day_label(F.col("window_start")), replacing=days)
 
 
 def route_crowding(store: Store) -> DataFrame:

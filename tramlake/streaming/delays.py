@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramlake.functions.clock import stretch, week_label
+from tramlake.functions.clock import day_label, stretch
 from tramlake.plans.concurrent import run_all
 from tramlake.plans.joins import fan_out
-from tramlake.sources.store import Draft, Store
-from tramlake.streaming.feed import weeks_of
+from tramlake.sources.revision import Revision
+from tramlake.streaming.feed import days_of
 
 PAIRS = "delay_loads"
 HISTORY = "delay_load_history"
@@ -26,18 +26,19 @@ def timed_events(delays: DataFrame, counts: DataFrame) -> DataFrame:
     return events.where("at IS NOT NULL")
 
 
-def fold_pairs(events: DataFrame, store: Store, draft: Draft) -> None:
+def fold_pairs(events: DataFrame, revision: Revision) -> None:
     """Append the pairs that the new events complete. Each appears once, with its later half."""
+    store, draft = revision.store, revision.draft
     # A new delay meets all counts, but a new count only the delays of earlier batches.
     seeking, partners = events.where("is_delay"), events.where("NOT is_delay")
     if HISTORY in store:
-        weeks = weeks_of(events, f"at - {APART}", f"at + {APART}")
-        seeking, partners = events, partners.unionByName(store.read(HISTORY, weeks))
+        days = days_of(events, f"at - {APART}", f"at + {APART}")
+        seeking, partners = events, partners.unionByName(store.read(HISTORY, days))
     run_all(
         store.spark,
         [
             lambda: draft.append(PAIRS, nearby_pairs(seeking, partners)),
-            lambda: draft.write_slices(HISTORY, events, week_label(F.col("at"))),
+            lambda: draft.write_slices(HISTORY, events, day_label(F.col("at"))),
         ],
     )
 

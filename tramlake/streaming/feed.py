@@ -1,18 +1,21 @@
 """Reading a table's files as a stream, and folding each batch into a store exactly once."""
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Collection
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramlake.functions.clock import week_label
+from tramlake.functions.clock import day_label
+from tramlake.plans.lineage import short_lived_tables
 from tramlake.session import adapt_to_data
 from tramlake.sources.folders import Folder
-from tramlake.sources.formats import READ_OPTIONS
-from tramlake.sources.store import Draft, Store
+from tramlake.sources.revision import Revision
+from tramlake.sources.store import Store
 from tramlake.sources.tables import extract_locations
 
-Fold = Callable[[DataFrame, Store, Draft], None]
+Fold = Callable[[DataFrame, Revision], None]
 
 
 def read_feed(
@@ -25,7 +28,7 @@ def read_feed(
         raise FileNotFoundError(f"{folder.path} has no feed of {table}")
     adapt_to_data(spark)
     reader = spark.readStream.format(location.file_format).schema(location.columns)
-    reader = reader.options(**READ_OPTIONS[location.file_format])
+    reader = reader.options(**location.options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark streams a lone file only if a pattern names it.
@@ -33,31 +36,48 @@ def read_feed(
 
 
 def follow(
-    stream: DataFrame, store: Store, name: str, fold: Fold, interval: str | None = None
-) -> None:
-    """Fold the stream into the store: all that has arrived, or every `interval` until stopped.
+    stream: DataFrame,
+    input_dir: str,
+    output_dir: str | None,
+    name: str,
+    fold: Fold,
+    interval: str | None = None,
+    independent: Collection[str] = (),
+) -> Store:
+    """Fold the stream into a store: all that has arrived, or every `interval` until stopped.
 
-    A batch's number is published in the same version as its tables. If Spark repeats the batch
-    after a stop, the number shows whether it is already in.
+    Each batch is a revision of the input's tables, so the store is an input folder in turn. A
+    batch's number is published in the same version as its tables. If Spark repeats the batch after
+    a stop, the number shows whether it is already in.
     """
-    mark, checkpoint = f"{name}_batch", f"_checkpoints/{name}"
+    spark = stream.sparkSession
+    store, mark, checkpoint = Store(spark, output_dir), f"{name}_batch", f"_checkpoints/{name}"
     if mark in store.marks and not store.folder.exists(checkpoint):
         raise RuntimeError(f"{store.folder.path} has lost {checkpoint}; start in a new folder")
 
     def publish(batch: DataFrame, number: int) -> None:
         if mark not in store.marks or number > store.marks[mark]:
-            draft = store.draft()
-            fold(batch, store, draft)
-            draft.publish({mark: number})
+            with short_lived_tables():
+                revision = Revision(spark, input_dir, store, independent)
+                fold(batch, revision)
+                revision.marks[mark] = number
+                revision.publish()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
     writer.start(checkpointLocation=f"{store.folder.path}/{checkpoint}").awaitTermination()
     if mark not in store.marks:
-        publish(store.spark.createDataFrame([], stream.schema).limit(0), -1)
+        publish(spark.createDataFrame([], stream.schema).limit(0), -1)
+    return store
 
 
-def weeks_of(rows: DataFrame, *times: str) -> set[str]:
-    """The labels of the weeks that some time expressions fall in. The calendar keeps them few."""
-    labels = F.explode(F.array(*[week_label(F.expr(time)) for time in times]))
+def clock(as_of: datetime, interval: str | None) -> Callable[[], datetime]:
+    """A stream's now. It starts at `as_of`, and moves on if the stream keeps running."""
+    started = time.monotonic()
+    return lambda: as_of + timedelta(seconds=time.monotonic() - started if interval else 0)
+
+
+def days_of(rows: DataFrame, *times: str) -> set[str]:
+    """The labels of the days that some time expressions fall on. The calendar keeps them few."""
+    labels = F.explode(F.array(*[day_label(F.expr(moment)) for moment in times]))
     return {row[0] for row in rows.select(labels).distinct().collect()}

@@ -1,7 +1,6 @@
 """Admitting the rows of any table or list as their files arrive."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +8,14 @@ from pyspark.sql import functions as F
 from tramlake.functions.statuses import ACCEPTED, is_accepted
 from tramlake.model.schema import own_key
 from tramlake.operators.changes.admission import judge_new_rows
-from tramlake.plans.concurrent import run_all
-from tramlake.plans.lineage import cached
-from tramlake.sources.store import Draft, Store
-from tramlake.sources.tables import Tables
+from tramlake.plans.lineage import materialize
+from tramlake.sources.revision import Edits, Revision
+from tramlake.sources.store import Store
+from tramlake.streaming.notices import as_notifications, notices_of
 
 
 def admitted(name: str) -> str:
-    """The name of the table that holds the accepted rows of a feed."""
+    """The name of the table that lists the keys of a feed's accepted rows."""
     return f"{name}_admitted"
 
 
@@ -25,26 +24,29 @@ def quarantine(name: str) -> str:
     return f"{name}_quarantine"
 
 
-def fold_rows(
-    rows: DataFrame, store: Store, draft: Draft, name: str, tables: Tables, as_of: datetime
-) -> None:
-    """Append every new row to one of the two tables. Keys in `tables` count as taken."""
-    if admitted(name) in store:
-        tables = tables.replace(**{name: tables[name].unionByName(store.read(admitted(name)))})
-    # A batch's files are always split and read in the same way, so these numbers survive a retry.
-    in_order = rows.withColumn("request_id", F.monotonically_increasing_id())
-    with cached(judge_new_rows(in_order, name, tables, as_of).drop("request_id")) as judged:
-        sound, refused = judged.where(is_accepted()).drop("outcome"), judged.where(~is_accepted())
-        run_all(
-            store.spark,
-            [
-                partial(draft.append, admitted(name), sound),
-                partial(draft.append, quarantine(name), refused),
-            ],
-        )
+def with_arrival(feed: DataFrame) -> DataFrame:
+    """Add each row's `arrival`: its file's time and path, and which part of the file it is in."""
+    fields = ("file_modification_time", "file_path", "file_block_start")
+    return feed.withColumn("arrival", F.struct(*[f"_metadata.{field}" for field in fields]))
+
+
+def fold_rows(rows: DataFrame, revision: Revision, name: str, as_of: datetime) -> None:
+    """Add the sound rows to their table in order of arrival, and quarantine the others."""
+    order = F.col("arrival").withField("row", F.monotonically_increasing_id())
+    in_order = materialize(rows.withColumn("request_id", order).drop("arrival"))
+    judged = materialize(judge_new_rows(in_order, name, revision.tables, as_of).drop("request_id"))
+    sound = judged.where(is_accepted()).drop("outcome")
+    added = {
+        name: sound,
+        admitted(name): sound.select(*own_key(name)),
+        quarantine(name): judged.where(~is_accepted()),
+    }
+    if name == "delay_log":
+        added["notifications"] = as_notifications(notices_of(sound, revision, as_of), revision)
+    revision.write(Edits(appended=added))
 
 
 def outcomes(store: Store, name: str) -> DataFrame:
     """The key and outcome of every row that has arrived."""
     accepted = store.read(admitted(name)).withColumn("outcome", F.lit(ACCEPTED))
-    return accepted.unionByName(store.read(quarantine(name))).select(*own_key(name), "outcome")
+    return accepted.union(store.read(quarantine(name)).select(*accepted.columns))

@@ -2,22 +2,54 @@
 
 By default a job takes all the files that have arrived, in batches of `files_per_batch`, and returns
 its table. Run again with the same `output_dir`, it takes only new files. With an `interval` such as
-'1 minute' it keeps running. Tables other than the feed are opened anew for every batch.
+'1 minute' it keeps running, and its clock runs on from `as_of`. Tables other than the feed are
+opened anew for every batch. A stream's output folder is an input folder for any other job.
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tramlake.functions.clock import EXTRACT_TIME
-from tramlake.operators.rules.notices import delay_notifications
-from tramlake.sources.store import Draft, Store
+from tramlake.model.schema import LISTS, TABLES
+from tramlake.sources.revision import Revision
+from tramlake.sources.store import Store
 from tramlake.sources.tables import open_tables
-from tramlake.streaming import crowding, delays, ingest, passes, trip_totals, vehicles
-from tramlake.streaming.feed import follow, read_feed
+from tramlake.streaming import (
+    crowding,
+    delays,
+    ingest,
+    intake,
+    notices,
+    passes,
+    trip_totals,
+    vehicles,
+)
+from tramlake.streaming.feed import clock, follow, read_feed
+
+
+def stream_log_intake(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = EXTRACT_TIME,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Store arriving delays, counts and positions under generated ids, with the delays' notices.
+
+    The three logs start empty, and the input's files of them are the feeds. A row's own id is only
+    its sender's number, by which a repeat is known. Refused rows go to `<log>_quarantine`.
+    """
+    now = clock(as_of, interval)
 
-DELAY_NOTICES = "delay_notices"
+    def fold(rows: DataFrame, revision: Revision) -> None:
+        intake.fold_logs(rows, revision, now())
+
+    feeds = {name: read_feed(spark, input_dir, name, files_per_batch) for name in intake.LOGS}
+    feed, name = intake.as_one_feed(feeds), intake.RECEIPTS
+    return follow(feed, input_dir, output_dir, name, fold, interval, intake.LOGS).read(name)
 
 
 def stream_vehicle_locations(
@@ -28,14 +60,9 @@ def stream_vehicle_locations(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each vehicle's newest position in `vehicle_locations`."""
-
-    def fold(fixes: DataFrame, store: Store, draft: Draft) -> None:
-        vehicles.fold_locations(fixes, store, draft, open_tables(spark, input_dir))
-
-    store = Store(spark, output_dir)
-    feed = read_feed(spark, input_dir, "vehicle_log", files_per_batch)
-    follow(feed, store, vehicles.LOCATIONS, fold, interval)
-    return store.read(vehicles.LOCATIONS).drop("vehicle_log_id")
+    feed, name = read_feed(spark, input_dir, "vehicle_log", files_per_batch), vehicles.LOCATIONS
+    store = follow(feed, input_dir, output_dir, name, vehicles.fold_locations, interval)
+    return store.read(name).drop("vehicle_log_id")
 
 
 def stream_congestion_episodes(
@@ -46,9 +73,8 @@ def stream_congestion_episodes(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the spells that each vehicle and trip spent in congestion in `congestion_episodes`."""
-    store = Store(spark, output_dir)
     feed = vehicles.congested_fixes(read_feed(spark, input_dir, "vehicle_log", files_per_batch))
-    follow(feed, store, vehicles.EPISODES, vehicles.fold_episodes, interval)
+    store = follow(feed, input_dir, output_dir, vehicles.EPISODES, vehicles.fold_episodes, interval)
     return vehicles.congestion_episodes(store)
 
 
@@ -60,13 +86,8 @@ def stream_route_crowding(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each route's occupancy per quarter hour in `route_crowding`, with frequency advice."""
-
-    def fold(counts: DataFrame, store: Store, draft: Draft) -> None:
-        crowding.fold_crowding(counts, store, draft, open_tables(spark, input_dir))
-
-    store = Store(spark, output_dir)
     feed = crowding.usable_counts(read_feed(spark, input_dir, "capacity_log", files_per_batch))
-    follow(feed, store, crowding.CROWDING, fold, interval)
+    store = follow(feed, input_dir, output_dir, crowding.CROWDING, crowding.fold_crowding, interval)
     return crowding.route_crowding(store)
 
 
@@ -78,12 +99,11 @@ def stream_delay_load_join(
     interval: str | None = None,
 ) -> DataFrame:
     """Append to `delay_loads` each delay with the counts of its trip within five minutes of it."""
-    store = Store(spark, output_dir)
     feed = delays.timed_events(
         read_feed(spark, input_dir, "delay_log", files_per_batch),
         read_feed(spark, input_dir, "capacity_log", files_per_batch),
     )
-    follow(feed, store, delays.PAIRS, delays.fold_pairs, interval)
+    store = follow(feed, input_dir, output_dir, delays.PAIRS, delays.fold_pairs, interval)
     return store.read(delays.PAIRS)
 
 
@@ -95,16 +115,17 @@ def stream_delay_notifications(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Append to `delay_notices` a notice for whoever holds a valid ticket when a delay arrives."""
+    """Append to `delay_notices` a notice for whoever holds a valid ticket when a delay arrives.
 
-    def fold(reports: DataFrame, _: Store, draft: Draft) -> None:
-        tables = open_tables(spark, input_dir)
-        draft.append(DELAY_NOTICES, delay_notifications(reports, tables, as_of))
+    The notices to known passengers also join their `notifications`.
+    """
+    now = clock(as_of, interval)
+
+    def fold(reports: DataFrame, revision: Revision) -> None:
+        notices.fold_notices(reports, revision, now())
 
-    store = Store(spark, output_dir)
-    feed = read_feed(spark, input_dir, "delay_log", files_per_batch)
-    follow(feed, store, DELAY_NOTICES, fold, interval)
-    return store.read(DELAY_NOTICES)
+    feed, name = read_feed(spark, input_dir, "delay_log", files_per_batch), notices.DELAY_NOTICES
+    return follow(feed, input_dir, output_dir, name, fold, interval).read(name)
 
 
 def stream_validated_passes(
@@ -115,14 +136,14 @@ def stream_validated_passes(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Check arriving pass records into `imported_passes` or `pass_quarantine`."""
+    """Check arriving pass records into `passes` and `imported_passes`, or `pass_quarantine`."""
+    now = clock(as_of, interval)
 
-    def fold(requests: DataFrame, store: Store, draft: Draft) -> None:
-        passes.fold_passes(requests, store, draft, open_tables(spark, input_dir), as_of)
+    def fold(requests: DataFrame, revision: Revision) -> None:
+        passes.fold_passes(requests, revision, now())
 
-    store = Store(spark, output_dir)
     feed = passes.pass_requests(read_feed(spark, input_dir, "request_log", files_per_batch))
-    follow(feed, store, passes.ACCEPTED_PASSES, fold, interval)
+    store = follow(feed, input_dir, output_dir, passes.ACCEPTED_PASSES, fold, interval)
     return passes.pass_outcomes(store)
 
 
@@ -137,23 +158,22 @@ def stream_validated_ingest(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Check the arriving rows of any table or list into `<table>_admitted` or `<table>_quarantine`.
+    """Check the arriving rows of any table or list into that table, or into `<table>_quarantine`.
 
-    The rows come from `feed_dir` and join those in `input_dir`. Without one, the table's own files
-    are the feed. `omitted` names the columns that the files lack, which then get their defaults.
+    The rows come from `feed_dir` and join those in `input_dir`. Without one, the table starts empty
+    and its own files are the feed. `omitted` names the columns that the files lack, which then get
+    their defaults or, for a serial key, the next ids.
     """
-    if table == "request_log":
-        raise ValueError("requests are not rows to store; apply them with replay_request_log")
-
-    def fold(rows: DataFrame, store: Store, draft: Draft) -> None:
-        tables = open_tables(spark, input_dir)
-        if not feed_dir:
-            tables = tables.replace(**{table: tables[table].limit(0)})
-        ingest.fold_rows(rows, store, draft, table, tables, as_of)
-
-    store = Store(spark, output_dir)
-    feed = read_feed(spark, feed_dir or input_dir, table, files_per_batch).drop(*omitted)
-    follow(feed, store, ingest.admitted(table), fold, interval)
+    if table not in {*TABLES, *LISTS} - {"request_log"}:
+        raise ValueError(f"{table} does not hold rows to store; requests have their own jobs")
+    now = clock(as_of, interval)
+
+    def fold(rows: DataFrame, revision: Revision) -> None:
+        ingest.fold_rows(rows, revision, table, now())
+
+    feed = ingest.with_arrival(read_feed(spark, feed_dir or input_dir, table, files_per_batch))
+    name, independent = ingest.admitted(table), [] if feed_dir else [table]
+    store = follow(feed.drop(*omitted), input_dir, output_dir, name, fold, interval, independent)
     return ingest.outcomes(store, table)
 
 
@@ -167,15 +187,15 @@ def merge_late_logs_into_fact(
 ) -> DataFrame:
     """Store `trip_totals` from the history, then merge each of the last `days` days into it.
 
-    From then on, give each new delivery of tickets and logs the next `batch` number. All the rows
-    of `input_dir` are then merged as that one batch.
+    A later run merges the days since, and any earlier one whose rows have changed. If `input_dir`
+    holds only a delivery of new rows, give that a `batch` number of its own instead.
     """
     store, tables = Store(spark, output_dir), open_tables(spark, input_dir)
     if batch is None:
-        recent = [as_of.date() - timedelta(back) for back in reversed(range(days))]
-        batches = dict(enumerate(trip_totals.daily_batches(tables, recent)))
+        dates = trip_totals.days_to_merge(store, as_of.date(), days)
+        batches = dict(enumerate(trip_totals.daily_batches(tables, dates)))
     else:
-        batches = {batch: tables}
+        batches = {batch: trip_totals.delivery(tables)}
     for number, rows in batches.items():
         trip_totals.merge_batch(rows, number, store)
     return trip_totals.trip_totals(store)

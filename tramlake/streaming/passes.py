@@ -1,18 +1,16 @@
 """Admitting subscription passes as their import requests arrive."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.statuses import is_accepted
 from tramlake.operators.changes.imports import PASS_FIELDS, judge_passes
-from tramlake.plans.concurrent import run_all
-from tramlake.plans.joins import union_all
-from tramlake.plans.lineage import cached
-from tramlake.sources.store import Draft, Store
-from tramlake.sources.tables import Tables
+from tramlake.plans.joins import among, union_all
+from tramlake.plans.lineage import materialize
+from tramlake.sources.revision import Edits, Patch, Revision
+from tramlake.sources.store import Store
 
 ACCEPTED_PASSES = "imported_passes"
 QUARANTINE = "pass_quarantine"
@@ -23,36 +21,37 @@ def pass_requests(requests: DataFrame) -> DataFrame:
     return requests.where("request_type = 'import_pass'").select("request_id", "payload")
 
 
-def fold_passes(
-    requests: DataFrame, store: Store, draft: Draft, tables: Tables, as_of: datetime
-) -> None:
-    """Store the sound passes among new requests, and quarantine the other payloads unchanged.
+def fold_passes(requests: DataFrame, revision: Revision, as_of: datetime) -> None:
+    """Add the sound passes among new requests to `passes`, and quarantine the other payloads.
 
     A pass id belongs to the lowest request that soundly claims it, in whatever order requests
     arrive. If that one comes late, the pass that held the id moves to the quarantine. Only then is
-    the table of passes rewritten; otherwise it is appended to.
+    anything rewritten.
     """
-    fresh = requests.distinct()
-    if QUARANTINE in store:
-        fresh = fresh.join(pass_outcomes(store), "request_id", "left_anti")
-    with cached(judge_passes(fresh, tables, as_of)) as judged:
-        sound, refused = judged.where(is_accepted()), judged.where(~is_accepted())
-        store_passes = draft.append
-        if ACCEPTED_PASSES in store:
-            held = store.read(ACCEPTED_PASSES)
-            kept, displaced = _contest(held, sound)
-            sound, latecomers = _contest(sound, held)
-            refused = union_all([refused, latecomers, displaced])
-            if not displaced.isEmpty():
-                sound, store_passes = sound.unionByName(kept), draft.replace
-        refused = refused.select("request_id", "payload", "outcome")
-        run_all(
-            store.spark,
-            [
-                partial(store_passes, ACCEPTED_PASSES, sound),
-                partial(draft.append, QUARANTINE, refused),
-            ],
-        )
+    store, tables, edits = revision.store, revision.tables, Edits()
+    fresh, held = requests.distinct(), None
+    if ACCEPTED_PASSES in store:
+        held = store.read(ACCEPTED_PASSES)
+        fresh = fresh.join(among(pass_outcomes(store), fresh, "request_id"), "request_id", "anti")
+        tables = tables.replace(passes=tables["passes"].join(held, "pass_id", "left_anti"))
+    judged = materialize(judge_passes(fresh, tables, as_of))
+    sound, refused = judged.where(is_accepted()), judged.where(~is_accepted())
+    if held is not None:
+        _, displaced = _contest(held, sound)
+        sound, latecomers = _contest(sound, among(held, sound, "pass_id"))
+        refused = union_all([refused, latecomers, displaced])
+        if not displaced.isEmpty():
+            edits.patched["passes"] = removal = Patch(
+                lambda rows: among(rows, displaced, "pass_id"),
+                lambda rows: rows.join(displaced, "pass_id", "left_anti").select(*rows.columns),
+            )
+            revision.draft.replace(ACCEPTED_PASSES, removal.apply(held))
+    edits.appended = {
+        "passes": sound.select(*PASS_FIELDS).withColumnRenamed("passenger_id", "person_id"),
+        ACCEPTED_PASSES: sound,
+        QUARANTINE: refused.select("request_id", "payload", "outcome"),
+    }
+    revision.write(edits)
 
 
 def pass_outcomes(store: Store) -> DataFrame:

@@ -14,6 +14,17 @@ SELECT ticket_id, CASE
     WHEN 'discount' || discount_id NOT IN (FROM code) THEN 'UNKNOWN discount_id'
     WHEN start_stop_vt || '/' || start_stop_id NOT IN (FROM platform) THEN 'UNKNOWN start_stop_id'
     WHEN end_stop_vt || '/' || end_stop_id NOT IN (FROM platform) THEN 'UNKNOWN end_stop_id'
+    WHEN len([1 FOR p IN payments IF p IS NOT NULL AND p.payment_id IS NULL]) > 0
+        THEN 'MISSING payments.payment_id'
+    WHEN len([1 FOR p IN payments IF p IS NOT NULL AND p.amount IS NULL]) > 0
+        THEN 'MISSING payments.amount'
+    WHEN len([1 FOR p IN payments
+        IF p.payment_method NOT IN ('CASH', 'CARD', 'CONTACTLESS', 'MOBILE', 'ONLINE', 'VOUCHER')]) > 0
+        THEN 'NOT_ALLOWED payments.payment_method'
+    WHEN len([1 FOR p IN payments
+        IF p.payment_status NOT IN ('PENDING', 'COMPLETED', 'FAILED', 'REFUNDED', 'CANCELLED')]) > 0
+        THEN 'NOT_ALLOWED payments.payment_status'
+    WHEN len([1 FOR p IN payments IF p.amount <= 0]) > 0 THEN 'OUT_OF_RANGE payments.amount'
     ELSE 'ACCEPTED'
 END AS outcome
 FROM ticket

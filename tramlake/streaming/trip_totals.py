@@ -1,73 +1,127 @@
-"""Per-trip totals that are kept current by merging numbered batches of tickets and logs."""
+"""Per-trip totals that are kept current by merging numbered batches of tickets and logs.
+
+What each batch adds to each trip is kept too. A day whose rows have changed since it was merged, as
+today's always have by tomorrow, can thus take the place of its earlier self.
+"""
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tramlake.functions.clock import week_label
+from tramlake.functions.clock import UNDATED, week_label
 from tramlake.functions.numbers import MONEY, or_zero, ratio
 from tramlake.functions.statuses import is_counted_ticket
+from tramlake.plans.concurrent import run_all
 from tramlake.plans.joins import union_all
-from tramlake.plans.lineage import cached
+from tramlake.plans.lineage import materialize, short_lived_tables
 from tramlake.sources.store import Store
 from tramlake.sources.tables import Tables
-from tramlake.streaming.feed import weeks_of
 
 TOTALS = "trip_totals"
+PARTS = "trip_totals_by_batch"
 MERGED_BATCHES = "trip_totals_batches"
+KNOWN_TRIPS = "trip_totals_trips"
 
-# The column whose date puts a table's row in a batch.
-BATCH_TIMES = {
-    "ticket": "purchase_date",
-    "delay_log": "reported_time",
-    "capacity_log": "recorded_time",
-}
+HISTORY = "before "
+DELIVERY = "delivery "
 SUMS = ("passengers", "delay_records", "delay_values", "total_delay_min", "load_records")
 
 log = logging.getLogger(__name__)
 
 
-def daily_batches(tables: Tables, days: Sequence[date]) -> list[Tables]:
-    """The tickets and logs cut at the start of each day. Undated rows go in the last batch."""
+@dataclass(frozen=True)
+class LogBatch:
+    """The `rows` that a batch `covers`, a digest of them, and the trips as they now are."""
+
+    covers: str
+    digest: str
+    rows: DataFrame
+    tables: Tables
+
+
+def days_to_merge(store: Store, today: date, recent: int) -> list[date]:
+    """The days up to today that get a batch each: the `recent` ones, or all since the history."""
+    first = today - timedelta(recent - 1)
+    covers = store.marks.get(MERGED_BATCHES, {}).get("0", {}).get("covers", "")
+    if covers.startswith(HISTORY):
+        first = date.fromisoformat(covers.removeprefix(HISTORY))
+    days = [first + timedelta(n) for n in range((today - first).days + 1)]
+    ahead = store.marks.get(MERGED_BATCHES, {}).get(str(len(days) + 1), {}).get("covers", DELIVERY)
+    if not ahead.startswith(DELIVERY):
+        raise ValueError(f"{store.folder.path} has already merged {ahead}, which is after {today}")
+    return days
+
+
+def daily_batches(tables: Tables, days: Sequence[date]) -> list[LogBatch]:
+    """The tickets and logs cut at the start of successive days. Undated rows go in the last."""
+    rows, starts = _contributions(tables), [None, *days]
+    since_first = F.datediff("day", F.lit(days[0])) + 1 if days else F.lit(0)
+    number = F.when(since_first < 0, 0).otherwise(F.least(since_first, F.lit(len(days))))
+    digests = dict(rows.groupBy(number).agg(_digest(rows)).collect())
 
-    def between(name: str, start: date | None, end: date | None) -> DataFrame:
-        rows, day = tables[name], F.col(BATCH_TIMES[name]).cast("date")
-        if start:
-            rows = rows.where(day.isNull() | (day >= F.lit(start)))
-        return rows.where(day < F.lit(end)) if end else rows
+    def between(start: date | None, end: date | None) -> DataFrame:
+        day = F.col("day")
+        later = rows.where(day.isNull() | (day >= F.lit(start))) if start else rows
+        return later.where(day < F.lit(end)) if end else later
 
+    covers = [f"{HISTORY}{days[0]}" if days else "all days", *map(str, days)]
     return [
-        tables.replace(**{name: between(name, start, end) for name in BATCH_TIMES})
-        for start, end in zip([None, *days], [*days, None])
+        LogBatch(covers[n], digests.get(n, ""), between(start, end), tables)
+        for n, (start, end) in enumerate(zip(starts, [*days, None]))
     ]
 
 
-def merge_batch(batch: Tables, number: int, store: Store) -> None:
-    """Add a batch's rows to the stored totals, unless a batch with this number is already in.
+def delivery(tables: Tables) -> LogBatch:
+    """All the tickets and logs as one batch, which no other rows may ever replace."""
+    rows = _contributions(tables)
+    digest = rows.agg(_digest(rows)).first()[0]
+    return LogBatch(DELIVERY + digest, digest, rows, tables)
 
-    The first batch writes a row for every trip. Later ones rewrite only the weeks of the trips that
-    they touch, and add a new trip with its first ticket or log row. Rows of unknown trips are
-    ignored.
+
+def merge_batch(batch: LogBatch, number: int, store: Store) -> None:
+    """Upsert a batch into the stored totals, unless it is already in as it now is.
+
+    Only the weeks are rewritten that hold a trip of the batch, or a trip that is new, moved or
+    gone. Rows of unknown trips count once their trip is known. A number that was used for a batch
+    that covers something else is a ValueError.
     """
-    merged = store.marks.get(MERGED_BATCHES, [])
-    if number in merged:
+    merged, trips_state = store.marks.get(MERGED_BATCHES, {}), batch.tables.fingerprint("trip")
+    earlier = merged.get(str(number), {"covers": batch.covers, "digest": None, "weeks": []})
+    if earlier["covers"] != batch.covers:
+        raise ValueError(f"batch {number} covers {earlier['covers']}, and not {batch.covers}")
+    same_trips = store.marks.get(KNOWN_TRIPS) == trips_state
+    if earlier["digest"] == batch.digest and same_trips:
         log.info("skipping batch %d, which is already merged", number)
         return
-    trips = batch["trip"].select("trip_id", "trip_date")
-    changes = _add_up(_contributions(batch).withColumn("last_batch", F.lit(number)), "trip_id")
-    week = week_label(F.col("trip_date"))
-    draft = store.draft()
-    if TOTALS not in store:
-        draft.write_slices(TOTALS, trips.join(changes, "trip_id", "left"), week)
-    else:
-        with cached(trips.join(changes, "trip_id")) as changed:
-            weeks = weeks_of(changed, "trip_date")
-            totals = _add_up(changed.unionByName(store.read(TOTALS, weeks)), *trips.columns)
-            draft.write_slices(TOTALS, totals, week, replacing=weeks)
-    draft.publish({MERGED_BATCHES: [*merged, number]})
+
+    trips = batch.tables["trip"].select("trip_id", "trip_date")
+    draft, week = store.draft(), week_label(F.col("trip_date"))
+    with short_lived_tables():
+        own = _add_up(batch.rows.withColumn("last_batch", F.lit(number)))
+        parts = own = materialize(own.join(trips, "trip_id", "left"))
+        own_weeks = _weeks(own)
+        weeks = own_weeks | {*earlier["weeks"]} | (set() if same_trips else _moved(trips, store))
+        if PARTS in store:
+            others = store.read(PARTS, weeks).where(F.col("last_batch") != number)
+            if not same_trips:
+                others = others.drop("trip_date").join(trips, "trip_id", "left")
+            parts = own.unionByName(others)
+        totals = trips.where(week.isin([*weeks])).join(_add_up(parts), "trip_id", "left")
+        run_all(
+            store.spark,
+            [
+                lambda: draft.write_slices(PARTS, parts, week, replacing=weeks),
+                lambda: draft.write_slices(TOTALS, totals, week, replacing=weeks),
+            ],
+        )
+    record = {"covers": batch.covers, "digest": batch.digest, "weeks": sorted(own_weeks)}
+    if not same_trips:
+        merged = {n: of | {"weeks": sorted(weeks.union(of["weeks"]))} for n, of in merged.items()}
+    draft.publish({MERGED_BATCHES: merged | {str(number): record}, KNOWN_TRIPS: trips_state})
 
 
 def trip_totals(store: Store) -> DataFrame:
@@ -90,27 +144,55 @@ def trip_totals(store: Store) -> DataFrame:
     )
 
 
-def _contributions(batch: Tables) -> DataFrame:
-    tickets = batch["ticket"].where(is_counted_ticket())
+def _contributions(tables: Tables) -> DataFrame:
+    tickets = tables["ticket"].where(is_counted_ticket())
     return union_all(
         [
-            tickets.selectExpr("trip_id", "1 AS passengers", "price AS revenue"),
-            batch["delay_log"].selectExpr(
+            tickets.selectExpr(
                 "trip_id",
+                "purchase_date AS day",
+                "xxhash64(ticket_id) AS id",
+                "1 AS passengers",
+                "price AS revenue",
+            ),
+            tables["delay_log"].selectExpr(
+                "trip_id",
+                "date(reported_time) AS day",
+                "delay_id AS id",
                 "1 AS delay_records",
                 "int(delay_minutes IS NOT NULL) AS delay_values",
                 "delay_minutes AS total_delay_min",
             ),
-            batch["capacity_log"].selectExpr(
-                "trip_id", "1 AS load_records", "passenger_count AS max_passengers"
+            tables["capacity_log"].selectExpr(
+                "trip_id",
+                "date(recorded_time) AS day",
+                "capacity_log_id AS id",
+                "1 AS load_records",
+                "passenger_count AS max_passengers",
             ),
         ]
     )
 
 
-def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(
+def _digest(rows: DataFrame) -> Column:
+    return F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*rows.columns))))
+
+
+def _add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("trip_id").agg(
         *[F.sum(name).alias(name) for name in SUMS],
         F.sum("revenue").cast(MONEY).alias("revenue"),
         *[F.max(name).alias(name) for name in ("max_passengers", "last_batch")],
     )
+
+
+def _weeks(rows: DataFrame) -> set[str]:
+    return {week for (week,) in rows.select(week_label(F.col("trip_date"))).distinct().collect()}
+
+
+def _moved(trips: DataFrame, store: Store) -> set[str]:
+    """The weeks that trips have entered or left. Unknown trips' rows lie with the undated ones."""
+    if TOTALS not in store:
+        return _weeks(trips)
+    known = store.read(TOTALS).select(*trips.columns)
+    return _weeks(trips.subtract(known).union(known.subtract(trips))) | {UNDATED}

@@ -5,15 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tramlake.functions.clock import stretch, week_label
+from tramlake.functions.clock import day_label, stretch
 from tramlake.functions.numbers import ratio
 from tramlake.operators.views.service import describe_positions, latest_positions, newest_fix
 from tramlake.plans.concurrent import run_all
-from tramlake.plans.joins import union_all
+from tramlake.plans.joins import lookup, union_all
 from tramlake.plans.lineage import cached
-from tramlake.sources.store import Draft, Store
-from tramlake.sources.tables import Tables
-from tramlake.streaming.feed import weeks_of
+from tramlake.sources.revision import Revision
+from tramlake.sources.store import Store
+from tramlake.streaming.feed import days_of
 
 LOCATIONS = "vehicle_locations"
 EPISODES = "congestion_episodes"
@@ -21,13 +21,15 @@ COUNTED_FIXES = "congestion_fixes"
 
 # The longest silence within one episode.
 MAX_GAP_MINUTES = 10
+GAP = f"INTERVAL {MAX_GAP_MINUTES} MINUTES"
 
 RUN = ["vehicle_id", "trip_id"]
 EPISODE_SUMS = ("readings", "severe_readings", "speed_sum", "speed_readings")
 
 
-def fold_locations(fixes: DataFrame, store: Store, draft: Draft, tables: Tables) -> None:
+def fold_locations(fixes: DataFrame, revision: Revision) -> None:
     """Keep one row per vehicle. A row that arrives late never replaces a newer one."""
+    store, draft, tables = revision.store, revision.draft, revision.tables
     latest = latest_positions(tables.replace(vehicle_log=fixes))
     positions = describe_positions(latest, tables, also=("vehicle_log_id",))
     if LOCATIONS in store:
@@ -42,19 +44,27 @@ def congested_fixes(fixes: DataFrame) -> DataFrame:
     )
 
 
-def fold_episodes(fixes: DataFrame, store: Store, draft: Draft) -> None:
+def fold_episodes(fixes: DataFrame, revision: Revision) -> None:
     """Merge new congested rows into the episodes, where one may extend an episode or join two.
 
-    Episodes are filed under the week in which they end. A row cannot touch one that ended more than
-    a gap before it, so earlier weeks are left alone.
+    Episodes are filed under the day on which they end. Only the days are rewritten that hold an
+    episode within a gap of the batch's rows of the same vehicle and trip.
     """
+    store, draft = revision.store, revision.draft
     fresh, reopened, earlier = fixes.distinct(), set(), []
     if EPISODES in store:
-        weeks = weeks_of(fixes, "recorded_at", f"recorded_at - INTERVAL {MAX_GAP_MINUTES} MINUTES")
-        fresh = fresh.join(store.read(COUNTED_FIXES, weeks), "vehicle_log_id", "left_anti")
-        reopened = {week for week in store.slices(EPISODES) if weeks and week >= min(weeks)}
+        days = days_of(fixes, "recorded_at", f"recorded_at - {GAP}")
+        fresh = fresh.join(store.read(COUNTED_FIXES, days), "vehicle_log_id", "left_anti")
+        later = {day for day in store.slices(EPISODES) if days and day >= min(days)}
+        spans = fixes.groupBy(*RUN, F.to_date("recorded_at")).agg(
+            F.min("recorded_at").alias("first"), F.max("recorded_at").alias("last")
+        )
+        near = lookup(store.read(EPISODES, later), spans, RUN, "inner").where(
+            f"ended_at >= first - {GAP} AND started_at <= last + {GAP}"
+        )
+        reopened = days_of(near, "ended_at")
         earlier = [store.read(EPISODES, reopened)]
-    ended, recorded = week_label(F.col("ended_at")), week_label(F.col("recorded_at"))
+    ended, recorded = day_label(F.col("ended_at")), day_label(F.col("recorded_at"))
     with cached(fresh):
         episodes = _chain(union_all([_pieces(fresh), *earlier]))
         counted = fresh.select("vehicle_log_id", "recorded_at")
@@ -94,7 +104,7 @@ def _chain(pieces: DataFrame) -> DataFrame:
     """Join pieces at most a gap apart. Time bounds these windows, however fast a tracker sends."""
     in_order = Window.partitionBy(*RUN).orderBy("started_at")
     reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.col("started_at") > reach + F.expr(f"INTERVAL {MAX_GAP_MINUTES} MINUTES")
+    opens = F.col("started_at") > reach + F.expr(GAP)
     return (
         pieces.withColumn("opens", opens)
         .withColumn("episode", F.count_if("opens").over(in_order))
