@@ -18,7 +18,7 @@ from tramlake.plans.lineage import materialize
 from tramlake.session import adapt_to_data
 
 # A unit runs to the next full stop or line break, or for 1024 characters. A chunk ends with a unit
-# whose hash is a multiple of the first number, and at every multiple of the second.
+# whose hash is a multiple of the first number, or once it has the second number of units.
 UNIT = r"(?s)[^.\n]{0,1023}."
 MEAN_UNITS = 16
 MAX_UNITS = 1024
@@ -86,14 +86,17 @@ def chunks(docs: DataFrame) -> DataFrame:
     text, units, ends = F.col("text"), F.col("units"), F.col("ends")
 
     def end_after(unit: Column, index: Column) -> Column:
-        is_anchor = (F.hash(unit) % MEAN_UNITS == 0) | ((index + 1) % MAX_UNITS == 0)
-        return F.when(is_anchor & (index + 1 < F.size(units)), index + 1)
+        return F.when((F.hash(unit) % MEAN_UNITS == 0) & (index + 1 < F.size(units)), index + 1)
 
-    def chunk_up_to(end: Column, index: Column) -> Column:
-        start = F.coalesce(F.get(ends, index - 1), F.lit(0))
-        return F.concat_ws("", F.slice(units, start + 1, end - start))
+    def chunks_up_to(end: Column, index: Column) -> Column:
+        first = F.coalesce(F.get(ends, index - 1), F.lit(0))
+        return F.transform(
+            F.sequence(first, F.greatest(first, end - 1), F.lit(MAX_UNITS)),
+            lambda at: F.concat_ws("", F.slice(units, at + 1, F.least(end - at, F.lit(MAX_UNITS)))),
+        )
 
     inner_ends = F.array_compact(F.transform(units, end_after))
+    in_order = F.flatten(F.transform(ends, chunks_up_to))
     return (
         docs.select(row_key().alias("row_key"), _lower_ascii(whole_text()).alias("text"))
         .select(
@@ -102,11 +105,7 @@ def chunks(docs: DataFrame) -> DataFrame:
             F.regexp_extract_all(text, F.lit(UNIT), 0).alias("units"),
         )
         .withColumn("ends", F.array_append(inner_ends, F.size(units)))
-        .select(
-            "row_key",
-            "sha256",
-            F.posexplode_outer(F.transform(ends, chunk_up_to)).alias("position", "chunk"),
-        )
+        .select("row_key", "sha256", F.posexplode_outer(in_order).alias("position", "chunk"))
     )
 
 
