@@ -43,7 +43,7 @@ def train_tagger(examples: DataFrame, max_examples: int = 5000) -> crf.ChainMode
     for text, spans in bounded_sample(rows, max_examples, "text").collect():
         by_character = np.zeros(len(text), np.intp)
         for span in spans or ():
-            if span.kind in TAGS and None not in span:
+            if span.kind in TAGS and None not in (span.start, span.end):
                 by_character[span.start : span.end] = TAGS.index(span.kind)
         lines = lines_of(text.encode())
         for line, offset in zip(lines, _offsets(lines)):
