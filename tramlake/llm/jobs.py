@@ -35,7 +35,8 @@ def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
     found = pii.find_personal_data(read_documents(spark, input_dir), tagger)
 
     def listed(spans: str) -> Column:
-        return F.expr(f"concat_ws(',', transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)))")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", written)
 
     counts = [
         F.expr(f"bigint(size(filter(base_spans, s -> s.kind = '{kind}'))) AS n_{kind}")
@@ -84,7 +85,8 @@ def near_duplicates(
 
 def exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group documents that are equal but for the case of A-Z, and keep the last."""
-    return exact_dedup.exact_duplicates(read_documents(spark, input_dir)).drop("n_chunks", "row_key")
+    docs = read_documents(spark, input_dir)
+    return exact_dedup.exact_duplicates(docs).drop("n_chunks", "row_key")
 
 
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from tramlake.plans.lineage import materialize
 
 # A tile has about this many rows on each side.
 TILE_ROWS = 2000
-# In a tile, a member names this many partners in the first pass, and as many times more in the next.
+# In a tile, a member names this many partners at first, and as many times more in each later pass.
 PARTNERS = 32
 
 log = logging.getLogger(__name__)
@@ -156,11 +156,12 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     is_link = text_function(
         pairs.sparkSession, lambda *sides: list(map(similarity.links, *sides)), "boolean"
     )
+    others = texts.selectExpr("node AS partner", "text AS other")
     return materialize(
         pairs.selectExpr("least(node, partner) AS node", "greatest(node, partner) AS partner")
         .distinct()
         .transform(lookup, texts.select("node", "text"), ["node"], "inner")
-        .transform(lookup, texts.selectExpr("node AS partner", "text AS other"), ["partner"], "inner")
+        .transform(lookup, others, ["partner"], "inner")
         .where(is_link("text", "other"))
         .select("node", "partner")
     )
@@ -172,7 +173,8 @@ def _join_up(links: DataFrame) -> DataFrame:
 
 
 def _with_component(rows: DataFrame, linked: DataFrame) -> DataFrame:
-    return rows.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    component = F.coalesce("component", "node")
+    return rows.join(linked, "node", "left").withColumn("component", component)
 
 
 def _screen_buckets(

@@ -122,12 +122,12 @@ def group_quartiles(measured: DataFrame, rules: Sequence[Rule], min_group: int)
         .rollup("language", "group")
         .agg(F.struct(*sketches).alias("quartiles"), (F.count("*") >= min_group).alias("enough"))
     )
-    languages = levels.where("group IS NULL AND enough").selectExpr("language", "quartiles AS wider")
+    wider = levels.where("group IS NULL AND enough").selectExpr("language", "quartiles AS wider")
     corpus = levels.where("language IS NULL").select("quartiles").scalar()
     own = F.when(F.col("enough"), F.col("quartiles"))
     return (
         levels.where("group IS NOT NULL")
-        .join(languages, "language", "left")
+        .join(wider, "language", "left")
         .select("group", F.coalesce(own, "wider", corpus).alias("quartiles"))
     )
 

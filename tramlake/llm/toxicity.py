@@ -170,7 +170,9 @@ def _swap_changes(
 def _telling_terms(examples: DataFrame, total: int, toxic: int, max_terms: int) -> list[str]:
     """The terms whose texts are toxic more often than chance explains, the clearest first."""
     terms = text_function(
-        examples.sparkSession, lambda texts: [list(_terms(_words(t))) for t in texts], "array<string>"
+        examples.sparkSession,
+        lambda texts: [list(_terms(_words(text))) for text in texts],
+        "array<string>",
     )
 
     def surprise(seen: Column, share: float) -> Column:

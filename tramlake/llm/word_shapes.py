@@ -18,7 +18,8 @@ CUE_WORDS = {
     "naming": "name named surname signed passenger customer driver",
     "street": "street road avenue lane drive boulevard square",
     "birth": "born birth birthday dob",
-    "month": "january february march april may june july august september october november december",
+    "month": """january february march april may june
+        july august september october november december""",
     "calling": "call phone telephone tel mobile fax",
     "account": "account card iban passport ssn",
     "secret": "password passphrase token secret api_key apikey",
