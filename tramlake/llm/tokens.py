@@ -3,19 +3,20 @@
 import os
 import uuid
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tramlake.llm.workers import text_function
+from tramlake.llm.workers import arrow_function
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of the first so many words that it meets, in about 120 MB.
-REMEMBERED_WORDS = 650_000
+# A worker remembers the ids of the first words that it meets, up to this size.
+REMEMBERED_BYTES = 64 << 20
 WORDS_PER_CALL = 256
 SEPARATOR = "^"
 
@@ -31,59 +32,74 @@ def tokenize(
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    if by_word and not _Encoder(definition).drops_white_space():
+    if by_word and not Encoder(definition).drops_white_space():
         raise ValueError(f"{tokenizer_file} encodes white space, so it cannot be applied by word")
     shared, run = spark.sparkContext.broadcast(definition), uuid.uuid4()
     end = np.array(end_id, ID_TYPE).tobytes()
 
-    def encode(texts: list[bytes]) -> list[bytes]:
+    def encode(texts: pa.Array) -> pa.Array:
         kept = _kept_between_tasks(run)
         if not kept:
-            kept.append(_Encoder(shared.value))
-        return [ids + end for ids in (kept[0].by_word if by_word else kept[0].whole)(texts)]
+            kept.append(Encoder(shared.value))
+        ids = (kept[0].by_word if by_word else kept[0].whole)(texts.cast(pa.binary()))
+        return pc.binary_join_element_wise(ids, end, b"")
 
-    return docs.select("doc_id", text_function(spark, encode, "binary")("text").alias("ids"))
+    return docs.select("doc_id", arrow_function(spark, encode, "binary")("text").alias("ids"))
 
 
 @lru_cache(maxsize=1)
-def _kept_between_tasks(run: uuid.UUID) -> list["_Encoder"]:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+def _kept_between_tasks(run: uuid.UUID) -> list["Encoder"]:
     return []
 
 
-class _Encoder:
+class Encoder:
+    """A tokenizer, given as JSON, from UTF-8 texts to the bytes of their ids."""
+
     def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._separator = self._ids(SEPARATOR.encode())
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def drops_white_space(self) -> bool:
-        probe = b" one  two,\tthree.\r\n4\x0b\x0c"
-        return self.whole([probe]) == [b"".join(self.whole(probe.split()))]
-
-    def whole(self, texts: list[bytes]) -> list[bytes]:
-        return [self._ids(text).tobytes() for text in texts]
-
-    def by_word(self, texts: list[bytes]) -> list[bytes]:
-        known, split = self._known, [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(known))
-        for start in range(0, len(new), WORDS_PER_CALL):
-            some = new[start : start + WORDS_PER_CALL]
-            known.update(zip(some, self._in_one_call(some)))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        for _ in range(len(known) - REMEMBERED_WORDS):
-            known.popitem()
-        return encoded
+        """Whether `by_word` gives the same ids as `whole`, going by a trial text."""
+        probe = pa.array([b" one  two,\tthree.\r\n4\x0b\x0c"])
+        return self.whole(probe) == self.by_word(probe)
+
+    def whole(self, texts: pa.Array) -> pa.Array:
+        """Encode each text as it is."""
+        return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
+
+    def by_word(self, texts: pa.Array) -> pa.Array:
+        """Encode the words that are not yet known, and put each text together from its words."""
+        split = pc.ascii_split_whitespace(texts.view(pa.string()))
+        words = split.flatten().view(pa.binary()).dictionary_encode()
+        ids = self._of_distinct(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
+
+    def _of_distinct(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        listed = new.to_numpy(zero_copy_only=False).tolist()
+        calls = (listed[n : n + WORDS_PER_CALL] for n in range(0, len(new), WORDS_PER_CALL))
+        encoded = pa.array([ids for some in calls for ids in self._in_one_call(some)], pa.binary())
+        known = pa.concat_tables([self._known, pa.table({"word": new, "ids": encoded})])
+        if known.nbytes <= REMEMBERED_BYTES:
+            self._known = known
+        return known["ids"].combine_chunks().take(rows)
 
     def _in_one_call(self, words: list[bytes]) -> list[bytes]:
         """A call costs as much as a word, so words share one unless they hold the separator."""
         ids = self._ids(f" {SEPARATOR} ".encode().join(words))
         gaps = np.flatnonzero(np.isin(ids, self._separator)) * ID_TYPE.itemsize
         if len(gaps) != len(words) - 1:
-            return self.whole(words)
+            return [self._ids(word).tobytes() for word in words]
         content, starts = ids.tobytes(), [0, *(gaps + ID_TYPE.itemsize).tolist()]
         return [content[start:end] for start, end in zip(starts, [*gaps.tolist(), None])]
 

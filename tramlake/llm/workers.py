@@ -48,21 +48,27 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(column.cast("string"), F.lit("")).cast("binary")
 
 
+def arrow_function(
+    spark: SparkSession, function: Callable[..., pa.Array], returns: str
+) -> Callable[..., Column]:
+    """A column function from one that takes a binary array of UTF-8 texts per argument."""
+    prepare(spark)
+    # Spark would otherwise run it once for a filter on its result, and again for the result.
+    vectorised = F.arrow_udf(function, returns).asNondeterministic()
+    return lambda *texts: vectorised(*map(utf8, texts))
+
+
 def text_function(
     spark: SparkSession, function: Callable[..., Sequence], returns: str
 ) -> Callable[..., Column]:
     """A column function from one that takes a list of UTF-8 texts per argument."""
-    prepare(spark)
-    data_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(data_type)
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def over_blocks(*columns: pa.Array) -> pa.Array:
         results = [pa.array(function(*block), arrow_type) for block in blocks(*columns)]
         return pa.concat_arrays(results)
 
-    # Spark would otherwise run it once for a filter on its result, and again for the result.
-    vectorised = F.arrow_udf(over_blocks, data_type).asNondeterministic()
-    return lambda *texts: vectorised(*map(utf8, texts))
+    return arrow_function(spark, over_blocks, returns)
 
 
 def blocks(*columns: pa.Array) -> Iterator[list[list[bytes]]]:
