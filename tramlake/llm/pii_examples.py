@@ -28,7 +28,7 @@ FORMATS = {
     "key": ["KEY" + "^" * 16 + "#", "ABCD#" + "^" * 15],
     "other": ["#", "##", "###", "####", "#.#", "#.#.#", "##.##", "##:##", "##%", "$##", "#,###"],
     "day": ["####-##-##", "## May ####", "##/##/####"],
-    "code": ["~" * 7, "~" * 40, "######", "AB-CD #.#", "v#"],
+    "code": ["~" * 7, "~" * 40, "######", "AB-CD #.#", "v#", "w.w", "w.w", "w.w.w"],
     "proper": ["W W", "W", "W W W", "W Street"],
 }
 KIND_OF_SLOT = {
