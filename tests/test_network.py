@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from tests.extracts import assert_matches_definition, read_rows, tuples
-from tramlake.operators.network import components, jobs
+from tramlake.operators.network import jobs
+from tramlake.plans import components
 
 
 def assert_scores_solve_the_chain(spark, input_dir):
