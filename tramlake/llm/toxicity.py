@@ -168,7 +168,10 @@ def _swap_changes(
 
 
 def _telling_terms(examples: DataFrame, total: int, toxic: int, max_terms: int) -> list[str]:
-    """The terms whose texts are toxic more often than chance explains, the clearest first."""
+    """The terms whose texts are toxic more often than chance explains, the clearest first.
+
+    A word goes before a stem of it that tells no more, and so takes most of their weight.
+    """
     terms = text_function(
         examples.sparkSession,
         lambda texts: [list(_terms(_words(text))) for text in texts],
@@ -186,7 +189,7 @@ def _telling_terms(examples: DataFrame, total: int, toxic: int, max_terms: int)
         .groupBy("term")
         .agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
         .where((hits > F.col("texts") * prior) & (evidence >= MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "term")
+        .orderBy(evidence.desc(), F.length("term").desc(), "term")
         .limit(max_terms)
     )
     return [row.term for row in best.collect()]
