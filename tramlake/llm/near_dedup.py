@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramlake.llm.documents import keep_chosen, row_key
+from tramlake.llm.documents import keep_chosen, row_key, sent_to_texts
 from tramlake.llm.shingles import Similarity
 from tramlake.llm.workers import text_function
 from tramlake.plans.components import connected_components
@@ -145,7 +145,7 @@ def _texts(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     wanted = materialize(nodes.select("row_key", "node", "n_shingles"))
     return (
         docs.select(row_key().alias("row_key"), "text")
-        .join(wanted, "row_key")
+        .join(sent_to_texts(wanted), "row_key")
         .dropDuplicates(["row_key"])
         .select("node", "text", "n_shingles", bitmap("text").alias("bitmap"))
     )
