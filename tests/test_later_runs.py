@@ -64,6 +64,23 @@ def test_two_days_in_a_row_lose_no_row_and_leave_no_orphan(
     assert integrity.audit_foreign_keys(spark, output_dir).isEmpty()
 
 
+def test_a_chain_of_folders_applies_no_request_twice_and_keeps_each_ones_edits(
+    spark, extract, tmp_path, output_dir
+):
+    middle, requests = str(tmp_path / "middle"), []
+    for trips in ("TX", "TXU"):
+        requests.append(("refund_ticket", {"ticket_id": trips[-1].lower()}))
+        tables = service(*trips, requests=requests)
+        tables["ticket"][0]["purchase_date"] = DAYS[0]
+        changes.refund_tickets(spark, extract(**tables), middle)
+        rules.expire_tickets(spark, middle, output_dir)
+        outcomes = changes.refund_tickets(spark, middle, output_dir)
+    assert tuples(outcomes, "outcome") == [("ACCEPTED",)] * 2
+    statuses = tuples(open_tables(spark, output_dir)["ticket"], "ticket_id", "status")
+    assert statuses == [("t", "EXPIRED"), ("u", "REFUNDED"), ("x", "REFUNDED")]
+    assert tuples(Store(spark, output_dir).read("ticket_edits"), "ticket_id") == [("t",)]
+
+
 def test_a_sweep_sees_the_next_extracts_tickets(spark, tmp_path, output_dir):
     old = {"status": "VALID", "purchase_date": date(2024, 1, 1)}
     for count in (1, 2):

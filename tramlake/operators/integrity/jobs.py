@@ -186,7 +186,7 @@ def _delete_requested(
         tables, key = revision.tables, list(ENTITIES[entity].key)
         deleted, earlier = F.col("outcome") == DELETED, []
         requests = asked = revision.pending(request_type).toDF("request_id", *key)
-        if name in revision.store:
+        if name in revision:
             asked = requests.join(revision.read(name).where(deleted), key, "left_anti")
             earlier = [revision.read(name).join(asked, key, "left_anti")]
         verdicts = materialize(maintenance.judge_deletes(asked, entity, tables))

@@ -96,7 +96,10 @@ class Revision:
         self.spark = spark
         self.store = output if isinstance(output, Store) else Store(spark, output)
         empty = {name: Location(schema.ddl(schema.column_types(name)), {}) for name in independent}
-        base = locate(spark, input_dir)
+        # An input's ledgers count here too, but its journals say nothing of this folder's edits.
+        journals = set(map(journal, (*TABLES, *LISTS)))
+        base = {name: at for name, at in locate(spark, input_dir).items() if name not in journals}
+        self._base = base
         self.draft = self.store.draft(base | empty)
         self.marks: dict[str, Any] = {}
         if independent:
@@ -107,14 +110,18 @@ class Revision:
         self._pending: dict[str, DataFrame] = {}
         self._next_ids: dict[str, int] = {}
 
+    def __contains__(self, name: str) -> bool:
+        return name in self.draft.locations
+
     def read(self, name: str) -> DataFrame:
         """A table as it stands after everything that this revision has written."""
         return self.draft.read(name)
 
     def unhandled(self, requests: DataFrame, record: str, *key: str) -> DataFrame:
-        """The requests whose key is not yet in a table of records, as a working table."""
-        if record in self.store:
-            requests = requests.join(self.store.read(record), list(key), "left_anti")
+        """The requests, as a working table, whose key is in no record here or in the input."""
+        for locations in (self.draft.locations, self._base):
+            if record in locations:
+                requests = requests.join(locations[record].read(self.spark), list(key), "left_anti")
         return materialize(requests)
 
     def pending(self, request_type: str) -> DataFrame:
@@ -126,7 +133,7 @@ class Revision:
 
     def has_handled(self, request_types: Iterable[str]) -> bool:
         """Whether earlier runs have left nothing of these types to do."""
-        return all(ledger(t) in self.store and self.pending(t).isEmpty() for t in request_types)
+        return all(ledger(t) in self and self.pending(t).isEmpty() for t in request_types)
 
     def next_id(self, name: str) -> int:
         """A positive id above all of a table's. It is remembered while only appends follow."""

@@ -35,12 +35,13 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LogBatch:
-    """The `rows` that a batch `covers`, a digest of them, and the trips as they now are."""
+    """The `rows` that a batch `covers` and the `trips` as they now are, each with a digest."""
 
     covers: str
-    digest: str
     rows: DataFrame
-    tables: Tables
+    digest: str
+    trips: DataFrame
+    trips_digest: str
 
 
 def days_to_merge(store: Store, today: date, recent: int) -> list[date]:
@@ -69,17 +70,18 @@ def daily_batches(tables: Tables, days: Sequence[date]) -> list[LogBatch]:
         return later.where(day < F.lit(end)) if end else later
 
     covers = [f"{HISTORY}{days[0]}" if days else "all days", *map(str, days)]
+    trips = _with_digest(tables.fields("trip", "trip_date"))
     return [
-        LogBatch(covers[n], digests.get(n, ""), between(start, end), tables)
+        LogBatch(covers[n], between(start, end), digests.get(n, ""), *trips)
         for n, (start, end) in enumerate(zip(starts, [*days, None]))
     ]
 
 
 def delivery(tables: Tables) -> LogBatch:
     """All the tickets and logs as one batch, which no other rows may ever replace."""
-    rows = _contributions(tables)
-    digest = rows.agg(_digest(rows)).first()[0]
-    return LogBatch(DELIVERY + digest, digest, rows, tables)
+    rows, digest = _with_digest(_contributions(tables))
+    trips = _with_digest(tables.fields("trip", "trip_date"))
+    return LogBatch(DELIVERY + digest, rows, digest, *trips)
 
 
 def merge_batch(batch: LogBatch, number: int, store: Store) -> None:
@@ -89,7 +91,7 @@ def merge_batch(batch: LogBatch, number: int, store: Store) -> None:
     gone. Rows of unknown trips count once their trip is known. A number that was used for a batch
     that covers something else is a ValueError.
     """
-    merged, trips_state = store.marks.get(MERGED_BATCHES, {}), batch.tables.fingerprint("trip")
+    merged, trips_state = store.marks.get(MERGED_BATCHES, {}), batch.trips_digest
     earlier = merged.get(str(number), {"covers": batch.covers, "digest": None, "weeks": []})
     if earlier["covers"] != batch.covers:
         raise ValueError(f"batch {number} covers {earlier['covers']}, and not {batch.covers}")
@@ -98,8 +100,7 @@ def merge_batch(batch: LogBatch, number: int, store: Store) -> None:
         log.info("skipping batch %d, which is already merged", number)
         return
 
-    trips = batch.tables["trip"].select("trip_id", "trip_date")
-    draft, week = store.draft(), week_label(F.col("trip_date"))
+    draft, trips, week = store.draft(), batch.trips, week_label(F.col("trip_date"))
     with short_lived_tables():
         own = _add_up(batch.rows.withColumn("last_batch", F.lit(number)))
         parts = own = materialize(own.join(trips, "trip_id", "left"))
@@ -178,6 +179,10 @@ def _digest(rows: DataFrame) -> Column:
     return F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*rows.columns))))
 
 
+def _with_digest(rows: DataFrame) -> tuple[DataFrame, str]:
+    return rows, rows.agg(_digest(rows)).first()[0]
+
+
 def _add_up(rows: DataFrame) -> DataFrame:
     return rows.groupBy("trip_id").agg(
         *[F.sum(name).alias(name) for name in SUMS],
