@@ -1,8 +1,6 @@
 """Token ids for whole documents, as little-endian unsigned 32-bit numbers in a binary column."""
 
 import os
-import uuid
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +14,7 @@ from tramlake.llm.workers import arrow_function
 ID_TYPE = np.dtype("<u4")
 
 # A worker remembers the ids of the first words that it meets, up to this size.
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 24 << 20
 WORDS_PER_CALL = 256
 SEPARATOR = "^"
 
@@ -34,22 +32,14 @@ def tokenize(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     if by_word and not Encoder(definition).drops_white_space():
         raise ValueError(f"{tokenizer_file} encodes white space, so it cannot be applied by word")
-    shared, run = spark.sparkContext.broadcast(definition), uuid.uuid4()
-    end = np.array(end_id, ID_TYPE).tobytes()
-
-    def encode(texts: pa.Array) -> pa.Array:
-        kept = _kept_between_tasks(run)
-        if not kept:
-            kept.append(Encoder(shared.value))
-        ids = (kept[0].by_word if by_word else kept[0].whole)(texts.cast(pa.binary()))
-        return pc.binary_join_element_wise(ids, end, b"")
-
-    return docs.select("doc_id", arrow_function(spark, encode, "binary")("text").alias("ids"))
+    shared, end = spark.sparkContext.broadcast(definition), np.array(end_id, ID_TYPE).tobytes()
 
+    def encode(encoder: Encoder, texts: pa.Array) -> pa.Array:
+        ids = (encoder.by_word if by_word else encoder.whole)(texts.cast(pa.binary()))
+        return pc.binary_join_element_wise(ids, end, b"")
 
-@lru_cache(maxsize=1)
-def _kept_between_tasks(run: uuid.UUID) -> list["Encoder"]:
-    return []
+    ids = arrow_function(spark, encode, "binary", setup=lambda: Encoder(shared.value))
+    return docs.select("doc_id", ids("text").alias("ids"))
 
 
 class Encoder:

@@ -2,6 +2,7 @@
 
 import io
 import sys
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
@@ -21,9 +22,12 @@ from tramlake.sources.folders import Folder
 
 # Python objects for the words of a text take some twenty times its size.
 BLOCK_BYTES = 1 << 20
-ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 ARCHIVE = "tramlake-library.zip"
 
+# In a worker: what the `setup` of the function that it ran last has made.
+_latest: dict[uuid.UUID, tuple] = {}
+
 
 def prepare(spark: SparkSession) -> None:
     """Keep Arrow batches small, and send this library to the executors once per application."""
@@ -49,12 +53,26 @@ def utf8(text: Column | str) -> Column:
 
 
 def arrow_function(
-    spark: SparkSession, function: Callable[..., pa.Array], returns: str
+    spark: SparkSession,
+    function: Callable[..., pa.Array],
+    returns: str,
+    setup: Callable[[], object] | None = None,
 ) -> Callable[..., Column]:
-    """A column function from one that takes a binary array of UTF-8 texts per argument."""
+    """A column function from one that takes a binary array of UTF-8 texts per argument.
+
+    Any `setup` makes a first argument for it, which a worker keeps until it runs another function.
+    """
     prepare(spark)
+    identity = uuid.uuid4()
+
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        result = function(*_kept_arguments(identity, setup), *columns)
+        # Workers outlive their tasks, and Arrow would hold on to the most that it ever needed.
+        pa.default_memory_pool().release_unused()
+        return result
+
     # Spark would otherwise run it once for a filter on its result, and again for the result.
-    vectorised = F.arrow_udf(function, returns).asNondeterministic()
+    vectorised = F.arrow_udf(on_batch, returns).asNondeterministic()
     return lambda *texts: vectorised(*map(utf8, texts))
 
 
@@ -95,5 +113,12 @@ def letters(text: bytes) -> np.ndarray:
     return character_table(_letter_or_space, np.uint32).take(code_points(text))
 
 
+def _kept_arguments(identity: uuid.UUID, setup: Callable[[], object] | None) -> tuple:
+    if identity not in _latest:
+        _latest.clear()
+        _latest[identity] = (setup(),) if setup else ()
+    return _latest[identity]
+
+
 def _letter_or_space(character: str) -> int:
     return ord(character.lower()[0] if character.isalpha() else " ")
