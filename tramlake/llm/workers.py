@@ -6,6 +6,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
+from importlib.util import find_spec
 from pathlib import Path
 
 import numpy as np
@@ -30,20 +31,10 @@ _latest: dict[uuid.UUID, tuple] = {}
 
 
 def prepare(spark: SparkSession) -> None:
-    """Keep Arrow batches small, and send this library to the executors once per application."""
+    """Keep Arrow batches small, and send this library to the executors if they lack it."""
     adapt_to_data(spark)
     set_defaults(spark, ARROW_DEFAULTS)
-    package = Path(tramlake.__file__).parent
-    if not package.is_dir() or any(f.endswith(ARCHIVE) for f in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    folder = Folder(spark, fresh_folder(spark, "library"))
-    folder.create(ARCHIVE, content.getvalue())
-    folder.remove_at_exit()
-    spark.sparkContext.addPyFile(f"{folder.path}/{ARCHIVE}")
+    _send_library(spark)
 
 
 def utf8(text: Column | str) -> Column:
@@ -113,6 +104,22 @@ def letters(text: bytes) -> np.ndarray:
     return character_table(_letter_or_space, np.uint32).take(code_points(text))
 
 
+@cache
+def _send_library(spark: SparkSession) -> None:
+    package = Path(tramlake.__file__).parent
+    has_library = F.udf(lambda name: find_spec(name) is not None, "boolean")
+    if spark.range(1, numPartitions=1).select(has_library(F.lit(package.name))).first()[0]:
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    folder = Folder(spark, fresh_folder(spark, "library"))
+    folder.create(ARCHIVE, content.getvalue())
+    folder.remove_at_exit()
+    spark.sparkContext.addPyFile(f"{folder.path}/{ARCHIVE}")
+
+
 def _kept_arguments(identity: uuid.UUID, setup: Callable[[], object] | None) -> tuple:
     if identity not in _latest:
         _latest.clear()
