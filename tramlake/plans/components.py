@@ -26,6 +26,14 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     `nodes` has one column, and `links` two, whose order does not matter.
     """
+    unmerged = nodes.toDF("node").selectExpr("node", "node AS label")
+    labels = materialize(_follow(island_labels(links), unmerged))
+    islands = labels.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
+    return lookup(labels, islands, ["label"], "inner").select("node", "lowest", "size")
+
+
+def island_labels(links: DataFrame) -> DataFrame:
+    """Each `node` that is linked to another, with the node that is its island's `label`."""
     merges = []
     links = materialize(_distinct_links(links))
     while remaining := links.count():
@@ -34,12 +42,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         merged = links.join(merge, "node").join(merge.toDF("other", "other_label"), "other")
         links = advance(links, _distinct_links(merged.select("label", "other_label")))
         merges.append(merge)
-
     # The merges shrink from step to step, so following them from the last one back is cheapest.
-    unmerged = nodes.toDF("node").selectExpr("node", "node AS label")
-    labels = materialize(reduce(_follow, [*reversed(merges), unmerged]))
-    islands = labels.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
-    return lookup(labels, islands, ["label"], "inner").select("node", "lowest", "size")
+    return reduce(_follow, reversed(merges)) if merges else links.toDF("node", "label")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
