@@ -8,11 +8,13 @@ the full sets.
 No bucket is capped, and none is expanded into all its pairs:
 
 1. Copies become one node before anything is compared.
-2. Each member of a bucket is checked against the bucket's most typical one. That joins up a group
-   of near copies with about one check each.
-3. Members still outside their bucket's largest component are screened against the whole bucket, in
-   tiles of bounded size, by a bound that never rules out a link. Their closest partners are checked
-   first, and more of them in each pass, until no pair is left that could join two components.
+2. A bucket of two is checked directly. Larger buckets that share their rarer collection form a
+   *district*, so that a text is in m of these at most.
+3. Each member of a district is checked against its most typical one. That joins up a group of near
+   copies with about one check each.
+4. Members still outside a district's largest component are screened against all of it, in tiles of
+   bounded size, by a bound that never rules out a link. Their closest partners are checked first,
+   and more of them in each pass, until no pair is left that could join two components.
 """
 
 import logging
@@ -25,8 +27,8 @@ from pyspark.sql import functions as F
 from tramlake.llm.documents import keep_chosen, row_key, sent_to_texts
 from tramlake.llm.shingles import Similarity
 from tramlake.llm.workers import text_function
-from tramlake.plans.components import connected_components
-from tramlake.plans.joins import lookup
+from tramlake.plans.components import island_labels
+from tramlake.plans.joins import among, lookup
 from tramlake.plans.lineage import materialize
 
 # A tile has about this many rows on each side.
@@ -78,63 +80,91 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The `component` of every `node` that has a link."""
-    members = materialize(_bucket_members(nodes))
-    texts = materialize(_texts(docs, nodes.join(members, "node", "left_semi"), similarity))
+    twos, crowded = _fill_buckets(_shared_collections(nodes), similarity)
+    members = materialize(_with_centres(crowded))
+    involved = members.select("node").union(twos.selectExpr("explode(array(node, partner))"))
+    texts = materialize(_texts(docs, among(nodes, involved, "node"), similarity))
     sizes = ("n_shingles", "centre.n_shingles")
-    pairs = (
+    spokes = (
         members.where(similarity.reaches(F.least(*sizes), F.greatest(*sizes)))
         .where("node != centre.node")
         .selectExpr("node", "centre.node AS partner")
     )
-    linked = materialize(_join_up(_confirmed(pairs, texts, similarity)))
-    open_members, partners = members.where("members > 2"), PARTNERS
+    linked = _join_up(_confirmed(twos.union(spokes), texts, similarity))
+    districts, partners = members.select("district", "node"), PARTNERS
     while True:
-        placed = _with_component(open_members.select("bucket", "node"), linked)
-        pairs = materialize(_screen_buckets(placed, texts, similarity, partners))
+        placed = materialize(_with_component(districts, linked))
+        pairs = materialize(_screen_districts(placed, texts, similarity, partners))
         links = _confirmed(pairs, texts, similarity)
         if not links.isEmpty():
-            linked = materialize(_join_up(links.union(linked)))
-        crowded = pairs.where("has_more")
-        if crowded.isEmpty():
+            linked = _join_up(links.union(linked))
+        unfinished = pairs.where("has_more")
+        if unfinished.isEmpty():
             return linked
         log.info("some members have over %d possible partners; screening them again", partners)
-        open_members, partners = members.join(crowded, "bucket", "left_semi"), partners * PARTNERS
+        districts = among(placed.drop("component"), unfinished, "district")
+        partners *= PARTNERS
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """`bucket`, `node`, `n_shingles`, the bucket's number of `members` and its `centre`.
+def _shared_collections(nodes: DataFrame) -> DataFrame:
+    """Per node: its `shared` collections, commonest first, and their holders as its `typicality`.
 
-    A collection that no other text has cannot be half of a shared key, so most texts drop out
-    before keys are formed. Of buckets with the same members, one is enough.
+    A collection that no other text has cannot be half of a shared key, so most texts drop out here.
     """
     held = nodes.select("node", "n_shingles", F.explode("collections").alias("collection"))
     shared = held.groupBy("collection").count().where("count > 1")
-    holders = materialize(
+    in_order = F.sort_array(F.collect_list(F.struct("count", "collection")), asc=False)
+    return materialize(
         lookup(held, shared, ["collection"], "inner")
         .groupBy("node", "n_shingles")
-        .agg(
-            F.sort_array(F.collect_list("collection")).alias("shared"),
-            F.sum("count").alias("typicality"),
-        )
+        .agg(in_order["collection"].alias("shared"), F.sum("count").alias("typicality"))
         .where("size(shared) > 1")
     )
-    keys = (
-        holders.selectExpr("*", "posexplode(shared) AS (place, one)")
-        .selectExpr("*", "explode(slice(shared, 1, place)) AS another")
-        .selectExpr("xxhash64(one, another) AS bucket", "node", "n_shingles", "typicality")
+
+
+def _fill_buckets(holders: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The pairs of like size that are alone in a bucket, and the members of each `district`.
+
+    A bucket's key is a district and a commoner collection. Keys are only ever counted, so a hot
+    bucket is one row per task. A node is in a district unless all its buckets there are small.
+    """
+    halves = holders.selectExpr("*", "posexplode(shared) AS (buckets, district)")
+    alike = similarity.reaches(F.min("n_shingles"), F.max("n_shingles"))
+    ends = F.array(F.min("node"), F.max("node"))
+    small = materialize(
+        halves.withColumn("commoner", F.expr("explode(slice(shared, 1, buckets))"))
+        .groupBy("district", "commoner")
+        .agg(F.count("*").alias("members"), ends.alias("ends"), alike.alias("alike"))
+        .where("members <= 2")
+        .groupBy("district", "ends", "alike")
+        .count()
+    )
+    twos = small.where("alike").selectExpr("ends[0] AS node", "ends[1] AS partner")
+    in_small = (
+        small.withColumn("node", F.explode(F.array_distinct("ends")))
+        .groupBy("district", "node")
+        .agg(F.sum("count").alias("small_buckets"))
     )
-    buckets = (
-        keys.groupBy("bucket")
+    crowded = (
+        halves.join(in_small, ["district", "node"], "left")
+        .where("buckets > coalesce(small_buckets, 0)")
+        .select("district", "node", "n_shingles", "typicality")
+    )
+    return twos.where("node != partner"), materialize(crowded)
+
+
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Add each district's `centre`. Of districts with the same members, one is enough."""
+    centres = (
+        members.groupBy("district")
         .agg(
-            F.count("*").alias("members"),
             F.max(F.struct("typicality", "node", "n_shingles")).alias("centre"),
             F.bit_xor(F.xxhash64("node")).alias("membership"),
         )
-        .where("members > 1")
-        .groupBy("members", "centre", "membership")
-        .agg(F.min("bucket").alias("bucket"))
+        .groupBy("centre", "membership")
+        .agg(F.min("district").alias("district"))
     )
-    return keys.join(buckets, "bucket").select("bucket", "node", "n_shingles", "members", "centre")
+    return members.join(centres, "district")
 
 
 def _texts(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -168,8 +198,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
 
 def _join_up(links: DataFrame) -> DataFrame:
-    ends = links.selectExpr("explode(array(node, partner))").distinct()
-    return connected_components(ends, links).selectExpr("node", "lowest AS component")
+    return materialize(island_labels(links).toDF("node", "component"))
 
 
 def _with_component(rows: DataFrame, linked: DataFrame) -> DataFrame:
@@ -177,23 +206,22 @@ def _with_component(rows: DataFrame, linked: DataFrame) -> DataFrame:
     return rows.join(linked, "node", "left").withColumn("component", component)
 
 
-def _screen_buckets(
+def _screen_districts(
     members: DataFrame, texts: DataFrame, similarity: Similarity, partners: int
 ) -> DataFrame:
-    """Pairs that could join two components of a bucket, and whether their node `has_more`.
+    """Pairs that could join two components of a district, and whether their node `has_more`.
 
-    Each such pair has an outsider: a member that is not in the bucket's largest component. A tile
+    Each such pair has an outsider: a member that is not in the district's largest component. A tile
     sets one block of the outsiders against one block of all members.
     """
-    members = materialize(members)
     divided = (
-        members.groupBy("bucket", "component")
+        members.groupBy("district", "component")
         .count()
-        .groupBy("bucket")
+        .groupBy("district")
         .agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("total"))
         .where("main.count < total")
         .selectExpr(
-            "bucket",
+            "district",
             "main.component AS main",
             f"ceil((total - main.count) / {TILE_ROWS}) AS rows",
             f"ceil(total / {TILE_ROWS}) AS columns",
@@ -210,11 +238,11 @@ def _screen_buckets(
         return _screen_tile(tile, similarity, partners)
 
     return (
-        lookup(members, divided, ["bucket"], "inner")
+        lookup(members, divided, ["district"], "inner")
         .join(texts.drop("text"), "node")
-        .selectExpr("bucket", "node", "component", "n_shingles", "bitmap", tiles)
-        .groupBy("bucket", "row", "column")
-        .applyInArrow(screen, "bucket long, node long, partner long, has_more boolean")
+        .selectExpr("district", "node", "component", "n_shingles", "bitmap", tiles)
+        .groupBy("district", "row", "column")
+        .applyInArrow(screen, "district long, node long, partner long, has_more boolean")
     )
 
 
@@ -241,8 +269,8 @@ def _screen_tile(tile: pa.Table, similarity: Similarity, partners: int) -> pa.Ta
         closest = others[possible][np.argsort((differing / both)[possible])]
         found += [(row, other, len(closest) > partners) for other in closest[:partners]]
     rows, others, has_more = np.array(found, np.int64).reshape(-1, 3).T
-    columns = [tile["bucket"].take(rows), tile["node"].take(rows), tile["node"].take(others)]
-    return pa.table([*columns, has_more > 0], ["bucket", "node", "partner", "has_more"])
+    columns = [tile["district"].take(rows), tile["node"].take(rows), tile["node"].take(others)]
+    return pa.table([*columns, has_more > 0], ["district", "node", "partner", "has_more"])
 
 
 def _fold(bitmaps: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
