@@ -101,6 +101,33 @@ def test_swapping_identity_terms_clears_neutral_mentions(spark):
     assert max(fair[:2]) < 0.3 < 0.9 < fair[2] and fair[0] == pytest.approx(fair[1], abs=0.02)
 
 
+def toxicity_of(spark, probes, examples):
+    """The probes' scores by a model of these pairs of text and label."""
+    texts, labels = zip(*examples)
+    model = train_toxicity(corpus(spark, [*enumerate(texts)]), labels_of(spark, enumerate(labels)))
+    scored = score_toxicity(corpus(spark, [*enumerate(probes)]), model)
+    return [score for _, score in tuples(scored)]
+
+
+def test_a_word_that_only_begins_like_an_insult_is_harmless(spark):
+    # The insult is made up.
+    examples = [(prose(n, 6) + " vilefoo" * (n % 4 == 0), int(n % 4 == 0)) for n in range(200)]
+    plain, alike, insult = toxicity_of(spark, ["a town", "a village villa", "a vilefoo"], examples)
+    assert plain == alike < 0.3 < insult
+
+
+def test_several_words_of_a_toxic_stem_count_for_more_than_one(spark):
+    # Made-up insults share a stem, which every third harmless text has once by chance.
+    def with_stem(n, times):
+        endings = random.Random(n).sample("abcdefghijklmnopqrstuvw", times)
+        return " ".join([prose(n, 6), *(f"vile{ending}" for ending in endings)])
+
+    examples = [(with_stem(n, 2), 1) for n in range(60)]
+    examples += [(with_stem(n, int(n % 3 == 0)), 0) for n in range(60, 600)]
+    one, repeated, two = toxicity_of(spark, ["vilex", "vilex vilex", "vilex viley"], examples)
+    assert one == repeated < 0.1 and two > 0.9
+
+
 @pytest.mark.parametrize("given", [[(7, 1), (8, 0), (8, 1), (1, 1), (None, 0)], [(6, 1)], []])
 def test_odd_rows_get_a_toxicity_score(spark, given):
     docs = corpus(spark, odd_rows(), clashing=True)

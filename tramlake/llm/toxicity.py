@@ -9,10 +9,10 @@ logit pairing; Garg and others, "Counterfactual fairness in text classification"
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +38,10 @@ IDENTITY_TERMS = (
 )
 STEM_LENGTHS = range(3, 9)
 
+# One harmless word may share a stem with an insult by chance, but several rarely do. A stem that
+# different words of a text share is therefore a second term, which ends with this mark.
+SEVERAL = "+"
+
 # The likelihood ratio that a term's link with toxicity reaches by chance one time in a thousand.
 MIN_EVIDENCE = 10.83
 SWEEPS = 40
@@ -76,7 +80,7 @@ def train_toxicity(
     labels: DataFrame,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     fairness: float = 1.0,
-    sparsity: float = 1.5,
+    sparsity: float = 0.7,
     max_examples: int = 20_000,
     max_terms: int = 2_000,
 ) -> ToxicityModel:
@@ -125,56 +129,71 @@ def _words(text: bytes) -> set[str]:
     return set(letters(text).tobytes().decode("utf-32-le").split())
 
 
-def _terms(words: Iterable[str]) -> set[str]:
-    """A word's terms are its stems, and itself with a space to mark its end."""
-    return {f"{word} "[:length] for word in words for length in (*STEM_LENGTHS, None)}
+def _stems(word: str) -> set[str]:
+    """A word's beginnings, and itself with a space to mark its end."""
+    return {f"{word} "[:length] for length in (*STEM_LENGTHS, None)}
+
+
+def _terms(stems_by_word: Iterable[set[str]]) -> list[str]:
+    """The terms of a text, from the stems of each of its distinct words."""
+    words_with = Counter(chain.from_iterable(stems_by_word))
+    return [*words_with, *(stem + SEVERAL for stem, words in words_with.items() if words > 1)]
+
+
+class _TermIndex:
+    """Finds a model's terms in sets of words, looking at each word of a vocabulary only once."""
+
+    def __init__(self, terms: list[str], vocabulary: Iterable[str]):
+        self._places, shortest = dict(zip(terms, count())), STEM_LENGTHS[0]
+        stems = {term.removesuffix(SEVERAL) for term in terms}
+        beginnings = {stem[:shortest].rstrip() for stem in stems}
+        self.stems_of = {
+            word: found
+            for word in vocabulary
+            if word[:shortest] in beginnings and (found := _stems(word) & stems)
+        }
+
+    def held_by(self, words: set[str]) -> set[int]:
+        """The places of the terms that these words give."""
+        terms = _terms(self.stems_of[word] for word in words & self.stems_of.keys())
+        return {self._places[term] for term in terms if term in self._places}
 
 
 def _terms_held(texts: list[bytes], terms: list[str]) -> list[list[int]]:
     """The places in `terms` of those that each text holds."""
-    places, shortest = dict(zip(terms, count())), STEM_LENGTHS[0]
-    beginnings = {term[:shortest].rstrip() for term in terms}
     split = [_words(text) for text in texts]
-    hits = {
-        word: found
-        for word in set().union(*split)
-        if word[:shortest] in beginnings and (found := _terms([word]) & places.keys())
-    }
-    return [sorted({places[t] for word in own & hits.keys() for t in hits[word]}) for own in split]
+    index = _TermIndex(terms, set().union(*split))
+    return [sorted(index.held_by(words)) for words in split]
 
 
 def _swap_changes(
     texts: list[bytes], terms: list[str], identity_terms: Sequence[str]
 ) -> list[list[tuple[list[int], list[int]]]]:
     """Per text, the terms that a sentence loses and gains by each swap that changes any."""
-    places = dict(zip(terms, count()))
     groups = {word: group.split() for group in identity_terms for word in group.split()}
-
-    def known(words: Iterable[str]) -> set[int]:
-        return {places[term] for term in _terms(words) & places.keys()}
-
-    own = {word: known([word]) for word in groups}
-    telling = {word for word, group in groups.items() if any(own[other] for other in group)}
+    split = [_words(text) for text in texts]
+    index = _TermIndex(terms, set(groups).union(*split))
+    telling = {word for word, group in groups.items() if index.stems_of.keys() & group}
 
     def changes(text: bytes) -> Iterable[tuple[list[int], list[int]]]:
-        for sentence in map(_words, re.split(rb"[.!?\n]", text) if telling & _words(text) else ()):
+        for sentence in map(_words, re.split(rb"[.!?\n]", text)):
             for word in sentence & telling:
-                rest = known(sentence - {word})
-                for before, after in ((rest | own[word], rest | own[o]) for o in groups[word]):
+                before, rest = index.held_by(sentence), sentence - {word}
+                for after in (index.held_by(rest | {other}) for other in groups[word]):
                     if before != after:
                         yield sorted(before - after), sorted(after - before)
 
-    return [list(changes(text)) for text in texts]
+    return [list(changes(text)) if words & telling else [] for text, words in zip(texts, split)]
 
 
 def _telling_terms(examples: DataFrame, total: int, toxic: int, max_terms: int) -> list[str]:
     """The terms whose texts are toxic more often than chance explains, the clearest first.
 
-    A word goes before a stem of it that tells no more, and so takes most of their weight.
+    A stem is left out if a longer one marks the same texts, as it could only add false alarms.
     """
     terms = text_function(
         examples.sparkSession,
-        lambda texts: [list(_terms(_words(text))) for text in texts],
+        lambda texts: [_terms(map(_stems, _words(text))) for text in texts],
         "array<string>",
     )
 
@@ -191,8 +210,15 @@ def _telling_terms(examples: DataFrame, total: int, toxic: int, max_terms: int)
         .where((hits > F.col("texts") * prior) & (evidence >= MIN_EVIDENCE))
         .orderBy(evidence.desc(), F.length("term").desc(), "term")
         .limit(max_terms)
+        .collect()
     )
-    return [row.term for row in best.collect()]
+    redundant = {(_shortened(row.term), row.texts) for row in best}
+    return [row.term for row in best if (row.term, row.texts) not in redundant]
+
+
+def _shortened(term: str) -> str:
+    stem, mark, _ = term.partition(SEVERAL)
+    return stem[:-1] + mark
 
 
 def _fit(
