@@ -82,6 +82,7 @@ def test_the_tagger_finds_unseen_values_by_their_context(spark, tagger):
         "ask zed@example.org or +44 20 7946 0000": "ask [email] or [phone]",
     }
     harmless = ["The Central Station opened in 1901.", "Version 2.0 costs $15", "Call us in May"]
+    harmless.append(" ".join(["timetable.csv"] * 20))
     masked |= {text: text for text in harmless}
     found = find_personal_data(corpus(spark, list(enumerate(masked))), tagger)
     assert dict(tuples(found, "text", mask(F.col("text"), F.col("spans")))) == masked

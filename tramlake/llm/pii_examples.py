@@ -29,6 +29,7 @@ FORMATS = {
     "other": ["#", "##", "###", "####", "#.#", "#.#.#", "##.##", "##:##", "##%", "$##", "#,###"],
     "day": ["####-##-##", "## May ####", "##/##/####"],
     "code": ["~" * 7, "~" * 40, "######", "AB-CD #.#", "v#", "w.w", "w.w", "w.w.w"],
+    "files": ["w.w w.w", "w.w w.w w.w", "w.w w.w w.w w.w w.w w.w"],
     "proper": ["W W", "W", "W W W", "W Street"],
 }
 KIND_OF_SLOT = {
@@ -53,7 +54,7 @@ PHRASES = """
     {other} | {other} | Version {other} | route {other} | {proper} {other} | on {day} | {day}
     commit {code} | order {code} | {code} | {proper} | {proper} | the {proper} | in {proper}
     the driver was | a customer | the name of | on the road | call us | your password | the card
-    in March | was born in {proper} | we may | never miss the | a token of | no account
+    in March | was born in {proper} | we may | never miss the | a token of | no account | {files}
 """
 
 
