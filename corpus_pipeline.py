@@ -65,7 +65,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's `documents`, storing each result in the shared folder."""
+    return _through(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like `run`, but with a row per sequence that holds its token ids, ready for a trainer."""
+    return recipe.token_sequences(_through(STAGES[:-1], spark, sf_dir))
+
+
+def _through(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = recipe.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs

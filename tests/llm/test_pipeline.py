@@ -1,6 +1,8 @@
 """Each stage's decisions take effect, and the stages pass whole documents along."""
 
+import zlib
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
@@ -38,6 +40,18 @@ def test_every_stage_does_its_part(spark, corpus_dir):
     assert Counter(doc_id for (doc_id,) in tuples(packed.where("piece = 0"), "doc_id")) == ids[4]
 
 
+def test_the_sequences_hold_each_piece_where_it_was_placed(spark, corpus_dir):
+    sequences = dicts(corpus_pipeline.training_sequences(spark, corpus_dir))
+    pieces = [
+        (row["sequence_id"], offset, zlib.crc32(row["ids"][4 * offset : 4 * (offset + length)]))
+        for row in sequences
+        for length, offset in zip(row["lengths"], accumulate(row["lengths"], initial=0))
+    ]
+    placed = corpus_pipeline.run(spark, corpus_dir)
+    assert sorted(pieces) == sorted(tuples(placed, "sequence_id", "offset", "ids_crc32"))
+    assert all(len(row["ids"]) == 4 * sum(row["lengths"]) <= 4 * 4096 for row in sequences)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     corpus(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")

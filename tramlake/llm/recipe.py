@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramlake.llm.packing import cut_pieces, pack
+from tramlake.llm.packing import assemble_sequences, cut_pieces, pack
 from tramlake.llm.tokens import tokenize
 from tramlake.llm.toxicity import ToxicityModel, train_toxicity
 
@@ -47,6 +47,18 @@ def place_in_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
 
     The tokenizer lies in `tokenizer_dir`, or in the folder that TOKENIZER_DIR names.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = cut_pieces(tokenize(docs, tokenizer, END_ID, by_word=True), SEQUENCE_TOKENS)
+    pieces = _pieces(docs, tokenizer_dir)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def token_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that `place_in_sequences` lays out: `sequence_id`, `ids` and `lengths`.
+
+    `ids` holds little-endian unsigned 32-bit numbers, and `lengths` how many each piece has.
+    """
+    return assemble_sequences(pack(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS))
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return cut_pieces(tokenize(docs, tokenizer, END_ID, by_word=True), SEQUENCE_TOKENS)
