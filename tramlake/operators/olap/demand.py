@@ -15,6 +15,8 @@ from tramlake.functions.statuses import is_counted_ticket
 from tramlake.operators.olap.fact import loads_per_trip
 from tramlake.plans.cubes import Cube, subsets
 from tramlake.plans.joins import lookup, union_all
+from tramlake.plans.lineage import materialize
+from tramlake.plans.ordering import in_groups
 from tramlake.sources.tables import Tables
 
 PLACE = ("stop_id", "stop_name")
@@ -37,22 +39,26 @@ def stop_demand(tables: Tables, corrected: bool = False, keep: Collection[str] =
 
     levels = [CUBE.bits(*omitted) for omitted in omitting(*PLACE) if omitted != PLACE]
     visits = (_own_demand if corrected else _through_demand)(tables, levels)
+    sums = [F.sum(name).alias(name) for name in MEASURES]
+
+    def subtotals(rows: DataFrame) -> DataFrame:
+        if PLACE in omitting(*PLACE):
+            rows = CUBE.copy(rows, {(): "true", PLACE: "grouping_id = 0"})
+            rows = rows.withColumn("stands_for", F.expr("if(grouping_id = 0, stands_for, 0)"))
+        return CUBE.step(rows, omitting("hour_of_day"), sums, within=["stands_for", "trip_id"])
 
     # Distinct trips do not add up over places or hours, so those subtotals are taken per trip. The
-    # visits have just been joined to their trips, so this needs no shuffle unless a trip is hot.
-    if PLACE in omitting(*PLACE):
-        visits = CUBE.copy(visits, {(): "true", PLACE: "grouping_id = 0"})
-        visits = visits.withColumn("stands_for", F.expr("if(grouping_id = 0, stands_for, 0)"))
-    sums = [F.sum(name).alias(name) for name in MEASURES]
+    # trips are dealt out first, so the copies of a visit need no shuffle unless its trip is hot.
+    by_trip = in_groups(visits, ["trip_id"], sized_as=tables["stop_time"])
     cells = (
-        CUBE.step(visits, omitting("hour_of_day"), sums, within=["stands_for", "trip_id"])
-        .groupBy("grouping_id", "stands_for", *DIMENSIONS)
+        by_trip.transform(subtotals)
+        .rows.groupBy("grouping_id", "stands_for", *DIMENSIONS)
         .agg(F.count("*").alias("trips"), *sums)
     )
 
     # A trip has one month and day type, so over these the counts do add up. The calendar bounds
     # the cells of a place, so they can be brought together first.
-    by_place = cells.repartition("stop_id") if "stop_id" in keep else cells.repartition(*PLACE)
+    by_place = cells.repartition(by_trip.tasks, *(["stop_id"] if "stop_id" in keep else PLACE))
     sums.append(F.sum("trips").alias("trips"))
     cells = CUBE.step(by_place, omitting("month", "day_type"), sums, within=["stands_for"])
 
@@ -148,7 +154,8 @@ def _at_places(visits: DataFrame, tables: Tables, stop: list[str], levels: list[
             F.expr("bit_or(level - grouping_id) AS stands_for"),
         )
     )
-    placed = lookup(visits, places, stop, "inner")
+    # Without the places' stored size, Spark may send all the visits to them, and so to one task.
+    placed = visits.join(materialize(places), stop)
     return placed.withColumn("stop_id", F.expr(f"if(grouping_id & {NO_ID} = 0, stop_id, NULL)"))
 
 
