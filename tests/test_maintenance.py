@@ -264,6 +264,42 @@ def test_a_rerun_does_not_repeat_a_key_change(spark, extract, output_dir):
     assert tuples(routes, "route_id", "route_name") == [("B", "kept")]
 
 
+def test_a_table_is_rewritten_once_however_many_steps_change_it(spark, extract, output_dir):
+    holder = {"person_id": "A", "person_role": "PASSENGER"}
+    input_dir = extract(
+        code_list=[{"code_id": 1, "kind": "zone"}],
+        person=[holder | {"passes": [{"pass_id": "X", "zone_id": 1}]}],
+        ticket=[{"ticket_id": name, "passenger_id": "A"} for name in ("gone", "old")],
+    )
+
+    def move(column, old, new):
+        return spark.createDataFrame([(1, old, new)], ["request_id", column, f"new_{column}"])
+
+    log = maintain(
+        Revision(spark, input_dir, output_dir),
+        {"ticket": spark.createDataFrame([("gone",)], ["ticket_id"])},
+        {
+            "ticket": move("ticket_id", "old", "new"),
+            "passenger": move("person_id", "A", "B"),
+            "zone": move("code_id", 1, 2),
+        },
+    )
+    assert tuples(log, "row_key", "table_name", "rows_changed") == [
+        ("1", "code_list", 1),
+        ("1", "passes", 1),
+        ("A", "person", 1),
+        ("A", "ticket", 1),
+        ("gone", "ticket", 1),
+        ("old", "ticket", 1),
+    ]
+    tables, store = open_tables(spark, output_dir), Store(spark, output_dir)
+    assert tuples(tables["ticket"], "ticket_id", "passenger_id") == [("new", "B")]
+    assert tuples(tables["passes"], "person_id", "zone_id") == [("B", 2)]
+    assert set(tuples(store.read("ticket_edits"), "ticket_id")) == {("gone",), ("old",), ("new",)}
+    assert tables.is_nested("payments")
+    assert len(store.folder.names("ticket")) == 1
+
+
 def test_only_tables_with_an_affected_row_are_rewritten(spark, extract, output_dir):
     stop = {"stop_id": "S", "stop_vt": 1}
     input_dir = extract(

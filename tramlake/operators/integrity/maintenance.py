@@ -10,8 +10,11 @@ trip as their cause, and notifications that point to them are counted under that
 left-joined to the fates once per reference, and a non-null fate marks a row to drop or change.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,15 +34,125 @@ DELETED = "DELETED"
 
 
 @dataclass(frozen=True)
-class Rewrite:
-    """The edits that a delete or key change makes, and what they do to each table.
+class Change:
+    """What a delete or key change does to one table.
 
-    `effects` has a row per requested key and `table_name`: how many `rows` went or changed there,
-    and through how many `references`. A row's own key and a list entry's owner do not count as one.
+    `links` has the references that it follows there, by the column that takes each one's fate. The
+    requested rows are reached through the link `itself`.
     """
 
-    edits: Edits
-    effects: DataFrame
+    table: str
+    links: Mapping[str, Reference]
+    itself: Reference
+    fates: Mapping[str, DataFrame]
+    deleting: bool
+
+    def once_per_key(self) -> Change:
+        """This change with its fates known to be unique, so Spark skips joins that go unread."""
+        unique = {e: keys.dropDuplicates(keys.columns[:-1]) for e, keys in self.fates.items()}
+        return replace(self, fates=unique)
+
+    def with_fates(self, rows: DataFrame) -> DataFrame:
+        """Add the fate of each link, which `hits`, `removes`, `touch` and `altered` work on."""
+        for fate, reference in self.links.items():
+            columns = list(reference.columns)
+            rows = rows.join(self.fates[reference.target].toDF(*columns, fate), columns, "left")
+            if reference is self.itself:
+                is_own = F.expr(ENTITIES[reference.target].where)
+                rows = rows.withColumn(fate, F.when(is_own, F.col(fate)))
+        return rows
+
+    def hits(self) -> Column:
+        """Whether a row goes or changes."""
+        return checks.any_of(map(F.isnotnull, self.links))
+
+    def removes(self) -> Column:
+        """Whether a row goes."""
+        fatal = [fate for fate in self.links if fate not in self._altering]
+        return checks.any_of([F.lit(False), *map(F.isnotnull, fatal)])
+
+    def touch(self) -> Column:
+        """A row's `key` before the change, and the cause behind each of its fates."""
+        causes = [F.col(f"{fate}.cause").alias(fate) for fate in self.links]
+        return F.struct(F.struct(*full_key(self.table)).alias("key"), *causes)
+
+    def altered(self, rows: DataFrame) -> DataFrame:
+        """Clear or rewrite the references, and drop the fates."""
+        values: dict[str, Column] = {}
+        for fate, reference in self._altering.items():
+            for i, column in enumerate(reference.columns):
+                if self.deleting:
+                    values[column] = F.when(F.isnull(fate), values.get(column, F.col(column)))
+                else:
+                    values[column] = F.coalesce(f"{fate}.part_{i}", column)
+        return rows.withColumns(values).drop(*self.links)
+
+    def affected(self, rows: DataFrame) -> DataFrame:
+        """The rows that go or change, with their fates."""
+        return self.with_fates(rows).where(self.hits())
+
+    def touches(self, rows: DataFrame) -> DataFrame:
+        """The fields of each affected row's `touch`."""
+        return self.affected(rows).select(self.touch().alias("touch")).select("touch.*")
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are afterwards."""
+        return self.altered(self.with_fates(rows).where(~self.removes())).select(*rows.columns)
+
+    def patch(self) -> Patch:
+        """This change by itself, as an edit of the table."""
+        altered = {column for reference in self._altering.values() for column in reference.columns}
+        return Patch(self.affected, self.apply, not altered.isdisjoint(full_key(self.table)))
+
+    def by_cause(self, touches: DataFrame) -> DataFrame:
+        """A row per touched row and cause, with the number of references that the cause reached."""
+        touches = touches.select(*[f"key.{column}" for column in key_of(self.table)], *self.links)
+        if has_copies(self.table):
+            touches = touches.distinct()
+        pointers = [f for f, r in self.links.items() if r is not self.itself and not r.names_owner]
+        reached = " + ".join(["0", *[f"cast({fate} <=> cause AS int)" for fate in pointers]])
+        return (
+            touches.withColumn("cause", F.explode(F.array_distinct(F.array(*self.links))))
+            .where("cause IS NOT NULL")
+            .selectExpr("cause", f"'{self.table}' AS table_name", f"{reached} AS `references`")
+        )
+
+    @property
+    def _altering(self) -> dict[str, Reference]:
+        links = self.links.items()
+        return {fate: r for fate, r in links if not (self.deleting and r.on_delete == CASCADE)}
+
+
+@dataclass(frozen=True)
+class Rewrite:
+    """The `changes` that a delete or key change makes to `tables`, and the keys that it retires."""
+
+    tables: Tables
+    changes: Mapping[str, Change]
+    retired: dict[str, DataFrame]
+
+    @cached_property
+    def effects(self) -> DataFrame:
+        """The `count` of what it does, from the key columns alone."""
+        return self.count({name: c.touches(self.tables[name]) for name, c in self.changes.items()})
+
+    @cached_property
+    def edits(self) -> Edits:
+        """The edits that make it. A table without any effect is left as it is."""
+        touched = [name for (name,) in self.effects.select("table_name").distinct().collect()]
+        return Edits({name: self.changes[name].patch() for name in touched}, self.retired)
+
+    def count(self, touches: Mapping[str, DataFrame]) -> DataFrame:
+        """Per requested key and `table_name`: the `rows` touched, through how many `references`.
+
+        A row's own key and a list entry's owner do not count as a reference.
+        """
+        return materialize(
+            union_all(self.changes[name].by_cause(rows) for name, rows in touches.items())
+            .groupBy("cause", "table_name")
+            .agg(F.count("*").alias("rows"), F.sum("references").alias("references"))
+            .select("cause.*", "table_name", "rows", "references")
+        )
 
 
 def judge_deletes(keys: DataFrame, entity: str, tables: Tables) -> DataFrame:
@@ -148,76 +261,13 @@ def _rewrite(
     references: list[Reference],
     deleting: bool,
 ) -> Rewrite:
-    """Apply `fates`: per entity, the affected keys with their `cause` and any new key's parts.
-
-    The effects are counted first, from the key columns alone, so a table without any is left as is.
-    """
+    """Apply `fates`: per entity, the affected keys with their `cause` and any new key's parts."""
     own = ENTITIES[entity]
     itself = Reference(own.table, own.key, entity, CASCADE)
+    prefix = f"{'deleted' if deleting else 'moved'}_{entity}"
     by_table: dict[str, dict[str, Reference]] = {}
     for i, reference in enumerate([itself, *references]):
-        by_table.setdefault(reference.table, {})[f"fate_{i}"] = reference
-
-    def with_fates(rows: DataFrame, links: Mapping[str, Reference]) -> DataFrame:
-        for fate, reference in links.items():
-            columns = list(reference.columns)
-            rows = rows.join(fates[reference.target].toDF(*columns, fate), columns, "left")
-            if reference is itself:
-                rows = rows.withColumn(fate, F.when(F.expr(own.where), F.col(fate)))
-        return rows
-
-    def patch(name: str, links: Mapping[str, Reference]) -> Patch:
-        change = _without_deleted if deleting else _with_new_keys
-        altered = [r for r in links.values() if not (deleting and r.on_delete == CASCADE)]
-        return Patch(
-            lambda rows: with_fates(rows, links).where(checks.any_of(map(F.isnotnull, links))),
-            lambda rows: change(with_fates(rows, links), links).select(*rows.columns),
-            moves_keys=any(c in full_key(name) for reference in altered for c in reference.columns),
-        )
-
-    patches, effects = {name: patch(name, links) for name, links in by_table.items()}, []
-    for name, links in by_table.items():
-        pointers = [fate for fate, r in links.items() if r is not itself and not r.names_owner]
-        effects.append(_touches(patches[name].affected(tables[name]), name, list(links), pointers))
-    counted = materialize(
-        union_all(effects)
-        .groupBy("cause", "table_name")
-        .agg(F.count("*").alias("rows"), F.sum("references").alias("references"))
-        .select("cause.*", "table_name", "rows", "references")
-    )
-    touched = [row.table_name for row in counted.select("table_name").distinct().collect()]
+        by_table.setdefault(reference.table, {})[f"{prefix}_{i}"] = reference
+    changes = {n: Change(n, links, itself, fates, deleting) for n, links in by_table.items()}
     retired = {retired_keys(e): keys.drop("fate") for e, keys in fates.items() if references_to(e)}
-    return Rewrite(Edits({name: patches[name] for name in touched}, retired), counted)
-
-
-def _without_deleted(rows: DataFrame, links: Mapping[str, Reference]) -> DataFrame:
-    for fate, reference in links.items():
-        spared = F.isnull(fate)
-        if reference.on_delete == CASCADE:
-            rows = rows.where(spared)
-        else:
-            rows = rows.withColumns({c: F.when(spared, F.col(c)) for c in reference.columns})
-    return rows
-
-
-def _with_new_keys(rows: DataFrame, links: Mapping[str, Reference]) -> DataFrame:
-    return rows.withColumns(
-        {
-            column: F.coalesce(f"{fate}.part_{i}", column)
-            for fate, reference in links.items()
-            for i, column in enumerate(reference.columns)
-        }
-    )
-
-
-def _touches(touched: DataFrame, name: str, fates: list[str], pointers: list[str]) -> DataFrame:
-    """A row per touched row and cause, with the number of its `pointers` that the cause reached."""
-    touched = touched.selectExpr(*key_of(name), *[f"{fate}.cause AS {fate}" for fate in fates])
-    if has_copies(name):
-        touched = touched.distinct()
-    reached = " + ".join(["0", *[f"cast({fate} <=> cause AS int)" for fate in pointers]])
-    return (
-        touched.withColumn("cause", F.explode(F.array_distinct(F.array(*fates))))
-        .where("cause IS NOT NULL")
-        .selectExpr("cause", f"'{name}' AS table_name", f"{reached} AS `references`")
-    )
+    return Rewrite(tables, changes, retired)
